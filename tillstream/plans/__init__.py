@@ -2,8 +2,8 @@
 
 Each plan takes ``(spark, data_dir)``, wires the inputs to the library and returns its result.
 Streaming plans work through everything that has arrived and then stop. A plan that stores tables
-takes an ``output`` location: by default a new one in the shared checkpoint folder, while the same
-location again resumes from its checkpoint.
+takes an ``output`` location, by default a new one in the shared checkpoint folder. Given the same
+location again, a streaming plan resumes and a backfill replaces days; a snapshot refuses it.
 
 Beside each module, ``<module>_sql`` states the same results as DuckDB SQL for the tests.
 """

@@ -14,6 +14,7 @@ from tillstream.sources.catalog import read_table, read_topic, stream_table
 from tillstream.sources.topics import FolderTopics
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming.daily_active import (
+    STAGES,
     FirstArrivals,
     start_daily_active,
     start_first_arrivals,
@@ -127,8 +128,7 @@ def dau_stage_counts(spark: SparkSession, data_dir: str, output: str | None = No
     """Per day, the views, entries and first entries that the stream's batches reported."""
     output = output or work_folder(spark, "first-arrivals")
     reports = _first_arrivals(stream_table(spark, data_dir, "page_log"), output).stage_counts.read()
-    stages = ("page_views", "entry_pages", "first_entries")
-    return reports.groupBy("dt").agg(*(F.sum(stage).alias(stage) for stage in stages))
+    return reports.groupBy("dt").agg(*(F.sum(stage).alias(stage) for stage in STAGES))
 
 
 def dau_state_restore(

@@ -58,15 +58,18 @@ def changes_to_order_wide(
     """Run the order chain: raw changes, insert topics and live dimensions, wide order table."""
     output = output or work_folder(spark, "order-chain")
     routed = RoutedChanges(spark, f"{output}/routed")
-    messages = stream_table(spark, data_dir, "db_messages")
     order_changes.start_order_intake(
-        messages, routed, f"{output}/intake_checkpoint", AVAILABLE_NOW
+        stream_table(spark, data_dir, "db_messages"),
+        Dimensions.in_folder(spark, data_dir),
+        routed,
+        f"{output}/intake_checkpoint",
+        AVAILABLE_NOW,
+        ages_on,
     ).awaitTermination()
 
     tables = OrderTables(spark, output)
-    snapshot = Dimensions.in_folder(spark, data_dir)
     order_changes.start_routed_order_wide(
-        routed, snapshot, tables, f"{output}/join_checkpoint", AVAILABLE_NOW, ages_on
+        routed.facts, tables, f"{output}/join_checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return money_as_double(tables.wide.read()).select(
         "detail_id", "order_id", "create_date", "split_total_amount", "user_gender", "province_name"

@@ -1,7 +1,7 @@
 """The dashboard's questions: active devices by hour, and sales of the products matching a text.
 
-Each function takes the rows of a table and checks its parameters before any job starts.
-:class:`Dashboard` answers the same questions from the stored tables, opening only the days asked for.
+Each function checks its parameters before any job starts. It takes either a stored table, of which
+it opens only the days asked for, or a DataFrame with the columns that it needs.
 """
 
 from dataclasses import dataclass
@@ -43,7 +43,14 @@ class SearchPage:
     total: DataFrame
 
 
-def active_devices(daily_active: DataFrame, day: str) -> DataFrame:
+def _on_days(rows: DataFrame | KeyedTable, day_column: str, *days: str) -> DataFrame:
+    days = [str(parse_day(day)) for day in days]
+    if isinstance(rows, KeyedTable):
+        return rows.read(days)
+    return rows.where(F.col(day_column).isin(days))
+
+
+def active_devices(daily_active: DataFrame | KeyedTable, day: str) -> DataFrame:
     """A day's devices in total (``dauTotal``), by hour (``dauTd``), and the day before (``dauYd``)."""
     today, yesterday = str(parse_day(day)), str(previous_day(day))
     whole_day = F.struct(F.lit("dauTotal").alias("series"), F.lit("all").alias("hr"))
@@ -53,7 +60,7 @@ def active_devices(daily_active: DataFrame, day: str) -> DataFrame:
     counts_in = F.when(F.col("dt") == today, F.array(whole_day, hour_today)).otherwise(
         F.array(hour_yesterday)
     )
-    counted = daily_active.where(F.col("dt").isin(today, yesterday)).select(
+    counted = _on_days(daily_active, "dt", today, yesterday).select(
         F.inline(counts_in), F.lit(1).alias("devices")
     )
     even_if_none = daily_active.sparkSession.sql("VALUES 0").toDF("devices")
@@ -64,12 +71,8 @@ def active_devices(daily_active: DataFrame, day: str) -> DataFrame:
     )
 
 
-def _matching_lines(lines: DataFrame, text: str, day: str) -> DataFrame:
-    return _of_day(lines, day).where(matches_all("sku_name", text))
-
-
-def _of_day(lines: DataFrame, day: str) -> DataFrame:
-    return lines.where(F.col("create_date") == str(parse_day(day)))
+def _matching_lines(lines: DataFrame | KeyedTable, text: str, day: str) -> DataFrame:
+    return _on_days(lines, "create_date", day).where(matches_all("sku_name", text))
 
 
 def _sales_per(matches: DataFrame, field: str) -> DataFrame:
@@ -80,7 +83,7 @@ def _sales_per(matches: DataFrame, field: str) -> DataFrame:
     )
 
 
-def item_sales(lines: DataFrame, text: str, day: str, by: str) -> DataFrame:
+def item_sales(lines: DataFrame | KeyedTable, text: str, day: str, by: str) -> DataFrame:
     """A day's sales of the products whose name holds every token of ``text``, by age or gender."""
     if by not in ("age", "gender"):
         raise ValueError(f"sales can be grouped by 'age' or 'gender', not by {by!r}")
@@ -108,7 +111,7 @@ def _in_age_bands(sales: DataFrame) -> DataFrame:
 
 
 def item_sales_buckets(
-    lines: DataFrame, text: str, day: str, field: str, buckets: int = DEFAULT_BUCKETS
+    lines: DataFrame | KeyedTable, text: str, day: str, field: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """A day's sales of matching products for the values of ``field`` that have the most lines."""
     sales = _sales_per(_matching_lines(lines, text, day), field)
@@ -116,10 +119,14 @@ def item_sales_buckets(
 
 
 def item_details(
-    wide: DataFrame, text: str, day: str, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+    wide: DataFrame | KeyedTable,
+    text: str,
+    day: str,
+    page_no: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
 ) -> SearchPage:
     """One page of a day's matching order lines, best match first, with the match highlighted."""
-    matches = scored_matches(_of_day(wide, day), "sku_name", text)
+    matches = scored_matches(_on_days(wide, "create_date", day), "sku_name", text)
     page = page_of(matches, [best_first("score"), "detail_id"], page_no, page_size, "hit_no")
     hits = page.withColumn("sku_name", highlight("sku_name", text)).select(
         "hit_no", "detail_id", "total", "score", *DETAIL_COLUMNS
@@ -149,25 +156,3 @@ def paged_item_details(lines: DataFrame, text: str, page_size: int = DEFAULT_PAG
         highlight("sku_name", text).alias("sku_name"),
         amount.alias("split_total_amount"),
     )
-
-
-@dataclass(frozen=True)
-class Dashboard:
-    """The dashboard's questions over the stored tables. A day that is not stored is just empty."""
-
-    daily_active: KeyedTable
-    wide_orders: KeyedTable
-
-    def active_devices(self, day: str) -> DataFrame:
-        """See :func:`active_devices`."""
-        return active_devices(self.daily_active.read([parse_day(day), previous_day(day)]), day)
-
-    def item_sales(self, text: str, day: str, by: str) -> DataFrame:
-        """See :func:`item_sales`."""
-        return item_sales(self.wide_orders.read([parse_day(day)]), text, day, by)
-
-    def item_details(
-        self, text: str, day: str, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
-    ) -> SearchPage:
-        """See :func:`item_details`."""
-        return item_details(self.wide_orders.read([parse_day(day)]), text, day, page_no, page_size)

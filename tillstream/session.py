@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for. The jobs also run without them."""
 
 from collections.abc import Mapping
 
@@ -8,17 +8,34 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cached micro-batch is then sized by its rows, not by the number of shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A streaming job runs the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # The default manager starts several helper processes per checkpoint file on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def build_session(
-    name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get or create a session; without ``master`` it is the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
-    if master:
-        builder = builder.master(master)
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on the master that was given to ``spark-submit``."""
+    builder = SparkSession.builder.appName("tillstream")
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session that runs on ``cores`` threads of this machine."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**_LOCAL_SETTINGS, **sized, **(settings or {})})

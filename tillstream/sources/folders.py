@@ -39,6 +39,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this folder, and their size in bytes."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._location)
@@ -63,3 +68,7 @@ class DraftFolder(Folder):
     def discard(self) -> None:
         """Remove the draft with whatever is left in it."""
         self._file_system.delete(self._location, True)
+
+    def discard_on_exit(self) -> None:
+        """Remove the draft when the application ends."""
+        self._file_system.deleteOnExit(self._location)

@@ -23,6 +23,10 @@ _BUCKET = "bucket"
 _BUCKET_MARKER = "_buckets-"
 _NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition is compacted once it has this many files more than its size calls for.
+_SPARE_FILES = 50
+_FULL_FILE_BYTES = 16 * 2**20
+
 # Spark overwrites only partitions that get a row, so an emptied one gets a row with this flag.
 _VACANT = "_vacant"
 
@@ -64,7 +68,7 @@ class _Table:
         """
         return self._scan(divisions).select(*self.schema.names)
 
-    def read_field(self, field: str, divisions: Iterable[object]) -> DataFrame:
+    def read_field(self, field: str, divisions: Iterable[object] | None = None) -> DataFrame:
         """One field of every row in ``divisions`` as text, beside its division; repeats stay."""
         division = self._partition_by[0]
         return self._scan(divisions).select(division, F.col(field).cast("string").alias("value"))
@@ -77,20 +81,22 @@ class _Table:
         """The divisions that ``rows`` fall in: a list no longer than that of their folders."""
         return [row[0] for row in rows.select(self._partition_by[0]).distinct().collect()]
 
-    def _division_folders(self) -> dict[str | None, str]:
+    def _division_folders(self, among: Iterable[object] | None = None) -> dict[str | None, Folder]:
         prefix = f"{self._partition_by[0]}="
-        values = {name: unquote(name.removeprefix(prefix)) for name in self.folder.names(prefix)}
-        return {
-            None if value == _NULL_DIVISION else value: (self.folder / name).path
-            for name, value in values.items()
-        }
+        wanted = None if among is None else {None if it is None else str(it) for it in among}
+        folders = {}
+        for name in self.folder.names(prefix):
+            value = unquote(name.removeprefix(prefix))
+            division = None if value == _NULL_DIVISION else value
+            if wanted is None or division in wanted:
+                folders[division] = self.folder / name
+        return folders
 
     def _scan(self, divisions: Iterable[object] | None) -> DataFrame:
         if divisions is None:
             paths = [self.folder.path] if self.folder.exists() else []
         else:
-            wanted = {None if value is None else str(value) for value in divisions}
-            paths = [path for value, path in self._division_folders().items() if value in wanted]
+            paths = [folder.path for folder in self._division_folders(divisions).values()]
         if not paths:
             return empty_frame(self.spark, self._file_schema)
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.folder.path)
@@ -154,7 +160,8 @@ class KeyedTable(_Table):
 
     New keys are appended. Only a partition in which a stored row is replaced or deleted is
     rewritten, so ``buckets`` hash partitions per division bound what one changed row costs. The
-    number is fixed by the first write; later writers and readers pick it up from the table.
+    number is fixed by the first write; later writers and readers pick it up from the table. A
+    division that frequent appends have cut into many small files is compacted when next touched.
     """
 
     def __init__(
@@ -193,8 +200,9 @@ class KeyedTable(_Table):
         self.recover()
         if not self._division_folders():
             return rows
-        held = self._partitions_of(self._with_bucket(rows))
-        return rows.alias("new").join(held.alias("old"), _same(self.key), "left_anti")
+        touched = self._touched_by(self._with_bucket(rows))
+        self._compact(touched.values())
+        return rows.alias("new").join(self._held_in(touched).alias("old"), _same(self.key), "anti")
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows that :meth:`unseen` has just returned, without checking their keys again."""
@@ -221,7 +229,8 @@ class KeyedTable(_Table):
         if replace_if is None:
             replace_if = F.col("_removes") | ~_same(self.schema.names)
         with cached(changes):
-            held = self._partitions_of(changes)
+            touched = self._touched_by(changes)
+            held = self._held_in(touched)
             effective = (
                 changes.alias("new")
                 .join(held.withColumn("_held", F.lit(True)).alias("old"), _same(self.key), "left")
@@ -230,6 +239,7 @@ class KeyedTable(_Table):
             )
             with cached(effective):
                 self._apply(effective, held, may_empty=delete_if is not None)
+        self._compact(touched.values())
 
     def overwrite(self, rows: DataFrame, days: DayRange | None = None) -> None:
         """Replace the divisions that ``rows`` fall in, and empty the others among ``days``.
@@ -244,11 +254,6 @@ class KeyedTable(_Table):
             cleared.update(existing if len(self._partition_by) == 1 else self.divisions_of(rows))
         self._overwrite(rows, self._scan(cleared) if cleared else None)
 
-    def compact(self, divisions: Iterable[object] | None = None) -> None:
-        """Rewrite the many small files that frequent appends leave as a few large ones."""
-        self.recover()
-        self._rewrite(self._scan(divisions), None)
-
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged completely but did not see through."""
         for name in self._rewrites.names():
@@ -268,11 +273,22 @@ class KeyedTable(_Table):
     def _partition_name(self) -> Column:
         return F.concat_ws("/", *self._partition_by)
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
-        touched = rows.select(self._partition_by[0], self._partition_name()).distinct().collect()
-        held = self._scan(division for division, _ in touched)
-        return held.where(self._partition_name().isin([name for _, name in touched]))
+    def _touched_by(self, rows: DataFrame) -> dict[str, object]:
+        """The name of each partition that ``rows`` fall in, with its division."""
+        return dict(rows.select(self._partition_name(), self._partition_by[0]).distinct().collect())
+
+    def _held_in(self, partitions: dict[str, object]) -> DataFrame:
+        return self._scan(partitions.values()).where(self._partition_name().isin(*partitions))
+
+    def _compact(self, divisions: Iterable[object]) -> None:
+        partitions = self.buckets if len(self._partition_by) > 1 else 1
+        fragmented = []
+        for division, folder in self._division_folders(divisions).items():
+            files, size = folder.usage()
+            if files > partitions * _SPARE_FILES + size // _FULL_FILE_BYTES:
+                fragmented.append(division)
+        if fragmented:
+            self._rewrite(self._scan(fragmented), None)
 
     def _apply(self, changes: DataFrame, held: DataFrame, may_empty: bool) -> None:
         touched = changes.groupBy(self._partition_name()).agg(F.bool_or("_held")).collect()

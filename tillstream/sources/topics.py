@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE
+from tillstream.sources.catalog import stream_files
 from tillstream.sources.tables import AppendOnlyTable
 
 KAFKA_SCHEME = "kafka://"
@@ -71,6 +72,14 @@ def open_topics(spark: SparkSession, location: str) -> Topics:
     return FolderTopics(spark, location)
 
 
+def open_messages(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """The messages of ``<topics location>#<topic>``, or else of a Parquet path, as a stream."""
+    location, _, topic = source.partition("#")
+    if topic:
+        return open_topics(spark, location).subscribe(topic, **options)
+    return stream_files(spark, source, MESSAGE, **options)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(

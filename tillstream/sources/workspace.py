@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.folders import DraftFolder, Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,12 +39,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet table and read them back.
+    """Write ``rows`` to a new Parquet table and read them back; an existing ``path`` is refused.
 
     Unlike a checkpoint, the table tells the planner its true size and is read column by column.
+    Without a ``path`` it lies in the shared folder until the application ends.
     """
     spark = rows.sparkSession
-    path = path or work_folder(spark, "table")
+    if path is None:
+        scratch = DraftFolder(Folder(spark, shared_folder(spark)) / "scratch")
+        table = stored(rows, scratch.path)
+        scratch.discard_on_exit()
+        return table
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

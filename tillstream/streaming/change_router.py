@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.operators.ranking import last_per_key
@@ -78,39 +77,24 @@ class RoutedChanges:
         )
         self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schemas.REJECTED_MESSAGE)
 
-    def store_all_but_facts(
-        self, classified: DataFrame, write_id: str, apply_deletes: bool = False
-    ) -> None:
-        """Update the dimensions and the quarantine.
+    def update_dimensions(self, messages: DataFrame, apply_deletes: bool = False) -> None:
+        """Keep the last of ``messages`` per dimension row.
 
         A deleted row stays, so that late facts still find it, unless ``apply_deletes`` is set.
         """
-        messages = changes.dimension_messages(classified)
-        upsert = partial(
-            self.dimensions.upsert,
+        self.dimensions.upsert(
             last_per_key(messages, self.dimensions.key, changes.ARRIVAL_ORDER),
             replace_if=comes_after(*changes.ARRIVAL_ORDER),
             delete_if=F.col("op") == changes.DELETE if apply_deletes else None,
         )
-        side_by_side(
-            classified.sparkSession,
-            upsert,
-            partial(self.dimension_log.publish, messages, write_id),
-            partial(self.quarantine.append, changes.quarantined(classified), write_id),
-        )
-
-    def versions(self, snapshot: Dimensions) -> DimensionVersions:
-        """Users and provinces as in ``snapshot``, followed by every change routed so far."""
 
-        def states(initial: DataFrame, table: str, schema: StructType) -> DataFrame:
-            logged = self.dimension_log.read(changes.DIMENSION_PREFIX + table.upper())
-            later = changes.decode_rows(logged, schema).where(F.col("id").isNotNull())
-            return later.unionByName(initial.select(*schema.names), allowMissingColumns=True)
+    def live_dimensions(self, snapshot: Dimensions) -> Dimensions:
+        """``snapshot`` with every change routed so far.
 
-        return DimensionVersions(
-            states(snapshot.users, USER_TABLE, schemas.USER),
-            states(snapshot.provinces, PROVINCE_TABLE, schemas.PROVINCE),
-        )
+        It is read from the log, which another job can do safely while the router is writing.
+        """
+        logged = self.dimension_log.read(*map(changes.dimension_topic, (USER_TABLE, PROVINCE_TABLE)))
+        return DimensionVersions.following(snapshot, logged).current()
 
 
 def start_change_router(
@@ -124,14 +108,25 @@ def start_change_router(
 ) -> StreamingQuery:
     """Route each batch by the lists that ``read_routes`` returns at that moment.
 
-    Dimensions are written before facts, so whoever reads a fact can already look up what it refers
-    to. Facts go to ``fact_topics`` if given, for instance Kafka, and else to ``output``.
+    Dimension changes are logged before facts, so whoever reads a fact can already look up what it
+    refers to. Facts go to ``fact_topics`` if given, for instance Kafka, and else to ``output``.
     """
 
     def route(batch: DataFrame, write_id: str) -> None:
         with cached(changes.classify(spread_messages(batch), read_routes())) as classified:
-            if classified.count():
-                output.store_all_but_facts(classified, write_id, apply_deletes)
+            if not classified.count():
+                return
+            for_dimensions = changes.dimension_messages(classified)
+
+            def publish() -> None:
+                output.dimension_log.publish(for_dimensions, write_id)
                 (fact_topics or output.facts).publish(changes.fact_messages(classified), write_id)
 
+            side_by_side(
+                batch.sparkSession,
+                publish,
+                partial(output.update_dimensions, for_dimensions, apply_deletes),
+                partial(output.quarantine.append, changes.quarantined(classified), write_id),
+            )
+
     return start_job(messages, route, checkpoint, interval)

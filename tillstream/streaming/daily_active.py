@@ -1,7 +1,7 @@
 """Counting each device once per day, however late its entries arrive.
 
-The stored table is the memory of who has been seen. There is no watermark to drop a late entry and
-no separate state to lose, and a batch reads only the days that its rows belong to.
+Who has been seen is remembered in tables that are divided by day. There is no watermark to drop a
+late entry, and a batch reads only the days that its rows belong to.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import utc_day, utc_hour
+from tillstream.functions.values import total
 from tillstream.schemas import INSTANT, LONG, PAGE_LOG, record, subset, texts
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_before
 from tillstream.sources.workspace import cached
@@ -25,6 +26,8 @@ from tillstream.warehouse.activity import (
 )
 from tillstream.warehouse.dimensions import Dimensions
 
+STAGES = ("page_views", "entry_pages", "first_entries")
+
 _ENTRY = subset(PAGE_LOG, "arrival_no", "ts", "page_id", "arrived_at")
 
 
@@ -56,7 +59,6 @@ class FirstArrivals:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        counts = record(texts("dt"), page_views=LONG, entry_pages=LONG, first_entries=LONG)
         self.entries = AppendOnlyTable(
             spark, f"{path}/entries", record(texts("dt", "mid", "hr"), _ENTRY), ["dt"]
         )
@@ -64,7 +66,7 @@ class FirstArrivals:
             spark, f"{path}/repeats", record(texts("dt", "mid"), arrived_at=INSTANT, suppressed=LONG)
         )
         self.stage_counts = AppendOnlyTable(
-            spark, f"{path}/stage_counts", record(texts("batch"), counts)
+            spark, f"{path}/stage_counts", record(texts("batch", "dt"), **dict.fromkeys(STAGES, LONG))
         )
 
 
@@ -73,25 +75,26 @@ def start_first_arrivals(
 ) -> StreamingQuery:
     """Emit each device's first entry of a day as soon as it arrives, and never change it.
 
-    Devices already seen are listed from the stored days, so the job can go on from ``output`` alone
-    after its checkpoint is lost.
+    The devices seen are kept beside the checkpoint. If that is lost, they are listed anew from the
+    ``mid`` field of the stored days, so no device is counted twice.
     """
+    pair = texts(*DAY_AND_DEVICE)
+    seen = KeyedTable(views.sparkSession, f"{checkpoint}/seen_devices", pair, pair.names, "dt")
+    seen.load_once(output.entries.read_field("mid").toDF(*pair.names))
 
     def emit(batch: DataFrame, write_id: str) -> None:
-        with cached(_tally(batch)) as tally:
-            seen = output.entries.read_field("mid", output.entries.divisions_of(tally))
-            seen = seen.toDF(*DAY_AND_DEVICE).withColumn("seen", F.lit(True))
-            is_first = has_device() & F.col("seen").isNull()
-            judged = tally.join(seen, DAY_AND_DEVICE, "left").withColumn("is_first", is_first)
-            with cached(judged):
-                # The reports go first: once the entries are stored, a replay finds none of them new.
-                side_by_side(
-                    batch.sparkSession,
-                    partial(output.repeats.append, _repeats(judged), write_id),
-                    partial(output.stage_counts.append, _stage_counts(judged, write_id), write_id),
-                )
-                firsts = judged.where("is_first").select(*DAY_AND_DEVICE, "first.*")
-                output.entries.append(firsts.withColumn("hr", utc_hour("ts")), write_id)
+        with cached(_tally(batch)) as tally, cached(seen.unseen(tally.where(has_device()))) as new:
+            firsts = new.select(*pair.names, "first.*").withColumn("hr", utc_hour("ts"))
+            judged = tally.unionByName(
+                new.select(*pair.names, F.lit(1).alias("first_entries")), allowMissingColumns=True
+            )
+            side_by_side(
+                batch.sparkSession,
+                partial(output.entries.append, firsts, write_id),
+                partial(output.repeats.append, _repeats(judged), write_id),
+                partial(output.stage_counts.append, _stage_counts(judged, write_id), write_id),
+            )
+            seen.insert(new)
 
     return start_job(views.select("mid", "last_page_id", *_ENTRY.names), emit, checkpoint, interval)
 
@@ -108,15 +111,15 @@ def _tally(views: DataFrame) -> DataFrame:
 
 
 def _repeats(judged: DataFrame) -> DataFrame:
-    suppressed = F.col("entry_pages") - F.col("is_first").cast("long")
-    return judged.where(has_device() & (suppressed > 0)).select(
-        *DAY_AND_DEVICE, "first.arrived_at", suppressed.alias("suppressed")
+    suppressed = total("entry_pages") - total("first_entries")
+    return (
+        judged.where(has_device())
+        .groupBy(*DAY_AND_DEVICE)
+        .agg(F.min("first.arrived_at").alias("arrived_at"), suppressed.alias("suppressed"))
+        .where(F.col("suppressed") > 0)
     )
 
 
 def _stage_counts(judged: DataFrame, write_id: str) -> DataFrame:
-    return judged.groupBy(F.lit(write_id).alias("batch"), "dt").agg(
-        F.sum("page_views").alias("page_views"),
-        F.sum("entry_pages").alias("entry_pages"),
-        F.count_if("is_first").alias("first_entries"),
-    )
+    days = judged.groupBy(F.lit(write_id).alias("batch"), "dt")
+    return days.agg(*(total(stage).alias(stage) for stage in STAGES))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.values import or_label
 from tillstream.schemas import MESSAGE_ID, record, texts
 from tillstream.sources.catalog import spread_messages
-from tillstream.sources.tables import AppendOnlyTable
+from tillstream.sources.tables import AppendOnlyTable, KeyedTable
 from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse import app_log
@@ -26,7 +26,7 @@ class EnrichedEntries:
     def __init__(self, spark: SparkSession, path: str) -> None:
         entry = record(MESSAGE_ID, texts("user_id", "user_gender", "birthday", "origin"))
         self.entries = AppendOnlyTable(spark, f"{path}/entries", entry)
-        self.user_log = AppendOnlyTable(spark, f"{path}/user_log", USER_STATE)
+        self.user_log = KeyedTable(spark, f"{path}/user_log", USER_STATE, MESSAGE_ID.names)
 
 
 def start_entry_enrichment(
@@ -46,7 +46,7 @@ def start_entry_enrichment(
 
     def enrich(batch: DataFrame, write_id: str) -> None:
         batch = spread_messages(batch)
-        output.user_log.append(user_changes(batch.where("is_change")), write_id)
+        output.user_log.insert_new(user_changes(batch.where("is_change")))
         records = app_log.parse_records(batch.where("NOT is_change"), "page")
         entries = app_log.pages(records, "arrived_at").where(is_entry())
         states = initial_user_states(users).unionByName(output.user_log.read())
@@ -69,5 +69,5 @@ def _with_user_state(entries: DataFrame, states: DataFrame) -> DataFrame:
         "birthday": F.col("birthday"),
         "origin": F.when(F.col("arrived_at").isNull(), "snapshot").otherwise("change"),
     }
-    found = as_of_arrival(entries, "user_id", end_of_instant, MESSAGE_ID.names, states, attributes)
+    found = as_of_arrival(entries, "user_id", end_of_instant, states, attributes)
     return found.withColumn("origin", or_label("origin", "none"))

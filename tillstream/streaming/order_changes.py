@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.functions.dates import MINUTE_MS
+from tillstream.functions.json_text import json_message
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import first_per_key, last_per_key
 from tillstream.schemas import ARRIVAL, FLAG, INT, LONG, ORDER_HEADER, TEXT, record, subset
 from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
+from tillstream.sources.topics import Topics
 from tillstream.sources.workspace import cached
 from tillstream.streaming.change_router import RoutedChanges, routes_of
-from tillstream.streaming.order_join import Pairing, start_order_join
-from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
+from tillstream.streaming.order_join import Pairing, start_order_wide
+from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
 from tillstream.warehouse import changes
 from tillstream.warehouse.changes import ARRIVAL_ORDER, DELETE, INSERT, UPDATE
-from tillstream.warehouse.dimensions import PROVINCE_TABLE, USER_TABLE, Dimensions
+from tillstream.warehouse.dimensions import (
+    ATTRIBUTES,
+    PROVINCE_TABLE,
+    USER_TABLE,
+    Dimensions,
+    DimensionVersions,
+)
 from tillstream.warehouse.orders import HEADER_TABLE, LINE_TABLE, OrderTables
 
 HEADER_TOPIC = "DWD_ORDER_INFO_I"
@@ -31,6 +40,8 @@ ORDER_STATE = subset(
     *("id", "user_id", "province_id", "order_status", "total_amount", "create_time", "operate_time"),
 )
 
+_ENRICHED_HEADER = record(ORDER_HEADER, ATTRIBUTES)
+
 
 class InsertedIds:
     """The ids that were ever inserted, because a second insert can come at any later time.
@@ -59,9 +70,18 @@ class InsertedIds:
 
 
 def start_order_intake(
-    messages: DataFrame, output: RoutedChanges, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    messages: DataFrame,
+    snapshot: Dimensions,
+    output: RoutedChanges,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    ages_on: str | None = None,
 ) -> StreamingQuery:
-    """First stage of the order chain: keep users and provinces, and publish new headers and lines."""
+    """First stage of the order chain: publish new headers and lines, and keep the dimensions.
+
+    A header leaves with its user and province as they stood when it arrived, starting from
+    ``snapshot``, so the second stage may lag by any time.
+    """
     spark = messages.sparkSession
     inserted = InsertedIds(spark, f"{checkpoint}/inserted_ids")
     routes = routes_of(
@@ -78,36 +98,49 @@ def start_order_intake(
     def route(batch: DataFrame, write_id: str) -> None:
         classified = changes.classify(spread_messages(batch), routes)
         with cached(classified.withColumns({"id": row_id, "outcome": outcome})) as classified:
-            if classified.count():
-                output.store_all_but_facts(classified, write_id)
-                inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
-                with inserted.first_of(inserts) as firsts:
-                    output.facts.publish(changes.fact_messages(firsts), write_id)
+            for_dimensions = changes.dimension_messages(classified)
+            output.dimensions.recover()
+            known = output.dimensions.read().unionByName(for_dimensions.drop("op"))
+            inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
+            # Facts go out before the dimensions move on, which forgets the states they needed.
+            with inserted.first_of(inserts) as firsts:
+                versions = DimensionVersions.following(snapshot, known)
+                facts = _with_enriched_headers(changes.fact_messages(firsts), versions, ages_on)
+                output.facts.publish(facts, write_id)
+            side_by_side(
+                batch.sparkSession,
+                partial(output.update_dimensions, for_dimensions),
+                partial(output.quarantine.append, changes.quarantined(classified), write_id),
+            )
 
     return start_job(messages, route, checkpoint, interval)
 
 
+def _with_enriched_headers(
+    facts: DataFrame, versions: DimensionVersions, ages_on: str | None
+) -> DataFrame:
+    is_header = F.col("topic") == HEADER_TOPIC
+    headers = changes.decode_rows(facts.where(is_header), ORDER_HEADER)
+    enriched = versions.enrich_on_arrival(headers, ages_on).select(
+        *ARRIVAL_ORDER,
+        F.lit(HEADER_TOPIC).alias("topic"),
+        F.col("id").cast(TEXT).alias("msg_key"),
+        json_message(*_ENRICHED_HEADER.names).alias("msg_value"),
+    )
+    return enriched.unionByName(facts.where(~is_header).drop("op"))
+
+
 def start_routed_order_wide(
-    routed: RoutedChanges,
-    snapshot: Dimensions,
+    topics: Topics,
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    ages_on: str | None = None,
     pairing: Pairing = Pairing(),
 ) -> StreamingQuery:
-    """Second stage of the order chain: decode and join the two topics into the wide table.
-
-    User and province are those that held when the header arrived, however far this stage lags.
-    """
-
-    def enrich(joined: DataFrame) -> DataFrame:
-        arrival = F.struct(*(f"header.{name}" for name in ARRIVAL_ORDER))
-        return routed.versions(snapshot).enrich_as_of(joined, arrival, ["detail_id"], ages_on)
-
-    headers = changes.decode_rows(routed.facts.subscribe(HEADER_TOPIC), ORDER_HEADER)
-    lines = changes.decode_rows(routed.facts.subscribe(LINE_TOPIC), schemas.ORDER_LINE)
-    return start_order_join(headers, lines, enrich, output, checkpoint, interval, pairing)
+    """Second stage of the order chain: decode and join the two topics into the wide table."""
+    headers = changes.decode_rows(topics.subscribe(HEADER_TOPIC), _ENRICHED_HEADER)
+    lines = changes.decode_rows(topics.subscribe(LINE_TOPIC), schemas.ORDER_LINE)
+    return start_order_wide(headers, lines, None, output, checkpoint, interval, pairing=pairing)
 
 
 class CurrentOrders:

@@ -14,7 +14,7 @@ from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable
 from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
-from tillstream.warehouse.dimensions import Dimensions
+from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
 from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, OrderTables, as_wide_rows
 
 # A day of waiting rows belongs on disk, not on the heap, and each batch uploads only its changes.
@@ -73,34 +73,18 @@ class Pairing:
 def start_order_wide(
     headers: DataFrame,
     lines: DataFrame,
-    read_dimensions: Callable[[], Dimensions],
+    read_dimensions: Callable[[], Dimensions] | None,
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
     pairing: Pairing = Pairing(),
-) -> StreamingQuery:
-    """Keep the wide order table, enriching each batch from the dimensions as they then stand."""
-
-    def enrich(joined: DataFrame) -> DataFrame:
-        return read_dimensions().enrich(joined, ages_on)
-
-    return start_order_join(headers, lines, enrich, output, checkpoint, interval, pairing)
-
-
-def start_order_join(
-    headers: DataFrame,
-    lines: DataFrame,
-    enrich: Callable[[DataFrame], DataFrame],
-    output: OrderTables,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    pairing: Pairing = Pairing(),
 ) -> StreamingQuery:
     """Store one wide row per line that meets its header in time; a stored row is never revised.
 
-    ``enrich`` adds user and province to joined rows, which still have their whole ``header``.
-    Headers without a real ``create_time`` bypass the join and are quarantined.
+    Each batch is enriched from the dimensions as they then stand. Without ``read_dimensions`` the
+    headers must bring those attributes along. Headers without a real ``create_time`` bypass the
+    join and are quarantined.
     """
     is_dated = is_time_text("create_time")
     undated = headers.where(~is_dated).select(F.struct("*").alias("header"))
@@ -108,14 +92,17 @@ def start_order_join(
 
     def store(batch: DataFrame, _write_id: str) -> None:
         with cached(batch):
-            if batch.count():
-                wide = as_wide_rows(enrich(_flatten(batch.where(F.col("line").isNotNull()))))
-                rejected = batch.where(F.col("line").isNull()).select("header.*")
-                side_by_side(
-                    batch.sparkSession,
-                    partial(output.wide.insert_new, wide),
-                    partial(output.quarantine_undated, rejected),
-                )
+            if not batch.count():
+                return
+            joined = _flatten(batch.where(F.col("line").isNotNull()))
+            if read_dimensions is not None:
+                joined = read_dimensions().enrich(joined, ages_on)
+            rejected = batch.where(F.col("line").isNull()).select("header.*")
+            side_by_side(
+                batch.sparkSession,
+                partial(output.wide.insert_new, as_wide_rows(joined)),
+                partial(output.quarantine_undated, rejected),
+            )
 
     # An inner join has nothing to emit without new rows, so eviction can wait for the next ones.
     settings = {**_STATE_SETTINGS, _IDLE_BATCHES: "false"}
@@ -124,11 +111,11 @@ def start_order_join(
 
 
 def _flatten(pairs: DataFrame) -> DataFrame:
+    brought = [name for name in pairs.schema["header"].dataType.names if name in ATTRIBUTES.names]
     return pairs.distinct().select(
-        "header",
         F.col("header.id").alias("order_id"),
         F.col("line.id").alias("detail_id"),
-        *(f"header.{name}" for name in HEADER_FIELDS),
+        *(f"header.{name}" for name in (*HEADER_FIELDS, *brought)),
         *(f"line.{name}" for name in LINE_FIELDS),
         text_day("header.create_time").alias("create_date"),
         text_hour("header.create_time").alias("create_hour"),

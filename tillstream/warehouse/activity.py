@@ -9,11 +9,11 @@ from tillstream import schemas
 from tillstream.functions.dates import DayRange, utc_day, utc_hour
 from tillstream.operators.ranking import first_per_key, last_per_key
 from tillstream.operators.shape import conform
-from tillstream.schemas import INT, LONG, TEXT, record, subset, texts
+from tillstream.schemas import LONG, TEXT, record, subset, texts
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import partition_for
 from tillstream.warehouse.app_log import PAGE_TOPIC, event_json
-from tillstream.warehouse.dimensions import Dimensions
+from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
 
 DAY_AND_DEVICE = ["dt", "mid"]
 
@@ -29,9 +29,8 @@ DAILY_ACTIVE = record(
     texts("dt"),
     schemas.DEVICE,
     subset(schemas.PAGE, "page_id", "page_item", "page_item_type", "source_type", "during_time"),
-    record(user_gender=TEXT, user_age=INT),
-    texts("province_name", "province_iso_code", "province_3166_2", "province_area_code", "hr"),
-    record(ts=LONG),
+    ATTRIBUTES,
+    record(hr=TEXT, ts=LONG),
     schemas.MESSAGE_ID,
 )
 LAST_PAGE = record(

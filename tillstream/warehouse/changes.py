@@ -25,6 +25,11 @@ def operation(change_type: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), change_type)
 
 
+def dimension_topic(table: str) -> str:
+    """Where the changes of a dimension table are routed."""
+    return DIMENSION_PREFIX + table.upper()
+
+
 def table_changes(messages: DataFrame, table: str, schema: StructType) -> DataFrame:
     """The changes of one table as typed rows, with their arrival and operation ``op``.
 

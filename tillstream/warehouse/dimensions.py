@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import age_years
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.ordered import following, previous, running_count, scan
 from tillstream.operators.ranking import last_per_key
 from tillstream.operators.shape import conform
-from tillstream.schemas import ARRIVAL, FLAG, PROVINCE, TEXT, USER, record
+from tillstream.schemas import ARRIVAL, FLAG, INT, MESSAGE_ID, PROVINCE, TEXT, USER, record, texts
 from tillstream.sources.catalog import table_path
 from tillstream.sources.tables import KeyedTable, comes_after
-from tillstream.warehouse.changes import ARRIVAL_ORDER, DELETE, keyed_changes
+from tillstream.warehouse.changes import (
+    ARRIVAL_ORDER,
+    DELETE,
+    decode_rows,
+    dimension_topic,
+    keyed_changes,
+)
 
 USER_TABLE = "user_info"
 PROVINCE_TABLE = "base_province"
 USER_STATE = record(USER, record(deleted=FLAG), ARRIVAL)
+ATTRIBUTES = record(
+    record(user_gender=TEXT, user_age=INT),
+    texts("province_name", "province_iso_code", "province_3166_2", "province_area_code"),
+)
 
 _KEY = "_dimension_id"
 
@@ -63,6 +74,21 @@ class DimensionVersions:
     users: DataFrame
     provinces: DataFrame
 
+    @classmethod
+    def following(cls, snapshot: Dimensions, routed: DataFrame) -> DimensionVersions:
+        """The states of ``snapshot``, followed by those in ``routed`` dimension messages."""
+
+        def states(initial: DataFrame, table: str, schema: StructType) -> DataFrame:
+            later = decode_rows(routed.where(F.col("topic") == dimension_topic(table)), schema)
+            return later.where(F.col("id").isNotNull()).unionByName(
+                initial.select(*schema.names), allowMissingColumns=True
+            )
+
+        return cls(
+            states(snapshot.users, USER_TABLE, USER),
+            states(snapshot.provinces, PROVINCE_TABLE, PROVINCE),
+        )
+
     def current(self) -> Dimensions:
         """The last state of each id."""
         return Dimensions(
@@ -70,16 +96,11 @@ class DimensionVersions:
             last_per_key(self.provinces, ["id"], ARRIVAL_ORDER),
         )
 
-    def enrich_as_of(
-        self, facts: DataFrame, arrival: Column, fact_id: Sequence[str], ages_on: str | None = None
-    ) -> DataFrame:
-        """Add each fact's user and province as they stood at its ``arrival``."""
-        facts = as_of_arrival(
-            facts, "user_id", arrival, fact_id, self.users, _user_attributes(ages_on)
-        )
-        return as_of_arrival(
-            facts, "province_id", arrival, fact_id, self.provinces, _province_attributes()
-        )
+    def enrich_on_arrival(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
+        """Add user and province as they stood when each fact arrived in the same topic."""
+        arrival = F.struct(*ARRIVAL_ORDER)
+        facts = as_of_arrival(facts, "user_id", arrival, self.users, _user_attributes(ages_on))
+        return as_of_arrival(facts, "province_id", arrival, self.provinces, _province_attributes())
 
 
 def _user_attributes(ages_on: str | None) -> dict[str, Column]:
@@ -120,7 +141,6 @@ def as_of_arrival(
     facts: DataFrame,
     id_column: str,
     arrival: Column,
-    fact_id: Sequence[str],
     versions: DataFrame,
     attributes: dict[str, Column],
 ) -> DataFrame:
@@ -137,7 +157,7 @@ def as_of_arrival(
         row_time=arrival,
         version_time=F.struct(*ARRIVAL_ORDER),
         values=list(attributes),
-        row_id=fact_id,
+        row_id=MESSAGE_ID.names,
     ).drop(_KEY)
 
 
