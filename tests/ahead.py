@@ -1,0 +1,25 @@
+"""Running the cases of a parametrized test side by side.
+
+A small Spark job spends most of its time being planned on one thread, so several fit at once.
+"""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+_THREADS = 6
+
+
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``run`` with the parameters of every selected test that uses the calling fixture."""
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if request.fixturename in item.fixturenames and item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(_THREADS)
+    try:
+        yield {tuple(case.values()): pool.submit(run, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,23 +1,32 @@
-"""Comparing a DataFrame with rows from elsewhere, whatever their order."""
+"""Comparing a result with rows from elsewhere, whatever their order."""
 
 import json
 import math
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from tillstream.sources.catalog import INPUTS, table_path
 
+_JSON_COLUMNS = ("data", "err")
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables of ``data_dir`` as views."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for name in INPUTS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement in an in-process DuckDB that sees the input tables as views."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for name in INPUTS:
+            path = table_path(data_dir, name)
+            connection.read_parquet(f"{path}/*" if os.path.isdir(path) else path).create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The same result as plain tuples."""
+    return list(_rows(run_sql(sql, data_dir)))
 
 
 def canonical_json(text: str) -> str:
@@ -29,17 +38,6 @@ def canonical_json(text: str) -> str:
     return json.dumps(json.loads(text, parse_float=exact, parse_int=exact), sort_keys=True)
 
 
-def _sort_key(row: tuple) -> tuple[str, str]:
-    exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), repr([f"{value:.6g}" for value in row if isinstance(value, float)])
-
-
-def _agree(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-11) or repr(left) == repr(right)
-    return left == right
-
-
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often; doubles may differ in their last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -48,17 +46,27 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows of the statement."""
-    with database(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got} != {wanted}"
+    assert_same_rows(_rows(actual), _rows(expected))
+
+
+def _rows(table: pa.Table) -> Iterator[tuple]:
+    for row in table.to_pylist():
+        yield tuple(
+            canonical_json(value) if name in _JSON_COLUMNS else value for name, value in row.items()
+        )
+
+
+def _sort_key(row: tuple) -> tuple[str, str]:
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), repr([f"{value:.6g}" for value in row if isinstance(value, float)])
 
-    def rows(table) -> Iterable[tuple]:
-        for row in table.to_pylist():
-            yield tuple(canonical_json(v) if k in ("data", "err") else v for k, v in row.items())
 
-    assert_same_rows(rows(actual), rows(expected))
+def _agree(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-11) or repr(left) == repr(right)
+    return left == right

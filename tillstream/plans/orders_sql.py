@@ -50,10 +50,10 @@ WHERE l.table_name = 'order_detail' AND h.table_name = 'order_info' AND {_WITHIN
 """
 
 ORDER_JOIN_EXPIRED_STREAM = f"""
-SELECT 'header' AS side, id AS row_id, id AS order_id, epoch_ms(arrived_at) + 86400000 AS expired_ms
+SELECT 'header' AS side, id AS row_id, id AS order_id, epoch_us(arrived_at) // 1000 + 86400000 AS expired_ms
 FROM order_info h WHERE NOT EXISTS (FROM order_detail l WHERE l.order_id = h.id AND {_WITHIN_A_DAY})
 UNION
-SELECT 'line', id, order_id, epoch_ms(arrived_at) + 86400000
+SELECT 'line', id, order_id, epoch_us(arrived_at) // 1000 + 86400000
 FROM order_detail l WHERE NOT EXISTS (FROM order_info h WHERE l.order_id = h.id AND {_WITHIN_A_DAY})
 """
 
@@ -105,7 +105,7 @@ FROM envelopes WHERE table_name = 'order_detail' AND op = 'I' AND data IS NOT NU
 ORDER_STATUS_TRANSITIONS = f"""
 WITH {CHANGES},
 statuses AS (
-    SELECT id, turn, epoch_ms(arrived_at) AS at_ms,
+    SELECT id, turn, epoch_us(arrived_at) // 1000 AS at_ms,
         if(op = 'D', '(deleted)', coalesce({text("data", "order_status")}, '(none)')) AS status
     FROM changes WHERE table_name = 'order_info'
     QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY id ORDER BY turn)

@@ -90,7 +90,7 @@ GROUP BY dt
 
 ARRIVAL_LATENESS = f"""
 WITH timed AS (
-    SELECT {day_of("epoch_ms(arrived_at)")} AS arrival_dt, epoch_ms(arrived_at) - ts AS delay,
+    SELECT {day_of("epoch_us(arrived_at) // 1000")} AS arrival_dt, epoch_us(arrived_at) // 1000 - ts AS delay,
         greatest(0, max(ts) OVER (
             ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) - ts) AS disorder

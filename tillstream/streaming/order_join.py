@@ -17,13 +17,17 @@ from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_jo
 from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
 from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, OrderTables, as_wide_rows
 
-# A day of waiting rows belongs on disk, not on the heap, and each batch uploads only its changes.
 _STATE_SETTINGS = {
+    # A day of waiting rows belongs on disk, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Names state files by attempt, so that a failed attempt's snapshot is never loaded.
+    "spark.sql.streaming.stateStore.checkpointFormatVersion": "2",
+    # The slower stream sets the clock.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -44,24 +48,13 @@ class Pairing:
     lanes: int = 4
 
     def pair(self, headers: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-        """Join two streams into the struct columns ``header`` and ``line``.
-
-        Copies of a header are dropped here, so that they cannot multiply lines. Copies of a line
-        pass through, to be dropped by an aggregation that needs no state.
-        """
-        disorder = f"{self.disorder_hours} hours"
-        waiting_headers = (
-            headers.select("id", F.col("arrived_at").alias("header_at"), F.struct("*").alias("header"))
-            .withWatermark("header_at", disorder)
-            .dropDuplicatesWithinWatermark(["id"])
-            .withColumn("header_lane", F.explode(F.lit(list(range(self.lanes)))))
+        """Join two streams, each id counting once, into the structs ``header`` and ``line``."""
+        every_lane = F.explode(F.lit(list(range(self.lanes))))
+        own_lane = F.pmod(F.hash("id"), F.lit(self.lanes))
+        waiting_headers = self._once_each(headers, "header").withColumn("header_lane", every_lane)
+        waiting_lines = self._once_each(lines, "line").select(
+            "line", "line_at", "line.order_id", own_lane.alias("line_lane")
         )
-        waiting_lines = lines.select(
-            "order_id",
-            F.col("arrived_at").alias("line_at"),
-            F.struct("*").alias("line"),
-            (F.rand() * self.lanes).cast("int").alias("line_lane"),
-        ).withWatermark("line_at", disorder)
         wait = f"INTERVAL {self.wait_hours} HOURS"
         partners = F.expr(
             "id = order_id AND header_lane = line_lane"
@@ -69,6 +62,13 @@ class Pairing:
         )
         return waiting_headers.join(waiting_lines, partners, how).select("header", "line")
 
+    def _once_each(self, rows: DataFrame, side: str) -> DataFrame:
+        return (
+            rows.select("id", F.col("arrived_at").alias(f"{side}_at"), F.struct("*").alias(side))
+            .withWatermark(f"{side}_at", f"{self.disorder_hours} hours")
+            .dropDuplicatesWithinWatermark(["id"])
+        )
+
 
 def start_order_wide(
     headers: DataFrame,
@@ -112,7 +112,7 @@ def start_order_wide(
 
 def _flatten(pairs: DataFrame) -> DataFrame:
     brought = [name for name in pairs.schema["header"].dataType.names if name in ATTRIBUTES.names]
-    return pairs.distinct().select(
+    return pairs.select(
         F.col("header.id").alias("order_id"),
         F.col("line.id").alias("detail_id"),
         *(f"header.{name}" for name in (*HEADER_FIELDS, *brought)),
@@ -170,9 +170,9 @@ def start_expired_orders(
     )
 
     def report(batch: DataFrame, write_id: str) -> None:
-        # All copies of a row expire together; a header is lonely only if it is so in every lane.
-        copies = batch.where(F.col("row_id").isNotNull()).groupBy(*batch.columns).count()
+        # A header expires in all of its lanes at once, and is lonely only if it is so in each.
+        expired = batch.where(F.col("row_id").isNotNull()).groupBy(*batch.columns).count()
         in_vain = (F.col("side") == "line") | (F.col("count") == pairing.lanes)
-        output.rows.append(copies.where(in_vain), write_id)
+        output.rows.append(expired.where(in_vain), write_id)
 
     return start_job(lonely, report, checkpoint, interval, {**_STATE_SETTINGS, _IDLE_BATCHES: "true"})
