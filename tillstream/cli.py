@@ -20,6 +20,7 @@ from tillstream.plans import (
     traffic,
 )
 from tillstream.session import build_session, local_session
+from tillstream.sources.topics import SourceOptions
 
 _MODULES = (services, app_log, changes, daily_active, orders, sales, traffic, movies, predictions)
 
@@ -36,6 +37,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True)
+    elif parameter.annotation == SourceOptions:
+        parser.add_argument(flag, type=json.loads, metavar="JSON")
     elif default is None:
         parser.add_argument(flag)
     elif isinstance(default, bool):

@@ -1,10 +1,12 @@
 """Reading untrusted JSON messages by a declared schema, and writing rows back as JSON."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.functions.values import or_zero
+from tillstream.functions.values import column, or_zero
 from tillstream.schemas import FLAG, TEXT, record
 
 # An object of free shape. Its numbers keep up to 38 digits instead of passing through a double.
@@ -42,9 +44,11 @@ def json_object(text: Column | str, schema: T.StructType) -> Column:
     return F.explode(F.transform(F.transform(F.array(quick), settle), body))
 
 
-def may_mention(text: Column, word: str) -> Column:
-    """A cheap test that is false only if no JSON string in ``text`` can spell ``word``."""
-    return text.contains(word) | text.contains("\\")
+def may_mention(text: Column | str, word: str) -> Column:
+    """A cheap test that fails only if no JSON string in ``text`` can be ``word``."""
+    # ASCII letters, digits and underscores have no other escape than the one by number.
+    escape = "\\u00" if re.fullmatch(r"\w+", word, re.ASCII) else "\\"
+    return column(text).contains(f'"{word}"') | column(text).contains(escape)
 
 
 def integer_or_zero(text: Column) -> Column:

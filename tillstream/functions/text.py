@@ -34,14 +34,21 @@ def query_tokens(query: str) -> Column:
 
 
 def matches_all(text: Column | str, query: str) -> Column:
-    """Whether a text holds every token of ``query``; a query without tokens matches nothing."""
+    """Whether a text holds every token of ``query``; a query without tokens matches nothing.
+
+    Cutting a text into tokens is slow, so a substring test turns most texts away first.
+    """
     wanted = query_tokens(query)
-    return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, tokens(text))) == 0)
+    each_somewhere = F.concat(F.lit(r"(?s)\A(?=.*"), F.array_join(wanted, ")(?=.*"), F.lit(")"))
+    might_match = (F.size(wanted) > 0) & F.rlike(lower_case(text), each_somewhere)
+    return might_match & (F.size(F.array_except(wanted, tokens(text))) == 0)
 
 
 def matches_any(text: Column | str, query: str) -> Column:
     """Whether a text holds at least one token of ``query``."""
-    return F.arrays_overlap(tokens(text), query_tokens(query))
+    wanted = query_tokens(query)
+    might_match = F.rlike(lower_case(text), F.array_join(wanted, "|"))
+    return might_match & F.arrays_overlap(tokens(text), wanted)
 
 
 def highlight(text: Column | str, query: str) -> Column:

@@ -88,7 +88,8 @@ def gender_estimates(users: DataFrame, headers: DataFrame, lines: DataFrame) ->
     people = users.select(F.col("id").alias("user_id"), "gender", fold.alias("fold"))
     orders = distinct_headers(headers, "user_id")
     bought = lookup(lines.select("order_id", "sku_id"), orders, "order_id", "inner")
-    bought = stored(lookup(bought.select("user_id", "sku_id").distinct(), people, "user_id", "inner"))
+    bought = bought.select("user_id", "sku_id").distinct()
+    bought = stored(lookup(bought, people, "user_id", "inner"))
 
     trains = F.col("fold") == "train"
     woman, man = ((trains & (F.col("gender") == gender)).cast("int") for gender in ("F", "M"))

@@ -44,7 +44,8 @@ def recommend(
     places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
     offers = lookup(places, tastes.ranking(), ["group", "place"], "inner")
     new = offers.join(purchases, ["user_id", "sku_id"], "left_anti")
-    return top_per_group(new, ["user_id"], ["place"], k).select("user_id", "rank_no", "sku_id", "score")
+    best = top_per_group(new, ["user_id"], ["place"], k)
+    return best.select("user_id", "rank_no", "sku_id", "score")
 
 
 class _Tastes:
@@ -53,9 +54,8 @@ class _Tastes:
     def __init__(self, purchases: DataFrame, groups: int) -> None:
         self._groups = range(groups)
         in_group = F.array(*(F.count_if(F.col("group") == group) for group in self._groups))
-        self.products = stored(
-            purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"), in_group.alias("in_group"))
-        )
+        buyers = [F.count("*").alias("buyers"), in_group.alias("in_group")]
+        self.products = stored(purchases.groupBy("sku_id").agg(*buyers))
         sums = (F.sum(F.col("in_group")[group]) for group in self._groups)
         everyone, *sizes = self.products.agg(F.sum("buyers"), *sums).first()
         self._everyone = everyone or 1

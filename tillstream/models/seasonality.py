@@ -43,7 +43,8 @@ def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
     days_ago = target - F.col("day_no")
     counts = checkpointed(
         first_entries(views.where(F.col("ts") < (target + 1) * DAY_MS))
-        .groupBy(F.floor(F.col("ts") / DAY_MS).alias("day_no"), or_label("channel").alias("channel"), "hr")
+        .withColumns({"day_no": F.floor(F.col("ts") / DAY_MS), "channel": or_label("channel")})
+        .groupBy("day_no", "channel", "hr")
         .agg(F.count("*").alias("devices"))
         .withColumn("recent", F.when(days_ago.between(1, _SHAPE_DAYS), F.col("devices")))
     )
@@ -62,7 +63,8 @@ def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
         .withColumn("hr", F.explode(hours))
     )
     cells = counts.groupBy("channel", "hr").agg(
-        F.sum("recent").alias("in_cell"), F.sum(F.when(days_ago == 0, F.col("devices"))).alias("actual")
+        F.sum("recent").alias("in_cell"),
+        F.sum(F.when(days_ago == 0, F.col("devices"))).alias("actual"),
     )
     shop_shape = counts.groupBy("hr").agg(F.sum("recent").alias("in_hour"))
 
@@ -73,7 +75,8 @@ def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
     return (
         grid.join(cells, ["channel", "hr"], "left")
         .join(shop_shape, "hr", "left")
-        .select("channel", "hr", or_zero("actual").alias("actual"), or_zero(forecast).alias("forecast"))
+        .withColumns({"actual": or_zero("actual"), "forecast": or_zero(forecast)})
+        .select("channel", "hr", "actual", "forecast")
     )
 
 
@@ -97,7 +100,8 @@ def hourly_anomalies(views: DataFrame, headers: DataFrame, threshold: float = 4.
     def root(value: str) -> Column:
         return F.signum(value) * F.sqrt(F.abs(value))
 
-    verdict = F.when(F.col("score") >= threshold, "spike").when(F.col("score") <= -threshold, "drop")
+    score = F.col("score")
+    verdict = F.when(score >= threshold, "spike").when(score <= -threshold, "drop")
     return (
         series.withColumns({"dt": utc_day("hour_ms"), "hr": utc_hour("hour_ms")})
         .withColumn("expected", F.median("observed").over(same_hour))
@@ -111,7 +115,8 @@ def _hourly_totals(views: DataFrame, headers: DataFrame) -> DataFrame:
     """Each series' hourly sums of independent terms: one device's views, or one order's amount."""
     traffic = (
         without_resends(views.where(has_clock()))
-        .groupBy(or_label("channel").alias("segment"), floor_ms("ts", HOUR_MS).alias("hour_ms"), "mid")
+        .withColumns({"segment": or_label("channel"), "hour_ms": floor_ms("ts", HOUR_MS)})
+        .groupBy("segment", "hour_ms", "mid")
         .agg(F.count("*").cast("double").alias("term"))
         .select(F.lit("channel_views").alias("measure"), "segment", "hour_ms", "term")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import best_first, bm25, matches_all, query_tokens, tokens
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import top_per_group
+from tillstream.operators.shape import one_row
 from tillstream.sources.workspace import checkpointed
 
 
@@ -19,18 +20,24 @@ def _frequency(words: Column, word: Column | str) -> Column:
 def scored_matches(documents: DataFrame, field: str, query: str) -> DataFrame:
     """The documents whose ``field`` holds every query token, with ``score`` and their ``total``.
 
-    One aggregation gathers all statistics of the collection into a single row.
+    One aggregation, which tokenises each distinct text once, gathers all statistics of the
+    collection into a single row.
     """
-    terms = documents.sparkSession.sql("VALUES 1").select(query_tokens(query)).first()[0]
+    terms = one_row(documents.sparkSession, query_tokens(query)).first()[0]
     words = F.col("_words")
-    holds = [F.array_contains(words, term) for term in terms]
-    tokenised = documents.withColumn("_words", tokens(field))
-    statistics = tokenised.agg(
+
+    def documents_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    with_words = documents_where(F.size(words) > 0)
+    holders = F.array(*(documents_where(F.array_contains(words, term)) for term in terms))
+    texts = documents.groupBy(field).count().withColumn("_words", tokens(field))
+    statistics = texts.agg(
         F.struct(
-            F.count_if(F.size(words) > 0).alias("documents"),
-            F.avg(F.nullif(F.array_size(words), F.lit(0))).alias("mean_length"),
-            F.array(*map(F.count_if, holds)).cast("array<long>").alias("holders"),
-            F.count_if(matches_all(field, query)).alias("total"),
+            with_words.alias("documents"),
+            (F.sum(F.array_size(words) * F.col("count")) / with_words).alias("mean_length"),
+            holders.cast("array<long>").alias("holders"),
+            documents_where(matches_all(field, query)).alias("total"),
         )
     )
     known = F.col("_statistics")
@@ -45,8 +52,8 @@ def scored_matches(documents: DataFrame, field: str, query: str) -> DataFrame:
         for place, term in enumerate(terms)
     )
     return (
-        tokenised.where(matches_all(field, query))
-        .withColumn("_statistics", statistics.scalar())
+        documents.where(matches_all(field, query))
+        .withColumns({"_words": tokens(field), "_statistics": statistics.scalar()})
         .withColumns({"score": reduce(add, parts, F.lit(0.0)), "total": known["total"]})
         .drop("_words", "_statistics")
     )

@@ -7,9 +7,14 @@ from pyspark.sql.types import DecimalType, NumericType, StructField, StructType
 from tillstream.functions.values import or_zero
 
 
+def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
+    """A single row of constant expressions, which Spark evaluates without starting a job."""
+    return spark.sql("VALUES 0").select(*constants)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from any plan."""
-    return conform(spark.range(1).drop("id").limit(0), schema)
+    return conform(one_row(spark).limit(0), schema)
 
 
 def conform(rows: DataFrame, schema: StructType, **defaults: object) -> DataFrame:
@@ -28,7 +33,7 @@ def zero_missing_numbers(rows: DataFrame, schema: StructType) -> DataFrame:
     """Replace null by 0 in the columns that ``schema`` declares as numbers; text stays null."""
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
     return rows.withColumns(
-        {field.name: or_zero(field.name).cast(field.dataType) for field in numbers}
+        {it.name: or_zero(it.name).cast(it.dataType) for it in numbers if it.name in rows.columns}
     )
 
 

@@ -19,8 +19,8 @@ from tillstream.warehouse import app_log
 from tillstream.warehouse.activity import page_messages
 
 
-def _records(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
-    return app_log.parse_records(read_topic(spark, data_dir, "log_messages"), *sections)
+def _records(spark: SparkSession, data_dir: str, section: str, *also: str) -> DataFrame:
+    return app_log.records_mentioning(read_topic(spark, data_dir, "log_messages"), section, *also)
 
 
 def log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,27 +30,28 @@ def log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_displays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per impression in the raw log, with its page."""
-    return app_log.displays(_records(spark, data_dir, "page", "displays"))
+    return app_log.displays(_records(spark, data_dir, "displays", "page"))
 
 
 def log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per user action in the raw log, with its page."""
-    return app_log.actions(_records(spark, data_dir, "page", "actions"))
+    return app_log.actions(_records(spark, data_dir, "actions", "page"))
 
 
 def log_starts(spark: SparkSession, data_dir: str, require_page: bool = False) -> DataFrame:
     """One flat row per app launch in the raw log."""
-    return app_log.starts(_records(spark, data_dir, "page", "start"), require_page=require_page)
+    return app_log.starts(_records(spark, data_dir, "start", "page"), require_page=require_page)
 
 
 def log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error reports in the raw log, each with its whole message."""
-    return app_log.errors(_records(spark, data_dir, "page"))
+    return app_log.errors(_records(spark, data_dir, "err"))
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log messages that no stream can use, with the reason."""
-    return app_log.rejects(_records(spark, data_dir, "page"))
+    messages = read_topic(spark, data_dir, "log_messages")
+    return app_log.rejects(app_log.parse_records(messages, sections=[]))
 
 
 def log_split_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -105,7 +105,8 @@ texts AS (SELECT DISTINCT msg_value, body, is_page FROM records),
 shown AS (
     SELECT *, len([
         act FOR act IN json_extract(body, '$.actions[*]')
-        IF {text("act", "action_id")} = 'click' AND {text("act", "item")} = {text("element", "item")}
+        IF {text("act", "action_id")} = 'click'
+            AND {text("act", "item")} = {text("element", "item")}
             AND {text("act", "item_type")} = {text("element", "item_type")}
     ]) > 0 AS clicked
     FROM {_elements("displays", "texts")}

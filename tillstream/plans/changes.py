@@ -42,7 +42,8 @@ def change_route_stream(spark: SparkSession, data_dir: str, output: str | None =
 def change_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every change message: routed, dropped or quarantined, and why."""
     routes = read_table(spark, data_dir, "route_config")
-    return changes.routing_audit(changes.classify(read_topic(spark, data_dir, "db_messages"), routes))
+    messages = read_topic(spark, data_dir, "db_messages")
+    return changes.routing_audit(changes.classify(messages, routes))
 
 
 def user_dimension_merge(
@@ -60,7 +61,8 @@ def user_dimension_history(
 ) -> DataFrame:
     """Write the version history of each user's gender and birthday."""
     users = read_table(spark, data_dir, "user_info")
-    return stored(dimensions.user_history(users, read_topic(spark, data_dir, "db_messages")), output)
+    messages = read_topic(spark, data_dir, "db_messages")
+    return stored(dimensions.user_history(users, messages), output)
 
 
 def entry_live_dimension_lookup(

@@ -56,7 +56,8 @@ versions AS (
         IS DISTINCT FROM lag((gender, birthday, deleted)) OVER (PARTITION BY id ORDER BY turn)
 )
 SELECT id, (row_number() OVER same_user)::INTEGER AS version_no, gender, birthday, deleted,
-    epoch_us(arrived_at) // 1000 AS valid_from_ms, lead(epoch_us(arrived_at) // 1000) OVER same_user AS valid_to_ms
+    epoch_us(arrived_at) // 1000 AS valid_from_ms,
+    lead(epoch_us(arrived_at) // 1000) OVER same_user AS valid_to_ms
 FROM versions WINDOW same_user AS (PARTITION BY id ORDER BY turn)
 """
 

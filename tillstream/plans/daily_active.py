@@ -82,10 +82,11 @@ def dau_backfill(
     """Rebuild days of the daily-active table from the page history and the raw log together."""
     output = output or work_folder(spark, "daily-active")
     table = activity.daily_active_table(spark, f"{output}/daily_active")
+    records = app_log.records_mentioning(read_topic(spark, data_dir, "log_messages"), "page")
     activity.rebuild_daily_active(
         table,
         read_table(spark, data_dir, "page_log"),
-        app_log.pages(app_log.parse_records(read_topic(spark, data_dir, "log_messages"), "page")),
+        app_log.pages(records),
         days=DayRange(first_day, last_day),
         dimensions=Dimensions.in_folder(spark, data_dir) if enrich else None,
         ages_on=ages_on,
@@ -100,7 +101,7 @@ def dau_backfill(
 def daily_table_upsert(
     spark: SparkSession, data_dir: str, split_at: str = MIDDAY, output: str | None = None
 ) -> DataFrame:
-    """Store each device's last page of each day in two writes, the second of them delivered twice."""
+    """Store each device's last page of each day in two writes, the second delivered twice."""
     table = activity.last_page_table(spark, output or work_folder(spark, "last-pages"))
     views = read_table(spark, data_dir, "page_log")
     is_early = F.col("arrived_at") < F.lit(split_at).cast("timestamp")

@@ -47,8 +47,8 @@ def order_wide_backfill(
 ) -> DataFrame:
     """Rebuild days of the wide order table from all headers and lines, and return it."""
     tables = OrderTables(spark, output or work_folder(spark, "order-wide"))
-    dimensions = Dimensions.in_folder(spark, data_dir)
-    tables.rebuild(*read_orders(spark, data_dir), dimensions, DayRange(first_day, last_day), ages_on)
+    dimensions, days = Dimensions.in_folder(spark, data_dir), DayRange(first_day, last_day)
+    tables.rebuild(*read_orders(spark, data_dir), dimensions, days, ages_on)
     return money_as_double(tables.wide.read())
 
 

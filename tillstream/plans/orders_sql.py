@@ -1,6 +1,14 @@
 """The results of the order plans as DuckDB SQL."""
 
-from tillstream.plans.shared_sql import CHANGES, ENVELOPES, WIDE_ORDERS, amount, integer, is_time, text
+from tillstream.plans.shared_sql import (
+    CHANGES,
+    ENVELOPES,
+    WIDE_ORDERS,
+    amount,
+    integer,
+    is_time,
+    text,
+)
 
 _WITHIN_A_DAY = "abs(epoch_us(l.arrived_at) - epoch_us(h.arrived_at)) <= 86400000000"
 
@@ -50,7 +58,8 @@ WHERE l.table_name = 'order_detail' AND h.table_name = 'order_info' AND {_WITHIN
 """
 
 ORDER_JOIN_EXPIRED_STREAM = f"""
-SELECT 'header' AS side, id AS row_id, id AS order_id, epoch_us(arrived_at) // 1000 + 86400000 AS expired_ms
+SELECT 'header' AS side, id AS row_id, id AS order_id,
+    epoch_us(arrived_at) // 1000 + 86400000 AS expired_ms
 FROM order_info h WHERE NOT EXISTS (FROM order_detail l WHERE l.order_id = h.id AND {_WITHIN_A_DAY})
 UNION
 SELECT 'line', id, order_id, epoch_us(arrived_at) // 1000 + 86400000
@@ -141,7 +150,8 @@ sums AS (
 compared AS (
     SELECT order_id,
         unnest([
-            'original_total_amount', 'activity_reduce_amount', 'coupon_reduce_amount', 'total_amount'
+            'original_total_amount', 'activity_reduce_amount',
+            'coupon_reduce_amount', 'total_amount'
         ]) AS field_name,
         unnest([
             original_total_amount, activity_reduce_amount, coupon_reduce_amount, total_amount

@@ -1,4 +1,4 @@
-"""Plans that learn from the tables. Each returns its predictions beside what is known to be true."""
+"""Plans that learn from the tables. Each returns its predictions beside the known outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 

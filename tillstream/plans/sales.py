@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.dates import DayRange
-from tillstream.operators.shape import money_as_double
+from tillstream.operators.shape import money_as_double, zero_missing_numbers
 from tillstream.plans.defaults import ITEM_TEXT, REPORT_DAY
 from tillstream.reports import dashboard, sales
 from tillstream.sources.catalog import read_orders, read_table, stream_table
@@ -11,7 +11,7 @@ from tillstream.sources.workspace import work_folder
 from tillstream.streaming import live_metrics
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse.dimensions import Dimensions, with_user
-from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, sold_lines, wide_orders
+from tillstream.warehouse.orders import FROM_SOURCE, HEADER_FIELDS, LINE_FIELDS, sold_lines
 
 _SEARCHED = ["sku_name", "split_total_amount"]
 
@@ -60,9 +60,17 @@ def detail_by_item(
     page_size: int = dashboard.DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """One page of a day's order lines matching a text, best match first and highlighted."""
-    dimensions = Dimensions.in_folder(spark, data_dir)
-    wide = wide_orders(*read_orders(spark, data_dir), dimensions, DayRange(day, day), ages_on=day)
-    return money_as_double(dashboard.item_details(wide, text, day, page_no, page_size).hits)
+    lines = sold_lines(
+        *read_orders(spark, data_dir),
+        header_columns=["user_id", "province_id", "total_amount"],
+        line_columns=["create_time", "order_price", "sku_name", "sku_num"],
+        days=DayRange(day, day),
+    )
+    hits = dashboard.item_details(lines, text, day, page_no, page_size).hits
+    # Only the rows of the page are enriched.
+    shown = Dimensions.in_folder(spark, data_dir).enrich(hits, ages_on=day)
+    columns = ["hit_no", "detail_id", "total", "score", *dashboard.DETAIL_COLUMNS]
+    return money_as_double(zero_missing_numbers(shown.select(*columns), FROM_SOURCE))
 
 
 def detail_by_item_export(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import app_health, catalogue_search, traffic
-from tillstream.sources.catalog import read_table, stream_table
+from tillstream.sources.catalog import read_orders, read_table, stream_table
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming import live_metrics, sessions
 from tillstream.streaming.runner import AVAILABLE_NOW
@@ -98,8 +98,8 @@ def top_search_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def keyword_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each searched keyword with that day's sales of the products it matches."""
-    tables = (read_table(spark, data_dir, name) for name in ("page_log", "order_info", "order_detail"))
-    return money_as_double(catalogue_search.sales_per_keyword(*tables))
+    views = read_table(spark, data_dir, "page_log")
+    return money_as_double(catalogue_search.sales_per_keyword(views, *read_orders(spark, data_dir)))
 
 
 def keyword_relevance_rank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -20,7 +20,9 @@ WITH windowed AS (
     WHERE page_id = 'product' AND page_item_type = 'sku_id' AND page_item IS NOT NULL
         AND mid IS NOT NULL AND ts > 0
 ),
-counted AS (SELECT window_start_ms, page_item, count(DISTINCT mid) AS devices FROM windowed GROUP BY ALL)
+counted AS (
+    SELECT window_start_ms, page_item, count(DISTINCT mid) AS devices FROM windowed GROUP BY ALL
+)
 SELECT window_start_ms,
     (row_number() OVER (PARTITION BY window_start_ms ORDER BY devices DESC, page_item))::INTEGER
         AS rank_no,
@@ -43,7 +45,8 @@ FROM numbered GROUP BY mid, session_no
 VISIT_SUMMARY = f"""
 WITH {_DEVICE_VIEWS},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, arrival_no) AS place FROM device_views
+    SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, arrival_no) AS place
+    FROM device_views
 ),
 numbered AS (
     SELECT *, count(*) FILTER (place = 1 OR last_page_id IS NULL)
@@ -90,7 +93,8 @@ GROUP BY dt
 
 ARRIVAL_LATENESS = f"""
 WITH timed AS (
-    SELECT {day_of("epoch_us(arrived_at) // 1000")} AS arrival_dt, epoch_us(arrived_at) // 1000 - ts AS delay,
+    SELECT {day_of("epoch_us(arrived_at) // 1000")} AS arrival_dt,
+        epoch_us(arrived_at) // 1000 - ts AS delay,
         greatest(0, max(ts) OVER (
             ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) - ts) AS disorder
@@ -145,7 +149,8 @@ GROUP BY ALL
 
 KEYWORD_RELEVANCE_RANK = f"""
 WITH names AS (
-    SELECT DISTINCT sku_name, {tokens_of("sku_name")} AS words FROM order_detail WHERE len(words) > 0
+    SELECT DISTINCT sku_name, {tokens_of("sku_name")} AS words
+    FROM order_detail WHERE len(words) > 0
 ),
 postings AS (
     SELECT sku_name, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n

@@ -1,4 +1,4 @@
-"""The health of the app and of its data: clicks, launches, errors, lateness and scripted traffic."""
+"""The health of the app and its data: clicks, launches, errors, lateness and scripted traffic."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def click_through(messages: DataFrame) -> DataFrame:
 
 def launch_health(messages: DataFrame) -> DataFrame:
     """Error rate, launch time and skipped opening ads per app version and system."""
-    records = app_log.parse_records(messages.select("msg_value").distinct(), "start")
+    records = app_log.parse_records(messages.select("msg_value").distinct(), ["start"])
     launched = app_log.has_section("start")
     loading_ms = integer_or_zero(F.col("start.loading_time"))
     saw_ad = launched & F.col("start.open_ad_id").isNotNull()
@@ -81,8 +81,9 @@ def bursts(views: DataFrame, flag_from: int = 10) -> DataFrame:
         .groupBy("mid", "ts")
         .agg(F.count("*").alias("views"))
     )
+    a_minute_later = F.try_add("ts", F.lit(MINUTE_MS))
     entering = F.struct("ts", F.col("views").alias("change"))
-    leaving = F.struct(F.try_add("ts", F.lit(MINUTE_MS)).alias("ts"), (-F.col("views")).alias("change"))
+    leaving = F.struct(a_minute_later.alias("ts"), (-F.col("views")).alias("change"))
     minute = Window.partitionBy("mid", floor_ms("ts", MINUTE_MS))
     brought_along = -F.sum(F.least("change", F.lit(0))).over(minute)
     return (

@@ -105,7 +105,7 @@ def save_device_sketches(table: KeyedTable, views: DataFrame) -> None:
 
 
 def rolling_reach(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each sketched day, the estimated distinct devices in the ``spans`` days that end on it."""
+    """For each sketched day, the estimated distinct devices in the ``spans`` days ending on it."""
     ages = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")))).alias(
@@ -137,7 +137,8 @@ def device_clusters(views: DataFrame) -> DataFrame:
     )
     anchored = lookup(links, anchors, "user_id")
     components = connected_components(anchored.select("anchor", "mid").toDF("source", "target"))
-    devices = anchored.groupBy("mid").agg(F.count_if(F.col("anchor") == F.col("mid")).alias("users"))
+    own_users = F.count_if(F.col("anchor") == F.col("mid"))
+    devices = anchored.groupBy("mid").agg(own_users.alias("users"))
     devices = stored(
         lookup(devices, components.withColumnRenamed("node", "mid"), "mid").withColumn(
             "component", F.coalesce("component", "mid")

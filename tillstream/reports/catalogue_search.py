@@ -56,13 +56,12 @@ def sales_per_keyword(views: DataFrame, headers: DataFrame, lines: DataFrame) ->
         .groupBy("dt", "query_words")
         .agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"))
     )
-    return lookup(demand, sales, ["dt", "query_words"]).select(
-        "dt", "keyword", "searches", *(or_zero(name).alias(name) for name in ("line_count", "amount"))
-    )
+    sums = (or_zero(name).alias(name) for name in ("line_count", "amount"))
+    return lookup(demand, sales, ["dt", "query_words"]).select("dt", "keyword", "searches", *sums)
 
 
 def best_names_per_keyword(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
-    """For each keyword ever searched, the ``k`` product names most relevant to any of its tokens."""
+    """For each searched keyword, the ``k`` product names most relevant to any of its tokens."""
     keywords = _searches(views).select(F.col("page_item").alias("query"))
     ranked = best_matches(keywords, lines.select(F.col("sku_name").alias("text")), k)
     return ranked.withColumnsRenamed({"query": "keyword", "text": "sku_name"})

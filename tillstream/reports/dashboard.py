@@ -15,6 +15,7 @@ from tillstream.functions.values import or_zero, total
 from tillstream.operators.ordered import running_count, scan
 from tillstream.operators.ranking import page_of, top_rows
 from tillstream.operators.search import scored_matches
+from tillstream.operators.shape import one_row
 from tillstream.sources.tables import KeyedTable
 
 # The labels that the dashboard shows; an age band runs from its first age up to the next band's.
@@ -51,7 +52,10 @@ def _on_days(rows: DataFrame | KeyedTable, day_column: str, *days: str) -> DataF
 
 
 def active_devices(daily_active: DataFrame | KeyedTable, day: str) -> DataFrame:
-    """A day's devices in total (``dauTotal``), by hour (``dauTd``), and the day before (``dauYd``)."""
+    """A day's devices in total (``dauTotal``) and by hour (``dauTd``).
+
+    The series ``dauYd`` has the hours of the day before. Hours without devices are absent.
+    """
     today, yesterday = str(parse_day(day)), str(previous_day(day))
     whole_day = F.struct(F.lit("dauTotal").alias("series"), F.lit("all").alias("hr"))
     hour_today, hour_yesterday = (
@@ -63,9 +67,9 @@ def active_devices(daily_active: DataFrame | KeyedTable, day: str) -> DataFrame:
     counted = _on_days(daily_active, "dt", today, yesterday).select(
         F.inline(counts_in), F.lit(1).alias("devices")
     )
-    even_if_none = daily_active.sparkSession.sql("VALUES 0").toDF("devices")
+    even_if_none = one_row(counted.sparkSession, F.inline(F.array(whole_day)), F.lit(0))
     return (
-        counted.unionByName(even_if_none.select(F.inline(F.array(whole_day)), "devices"))
+        counted.union(even_if_none)
         .groupBy("series", "hr")
         .agg(F.sum("devices").alias("devices"))
     )
@@ -125,16 +129,19 @@ def item_details(
     page_no: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> SearchPage:
-    """One page of a day's matching order lines, best match first, with the match highlighted."""
+    """One page of a day's matching order lines, best match first, with the match highlighted.
+
+    The hits have ``hit_no``, ``total`` and ``score`` beside the columns of ``wide``.
+    """
     matches = scored_matches(_on_days(wide, "create_date", day), "sku_name", text)
     page = page_of(matches, [best_first("score"), "detail_id"], page_no, page_size, "hit_no")
-    hits = page.withColumn("sku_name", highlight("sku_name", text)).select(
-        "hit_no", "detail_id", "total", "score", *DETAIL_COLUMNS
-    )
+    hits = page.withColumn("sku_name", highlight("sku_name", text))
     return SearchPage(hits, _matching_lines(wide, text, day).agg(F.count("*").alias("total")))
 
 
-def paged_item_details(lines: DataFrame, text: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def paged_item_details(
+    lines: DataFrame, text: str, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """All matching lines, highlighted and numbered into pages per day, largest amount first."""
     if page_size < 1:
         raise ValueError(f"a page cannot have {page_size} rows")

@@ -9,6 +9,7 @@ from tillstream.operators.baskets import frequent_sets, top_partners
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.ordered import running_sum, scan
 from tillstream.operators.ranking import top_per_group
+from tillstream.operators.shape import one_row
 from tillstream.schemas import TEXT
 from tillstream.sources.workspace import checkpointed, stored
 from tillstream.warehouse.activity import has_clock, is_entry
@@ -20,19 +21,19 @@ SCORE_LEVELS = 5
 
 def revenue_rollup(headers: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders, distinct buyers and revenue by day and province, with subtotals and a grand total."""
+    levels = ["create_date", "province"]
     per_buyer = (
         dated_orders(headers, "province_id", "user_id", "total_amount")
-        .groupBy("create_date", or_label(F.col("province_id").cast(TEXT)).alias("province"), "user_id")
+        .withColumn("province", or_label(F.col("province_id").cast(TEXT)))
+        .groupBy(*levels, "user_id")
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("amount"))
     )
-    for level in ("create_date", "province"):
+    for level in levels:
         per_buyer = per_buyer.withColumn(level, F.explode(F.array(level, F.lit(ALL_LABEL))))
-    even_if_none = headers.sparkSession.sql("VALUES 0").select(
-        F.lit(ALL_LABEL).alias("create_date"), F.lit(ALL_LABEL).alias("province")
-    )
+    even_if_none = one_row(headers.sparkSession, *(F.lit(ALL_LABEL).alias(it) for it in levels))
     cells = (
         per_buyer.unionByName(even_if_none, allowMissingColumns=True)
-        .groupBy("create_date", "province")
+        .groupBy(*levels)
         .agg(
             total("order_count").alias("order_count"),
             F.count_distinct("user_id").alias("buyers"),
@@ -65,7 +66,7 @@ def best_sellers(headers: DataFrame, lines: DataFrame, k: int = 3) -> DataFrame:
 
 
 def channel_attribution(headers: DataFrame, views: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
-    """Each order with its buyer's last entry into the app, if that was at most ``within_ms`` before."""
+    """Each order with its buyer's last entry into the app, if at most ``within_ms`` before it."""
     orders = dated_orders(headers, "user_id", "total_amount", "create_time").select(
         "order_id",
         F.col("user_id").cast(TEXT),
@@ -180,7 +181,7 @@ def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
-    """For each product, the ``k`` products most often in the same order, with confidence and lift."""
+    """For each product, the ``k`` others most often in the same order, with confidence and lift."""
     items, baskets = _baskets(lines)
     holders = items.groupBy("item").agg(F.count("*").alias("holders"))
     pairs = lookup(top_partners(items, k), holders, "item")

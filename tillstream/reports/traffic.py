@@ -19,8 +19,9 @@ _VIEW_ORDER = ["ts", "arrival_no"]
 
 def visits(views: DataFrame) -> DataFrame:
     """One row per visit. A visit starts at a device's first view and at each of its entries."""
+    entry = is_entry().cast("long").alias("entry")
     used = without_resends(views.where(has_device() & has_clock())).select(
-        "mid", *_VIEW_ORDER, "channel", "page_id", "during_time", is_entry().cast("long").alias("entry")
+        "mid", *_VIEW_ORDER, "channel", "page_id", "during_time", entry
     )
     counted = scan(
         used, ["mid"], _VIEW_ORDER, entries=running_sum("entry"), opened_by_entry=earliest("entry")
@@ -141,18 +142,19 @@ def product_centrality(views: DataFrame) -> DataFrame:
             F.col("page_item").alias("target"),
         ).agg(F.count_if(is_move).alias("weight"))
     )
-    products = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    products = arrivals.groupBy("target").sum("weight").toDF("node", "in_weight")
     scores = page_rank(products, arrivals.where(F.col("source").isNotNull()))
     return scores.join(products, "node").withColumnRenamed("node", "page_item")
 
 
 def conversion_chances(views: DataFrame, goal: str = FUNNEL[-1]) -> DataFrame:
-    """For each page, and each product's page, the chance that browsing on from it reaches ``goal``."""
+    """For each page and product page, the chance that browsing on from it reaches ``goal``."""
     state = F.concat_ws(":", "page_id", F.when(F.col("page_id") == "product", F.col("page_item")))
     used = without_resends(views.where(has_device() & has_clock() & F.col("page_id").isNotNull()))
     steps = used.select("mid", *_VIEW_ORDER, state.alias("source"), is_entry().alias("is_entry"))
     steps = scan(steps, ["mid"], _VIEW_ORDER, after=following(F.struct("source", "is_entry")))
     target = F.when(~F.col("after.is_entry"), F.col("after.source"))
-    moves = stored(steps.groupBy("source", target.alias("target")).agg(F.count("*").alias("weight")))
-    counts = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("views"))
-    return counts.join(absorption_chance(moves, goal), "node").withColumnRenamed("node", "page_state")
+    moves = stored(steps.groupBy("source", target).count().toDF("source", "target", "weight"))
+    counts = moves.groupBy("source").sum("weight").toDF("node", "views")
+    chances = absorption_chance(moves, goal)
+    return counts.join(chances, "node").withColumnRenamed("node", "page_state")

@@ -2,7 +2,8 @@
 
 All of them take locations. A message ``source`` is a Parquet path, ``<folder>#<topic>`` or
 ``kafka://<servers>#<topic>``. ``interval`` is the time between batches, or ``available-now`` to
-work through the backlog and stop.
+work through the backlog and stop. ``source_options`` go to Spark's source, for instance to limit
+the size of a batch or to start from given offsets.
 """
 
 from collections.abc import Callable
@@ -14,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard
-from tillstream.sources.catalog import stream_files
-from tillstream.sources.topics import open_messages, open_topics
+from tillstream.sources.topics import SourceOptions, open_messages, open_rows, open_topics
 from tillstream.streaming.change_router import (
     RoutedChanges,
     RoutingLists,
@@ -29,23 +29,35 @@ from tillstream.streaming.order_join import Pairing, start_order_wide
 from tillstream.streaming.runner import DEFAULT_INTERVAL
 from tillstream.warehouse.activity import daily_active_table
 from tillstream.warehouse.app_log import decode_page_messages
+from tillstream.warehouse.changes import decode_rows
 from tillstream.warehouse.dimensions import Dimensions
 from tillstream.warehouse.orders import OrderTables
 
 
 def split_log(
-    spark: SparkSession, source: str, output: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Split the raw app log into typed page, display, action, start, error and reject tables."""
-    return start_log_split(open_messages(spark, source), output, checkpoint, interval)
+    messages = open_messages(spark, source, source_options)
+    return start_log_split(messages, output, checkpoint, interval)
 
 
 def publish_log(
-    spark: SparkSession, source: str, output: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Split the raw app log into topics of JSON messages, in a folder or in Kafka."""
-    topics = open_topics(spark, output)
-    return start_log_publisher(open_messages(spark, source), topics, checkpoint, interval)
+    messages = open_messages(spark, source, source_options)
+    return start_log_publisher(messages, open_topics(spark, output), checkpoint, interval)
 
 
 def route_changes(
@@ -58,10 +70,11 @@ def route_changes(
     apply_deletes: bool = False,
     facts_to: str | None = None,
     buckets: int = 1,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Route database changes to fact topics and dimensions, by lists that can be edited live."""
     return start_change_router(
-        open_messages(spark, source),
+        open_messages(spark, source, source_options),
         RoutingLists(spark, routes).read,
         RoutedChanges(spark, output, buckets),
         checkpoint,
@@ -91,12 +104,10 @@ def keep_daily_active(
     router_output: str | None = None,
     ages_on: str | None = None,
     buckets: int = 1,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the daily-active table from the page topic, or from Parquet files of page views."""
-    if "#" in source:
-        views = decode_page_messages(open_messages(spark, source))
-    else:
-        views = stream_files(spark, source, schemas.PAGE_LOG)
+    views = open_rows(spark, source, schemas.PAGE_LOG, decode_page_messages, source_options)
     read_dimensions = _dimension_reader(spark, dimensions, router_output)
     table = daily_active_table(spark, output, buckets)
     return start_daily_active(views, read_dimensions, table, checkpoint, interval, ages_on)
@@ -113,11 +124,14 @@ def keep_order_wide(
     router_output: str | None = None,
     ages_on: str | None = None,
     lanes: int = Pairing.lanes,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
-    """Keep the wide order table from Parquet files of headers and lines."""
+    """Keep the wide order table from the router's two insert topics, or from Parquet files."""
+    decode_headers = partial(decode_rows, schema=schemas.ORDER_HEADER)
+    decode_lines = partial(decode_rows, schema=schemas.ORDER_LINE)
     return start_order_wide(
-        stream_files(spark, headers, schemas.ORDER_INFO),
-        stream_files(spark, lines, schemas.ORDER_DETAIL),
+        open_rows(spark, headers, schemas.ORDER_INFO, decode_headers, source_options),
+        open_rows(spark, lines, schemas.ORDER_DETAIL, decode_lines, source_options),
         _dimension_reader(spark, dimensions, router_output),
         OrderTables(spark, output),
         checkpoint,
@@ -136,9 +150,11 @@ def take_in_orders(
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
     buckets: int = 1,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Publish each new order header, enriched, and each new line from the raw change topic."""
-    messages, snapshot = open_messages(spark, source), Dimensions.in_folder(spark, dimensions)
+    messages = open_messages(spark, source, source_options)
+    snapshot = Dimensions.in_folder(spark, dimensions)
     routed = RoutedChanges(spark, output, buckets)
     return start_order_intake(messages, snapshot, routed, checkpoint, interval, ages_on)
 
@@ -150,10 +166,12 @@ def join_orders(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     lanes: int = Pairing.lanes,
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the wide order table from the output of take-in-orders."""
     topics, tables = RoutedChanges(spark, source).facts, OrderTables(spark, output)
-    return start_routed_order_wide(topics, tables, checkpoint, interval, Pairing(lanes=lanes))
+    pairing = Pairing(lanes=lanes)
+    return start_routed_order_wide(topics, tables, checkpoint, interval, pairing, source_options)
 
 
 def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, object]:

@@ -1,5 +1,7 @@
 """Where consumer groups stand in their topics. Offsets have gaps, so backlogs are counted."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillstream.operators.joins import lookup
 PARTITION = ["topic", "msg_partition"]
 POSITION_KEY = ["group_id", *PARTITION]
 
+_KAFKA_LATEST = -1
+
 
 def end_positions(messages: DataFrame, group: str) -> DataFrame:
     """The positions of ``group`` once it has read all of ``messages``."""
@@ -16,9 +20,23 @@ def end_positions(messages: DataFrame, group: str) -> DataFrame:
     return ends.select(F.lit(group).alias("group_id"), *PARTITION, "next_offset")
 
 
+def _saved_by(saved: DataFrame, topic: str, group: str) -> DataFrame:
+    return saved.where((F.col("group_id") == group) & (F.col("topic") == topic))
+
+
+def kafka_starting_offsets(saved: DataFrame, topic: str, group: str, partitions: int) -> str:
+    """A group's saved positions as the ``startingOffsets`` option of Spark's Kafka source.
+
+    The option has to name each of the topic's ``partitions``; those without a position start at
+    their end.
+    """
+    own = dict(_saved_by(saved, topic, group).select("msg_partition", "next_offset").collect())
+    return json.dumps({topic: {no: own.get(no, _KAFKA_LATEST) for no in range(partitions)}})
+
+
 def starting_positions(saved: DataFrame, backlog: DataFrame, topic: str, group: str) -> DataFrame:
     """Where ``group`` starts in each partition: its saved position, or the end of ``backlog``."""
-    own = saved.where((F.col("group_id") == group) & (F.col("topic") == topic))
+    own = _saved_by(saved, topic, group)
     ends = end_positions(backlog.where(F.col("topic") == topic), group)
     return own.unionByName(ends.join(own, PARTITION, "left_anti"))
 

@@ -335,5 +335,6 @@ class KeyedTable(_Table):
     def _publish(self, staged: Folder, may_empty: bool) -> None:
         rows = self.spark.read.schema(self._file_schema).parquet(staged.path)
         vacant = F.col(_VACANT).isNotNull()
-        self._overwrite(rows.where(~vacant).drop(_VACANT), rows.where(vacant) if may_empty else None)
+        cleared = rows.where(vacant) if may_empty else None
+        self._overwrite(rows.where(~vacant).drop(_VACANT), cleared)
         (staged / "_APPLIED").touch()

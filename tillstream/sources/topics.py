@@ -1,10 +1,12 @@
 """Message topics, kept in Kafka or in a shared folder behind the same two calls."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.schemas import MESSAGE
 from tillstream.sources.catalog import stream_files
@@ -12,6 +14,9 @@ from tillstream.sources.tables import AppendOnlyTable
 
 KAFKA_SCHEME = "kafka://"
 
+# Options for Spark's source, such as maxFilesPerTrigger, maxOffsetsPerTrigger or startingOffsets.
+SourceOptions = Mapping[str, str] | None
+
 
 class Topics(Protocol):
     """Named streams of rows in the message schema."""
@@ -72,12 +77,25 @@ def open_topics(spark: SparkSession, location: str) -> Topics:
     return FolderTopics(spark, location)
 
 
-def open_messages(spark: SparkSession, source: str, **options: str) -> DataFrame:
+def open_messages(spark: SparkSession, source: str, options: SourceOptions = None) -> DataFrame:
     """The messages of ``<topics location>#<topic>``, or else of a Parquet path, as a stream."""
     location, _, topic = source.partition("#")
     if topic:
-        return open_topics(spark, location).subscribe(topic, **options)
-    return stream_files(spark, source, MESSAGE, **options)
+        return open_topics(spark, location).subscribe(topic, **(options or {}))
+    return stream_files(spark, source, MESSAGE, **(options or {}))
+
+
+def open_rows(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    decode: Callable[[DataFrame], DataFrame],
+    options: SourceOptions = None,
+) -> DataFrame:
+    """A stream of typed rows: a topic passed through ``decode``, or Parquet files of ``schema``."""
+    if "#" in source:
+        return decode(open_messages(spark, source, options))
+    return stream_files(spark, source, schema, **(options or {}))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -94,7 +112,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, whose producer picks the partition from the key."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
 def partition_for(key: Column, message_id: Column, partitions: int) -> Column:

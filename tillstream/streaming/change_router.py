@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.operators.ranking import last_per_key
+from tillstream.operators.shape import one_row
 from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
 from tillstream.sources.topics import FolderTopics, Topics
@@ -29,7 +30,7 @@ def routes_of(spark: SparkSession, *routes: tuple[str, str]) -> DataFrame:
         if kind not in ("fact", "dim"):
             raise ValueError(f"{table} cannot be routed as {kind!r}; use 'fact' or 'dim'")
     rows = F.array(*(F.struct(F.lit(table), F.lit(kind)) for table, kind in routes))
-    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF(*schemas.ROUTE.names)
+    return one_row(spark, F.inline(rows)).toDF(*schemas.ROUTE.names)
 
 
 class RoutingLists:
@@ -93,8 +94,8 @@ class RoutedChanges:
 
         It is read from the log, which another job can do safely while the router is writing.
         """
-        logged = self.dimension_log.read(*map(changes.dimension_topic, (USER_TABLE, PROVINCE_TABLE)))
-        return DimensionVersions.following(snapshot, logged).current()
+        topics = map(changes.dimension_topic, (USER_TABLE, PROVINCE_TABLE))
+        return DimensionVersions.following(snapshot, self.dimension_log.read(*topics)).current()
 
 
 def start_change_router(

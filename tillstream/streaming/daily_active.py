@@ -59,15 +59,12 @@ class FirstArrivals:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.entries = AppendOnlyTable(
-            spark, f"{path}/entries", record(texts("dt", "mid", "hr"), _ENTRY), ["dt"]
-        )
-        self.repeats = AppendOnlyTable(
-            spark, f"{path}/repeats", record(texts("dt", "mid"), arrived_at=INSTANT, suppressed=LONG)
-        )
-        self.stage_counts = AppendOnlyTable(
-            spark, f"{path}/stage_counts", record(texts("batch", "dt"), **dict.fromkeys(STAGES, LONG))
-        )
+        entry = record(texts("dt", "mid", "hr"), _ENTRY)
+        repeat = record(texts("dt", "mid"), arrived_at=INSTANT, suppressed=LONG)
+        counts = record(texts("batch", "dt"), **dict.fromkeys(STAGES, LONG))
+        self.entries = AppendOnlyTable(spark, f"{path}/entries", entry, ["dt"])
+        self.repeats = AppendOnlyTable(spark, f"{path}/repeats", repeat)
+        self.stage_counts = AppendOnlyTable(spark, f"{path}/stage_counts", counts)
 
 
 def start_first_arrivals(

@@ -47,7 +47,7 @@ def start_entry_enrichment(
     def enrich(batch: DataFrame, write_id: str) -> None:
         batch = spread_messages(batch)
         output.user_log.insert_new(user_changes(batch.where("is_change")))
-        records = app_log.parse_records(batch.where("NOT is_change"), "page")
+        records = app_log.records_mentioning(batch.where("NOT is_change"), "page")
         entries = app_log.pages(records, "arrived_at").where(is_entry())
         states = initial_user_states(users).unionByName(output.user_log.read())
         with cached(entries.select(*MESSAGE_ID.names, "arrived_at", "user_id")) as entries:

@@ -36,7 +36,8 @@ def _start_summary(
     interval: str,
 ) -> StreamingQuery:
     """Add each batch of ``facts`` to the ledger, then store ``summarise(ledger, batch)``."""
-    ledger = KeyedTable(facts.sparkSession, f"{checkpoint}/ledger", facts.schema, facts.columns, day)
+    spark = facts.sparkSession
+    ledger = KeyedTable(spark, f"{checkpoint}/ledger", facts.schema, facts.columns, divide_by=day)
 
     def update(batch: DataFrame, _write_id: str) -> None:
         with cached(batch.distinct()) as arrived:
@@ -62,7 +63,7 @@ def start_traffic_windows(
         or_label("channel").alias("channel"),
         is_entry().alias("is_entry"),
         "during_time",
-        view_fingerprint().alias("fingerprint"),
+        view_fingerprint(),
     )
 
     def recount(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def start_trending_products(
     interval: str = DEFAULT_INTERVAL,
     k: int = 5,
 ) -> StreamingQuery:
-    """Rank the ``k`` products that most devices viewed in each hour, starting every quarter hour."""
+    """Rank the ``k`` products that most devices viewed in the hour from each quarter hour."""
     is_product = (F.col("page_id") == "product") & (F.col("page_item_type") == "sku_id")
     used = is_product & F.col("page_item").isNotNull() & has_device() & has_clock()
     facts = views.where(used).select(

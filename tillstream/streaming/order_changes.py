@@ -16,7 +16,7 @@ from tillstream.operators.ranking import first_per_key, last_per_key
 from tillstream.schemas import ARRIVAL, FLAG, INT, LONG, ORDER_HEADER, TEXT, record, subset
 from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
-from tillstream.sources.topics import Topics
+from tillstream.sources.topics import SourceOptions, Topics
 from tillstream.sources.workspace import cached
 from tillstream.streaming.change_router import RoutedChanges, routes_of
 from tillstream.streaming.order_join import Pairing, start_order_wide
@@ -37,7 +37,13 @@ LINE_TOPIC = "DWD_ORDER_DETAIL_I"
 
 ORDER_STATE = subset(
     ORDER_HEADER,
-    *("id", "user_id", "province_id", "order_status", "total_amount", "create_time", "operate_time"),
+    "id",
+    "user_id",
+    "province_id",
+    "order_status",
+    "total_amount",
+    "create_time",
+    "operate_time",
 )
 
 _ENRICHED_HEADER = record(ORDER_HEADER, ATTRIBUTES)
@@ -136,10 +142,12 @@ def start_routed_order_wide(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     pairing: Pairing = Pairing(),
+    source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Second stage of the order chain: decode and join the two topics into the wide table."""
-    headers = changes.decode_rows(topics.subscribe(HEADER_TOPIC), _ENRICHED_HEADER)
-    lines = changes.decode_rows(topics.subscribe(LINE_TOPIC), schemas.ORDER_LINE)
+    options = source_options or {}
+    headers = changes.decode_rows(topics.subscribe(HEADER_TOPIC, **options), _ENRICHED_HEADER)
+    lines = changes.decode_rows(topics.subscribe(LINE_TOPIC, **options), schemas.ORDER_LINE)
     return start_order_wide(headers, lines, None, output, checkpoint, interval, pairing=pairing)
 
 

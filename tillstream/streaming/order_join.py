@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import HOUR_MS, is_time_text, text_day, text_hour
-from tillstream.operators.shape import conform
+from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable
 from tillstream.sources.workspace import cached
@@ -137,8 +137,8 @@ class ExpiredOrders:
 
         Call it only once the job has read everything, or reads all that is left in one batch.
         """
-        tick = self.clock.spark.range(1, numPartitions=1)
-        self.clock.append(tick.select(F.lit(self._END_OF_TIME).alias("arrived_at")), "end-of-input")
+        tick = one_row(self.clock.spark, F.lit(self._END_OF_TIME).alias("arrived_at"))
+        self.clock.append(tick, "end-of-input")
 
 
 def start_expired_orders(
@@ -149,7 +149,11 @@ def start_expired_orders(
     interval: str = DEFAULT_INTERVAL,
     pairing: Pairing = Pairing(disorder_hours=1),
 ) -> StreamingQuery:
-    """Report each header and line that found no partner, once both streams have passed its wait."""
+    """Report each header and line that found no partner, once both streams have passed its wait.
+
+    Spark saves only the slower stream's clock, so after a restart waits go on ending as soon as
+    both streams have delivered a row again.
+    """
     ticks = output.clock.stream()
 
     def with_ticks(rows: DataFrame) -> DataFrame:
@@ -175,4 +179,5 @@ def start_expired_orders(
         in_vain = (F.col("side") == "line") | (F.col("count") == pairing.lanes)
         output.rows.append(expired.where(in_vain), write_id)
 
-    return start_job(lonely, report, checkpoint, interval, {**_STATE_SETTINGS, _IDLE_BATCHES: "true"})
+    settings = {**_STATE_SETTINGS, _IDLE_BATCHES: "true"}
+    return start_job(lonely, report, checkpoint, interval, settings)

@@ -30,7 +30,8 @@ def start_job(
 
     Progress is recorded in ``checkpoint`` only after ``handle`` returns. A batch that fails stops
     the job and is handed over again after a restart, with the same rows and the same ``write_id``.
-    No other batch gets that id, not even under a new checkpoint. ``settings`` apply to this job only.
+    No other batch gets that id, not even under a new checkpoint. ``settings`` apply to this job
+    only.
     """
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:

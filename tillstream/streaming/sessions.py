@@ -33,10 +33,10 @@ def start_sessions(
     """Keep one row per session, open ones included. No view is too late, and resends count once."""
     gap_ms = idle_minutes * MINUTE_MS
     facts = views.where(has_device() & has_clock()).select(
-        utc_day("ts").alias("dt"), "mid", "ts", "during_time", view_fingerprint().alias("fingerprint")
+        utc_day("ts").alias("dt"), "mid", "ts", "during_time", view_fingerprint()
     )
-    identity = facts.select("dt", "fingerprint").schema
-    counted = KeyedTable(views.sparkSession, f"{checkpoint}/counted", identity, identity.names, "dt")
+    key = facts.select("dt", "fingerprint").schema
+    counted = KeyedTable(views.sparkSession, f"{checkpoint}/counted", key, key.names, "dt")
 
     def extend(batch: DataFrame, write_id: str) -> None:
         with cached(counted.unseen(batch.distinct())) as fresh:
@@ -72,7 +72,7 @@ def _stretches(views: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def _merge(stretches: DataFrame, sessions: DataFrame, gap_ms: int, write_id: str) -> DataFrame:
-    """The sessions that new ``stretches`` make or extend, and the stored ones that are ``absorbed``."""
+    """The sessions that new ``stretches`` make or extend, and the stored ones ``absorbed``."""
     in_order = Window.partitionBy("mid").orderBy("start_ts", "end_ts", "last_write")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     parts = (

@@ -73,7 +73,7 @@ def view_fingerprint() -> Column:
     # The hash skips nulls, so each field is followed by whether it is one.
     parts = [part for name in schemas.PAGE_VIEW.names for part in (name, F.isnull(name))]
     halves = (F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low"))
-    return F.struct(*halves)
+    return F.struct(*halves).alias("fingerprint")
 
 
 def first_entries(*sources: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The raw app log: nested JSON records, and the flat events that each one holds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillstream import schemas
-from tillstream.functions.json_text import ANY_OBJECT, integer_or_zero, json_message, json_object
+from tillstream.functions.json_text import (
+    ANY_OBJECT,
+    integer_or_zero,
+    json_message,
+    json_object,
+    may_mention,
+)
 from tillstream.schemas import FLAG, INT, LONG, MESSAGE_ID, TEXT, record, texts
 
 PAGE_TOPIC = "DWD_PAGE_LOG_TOPIC"
@@ -72,13 +78,13 @@ def _flatten(section: str, columns: StructType, names: dict[str, str]) -> list[C
     return flat
 
 
-def parse_records(messages: DataFrame, *sections: str) -> DataFrame:
-    """Parse each ``msg_value`` into ``common``, ``err``, ``ts`` and the given or all ``sections``.
+def parse_records(messages: DataFrame, sections: Sequence[str] = tuple(_SECTIONS)) -> DataFrame:
+    """Parse each ``msg_value`` into ``common``, ``err``, ``ts`` and the further ``sections``.
 
     A section that is absent or of the wrong shape is null. ``reason`` says why a message is of no
     use to any stream, and is null for the others.
     """
-    wanted = {name: _SECTIONS[name] for name in sections or _SECTIONS}
+    wanted = {name: _SECTIONS[name] for name in sections}
     shape = record(common=_as_sent(schemas.DEVICE), err=ANY_OBJECT, ts=TEXT, **wanted)
     parsed = F.col("parsed")
     reason = F.when(parsed.isNull(), "malformed").when(
@@ -93,6 +99,12 @@ def parse_records(messages: DataFrame, *sections: str) -> DataFrame:
     )
 
 
+def records_mentioning(messages: DataFrame, section: str, *also: str) -> DataFrame:
+    """Parse only the messages that may have ``section``, for it and ``also`` these sections."""
+    wanted = [name for name in (*also, section) if name != "err"]
+    return parse_records(messages.where(may_mention("msg_value", section)), wanted)
+
+
 def has_section(section: str) -> Column:
     """Whether a record reports ``section``. An error report counts for nothing else."""
     return F.col("common").isNotNull() & F.col("err").isNull() & F.col(section).isNotNull()
@@ -218,8 +230,8 @@ def without_resent_messages(messages: DataFrame) -> DataFrame:
 
 
 def impressions(messages: DataFrame) -> DataFrame:
-    """The impressions of all distinct messages, ``clicked`` if their record clicks the same item."""
-    records = parse_records(without_resent_messages(messages), "page", "displays", "actions")
+    """The impressions of all distinct messages, ``clicked`` if their record clicks that item."""
+    records = records_mentioning(without_resent_messages(messages), "displays", "page", "actions")
     clicks = F.filter("actions", lambda action: action["action_id"] == "click")
 
     def hits_display(click: Column) -> Column:

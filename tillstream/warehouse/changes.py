@@ -38,7 +38,7 @@ def table_changes(messages: DataFrame, table: str, schema: StructType) -> DataFr
     shape = record(type=TEXT, table=TEXT, data=texts(*schema.names))
     change = F.col("change")
     return (
-        messages.where(may_mention(F.col("msg_value"), table))
+        messages.where(may_mention("msg_value", table))
         .withColumn("change", json_object("msg_value", shape))
         .where((change["table"] == table) & change["type"].isin(*OPERATIONS))
         .where(change["data"].isNotNull())
@@ -56,9 +56,12 @@ def keyed_changes(messages: DataFrame, table: str, schema: StructType) -> DataFr
 
 
 def decode_rows(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Routed messages, whose value is a bare row, as typed rows with their arrival."""
-    rows = messages.withColumn("row", json_object("msg_value", texts(*schema.names)))
-    return rows.select(*ARRIVAL_ORDER, *typed_fields(F.col("row"), schema))
+    """Routed messages, whose value is a bare row with an id, as typed rows with their arrival."""
+    return (
+        messages.withColumn("row", json_object("msg_value", texts(*schema.names)))
+        .select(*ARRIVAL_ORDER, *typed_fields(F.col("row"), schema))
+        .where(F.col("id").isNotNull())
+    )
 
 
 def classify(messages: DataFrame, routes: DataFrame) -> DataFrame:

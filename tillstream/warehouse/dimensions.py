@@ -57,7 +57,7 @@ class Dimensions:
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Dimensions:
         """The two tables of a data folder as they stand at this moment."""
-        return cls.read(spark, table_path(data_dir, USER_TABLE), table_path(data_dir, PROVINCE_TABLE))
+        return cls.read(spark, *(table_path(data_dir, it) for it in (USER_TABLE, PROVINCE_TABLE)))
 
     def enrich(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
         """Add the attributes of each fact's user and province; unknown ones give nulls."""
@@ -80,9 +80,7 @@ class DimensionVersions:
 
         def states(initial: DataFrame, table: str, schema: StructType) -> DataFrame:
             later = decode_rows(routed.where(F.col("topic") == dimension_topic(table)), schema)
-            return later.where(F.col("id").isNotNull()).unionByName(
-                initial.select(*schema.names), allowMissingColumns=True
-            )
+            return later.unionByName(initial.select(*schema.names), allowMissingColumns=True)
 
         return cls(
             states(snapshot.users, USER_TABLE, USER),

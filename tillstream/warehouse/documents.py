@@ -137,6 +137,7 @@ def net_changes(documents: DataFrame, requests: DataFrame) -> DataFrame:
 def failed_updates(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``request_no`` and ``id`` of each update whose document is absent when its turn comes."""
     edits = _addressed(requests, PUT, UPDATE, DELETE).select("request_no", "op", "id")
-    updates = _with_op(scan(edits, ["id"], ["request_no"], _left=latest(_existence_after())), UPDATE)
+    in_turn = scan(edits, ["id"], ["request_no"], _left=latest(_existence_after()))
+    updates = _with_op(in_turn, UPDATE)
     checked = lookup(updates, documents.select("id", F.lit(True).alias("_stored")), "id")
     return checked.where(~F.coalesce("_left", "_stored", F.lit(False))).select("request_no", "id")

@@ -34,13 +34,13 @@ LINE_TABLE = "order_detail"
 HEADER_FIELDS = [name for name in ORDER_HEADER.names if name not in ("id", "create_time")]
 LINE_FIELDS = [name for name in ORDER_LINE.names if name not in ("id", "order_id")]
 
-_FROM_SOURCE = record(
+FROM_SOURCE = record(
     record(detail_id=LONG, order_id=LONG),
     subset(ORDER_LINE, *(name for name in LINE_FIELDS if name != "create_time")),
     subset(ORDER_HEADER, *(name for name in ORDER_HEADER.names if name != "id")),
 )
 ORDER_WIDE = record(
-    _FROM_SOURCE,
+    FROM_SOURCE,
     texts("create_date", "create_hour"),
     texts("province_name", "province_area_code", "province_3166_2_code", "province_iso_code"),
     user_age=INT,
@@ -85,9 +85,12 @@ def sold_lines(
     line_columns: Sequence[str] = (),
     days: DayRange = DayRange(),
 ) -> DataFrame:
-    """The distinct lines of orders created within ``days``, whenever either side arrived."""
+    """The distinct lines of orders created within ``days``, whenever either side arrived.
+
+    This is for reports that need few columns. Copies of a line are dropped after the join, where
+    only the lines of those days are left.
+    """
     orders = dated_orders(headers, *header_columns, days=days)
-    # Copies of a line are dropped after the join, where only the lines of those days are left.
     lines = lines.select(F.col("id").alias("detail_id"), "order_id", *line_columns)
     return lookup(lines, orders, "order_id", "inner").distinct()
 
@@ -98,7 +101,7 @@ def as_wide_rows(enriched: DataFrame) -> DataFrame:
     Missing numbers become 0 only now, so that a null id was not looked up as id 0.
     """
     renamed = enriched.withColumnRenamed("province_3166_2", "province_3166_2_code")
-    return zero_missing_numbers(renamed, _FROM_SOURCE).select(*ORDER_WIDE.names)
+    return zero_missing_numbers(renamed, FROM_SOURCE).select(*ORDER_WIDE.names)
 
 
 def wide_orders(
@@ -108,9 +111,13 @@ def wide_orders(
     days: DayRange = DayRange(),
     ages_on: str | None = None,
 ) -> DataFrame:
-    """The rows of the wide order table for ``days``."""
-    joined = sold_lines(headers, lines, [*HEADER_FIELDS, "create_hour"], LINE_FIELDS, days)
-    return as_wide_rows(dimensions.enrich(joined, ages_on))
+    """The rows of the wide order table for ``days``.
+
+    Copies are dropped and headers enriched before the join, so that no step shuffles a wide row.
+    """
+    orders = dated_orders(headers, *HEADER_FIELDS, "create_hour", days=days)
+    enriched = dimensions.enrich(orders, ages_on)
+    return as_wide_rows(lookup(distinct_lines(lines, *LINE_FIELDS), enriched, "order_id", "inner"))
 
 
 class OrderTables:
