@@ -29,6 +29,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spread_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans a few rows as it would many: in several tasks, without broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the supplied data folders."""

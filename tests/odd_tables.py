@@ -46,7 +46,7 @@ BIRTHDAYS = [
     None,
 ]
 GENDERS = ["F", "F", "M", "M", "f", "U", "", None]
-BAD_TIMES = ["0000-00-00 00:00:00", "2024-01-15 24:00:00", "2024-01-15T09:00:00", "2024-01-15", None]
+BAD_TIMES = ["0000-00-00 00:00:00", "2024-01-15 24:00:00", "2024-01-15T09:00", "2024-01-15", None]
 BROKEN_MESSAGES = [
     None,
     "",
@@ -141,6 +141,7 @@ def _page_views(random: Random) -> list[dict]:
             "last_page_id": random.choice(["home", "product", "", None, None]),
             "page_item": random.choice(items),
             "page_item_type": kind,
+            "source_type": random.choice(["query", ""]),
             "during_time": random.choice([0, 5, 700, 86_400_000]),
             "ts": _clock(random),
         }
@@ -171,7 +172,8 @@ def _log_record(random: Random) -> dict:
         return {**item(), **slot}
 
     def done() -> dict:
-        return {**item(), "action_id": random.choice(["click", "favourite"]), "ts": _loosely(random, 9)}
+        action = {**item(), "action_id": random.choice(["click", "favourite"])}
+        return {**action, "ts": _loosely(random, 9)}
 
     common = _some_of(
         random,
@@ -316,7 +318,8 @@ def _orders(random: Random) -> tuple[list[dict], list[dict]]:
         )
 
     def with_replays(rows: list[dict]) -> list[dict]:
-        return sorted(rows + random.choices(rows, k=20) + rows[:1] * 30, key=itemgetter("arrived_at"))
+        replays = random.choices(rows, k=20) + rows[:1] * 30
+        return sorted(rows + replays, key=itemgetter("arrived_at"))
 
     return with_replays(headers), with_replays(lines)
 

@@ -15,8 +15,11 @@ def folders(small_dir, odd_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    yield from run_ahead(request, lambda plan, tables: plan(spark, folders[tables]).toArrow())
+def results(request, spark, spread_spark, folders):
+    def run(plan, tables):
+        return plan(spread_spark if tables == "odd" else spark, folders[tables]).toArrow()
+
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])

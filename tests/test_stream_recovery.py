@@ -1,7 +1,9 @@
 """Streams end with the batch answer, however their input is cut up and wherever they crash."""
 
 import re
-from itertools import pairwise
+from bisect import bisect
+from collections import defaultdict
+from itertools import batched
 from pathlib import Path
 from threading import Lock
 
@@ -35,6 +37,7 @@ STREAMS = [
     traffic.trending_products_stream,
     sales.sales_running_total_stream,
 ]
+WHILE_MORE_COMES = {orders.order_join_expired_stream: {"input_is_complete": False}}
 CRASH = "a crash made up for the test"
 
 
@@ -66,17 +69,15 @@ class Saboteur:
 
 
 def deliveries() -> list[dict[str, list[dict]]]:
-    """The odd tables in three periods of arrival. The first brings all tables that are no stream."""
+    """The odd tables in three periods of arrival. The first also brings the fixed tables."""
     tables = odd_tables()
     arriving = {name: tables.pop(name) for name in list(tables) if "arrived_at" in tables[name][0]}
     requests = tables.pop("movie_requests")
     third = len(requests) // 3
-    parts = [
-        {name: [row for row in rows if start <= row["arrived_at"] < end] for name, rows in arriving.items()}
-        for start, end in pairwise([at(days=-99), at(hours=-6), at(hours=13), at(days=99)])
-    ]
-    for number, part in enumerate(parts):
-        part["movie_requests"] = requests[number * third : (number + 1) * third]
+    parts = [defaultdict(list, movie_requests=batch) for batch in batched(requests, third)]
+    for name, rows in arriving.items():
+        for row in rows:
+            parts[bisect([at(hours=-6), at(hours=13)], row["arrived_at"])][name].append(row)
     for replayed in ("order_info", "order_detail"):
         parts[2][replayed] += parts[0][replayed][::3] + parts[1][replayed][::3]
     parts[0].update(tables)
@@ -113,10 +114,9 @@ def results(request, spark, saboteurs, tmp_path_factory):
     def run_the_hard_way(plan):
         data, output = DataFolder(root / plan.__name__ / "data"), root / plan.__name__ / "output"
         saboteur = saboteurs[output] = Saboteur()
-        more_to_come = {"input_is_complete": False} if plan is orders.order_join_expired_stream else {}
 
         def catch_up():
-            plan(spark, data.path, output=str(output), **more_to_come)
+            plan(spark, data.path, output=str(output), **WHILE_MORE_COMES.get(plan, {}))
 
         first, second, third = deliveries()
         data.deliver(**first)
