@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.rows import DataFolder
 from tillstream.session import local_session
+from tillstream.streaming.runner import ROCKSDB, STATE_STORE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        STATE_STORE: ROCKSDB,
         # Many tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -31,8 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spread_spark(spark: SparkSession) -> SparkSession:
-    """A session that plans a few rows as it would many: in several tasks, without broadcasts."""
+    """A session that plans a few rows as it would many: in several tasks, without broadcasts.
+
+    It also uses the other state store, and the other mode of casts and arithmetic.
+    """
     session = spark.newSession()
+    session.conf.unset(STATE_STORE)
+    session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "7")

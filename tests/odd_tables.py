@@ -172,8 +172,8 @@ def _log_record(random: Random) -> dict:
         return {**item(), **slot}
 
     def done() -> dict:
-        action = {**item(), "action_id": random.choice(["click", "favourite"])}
-        return {**action, "ts": _loosely(random, 9)}
+        action = {**item(), "action_id": random.choice(["click", "cart_add", "cart_remove"])}
+        return {**action, "ts": _loosely(random, _clock(random))}
 
     common = _some_of(
         random,
@@ -188,6 +188,7 @@ def _log_record(random: Random) -> dict:
         random,
         page_id=random.choice(PAGES),
         last_page_id=random.choice(["home", "", None, None]),
+        source_type="query",
         during_time=random.choice([_loosely(random, 40), 1.5, 2**70]),
         **item(),
     )
@@ -198,13 +199,14 @@ def _log_record(random: Random) -> dict:
         loading_time=_loosely(random, random.randrange(3)),
         open_ad_skip_ms=_loosely(random, random.randrange(2)),
     )
+    odd_lists = random.sample([[], None, "none", shown(), [None, 5, {}, shown(), done()]], 2)
     error = {"code": 2**62 + 1, "at": [0.25, None, {"file": "汉\t"}], "err": None}
     return _some_of(
         random,
         common=random.choice([common] * 12 + [{}, "text", [], None]),
         page=random.choice([page] * 8 + [{}, 5, None]),
-        displays=random.choice([[shown() for _ in range(3)], [shown()] * 2, [], None]),
-        actions=random.choice([[done(), done()], [done()], [], "none"]),
+        displays=random.choice([[shown() for _ in range(3)], [shown()] * 2, *odd_lists]),
+        actions=random.choice([[done(), done()], [done()] * 2, [done()], *odd_lists]),
         start=random.choice([start, start, {}, None, None, None]),
         err=random.choice([None] * 16 + [{}, error, error, "text", [error]]),
         ts=_loosely(random, _clock(random)),

@@ -11,6 +11,8 @@ from tillstream.plans import (
     movies_sql,
     orders,
     orders_sql,
+    profiles,
+    profiles_sql,
     sales,
     sales_sql,
     traffic,
@@ -29,6 +31,7 @@ STATEMENTS = {
     app_log.ingest_progress: app_log_sql.INGEST_PROGRESS,
     app_log.display_click_through: app_log_sql.DISPLAY_CLICK_THROUGH,
     app_log.launch_health_by_version: app_log_sql.LAUNCH_HEALTH_BY_VERSION,
+    app_log.abandoned_cart_items: app_log_sql.ABANDONED_CART_ITEMS,
     changes.change_route_stream: changes_sql.CHANGE_ROUTE_STREAM,
     changes.change_route_audit: changes_sql.CHANGE_ROUTE_AUDIT,
     changes.user_dimension_merge: changes_sql.USER_DIMENSION_MERGE,
@@ -57,6 +60,8 @@ STATEMENTS = {
     orders.order_status_transitions: orders_sql.ORDER_STATUS_TRANSITIONS,
     orders.order_match_status: orders_sql.ORDER_MATCH_STATUS,
     orders.order_amount_reconciliation: orders_sql.ORDER_AMOUNT_RECONCILIATION,
+    orders.order_pairing_waits: orders_sql.ORDER_PAIRING_WAITS,
+    orders.net_revenue_by_day: orders_sql.NET_REVENUE_BY_DAY,
     sales.stats_by_item_gender: sales_sql.STATS_BY_ITEM_GENDER,
     sales.stats_by_item_age: sales_sql.STATS_BY_ITEM_AGE,
     sales.item_amount_top_buckets: sales_sql.ITEM_AMOUNT_TOP_BUCKETS,
@@ -90,4 +95,6 @@ STATEMENTS = {
     movies.movie_failed_updates: movies_sql.MOVIE_FAILED_UPDATES,
     movies.movie_filtered_search: movies_sql.MOVIE_FILTERED_SEARCH,
     movies.actor_top_scores: movies_sql.ACTOR_TOP_SCORES,
+    profiles.message_field_profile: profiles_sql.MESSAGE_FIELD_PROFILE,
+    profiles.hot_keys: profiles_sql.HOT_KEYS,
 }

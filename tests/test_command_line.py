@@ -63,6 +63,7 @@ def test_raw_log_to_active_devices(run, catch_up, data):
 
     assert devices(DAY) == {"dauTotal": 1, "dauTd": {"08": 1}, "dauYd": {"23": 1}}
     assert devices("2030-01-01") == {"dauTotal": 0, "dauTd": {}, "dauYd": {}}
+    assert str(ms(hours=8)) in run("active-field", table=table, day=DAY, field="ts")
 
 
 def test_raw_changes_to_item_sales_and_details(run, catch_up, data):

@@ -14,6 +14,7 @@ from tillstream.plans import app_log, daily_active, sales
 from tillstream.reports import dashboard
 from tillstream.sources import workspace
 from tillstream.sources.catalog import read_orders
+from tillstream.streaming.runner import ROCKSDB, STATE_STORE, state_store_settings
 from tillstream.warehouse.activity import daily_active_table
 from tillstream.warehouse.dimensions import Dimensions
 from tillstream.warehouse.orders import wide_orders
@@ -94,7 +95,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert workspace.work_folder(spark, "job").startswith(shared)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(cluster_session({}))
+
+
+def test_a_cluster_keeps_state_on_disk_unless_it_chose_another_store():
+    assert state_store_settings(cluster_session({}))[STATE_STORE] == ROCKSDB
+    assert state_store_settings(cluster_session({STATE_STORE: "its.own.Store"})) == {}

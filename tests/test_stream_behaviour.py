@@ -1,12 +1,15 @@
 """What streams do between batches and beside their main result. Broken input is made up."""
 
+import json
 from contextlib import contextmanager
 from datetime import timedelta
 
-from tests.compare import assert_same_table, run_sql
+import pytest
+
+from tests.compare import assert_same_rows, assert_same_table, canonical_json, run_sql
 from tests.rows import at, change, header, line, message, ms, values, view
 from tillstream.plans import app_log_sql, changes, daily_active, movies, orders, traffic
-from tillstream.plans.app_log import log_split_stream
+from tillstream.plans.app_log import log_split_stream, log_topics_stream
 from tillstream.sources.catalog import stream_table
 from tillstream.streaming.change_router import (
     RoutedChanges,
@@ -22,6 +25,14 @@ from tillstream.warehouse import app_log
 from tillstream.warehouse.orders import OrderTables
 
 AT_ONCE = "0 seconds"
+EVENT_STATEMENTS = {
+    app_log.PAGE_TOPIC: app_log_sql.LOG_PAGES,
+    app_log.DISPLAY_TOPIC: app_log_sql.LOG_DISPLAYS,
+    app_log.ACTION_TOPIC: app_log_sql.LOG_ACTIONS,
+    app_log.START_TOPIC: app_log_sql.LOG_STARTS,
+    app_log.ERROR_TOPIC: app_log_sql.LOG_ERRORS,
+    app_log.REJECTS: app_log_sql.LOG_REJECTS,
+}
 
 
 @contextmanager
@@ -39,18 +50,29 @@ def running(job):
         job.stop()
 
 
+def test_each_published_event_is_the_json_of_its_row(spark, odd_dir):
+    def event(topic, fields):
+        known = {name: value for name, value in fields.items() if value is not None}
+        if "err" in known:
+            known["err"] = canonical_json(known["err"])
+        return topic, sorted(known.items())
+
+    published = [
+        event(topic, {"msg_partition": partition, "msg_offset": offset, **json.loads(value)})
+        for partition, offset, topic, _, value in log_topics_stream(spark, odd_dir).collect()
+    ]
+    expected = [
+        event(topic, {"sourceType": row.pop("source_type", None), **row})
+        for topic, sql in EVENT_STATEMENTS.items()
+        for row in run_sql(sql, odd_dir).to_pylist()
+    ]
+    assert_same_rows(published, expected)
+
+
 def test_the_log_is_split_into_tables_with_all_their_columns(spark, odd_dir, output):
-    statements = {
-        app_log.PAGE_TOPIC: app_log_sql.LOG_PAGES,
-        app_log.DISPLAY_TOPIC: app_log_sql.LOG_DISPLAYS,
-        app_log.ACTION_TOPIC: app_log_sql.LOG_ACTIONS,
-        app_log.START_TOPIC: app_log_sql.LOG_STARTS,
-        app_log.ERROR_TOPIC: app_log_sql.LOG_ERRORS,
-        app_log.REJECTS: app_log_sql.LOG_REJECTS,
-    }
     log_split_stream(spark, odd_dir, output)
     for name, table in event_tables(spark, output).items():
-        assert_same_table(table.read().toArrow(), run_sql(statements[name], odd_dir))
+        assert_same_table(table.read().toArrow(), run_sql(EVENT_STATEMENTS[name], odd_dir))
 
 
 def test_the_router_quarantines_bad_changes_with_text_and_reason(spark, data, output):
@@ -86,6 +108,14 @@ def test_a_running_router_follows_edited_lists_from_the_next_batch_on(spark, dat
     assert sent == [("DWD_CART_I", "2"), ("DWD_SKU_I", "1")]
 
 
+def test_a_plain_routing_table_is_read_but_not_edited(spark, data):
+    data.deliver(route_config=[{"table_name": "sku", "kind": "dim"}])
+    lists = RoutingLists(spark, data.table("route_config"))
+    assert values(lists.read()) == [("sku", "dim")]
+    with pytest.raises(ValueError):
+        lists.add(routes_of(spark, ("cart", "fact")))
+
+
 def test_each_batch_sees_the_dimensions_of_its_moment(spark, data, output):
     def catch_up():
         table = daily_active.dau_table_stream(spark, data.path, output=output)

@@ -16,17 +16,19 @@ from tillstream.plans import (
     movies,
     orders,
     predictions,
+    profiles,
     sales,
     traffic,
 )
 from tillstream.session import build_session, local_session
 from tillstream.sources.topics import SourceOptions
 
-_MODULES = (services, app_log, changes, daily_active, orders, sales, traffic, movies, predictions)
+_PLANS = (app_log, changes, daily_active, orders, sales, traffic, movies, predictions, profiles)
 
 
-def _commands() -> Iterator[Callable[..., object]]:
-    for module in _MODULES:
+def commands() -> Iterator[Callable[..., object]]:
+    """The public functions of the services and the plans."""
+    for module in (services, *_PLANS):
         for name, member in vars(module).items():
             defined_here = inspect.isfunction(member) and member.__module__ == module.__name__
             if defined_here and not name.startswith("_"):
@@ -52,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description="An online shop's warehouse.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _commands():
+    for command in commands():
         about = inspect.getdoc(command)
         options = choices.add_parser(
             command.__name__.replace("_", "-"), help=about.splitlines()[0], description=about

@@ -12,6 +12,14 @@ from tillstream.schemas import FLAG, TEXT, record
 # An object of free shape. Its numbers keep up to 38 digits instead of passing through a double.
 ANY_OBJECT = T.MapType(TEXT, T.VariantType())
 
+_TYPE_BY_FIRST_SIGN = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,7 +27,7 @@ _STRICT_JSON = {
 }
 
 
-def json_object(text: Column | str, schema: T.StructType) -> Column:
+def json_object(text: Column | str, schema: T.StructType | T.MapType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     A part whose shape differs from ``schema`` is null and the rest is kept. Declare numbers as
@@ -61,6 +69,12 @@ def typed_fields(parsed: Column, schema: T.StructType) -> list[Column]:
     return [parsed[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
 
 
+def json_type(value: Column) -> Column:
+    """What kind of JSON a variant holds: object, array, string, boolean, null or number."""
+    kinds = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_SIGN.items() for part in pair))
+    return F.coalesce(F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+
+
 def json_message(*fields: Column | str) -> Column:
     """A JSON object of the given columns that leaves out null fields."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})

@@ -83,6 +83,7 @@ def scan(
     """Add one column per measure, computed over each ``key`` in ascending ``order``.
 
     ``order`` must tell a key's rows apart. With an empty ``key`` the whole table is one sequence.
+    The last step of ``rows`` runs twice, once to be sampled, so checkpoint it if it is costly.
     """
     # Slice boundaries come from a sample, so they are fixed before two branches rely on them.
     sliced = checkpointed(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.shape import conform
-from tillstream.reports import app_health
+from tillstream.reports import app_health, traffic
 from tillstream.schemas import INT, MESSAGE_ID, TEXT, record, texts
 from tillstream.sources.catalog import read_table, read_topic, stream_table
 from tillstream.sources.positions import consumer_progress, starting_positions
 from tillstream.sources.topics import FolderTopics
 from tillstream.sources.workspace import stored, work_folder
 from tillstream.streaming.consumer import ConsumerOutput, start_consumer
-from tillstream.streaming.log_split import event_tables, start_log_split
+from tillstream.streaming.log_split import event_tables, start_log_publisher, start_log_split
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse import app_log
 from tillstream.warehouse.activity import page_messages
@@ -68,6 +68,15 @@ def log_split_stream(spark: SparkSession, data_dir: str, output: str | None = No
     return reduce(DataFrame.union, listed)
 
 
+def log_topics_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the log stream into six topics of JSON messages, and return what was published."""
+    output = output or work_folder(spark, "log-topics")
+    topics = FolderTopics(spark, f"{output}/topics")
+    messages = stream_table(spark, data_dir, "log_messages")
+    start_log_publisher(messages, topics, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return topics.read().drop("arrived_at")
+
+
 def page_topic_publish(
     spark: SparkSession,
     data_dir: str,
@@ -124,3 +133,8 @@ def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_health_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate, launch time and skipped opening ads per app version and system."""
     return app_health.launch_health(read_table(spark, data_dir, "log_messages"))
+
+
+def abandoned_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that devices left in their carts, for reminders."""
+    return traffic.left_in_carts(read_topic(spark, data_dir, "log_messages"))

@@ -135,3 +135,19 @@ SELECT coalesce({text("body", "common.vc")}, '(none)') AS version_code,
     count(*) FILTER (has_ad AND {integer("body", "start.open_ad_skip_ms")} > 0) AS ads_skipped
 FROM texts GROUP BY 1, 2
 """
+
+ABANDONED_CART_ITEMS = f"""
+WITH acted AS ({LOG_ACTIONS}), viewed AS ({LOG_PAGES})
+SELECT mid, action_item AS item, max(action_ts) AS added_ts
+FROM acted a
+WHERE action_id = 'cart_add' AND action_ts > 0 AND mid IS NOT NULL AND action_item IS NOT NULL
+    AND NOT EXISTS (
+        FROM acted r
+        WHERE r.mid = a.mid AND r.action_item = a.action_item
+            AND r.action_id = 'cart_remove' AND r.action_ts >= a.action_ts
+    )
+    AND NOT EXISTS (
+        FROM viewed p WHERE p.mid = a.mid AND p.page_id = 'payment' AND p.ts >= a.action_ts
+    )
+GROUP BY ALL
+"""

@@ -145,3 +145,13 @@ def order_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header amounts that disagree with the sum of the order's lines."""
     return money_as_double(order_audit.amount_mismatches(*read_orders(spark, data_dir)))
+
+
+def order_pairing_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart headers and lines arrive, to choose how long the stream join waits."""
+    return money_as_double(order_audit.pairing_waits(*read_orders(spark, data_dir)))
+
+
+def net_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ordered amount, split into earned, unpaid, cancelled and refunded."""
+    return money_as_double(order_audit.net_revenue(read_topic(spark, data_dir, "db_messages")))

@@ -163,3 +163,30 @@ SELECT order_id, field_name, stated::DOUBLE AS header_value, expected::DOUBLE AS
     (stated - expected)::DOUBLE AS difference
 FROM compared WHERE stated <> expected
 """
+
+ORDER_PAIRING_WAITS = """
+WITH pairs AS (
+    SELECT DISTINCT l.id, split_total_amount,
+        (epoch_us(l.arrived_at) - epoch_us(h.arrived_at)) / 1e6 AS gap_s
+    FROM order_detail l JOIN order_info h ON h.id = l.order_id
+),
+waits AS (
+    SELECT [s FOR s IN [5, 60, 600, 3600, 21600, 86400, 259200] IF s >= abs(gap_s)][1] AS within_s,
+        count(*) AS line_count, count(*) FILTER (gap_s < 0) AS line_first,
+        coalesce(sum(split_total_amount), 0)::DOUBLE AS amount
+    FROM pairs GROUP BY 1
+)
+SELECT *, sum(line_count) OVER (ORDER BY within_s) / sum(line_count) OVER () AS paired_share
+FROM waits
+"""
+
+NET_REVENUE_BY_DAY = f"""
+WITH standing AS (SELECT *, coalesce(total_amount, 0) AS amount FROM ({ORDER_CURRENT_STATE}))
+SELECT if({is_time("create_time")}, create_time[1:10], '(none)') AS create_date,
+    count(*) AS order_count, sum(amount) AS ordered,
+    sum(if(order_status IN ('paid', 'shipped', 'completed'), amount, 0)) AS earned,
+    sum(if(order_status = 'unpaid', amount, 0)) AS unpaid,
+    sum(if(order_status = 'cancelled', amount, 0)) AS cancelled,
+    sum(if(order_status = 'refunded', amount, 0)) AS refunded
+FROM standing GROUP BY 1
+"""

@@ -64,7 +64,7 @@ def relevance(f: str, length: str, n: str, size: str, mean: str) -> str:
     return f"{rarity} * 2.2 * {f} / ({f} + 1.2 * (0.25 + 0.75 * {length} / {mean}))"
 
 
-_BODY = """CASE WHEN json_valid(msg_value) THEN
+BODY = """CASE WHEN json_valid(msg_value) THEN
         CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value::JSON END END"""
 
 RECORDS = f"""records AS (
@@ -72,7 +72,7 @@ RECORDS = f"""records AS (
         has_common AND NOT is_error AND {is_object("body", "page")} AS is_page,
         has_common AND NOT is_error AND {is_object("body", "start")} AS is_start,
         coalesce({integer("body", "ts")}, 0) AS ts
-    FROM (SELECT *, {_BODY} AS body FROM log_messages)
+    FROM (SELECT *, {BODY} AS body FROM log_messages)
 )"""
 
 DEVICE_COLUMNS = f"""{text("body", "common.mid")} AS mid, {text("body", "common.uid")} AS user_id,
@@ -98,7 +98,7 @@ ENVELOPES = f"""envelopes AS (
         CASE WHEN {is_object("body", "data")} THEN json_extract(body, '$.data') END AS data,
         {text("body", "data.id")} AS row_id, {integer("body", "data.id")} AS id,
         row_number() OVER (ORDER BY {ARRIVAL}) AS turn
-    FROM (SELECT *, {_BODY} AS body FROM db_messages)
+    FROM (SELECT *, {BODY} AS body FROM db_messages)
 )"""
 
 CHANGES = f"""{ENVELOPES},

@@ -19,7 +19,7 @@ def page_traffic_windows_stream(
     live_metrics.start_traffic_windows(
         stream_table(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
-    return table.read()
+    return table.read().drop("dt")
 
 
 def trending_products_stream(

@@ -1,15 +1,25 @@
-"""Checks on the order data: missing partners, amounts that disagree, and status changes."""
+"""Checks on the order data: missing or late partners, wrong amounts, and what orders become."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.dates import text_day
 from tillstream.functions.values import or_label, or_zero, total
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import previous, scan
+from tillstream.operators.ranking import last_per_key
 from tillstream.schemas import ORDER_HEADER, subset
+from tillstream.sources.workspace import checkpointed
 from tillstream.warehouse.changes import ARRIVAL_ORDER, DELETE, keyed_changes
 from tillstream.warehouse.orders import HEADER_TABLE, distinct_headers, distinct_lines
 
+# From one batch to three days.
+WAIT_LIMITS_S = (5, 60, 600, 3600, 6 * 3600, 24 * 3600, 72 * 3600)
+
+# The statuses in which the shop keeps the money, and those in which it does not.
+EARNING_STATUSES = ("paid", "shipped", "completed")
+LOST_STATUSES = ("unpaid", "cancelled", "refunded")
+
 
 def match_status(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line, ``matched`` or ``line_only``, and every header that is ``header_only``.
@@ -64,7 +74,7 @@ def status_transitions(messages: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long they had been in the first."""
     status = F.when(F.col("op") == DELETE, "(deleted)").otherwise(or_label("order_status"))
     changes = keyed_changes(messages, HEADER_TABLE, subset(ORDER_HEADER, "id", "order_status"))
-    changes = changes.select("id", *ARRIVAL_ORDER, status.alias("to_status"))
+    changes = checkpointed(changes.select("id", *ARRIVAL_ORDER, status.alias("to_status")))
     moves = scan(changes, ["id"], ARRIVAL_ORDER, from_status=previous("to_status")).where(
         ~F.col("to_status").eqNullSafe(F.col("from_status"))
     )
@@ -80,3 +90,45 @@ def status_transitions(messages: DataFrame) -> DataFrame:
             F.max(duration).alias("max_ms"),
         )
     )
+
+
+def pairing_waits(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines and revenue that a stream join pairs only if it waits ``within_s`` seconds.
+
+    The limit is null for longer waits. ``paired_share`` adds up the lines up to each limit.
+    """
+    orders = distinct_headers(headers, "arrived_at").withColumnRenamed("arrived_at", "header_at")
+    arrivals = distinct_lines(lines, "arrived_at", "split_total_amount")
+    gap_us = F.unix_micros("arrived_at") - F.unix_micros("header_at")
+    enough = F.coalesce(*(F.when(F.abs(gap_us) <= limit * 10**6, limit) for limit in WAIT_LIMITS_S))
+    waits = (
+        lookup(arrivals, orders, "order_id", "inner")
+        .groupBy(enough.alias("within_s"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(gap_us < 0).alias("line_first"),
+            total("split_total_amount").alias("amount"),
+        )
+    )
+    # These windows see one row per limit.
+    so_far = F.sum("line_count").over(Window.orderBy(F.asc_nulls_last("within_s")))
+    return waits.withColumn("paired_share", so_far / F.sum("line_count").over(Window.partitionBy()))
+
+
+def net_revenue(messages: DataFrame) -> DataFrame:
+    """Per day of creation, what was ordered and how much of it the shop has earned by now.
+
+    The wide order table is built from inserts, so it also counts orders that were never paid.
+    """
+    fields = subset(ORDER_HEADER, "id", "order_status", "total_amount", "create_time")
+    latest = last_per_key(keyed_changes(messages, HEADER_TABLE, fields), ["id"], ARRIVAL_ORDER)
+    parts = {"earned": EARNING_STATUSES, **{status: [status] for status in LOST_STATUSES}}
+    amounts = (
+        total(F.when(F.col("order_status").isin(*statuses), F.col("total_amount"))).alias(name)
+        for name, statuses in parts.items()
+    )
+    return (
+        latest.where(F.col("op") != DELETE)
+        .groupBy(or_label(text_day("create_time")).alias("create_date"))
+        .agg(F.count("*").alias("order_count"), total("total_amount").alias("ordered"), *amounts)
+    )

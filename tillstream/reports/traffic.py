@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import MINUTE_MS, floor_ms, utc_day
+from tillstream.functions.json_text import may_mention
 from tillstream.functions.values import or_label
 from tillstream.operators.graphs import absorption_chance, page_rank
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import earliest, following, previous, running_sum, scan
 from tillstream.sources.workspace import checkpointed, stored
+from tillstream.warehouse import app_log
 from tillstream.warehouse.activity import has_clock, has_device, is_entry, without_resends
 
 FUNNEL = ("product", "cart", "checkout", "payment")
@@ -158,3 +160,28 @@ def conversion_chances(views: DataFrame, goal: str = FUNNEL[-1]) -> DataFrame:
     counts = moves.groupBy("source").sum("weight").toDF("node", "views")
     chances = absorption_chance(moves, goal)
     return counts.join(chances, "node").withColumnRenamed("node", "page_state")
+
+
+def left_in_carts(messages: DataFrame) -> DataFrame:
+    """Each item that a device put in its cart, and then neither removed nor went to pay for."""
+    records = app_log.records_mentioning(messages, "actions", "page")
+    acted = app_log.actions(records).where(F.col("action_item").isNotNull() & has_device())
+    added, removed = (
+        F.max(F.when(F.col("action_id") == action, F.col("action_ts")))
+        for action in ("cart_add", "cart_remove")
+    )
+    carts = acted.groupBy("mid", F.col("action_item").alias("item")).agg(
+        added.alias("added_ts"), removed.alias("removed_ts")
+    )
+    might_pay = messages.where(may_mention("msg_value", "payment"))
+    payments = (
+        app_log.pages(app_log.records_mentioning(might_pay, "page"))
+        .where(F.col("page_id") == "payment")
+        .groupBy("mid")
+        .agg(F.max("ts").alias("paid_ts"))
+    )
+    return (
+        lookup(carts, payments, "mid")
+        .where(F.col("added_ts") > F.greatest("removed_ts", "paid_ts", F.lit(0)))
+        .select("mid", "item", "added_ts")
+    )

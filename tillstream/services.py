@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
+from tillstream.functions.dates import parse_day
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard
 from tillstream.sources.topics import SourceOptions, open_messages, open_rows, open_topics
@@ -186,6 +187,11 @@ def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, objec
     return answer
 
 
+def active_field(spark: SparkSession, table: str, day: str, field: str = "mid") -> DataFrame:
+    """From a stored daily-active table, one field of all of a day's rows as text."""
+    return daily_active_table(spark, table).read_field(field, [parse_day(day)])
+
+
 def item_sales(
     spark: SparkSession, table: str, text: str, day: str, by: str
 ) -> list[dict[str, object]]:

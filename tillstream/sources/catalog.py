@@ -50,7 +50,7 @@ def spread_messages(messages: DataFrame) -> DataFrame:
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() >= cores:
         return messages
-    return messages.repartition(*schemas.MESSAGE_ID.names)
+    return messages.repartition(cores, *schemas.MESSAGE_ID.names)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

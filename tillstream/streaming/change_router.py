@@ -14,7 +14,8 @@ from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
 from tillstream.sources.topics import FolderTopics, Topics
 from tillstream.sources.workspace import cached
-from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
+from tillstream.sources.writes import side_by_side
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse import changes
 from tillstream.warehouse.dimensions import (
     PROVINCE_TABLE,
@@ -36,7 +37,8 @@ def routes_of(spark: SparkSession, *routes: tuple[str, str]) -> DataFrame:
 class RoutingLists:
     """A routing table that can be edited while the router runs.
 
-    Edits are only ever appended, so the router never meets a half-written table.
+    Edits are only ever appended, so the router never meets a half-written table. A plain Parquet
+    table of names and kinds can be read in the same way.
     """
 
     _EDIT = schemas.record(schemas.ROUTE, listed=schemas.FLAG, edit_no=schemas.LONG)
@@ -47,7 +49,7 @@ class RoutingLists:
     def read(self) -> DataFrame:
         """The routes as they now stand."""
         latest = last_per_key(self._edits.read(), schemas.ROUTE.names, ["edit_no"])
-        return latest.where("listed").select(*schemas.ROUTE.names)
+        return latest.where(~F.col("listed").eqNullSafe(False)).select(*schemas.ROUTE.names)
 
     def add(self, routes: DataFrame) -> None:
         """Route these tables from the next batch on."""
@@ -59,6 +61,8 @@ class RoutingLists:
 
     def _record(self, routes: DataFrame, listed: bool) -> None:
         edit_no = len(self._edits.folder.names("write="))
+        if not edit_no and not self._edits.read().isEmpty():
+            raise ValueError(f"{self._edits.folder.path} is a plain table, which cannot take edits")
         edit = routes.withColumns({"listed": F.lit(listed), "edit_no": F.lit(edit_no)})
         self._edits.append(edit, f"edit-{edit_no:06d}")
 

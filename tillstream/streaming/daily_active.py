@@ -16,7 +16,8 @@ from tillstream.functions.values import total
 from tillstream.schemas import INSTANT, LONG, PAGE_LOG, record, subset, texts
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_before
 from tillstream.sources.workspace import cached
-from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
+from tillstream.sources.writes import side_by_side
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse.activity import (
     DAY_AND_DEVICE,
     ENTRY_ORDER,

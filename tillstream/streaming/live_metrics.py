@@ -48,9 +48,10 @@ def _start_summary(
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored traffic counts per window and channel."""
-    schema = record(window_start_ms=LONG, channel=TEXT, views=LONG, entries=LONG, dwell_ms=LONG)
-    return KeyedTable(spark, path, schema, ["window_start_ms", "channel"])
+    """The stored traffic counts per window and channel, divided by the window's day."""
+    key = record(dt=TEXT, window_start_ms=LONG, channel=TEXT)
+    schema = record(key, views=LONG, entries=LONG, dwell_ms=LONG)
+    return KeyedTable(spark, path, schema, key.names, divide_by="dt")
 
 
 def start_traffic_windows(
@@ -71,7 +72,7 @@ def start_traffic_windows(
         known = ledger.read(ledger.divisions_of(arrived))
         return (
             lookup(known, touched, "window_start_ms", "left_semi")
-            .groupBy("window_start_ms", "channel")
+            .groupBy("dt", "window_start_ms", "channel")
             .agg(
                 F.count("*").alias("views"),
                 F.count_if("is_entry").alias("entries"),
@@ -83,7 +84,7 @@ def start_traffic_windows(
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored product rankings per sliding hour."""
+    """The stored product rankings per sliding hour: a few hundred rows a day, so not divided."""
     schema = record(window_start_ms=LONG, rank_no=INT, page_item=TEXT, devices=LONG)
     return KeyedTable(spark, path, schema, ["window_start_ms", "rank_no"])
 
@@ -127,7 +128,7 @@ def start_trending_products(
 
 
 def sales_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored sales per hour, with the running totals of the day."""
+    """The stored sales per hour, with the running totals of the day: 24 rows a day."""
     key = texts("create_date", "create_hour")
     schema = record(key, order_count=LONG, amount=TOTAL, day_order_count=LONG, day_amount=TOTAL)
     return KeyedTable(spark, path, schema, key.names)

@@ -11,7 +11,8 @@ from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable
 from tillstream.sources.topics import Topics
 from tillstream.sources.workspace import cached
-from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
+from tillstream.sources.writes import side_by_side
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse.app_log import EVENT_STREAMS, event_messages, parse_records
 
 

@@ -18,9 +18,10 @@ from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
 from tillstream.sources.topics import SourceOptions, Topics
 from tillstream.sources.workspace import cached
+from tillstream.sources.writes import side_by_side
 from tillstream.streaming.change_router import RoutedChanges, routes_of
 from tillstream.streaming.order_join import Pairing, start_order_wide
-from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse import changes
 from tillstream.warehouse.changes import ARRIVAL_ORDER, DELETE, INSERT, UPDATE
 from tillstream.warehouse.dimensions import (
@@ -32,6 +33,7 @@ from tillstream.warehouse.dimensions import (
 )
 from tillstream.warehouse.orders import HEADER_TABLE, LINE_TABLE, OrderTables
 
+# Where the inserts into the two order tables are routed.
 HEADER_TOPIC = "DWD_ORDER_INFO_I"
 LINE_TOPIC = "DWD_ORDER_DETAIL_I"
 
@@ -48,15 +50,21 @@ ORDER_STATE = subset(
 
 _ENRICHED_HEADER = record(ORDER_HEADER, ATTRIBUTES)
 
+_ID_RUN_BITS = 22
+_ID_DIVISIONS = 256
 
-class InsertedIds:
-    """The ids that were ever inserted, because a second insert can come at any later time.
 
-    Runs of consecutive ids share a division, so a batch of recent rows reads few of them.
+def _with_id_run(rows: DataFrame) -> DataFrame:
+    """Add ``id_run``, by which to divide a table whose ids grow with time.
+
+    Some four million consecutive ids share a run, so a batch of recent rows touches few divisions.
     """
+    run = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_ID_DIVISIONS))
+    return rows.withColumn("id_run", run.cast(INT))
 
-    _RUN_BITS = 22
-    _DIVISIONS = 256
+
+class InsertedIds:
+    """The ids that were ever inserted, because a second insert can come at any later time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = record(id_run=INT, table_name=TEXT, id=LONG)
@@ -68,8 +76,7 @@ class InsertedIds:
 
         They are remembered only after the block succeeds, so a failed batch gets them again.
         """
-        run = F.pmod(F.shiftright("id", self._RUN_BITS), F.lit(self._DIVISIONS)).cast(INT)
-        earliest = first_per_key(inserts.withColumn("id_run", run), self._table.key, ARRIVAL_ORDER)
+        earliest = first_per_key(_with_id_run(inserts), self._table.key, ARRIVAL_ORDER)
         with cached(self._table.unseen(earliest)) as firsts:
             yield firsts
             self._table.insert(firsts)
@@ -155,8 +162,8 @@ class CurrentOrders:
     """The last change of every order. Deletes are kept as marks, so no older change revives one."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
-        schema = record(ORDER_STATE, ARRIVAL, deleted=FLAG)
-        self.table = KeyedTable(spark, path, schema, ["id"], buckets=buckets)
+        schema = record(ORDER_STATE, ARRIVAL, deleted=FLAG, id_run=INT)
+        self.table = KeyedTable(spark, path, schema, ["id_run", "id"], "id_run", buckets)
 
     def read(self) -> DataFrame:
         """The orders that exist, as they now stand."""
@@ -170,7 +177,7 @@ def start_current_orders(
 
     def merge(batch: DataFrame, _write_id: str) -> None:
         changed = changes.keyed_changes(spread_messages(batch), HEADER_TABLE, ORDER_STATE)
-        latest = last_per_key(changed, ["id"], ARRIVAL_ORDER)
+        latest = _with_id_run(last_per_key(changed, ["id"], ARRIVAL_ORDER))
         output.table.upsert(
             latest.withColumn("deleted", F.col("op") == DELETE), comes_after(*ARRIVAL_ORDER)
         )

@@ -13,24 +13,19 @@ from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable
 from tillstream.sources.workspace import cached
-from tillstream.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_job
+from tillstream.sources.writes import side_by_side
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job, state_store_settings
 from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
 from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, OrderTables, as_wide_rows
 
-_STATE_SETTINGS = {
-    # A day of waiting rows belongs on disk, and each batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Names state files by attempt, so that a failed attempt's snapshot is never loaded.
-    "spark.sql.streaming.stateStore.checkpointFormatVersion": "2",
-    # The slower stream sets the clock.
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-}
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+def _join_settings(spark: SparkSession, emits_when_idle: bool) -> dict[str, str]:
+    return {
+        **state_store_settings(spark),
+        # The slower stream sets the clock.
+        "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_when_idle).lower(),
+    }
 
 
 @dataclass(frozen=True)
@@ -105,7 +100,7 @@ def start_order_wide(
             )
 
     # An inner join has nothing to emit without new rows, so eviction can wait for the next ones.
-    settings = {**_STATE_SETTINGS, _IDLE_BATCHES: "false"}
+    settings = _join_settings(headers.sparkSession, emits_when_idle=False)
     stream = pairs.unionByName(undated, allowMissingColumns=True)
     return start_job(stream, store, checkpoint, interval, settings)
 
@@ -179,5 +174,5 @@ def start_expired_orders(
         in_vain = (F.col("side") == "line") | (F.col("count") == pairing.lanes)
         output.rows.append(expired.where(in_vain), write_id)
 
-    settings = {**_STATE_SETTINGS, _IDLE_BATCHES: "true"}
+    settings = _join_settings(headers.sparkSession, emits_when_idle=True)
     return start_job(lonely, report, checkpoint, interval, settings)

@@ -1,14 +1,14 @@
 """Starting a streaming job: its trigger, its checkpoint and the settings it runs under."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sources.workspace import is_local
+
 DEFAULT_INTERVAL = "5 seconds"
 
 # An interval that means: work through what has arrived so far, then stop.
@@ -16,6 +16,19 @@ AVAILABLE_NOW = "available-now"
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_STATE_ON_DISK = {
+    STATE_STORE: ROCKSDB,
+    # Each batch uploads only its changes, and a join needs one store per task instead of four.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Names state files by attempt, so that a failed attempt's snapshot is never loaded.
+    "spark.sql.streaming.stateStore.checkpointFormatVersion": "2",
+}
+
 _STARTING = Lock()
 
 
@@ -47,12 +60,14 @@ def start_job(
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
-    """Run independent writes at once; wait for all, and raise the first failure if there is one."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+def state_store_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a job's state on disk, unless the session names another store.
+
+    A local session, whose data fit one machine, keeps Spark's quicker store in memory.
+    """
+    chosen = spark.conf.get(STATE_STORE, None)
+    on_disk = chosen == ROCKSDB if chosen else not is_local(spark)
+    return dict(_STATE_ON_DISK) if on_disk else {}
 
 
 @contextmanager

@@ -17,6 +17,7 @@ from tillstream.functions.json_text import (
 )
 from tillstream.schemas import FLAG, INT, LONG, MESSAGE_ID, TEXT, record, texts
 
+# The names under which consumers know the outputs of the log.
 PAGE_TOPIC = "DWD_PAGE_LOG_TOPIC"
 DISPLAY_TOPIC = "DWD_PAGE_DISPLAY_TOPIC"
 ACTION_TOPIC = "DWD_PAGE_ACTION_TOPIC"

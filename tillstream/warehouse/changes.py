@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.json_text import ANY_OBJECT, json_object, may_mention, typed_fields
 from tillstream.functions.values import or_label
 from tillstream.operators.joins import lookup
-from tillstream.schemas import ARRIVAL, MESSAGE_ID, TEXT, record, texts
+from tillstream.schemas import ARRIVAL, LONG, MESSAGE_ID, TEXT, record, subset, texts
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -57,11 +57,20 @@ def keyed_changes(messages: DataFrame, table: str, schema: StructType) -> DataFr
 
 def decode_rows(messages: DataFrame, schema: StructType) -> DataFrame:
     """Routed messages, whose value is a bare row with an id, as typed rows with their arrival."""
-    return (
-        messages.withColumn("row", json_object("msg_value", texts(*schema.names)))
-        .select(*ARRIVAL_ORDER, *typed_fields(F.col("row"), schema))
-        .where(F.col("id").isNotNull())
-    )
+    rows = _with_row(messages, schema)
+    return rows.select(*ARRIVAL_ORDER, *typed_fields(F.col("row"), schema)).dropna(subset="id")
+
+
+def decode_keyed_rows(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The same for messages whose key is the id, so that Spark can pick rows before it parses."""
+    others = subset(schema, *(name for name in schema.names if name != "id"))
+    keyed = messages.withColumn("id", F.col("msg_key").try_cast(LONG)).dropna(subset="id")
+    rows = _with_row(keyed, others)
+    return rows.select(*ARRIVAL_ORDER, "id", *typed_fields(F.col("row"), others))
+
+
+def _with_row(messages: DataFrame, schema: StructType) -> DataFrame:
+    return messages.withColumn("row", json_object("msg_value", texts(*schema.names)))
 
 
 def classify(messages: DataFrame, routes: DataFrame) -> DataFrame:

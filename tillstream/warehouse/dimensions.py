@@ -18,10 +18,11 @@ from tillstream.operators.shape import conform
 from tillstream.schemas import ARRIVAL, FLAG, INT, MESSAGE_ID, PROVINCE, TEXT, USER, record, texts
 from tillstream.sources.catalog import table_path
 from tillstream.sources.tables import KeyedTable, comes_after
+from tillstream.sources.workspace import checkpointed
 from tillstream.warehouse.changes import (
     ARRIVAL_ORDER,
     DELETE,
-    decode_rows,
+    decode_keyed_rows,
     dimension_topic,
     keyed_changes,
 )
@@ -79,7 +80,8 @@ class DimensionVersions:
         """The states of ``snapshot``, followed by those in ``routed`` dimension messages."""
 
         def states(initial: DataFrame, table: str, schema: StructType) -> DataFrame:
-            later = decode_rows(routed.where(F.col("topic") == dimension_topic(table)), schema)
+            messages = routed.where(F.col("topic") == dimension_topic(table))
+            later = decode_keyed_rows(messages, schema)
             return later.unionByName(initial.select(*schema.names), allowMissingColumns=True)
 
         return cls(
@@ -189,7 +191,7 @@ def merge_user_changes(table: KeyedTable, messages: DataFrame, drop_deleted: boo
 
 def user_history(users: DataFrame, messages: DataFrame) -> DataFrame:
     """Each user's numbered versions with their validity; changes that alter nothing make none."""
-    states = initial_user_states(users).unionByName(user_changes(messages))
+    states = initial_user_states(users).unionByName(checkpointed(user_changes(messages)))
     state = F.struct("gender", "birthday", "deleted")
     versions = (
         scan(states, ["id"], ARRIVAL_ORDER, before=previous(state))

@@ -4,6 +4,7 @@ The source replays rows unchanged, so rows that share an id are copies and count
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tillstream.schemas import (
     texts,
 )
 from tillstream.sources.tables import KeyedTable
+from tillstream.sources.writes import side_by_side
 from tillstream.warehouse.changes import INSERT, table_changes
 from tillstream.warehouse.dimensions import Dimensions
 
@@ -142,5 +144,9 @@ class OrderTables:
         ages_on: str | None = None,
     ) -> None:
         """Replace ``days`` of the wide table, with pairs that arrived too far apart as well."""
-        self.quarantine_undated(headers)
-        self.wide.overwrite(wide_orders(headers, lines, dimensions, days, ages_on), days)
+        wide = wide_orders(headers, lines, dimensions, days, ages_on)
+        side_by_side(
+            headers.sparkSession,
+            partial(self.wide.overwrite, wide, days),
+            partial(self.quarantine_undated, headers),
+        )
