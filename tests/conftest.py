@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
+from tests.parallel import start_marked_tests
 from tests.rows import DataFolder
 from tillstream.session import local_session
 from tillstream.streaming.runner import ROCKSDB, STATE_STORE
@@ -64,6 +66,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return DataFolder(tmp_path_factory.mktemp("odd")).deliver(**odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without a single row."""
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
+
+
 @pytest.fixture
 def data(tmp_path) -> DataFolder:
     """Empty input tables, for a test to deliver its own rows to."""
@@ -74,3 +82,18 @@ def data(tmp_path) -> DataFolder:
 def output(tmp_path) -> str:
     """A location at which nothing is stored yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def started_tests(request: pytest.FixtureRequest) -> Iterator[dict[pytest.Item, Future]]:
+    """The tests of a module that run side by side."""
+    yield from start_marked_tests(request)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that is already running, instead of calling it."""
+    if "started_tests" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    return True

@@ -8,10 +8,13 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_tables
+from tests.parallel import side_by_side
 from tests.rows import at, change, header, line, ms, values, view
 from tillstream.plans import changes, daily_active, movies, orders, sales
 from tillstream.schemas import MOVIE
 
+pytestmark = side_by_side
+
 
 def test_an_activity_backfill_replaces_only_its_days(spark, data, output):
     data.deliver(page_log=[view("a", ms(days=day, hours=9), user_id="1") for day in (-1, 0, 1)])

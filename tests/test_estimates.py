@@ -7,19 +7,23 @@ from datetime import date, timedelta
 import pytest
 
 from tests.compare import sql_rows
-from tests.rows import ms, values, view
+from tests.parallel import side_by_side
+from tests.rows import DataFolder, ms, values, view
 from tillstream.plans.daily_active import rolling_active_devices_approx
 from tillstream.plans.shared_sql import ENTRIES, day_of
 from tillstream.plans.traffic import dwell_time_quantiles_approx, heavy_products_approx
 
+pytestmark = side_by_side
+on_all_tables = pytest.mark.parametrize("tables", ["odd", "supplied", "crowded"])
 
-@pytest.fixture(params=["odd_dir", "large_dir", "crowded_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
 
+@pytest.fixture(scope="module")
+def folders(odd_dir, large_dir, tmp_path_factory):
+    crowded_dir = with_a_crowded_day(DataFolder(tmp_path_factory.mktemp("crowded")))
+    return {"odd": odd_dir, "supplied": large_dir, "crowded": crowded_dir}
 
-@pytest.fixture
-def crowded_dir(data):
+
+def with_a_crowded_day(data: DataFolder) -> str:
     """One day with more devices, products and durations than a sketch can hold exactly."""
     items = ["hot"] * 20_000 + ["just heavy"] * 600 + ["just light"] * 299
     items += map(str, range(60_000 - len(items)))
@@ -32,7 +36,9 @@ def crowded_dir(data):
     return data.path
 
 
-def test_rolling_devices_are_within_five_percent(spark, data_dir):
+@on_all_tables
+def test_rolling_devices_are_within_five_percent(spark, folders, tables):
+    data_dir = folders[tables]
     active = defaultdict(set)
     for day, mid in sql_rows(f"WITH {ENTRIES} SELECT dt, mid FROM entries WHERE ts > 0", data_dir):
         active[date.fromisoformat(day)].add(mid)
@@ -55,7 +61,9 @@ def test_stored_sketches_take_in_later_views_without_the_earlier_ones(spark, odd
     assert after == before | {"2024-01-15": before["2024-01-15"] + 1}
 
 
-def test_dwell_quantiles_are_values_near_their_rank(spark, data_dir):
+@on_all_tables
+def test_dwell_quantiles_are_values_near_their_rank(spark, folders, tables):
+    data_dir = folders[tables]
     exact = sql_rows(
         f"SELECT {day_of('ts')}, coalesce(page_id, '(none)'), list_sort(list(during_time))"
         " FROM page_log WHERE ts > 0 AND during_time > 0 GROUP BY ALL ORDER BY ALL",
@@ -70,7 +78,9 @@ def test_dwell_quantiles_are_values_near_their_rank(spark, data_dir):
             assert first <= last and first - slack <= share * len(times) <= last + slack
 
 
-def test_heavy_products_are_all_found_and_light_ones_never(spark, data_dir):
+@on_all_tables
+def test_heavy_products_are_all_found_and_light_ones_never(spark, folders, tables):
+    data_dir = folders[tables]
     views = sql_rows(
         f"SELECT {day_of('ts')}, page_item FROM page_log"
         " WHERE page_item_type = 'sku_id' AND page_item IS NOT NULL AND ts > 0",

@@ -7,10 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.ahead import run_ahead
 from tests.compare import sql_rows
 from tests.odd_tables import odd_tables
-from tests.rows import DataFolder, view
+from tests.parallel import side_by_side
+from tests.rows import view
 from tillstream.plans.daily_active import identity_clusters
 from tillstream.plans.shared_sql import DISTINCT_VIEWS
 from tillstream.plans.traffic import page_conversion_chance, product_browse_rank
@@ -99,25 +99,14 @@ def hard_shapes() -> list[dict]:
     ]
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    views = {"odd": odd_tables()["page_log"] + hard_shapes(), "empty": []}
-    return {
-        name: DataFolder(tmp_path_factory.mktemp(name)).deliver(page_log=rows)
-        for name, rows in views.items()
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    yield from run_ahead(request, lambda plan, tables: plan(spark, folders[tables]).collect())
-
-
-@pytest.mark.parametrize("tables", ["odd", "empty"])
+@side_by_side
+@pytest.mark.parametrize("has_views", [True, False])
 @pytest.mark.parametrize("plan", BRUTE_FORCE)
-def test_plan_equals_brute_force(plan, tables, results, folders):
-    expected = BRUTE_FORCE[plan](folders[tables])
-    rows = results[plan, tables].result()
+def test_plan_equals_brute_force(spark, data, plan, has_views):
+    if has_views:
+        data.deliver(page_log=odd_tables()["page_log"] + hard_shapes())
+    expected = BRUTE_FORCE[plan](data.path)
+    rows = plan(spark, data.path).collect()
     assert sorted(row[0] for row in rows) == sorted(expected)
     for node, *measures in rows:
         for got, wanted in zip(measures, expected[node], strict=True):

@@ -8,14 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.ahead import run_ahead
 from tests.compare import sql_rows
 from tests.odd_tables import odd_tables
+from tests.parallel import side_by_side
 from tests.rows import DataFolder, at, header, line, message, ms, view
 from tillstream.plans import predictions
 from tillstream.plans.app_log_sql import DISPLAY_CLICK_THROUGH
 from tillstream.plans.shared_sql import FIRST_ENTRIES, SOLD_LINES
 
+pytestmark = side_by_side
+
 
 def share_ranked_right(scores: pd.Series, outcomes: pd.Series) -> float:
     """How often a positive outscores a negative, ties counting half."""
@@ -140,27 +142,21 @@ def tables_with_future(busy: bool) -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="module")
-def trained(request, spark, large_dir):
-    yield from run_ahead(request, lambda plan: plan(spark, large_dir).toArrow().to_pandas())
+def two_futures(tmp_path_factory):
+    return [
+        DataFolder(tmp_path_factory.mktemp("future")).deliver(**tables_with_future(busy))
+        for busy in (False, True)
+    ]
 
 
 @pytest.mark.parametrize("plan", CHECKS)
-def test_model_is_accurate_on_held_out_rows(plan, trained, large_dir):
-    CHECKS[plan](trained[(plan,)].result(), large_dir)
-
-
-@pytest.fixture(scope="module")
-def on_odd_rows(request, spark, tmp_path_factory):
-    folders = [
-        DataFolder(tmp_path_factory.mktemp("future")).deliver(**tables)
-        for tables in (tables_with_future(busy=False), tables_with_future(busy=True), {})
-    ]
-    yield from run_ahead(request, lambda plan: [plan(spark, it).toArrow() for it in folders])
+def test_model_is_accurate_on_held_out_rows(spark, large_dir, plan):
+    CHECKS[plan](plan(spark, large_dir).toArrow().to_pandas(), large_dir)
 
 
 @pytest.mark.parametrize("plan", CHECKS)
-def test_model_takes_odd_or_no_rows_and_is_blind_to_its_answers(plan, on_odd_rows):
-    quiet, busy, empty = (table.to_pandas() for table in on_odd_rows[(plan,)].result())
+def test_model_takes_odd_or_no_rows_and_is_blind_to_answers(spark, two_futures, empty_dir, plan):
+    quiet, busy, empty = (plan(spark, it).toArrow().to_pandas() for it in (*two_futures, empty_dir))
     assert len(empty) == 0 < len(quiet)
     assert np.isfinite(quiet.select_dtypes("number")).all(axis=None)
     if columns := PREDICTED.get(plan):

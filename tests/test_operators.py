@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.parallel import side_by_side
 from tests.rows import frame, values
 from tillstream.operators import ordered
 from tillstream.operators.baskets import frequent_sets, top_partners
@@ -16,6 +17,8 @@ from tillstream.operators.ranking import page_of
 from tillstream.operators.shape import conform
 from tillstream.schemas import INT, LONG, TEXT, record
 
+pytestmark = side_by_side
+
 
 def skewed_rows(seed: int, size: int = 200) -> list[tuple]:
     """Rows of a key, a unique position and a value that is often null."""

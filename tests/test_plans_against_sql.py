@@ -2,30 +2,22 @@
 
 import pytest
 
-from tests.ahead import run_ahead
 from tests.compare import assert_same_table, run_sql
-from tests.rows import DataFolder
+from tests.parallel import side_by_side
 from tests.statements import STATEMENTS
 
+pytestmark = [side_by_side, pytest.mark.parametrize("plan", STATEMENTS)]
 
-@pytest.fixture(scope="module")
-def folders(small_dir, odd_dir, tmp_path_factory):
-    empty_dir = DataFolder(tmp_path_factory.mktemp("empty")).path
-    return {"supplied": small_dir, "odd": odd_dir, "empty": empty_dir}
 
+def test_on_odd_rows_spread_over_several_tasks(spread_spark, odd_dir, plan):
+    expected = run_sql(STATEMENTS[plan], odd_dir)
+    assert expected.num_rows > 0, "the odd tables do not exercise this plan"
+    assert_same_table(plan(spread_spark, odd_dir).toArrow(), expected)
 
-@pytest.fixture(scope="module")
-def results(request, spark, spread_spark, folders):
-    def run(plan, tables):
-        return plan(spread_spark if tables == "odd" else spark, folders[tables]).toArrow()
 
-    yield from run_ahead(request, run)
+def test_on_the_supplied_tables(spark, small_dir, plan):
+    assert_same_table(plan(spark, small_dir).toArrow(), run_sql(STATEMENTS[plan], small_dir))
 
 
-@pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_returns_what_its_sql_returns(plan, tables, results, folders):
-    expected = run_sql(STATEMENTS[plan], folders[tables])
-    assert_same_table(results[plan, tables].result(), expected)
-    if tables == "odd":
-        assert expected.num_rows > 0, "the odd tables do not exercise this plan"
+def test_on_empty_tables(spark, empty_dir, plan):
+    assert_same_table(plan(spark, empty_dir).toArrow(), run_sql(STATEMENTS[plan], empty_dir))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tests.compare import assert_same_rows, assert_same_table, canonical_json, run_sql
+from tests.parallel import side_by_side
 from tests.rows import at, change, header, line, message, ms, values, view
 from tillstream.plans import app_log_sql, changes, daily_active, movies, orders, traffic
 from tillstream.plans.app_log import log_split_stream, log_topics_stream
@@ -24,6 +25,8 @@ from tillstream.streaming.order_join import ExpiredOrders, start_expired_orders
 from tillstream.warehouse import app_log
 from tillstream.warehouse.orders import OrderTables
 
+pytestmark = side_by_side
+
 AT_ONCE = "0 seconds"
 EVENT_STATEMENTS = {
     app_log.PAGE_TOPIC: app_log_sql.LOG_PAGES,

@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from tests.ahead import run_ahead
 from tests.compare import assert_same_table, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import DataFolder, at
+from tests.parallel import side_by_side
+from tests.rows import at
 from tests.statements import STATEMENTS
 from tillstream.plans import app_log, changes, daily_active, movies, orders, sales, traffic
 
@@ -107,32 +107,22 @@ def saboteurs():
         yield by_output
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, saboteurs, tmp_path_factory):
-    root = tmp_path_factory.mktemp("recovery")
-
-    def run_the_hard_way(plan):
-        data, output = DataFolder(root / plan.__name__ / "data"), root / plan.__name__ / "output"
-        saboteur = saboteurs[output] = Saboteur()
-
-        def catch_up():
-            plan(spark, data.path, output=str(output), **WHILE_MORE_COMES.get(plan, {}))
-
-        first, second, third = deliveries()
-        data.deliver(**first)
-        catch_up()
-        data.deliver(**second)
-        crashes = saboteur.crashes_until_done(catch_up)
-        data.deliver(**third)
-        plan(spark, data.path, output=str(output))
-        forget_last_commits(output)
-        return crashes, plan(spark, data.path, output=str(output)).toArrow()
-
-    yield from run_ahead(request, run_the_hard_way)
-
-
+@side_by_side
 @pytest.mark.parametrize("plan", STREAMS)
-def test_restarts_crashes_and_replays_change_nothing(plan, results, odd_dir):
-    crashes, stored = results[(plan,)].result()
-    assert crashes > 0
-    assert_same_table(stored, run_sql(STATEMENTS[plan], odd_dir))
+def test_restarts_crashes_and_replays_change_nothing(spark, data, output, odd_dir, saboteurs, plan):
+    def catch_up():
+        plan(spark, data.path, output=output, **WHILE_MORE_COMES.get(plan, {}))
+
+    first, second, third = deliveries()
+    data.deliver(**first)
+    catch_up()
+
+    data.deliver(**second)
+    saboteurs[output] = Saboteur()
+    assert saboteurs[output].crashes_until_done(catch_up) > 0
+
+    data.deliver(**third)
+    plan(spark, data.path, output=output)
+    forget_last_commits(Path(output))
+    stored = plan(spark, data.path, output=output)
+    assert_same_table(stored.toArrow(), run_sql(STATEMENTS[plan], odd_dir))

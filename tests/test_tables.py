@@ -1,4 +1,7 @@
-"""The two kinds of Parquet sink: repeated writes, crashes, and what a write leaves untouched."""
+"""The two kinds of Parquet sink: repeated writes, crashes, and what a write leaves untouched.
+
+The tests that patch the sinks stand first, so that they are over before the others start together.
+"""
 
 from itertools import product
 from pathlib import Path
@@ -7,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.parallel import side_by_side
 from tests.rows import frame, values
 from tillstream.functions.dates import DayRange
 from tillstream.schemas import LONG, TEXT, record
@@ -18,14 +22,13 @@ SCHEMA = record(dt=TEXT, id=TEXT, value=LONG)
 MONDAY, TUESDAY, WEDNESDAY = "2024-01-15", "2024-01-16", "2024-01-17"
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def rows(spark):
     return lambda *given: frame(spark, SCHEMA, given)
 
 
-@pytest.fixture
-def daily(spark, output):
-    return KeyedTable(spark, output, SCHEMA, ["dt", "id"], "dt")
+def daily_table(spark, path: str, buckets: int = 1) -> KeyedTable:
+    return KeyedTable(spark, path, SCHEMA, ["dt", "id"], "dt", buckets)
 
 
 def files(folder: str) -> set[Path]:
@@ -36,7 +39,50 @@ def crash(*_):
     raise OSError("a crash made up for the test")
 
 
-def test_a_missing_table_or_day_has_no_rows(daily, rows):
+def test_a_rewrite_that_lost_its_day_halfway_is_finished_later(spark, rows, output, monkeypatch):
+    daily = daily_table(spark, output)
+    daily.upsert(rows((MONDAY, "kept", 1), (MONDAY, "changed", 1)))
+
+    def lose_the_day(*_):
+        for path in files(f"{output}/dt={MONDAY}"):
+            path.unlink()
+        crash()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedTable, "_overwrite", lose_the_day)
+        daily.upsert(rows((MONDAY, "changed", 2)))
+    daily.upsert(rows((MONDAY, "changed", 2)))
+    daily.upsert(rows((MONDAY, "changed", 3)))
+    daily.recover()
+    assert values(daily.read(), "id", "value") == [("changed", 3), ("kept", 1)]
+
+
+def test_many_small_appends_are_compacted(spark, rows, output, monkeypatch):
+    daily = daily_table(spark, output)
+    monkeypatch.setattr(tables, "_SPARE_FILES", 2)
+    for number in range(4):
+        daily.insert_new(rows((MONDAY, str(number), number), (MONDAY, "again", number)))
+    assert len(files(output)) <= 2
+    assert values(daily.read(), "value") == [0, 0, 1, 2, 3]
+
+
+def test_an_append_that_stopped_halfway_adds_each_row_once(spark, rows, output, monkeypatch):
+    table = AppendOnlyTable(spark, output, SCHEMA, ["dt"])
+    batch = rows((MONDAY, "a", 1), (TUESDAY, "a", 2))
+    rename = Folder.rename_to
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "rename_to", lambda *folders: crash(rename(*folders)))
+        table.append(batch, "first")
+    assert values(table.read(), "value") == [1]
+    table.append(batch, "first")
+    assert values(table.read(), "value") == [1, 2]
+    table.append(batch, "second")
+    assert values(table.read(), "value") == [1, 1, 2, 2]
+
+
+@side_by_side
+def test_a_missing_table_or_day_has_no_rows(spark, rows, output):
+    daily = daily_table(spark, output)
     assert values(daily.read()) == []
     daily.upsert(rows((MONDAY, "a", 1), (MONDAY, "b", 1)))
     assert values(daily.read([TUESDAY])) == []
@@ -44,7 +90,9 @@ def test_a_missing_table_or_day_has_no_rows(daily, rows):
     assert values(daily.read_field("value", [MONDAY]), "value") == ["1", "1"]
 
 
-def test_only_the_days_of_changed_rows_are_rewritten(daily, rows, output):
+@side_by_side
+def test_only_the_days_of_changed_rows_are_rewritten(spark, rows, output):
+    daily = daily_table(spark, output)
     daily.upsert(rows((MONDAY, "a", 1), (TUESDAY, "a", 1), (WEDNESDAY, "a", 1)))
     untouched = files(f"{output}/dt={MONDAY}") | files(f"{output}/dt={TUESDAY}")
     change = rows((TUESDAY, "b", 2), (WEDNESDAY, "a", None))
@@ -55,6 +103,7 @@ def test_only_the_days_of_changed_rows_are_rewritten(daily, rows, output):
     assert values(daily.read([TUESDAY, WEDNESDAY]), "value") == [None, 1, 2]
 
 
+@side_by_side
 def test_a_changed_row_costs_one_bucket(spark, rows, output):
     KeyedTable(spark, output, SCHEMA, ["id"], buckets=4).upsert(
         rows(*((MONDAY, str(number), 0) for number in range(40)))
@@ -66,9 +115,10 @@ def test_a_changed_row_costs_one_bucket(spark, rows, output):
     assert values(reopened.read(), "value") == [0] * 39 + [1]
 
 
+@side_by_side
 @pytest.mark.parametrize("buckets", [1, 3])
 def test_merges_end_like_edits_of_a_dictionary(spark, rows, output, buckets):
-    table = KeyedTable(spark, output, SCHEMA, ["dt", "id"], "dt", buckets)
+    table = daily_table(spark, output, buckets)
     keys = [(dt, name) for dt in (MONDAY, "a:b/c=%20 ", None) for name in ("a", "", None)]
     random, expected = Random(buckets), {}
     for _ in range(4):
@@ -79,13 +129,17 @@ def test_merges_end_like_edits_of_a_dictionary(spark, rows, output, buckets):
         assert table.read().count() == len(expected)
 
 
-def test_an_older_row_does_not_replace_a_newer_one(daily, rows):
+@side_by_side
+def test_an_older_row_does_not_replace_a_newer_one(spark, rows, output):
+    daily = daily_table(spark, output)
     daily.upsert(rows((MONDAY, "a", 5), (MONDAY, "b", 5)))
     daily.upsert(rows((MONDAY, "a", 4), (MONDAY, "b", 6)), replace_if=comes_after("value"))
     assert values(daily.read(), "id", "value") == [("a", 5), ("b", 6)]
 
 
-def test_initial_rows_do_not_come_back_once_deleted(daily, rows):
+@side_by_side
+def test_initial_rows_do_not_come_back_once_deleted(spark, rows, output):
+    daily = daily_table(spark, output)
     initial = rows((MONDAY, "a", 1))
     daily.load_once(initial)
     daily.upsert(initial, delete_if=F.lit(True))
@@ -93,26 +147,10 @@ def test_initial_rows_do_not_come_back_once_deleted(daily, rows):
     assert values(daily.read()) == []
 
 
-def test_a_rewrite_that_lost_its_day_halfway_is_finished_later(daily, rows, output, monkeypatch):
-    daily.upsert(rows((MONDAY, "kept", 1), (MONDAY, "changed", 1)))
-
-    def lose_the_day(*_):
-        for path in files(f"{output}/dt={MONDAY}"):
-            path.unlink()
-        crash()
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_overwrite", lose_the_day)
-        daily.upsert(rows((MONDAY, "changed", 2)))
-    daily.upsert(rows((MONDAY, "changed", 2)))
-    daily.upsert(rows((MONDAY, "changed", 3)))
-    daily.recover()
-    assert values(daily.read(), "id", "value") == [("changed", 3), ("kept", 1)]
-
-
+@side_by_side
 @pytest.mark.parametrize("buckets", [1, 3])
 def test_an_overwrite_replaces_exactly_its_range_of_days(spark, rows, output, buckets):
-    table = KeyedTable(spark, output, SCHEMA, ["dt", "id"], "dt", buckets)
+    table = daily_table(spark, output, buckets)
     table.overwrite(rows(*product([MONDAY, TUESDAY, WEDNESDAY], "abcd", [1])))
     monday = files(f"{output}/dt={MONDAY}")
     table.overwrite(rows((TUESDAY, "z", 2)), DayRange(TUESDAY, WEDNESDAY))
@@ -120,28 +158,7 @@ def test_an_overwrite_replaces_exactly_its_range_of_days(spark, rows, output, bu
     assert files(f"{output}/dt={MONDAY}") == monday
 
 
-def test_many_small_appends_are_compacted(daily, rows, output, monkeypatch):
-    monkeypatch.setattr(tables, "_SPARE_FILES", 2)
-    for number in range(4):
-        daily.insert_new(rows((MONDAY, str(number), number), (MONDAY, "again", number)))
-    assert len(files(output)) <= 2
-    assert values(daily.read(), "value") == [0, 0, 1, 2, 3]
-
-
-def test_an_append_that_stopped_halfway_adds_each_row_once(spark, rows, output, monkeypatch):
-    table = AppendOnlyTable(spark, output, SCHEMA, ["dt"])
-    batch = rows((MONDAY, "a", 1), (TUESDAY, "a", 2))
-    rename = Folder.rename_to
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename_to", lambda *folders: crash(rename(*folders)))
-        table.append(batch, "first")
-    assert values(table.read(), "value") == [1]
-    table.append(batch, "first")
-    assert values(table.read(), "value") == [1, 2]
-    table.append(batch, "second")
-    assert values(table.read(), "value") == [1, 1, 2, 2]
-
-
+@side_by_side
 def test_a_table_cannot_be_divided_by_a_column_outside_its_key(spark, output):
     with pytest.raises(ValueError):
         KeyedTable(spark, output, SCHEMA, ["id"], "dt")

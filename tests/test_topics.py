@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.odd_tables import odd_tables
+from tests.parallel import side_by_side
 from tests.rows import MIDNIGHT, frame, message, values
 from tillstream import schemas
 from tillstream.plans.app_log import page_topic_publish, read_from_saved_offsets
@@ -15,6 +16,8 @@ from tillstream.sources.positions import kafka_starting_offsets
 from tillstream.streaming.consumer import ConsumerOutput
 from tillstream.warehouse.app_log import PAGE_TOPIC, decode_page_messages
 
+pytestmark = side_by_side
+
 
 def test_published_views_decode_to_themselves_and_are_sent_once(spark, odd_dir, output):
     page_topic_publish(spark, odd_dir, output=output)
