@@ -14,6 +14,7 @@ from tillstream.plans import app_log, daily_active, sales
 from tillstream.reports import dashboard
 from tillstream.sources import workspace
 from tillstream.sources.catalog import read_orders
+from tillstream.sources.tables import KeyedTable
 from tillstream.streaming.runner import ROCKSDB, STATE_STORE, state_store_settings
 from tillstream.warehouse.activity import daily_active_table
 from tillstream.warehouse.dimensions import Dimensions
@@ -67,6 +68,17 @@ def test_no_dimension_is_broadcast_unless_spark_finds_it_small(spread_spark, odd
     assert "Broadcast" not in explain(wide_orders(*read_orders(spread_spark, odd_dir), dimensions))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, output, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    ids = session.range(100_000)
+    table = KeyedTable(session, output, ids.schema, ["id"])
+    table.insert_new(ids)
+    with table.unseen(session.range(99_999, 100_001)) as new:
+        assert "BroadcastHashJoin LeftSemi" in explain(new)
+        assert new.collect() == [(100_000,)]
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -22,6 +22,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with some row of ``keys`` in all of its columns.
+
+    Do this before looking up a batch in a much larger table. Spark cannot broadcast the left side
+    of an outer or anti join, and would shuffle the whole table; here it broadcasts the keys,
+    provided that it knows them to be few, as it does for a computed cache.
+    """
+    return lookup(table, keys.distinct(), keys.columns, "left_semi")
+
+
 def _own_shuffle(key: str) -> Column:
     """The key's own value, as an expression that no neighbouring step is partitioned by.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import column
+from tillstream.operators.shape import partition_count
 from tillstream.sources.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -88,10 +89,12 @@ def scan(
     # Slice boundaries come from a sample, so they are fixed before two branches rely on them.
     sliced = checkpointed(
         rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumns({name: measure.value for name, measure in measures.items()})
-    primed = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(
-        _carried_in(sliced, key, order, measures), allowMissingColumns=True
     )
+    valued = sliced.withColumns({name: measure.value for name, measure in measures.items()})
+    primed = valued.withColumn(_IS_ROW, F.lit(True))
+    if partition_count(sliced) > 1:
+        carried = _carried_in(valued, key, order, measures)
+        primed = primed.unionByName(carried, allowMissingColumns=True)
 
     def within_slice(measure: Running) -> WindowSpec:
         direction = F.desc if measure.backwards else F.asc

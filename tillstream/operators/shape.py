@@ -17,6 +17,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(one_row(spark).limit(0), schema)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that read a scan or a checkpoint. On a longer plan this starts jobs."""
+    return rows.rdd.getNumPartitions()
+
+
 def conform(rows: DataFrame, schema: StructType, **defaults: object) -> DataFrame:
     """Exactly the fields of ``schema``: copied where name and type agree, else default or null."""
     available = {(field.name, field.dataType.simpleString()) for field in rows.schema}

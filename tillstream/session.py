@@ -8,7 +8,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A cached micro-batch is then sized by its rows, not by the number of shuffle partitions.
+    # Cached rows are then partitioned by their size, not by the number of shuffle partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A streaming job runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

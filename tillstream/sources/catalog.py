@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
+from tillstream.operators.shape import partition_count
 
 INPUTS = {
     "log_messages": schemas.MESSAGE,
@@ -48,9 +49,9 @@ def spread_messages(messages: DataFrame) -> DataFrame:
     Parsing a message costs far more than moving it, and a topic has few, uneven partitions.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
+    if partition_count(messages) >= cores:
         return messages
-    return messages.repartition(cores, *schemas.MESSAGE_ID.names)
+    return messages.repartition(*schemas.MESSAGE_ID.names)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

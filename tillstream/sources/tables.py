@@ -3,7 +3,8 @@
 Each table has one writer at a time. The files are ordinary partitioned Parquet.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 from urllib.parse import quote, unquote
@@ -195,17 +196,22 @@ class KeyedTable(_Table):
             self.insert_new(rows)
             loaded.touch()
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield, cached, those of ``rows`` whose key is not stored; they hold each key once."""
         self.recover()
-        if not self._division_folders():
-            return rows
-        touched = self._touched_by(self._with_bucket(rows))
-        self._compact(touched.values())
-        return rows.alias("new").join(self._held_in(touched).alias("old"), _same(self.key), "anti")
+        with cached(rows):
+            if not self._division_folders():
+                yield rows
+                return
+            touched = self._touched_by(self._with_bucket(rows))
+            self._compact(touched.values())
+            known = self._sharing_a_key(self._held_in(touched), rows)
+            with cached(rows.alias("new").join(known.alias("old"), _same(self.key), "anti")) as new:
+                yield new
 
     def insert(self, rows: DataFrame) -> None:
-        """Add rows that :meth:`unseen` has just returned, without checking their keys again."""
+        """Add rows that :meth:`unseen` has just yielded, without checking their keys again."""
         self._append(self._with_bucket(rows.select(*self._columns())))
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -231,9 +237,10 @@ class KeyedTable(_Table):
         with cached(changes):
             touched = self._touched_by(changes)
             held = self._held_in(touched)
+            addressed = self._sharing_a_key(held, changes).withColumn("_held", F.lit(True))
             effective = (
                 changes.alias("new")
-                .join(held.withColumn("_held", F.lit(True)).alias("old"), _same(self.key), "left")
+                .join(addressed.alias("old"), _same(self.key), "left")
                 .where(F.when(F.col("_held"), replace_if).otherwise(~F.col("_removes")))
                 .select("new.*", "_held")
             )
@@ -280,7 +287,12 @@ class KeyedTable(_Table):
     def _held_in(self, partitions: dict[str, object]) -> DataFrame:
         return self._scan(partitions.values()).where(self._partition_name().isin(*partitions))
 
+    def _sharing_a_key(self, held: DataFrame, rows: DataFrame) -> DataFrame:
+        """A semi join lets Spark broadcast a small batch, so that the table is only scanned."""
+        return held.alias("old").join(rows.alias("new"), _same(self.key), "left_semi")
+
     def _compact(self, divisions: Iterable[object]) -> None:
+        """Rewrite those of ``divisions`` that have far more files than their size calls for."""
         partitions = self.buckets if len(self._partition_by) > 1 else 1
         fragmented = []
         for division, folder in self._division_folders(divisions).items():
@@ -291,6 +303,7 @@ class KeyedTable(_Table):
             self._rewrite(self._scan(fragmented), None)
 
     def _apply(self, changes: DataFrame, held: DataFrame, may_empty: bool) -> None:
+        """Rewrite the partitions in which a held row changes, and append to the others."""
         touched = changes.groupBy(self._partition_name()).agg(F.bool_or("_held")).collect()
         altered = [name for name, alters_stored_row in touched if alters_stored_row]
         in_altered = self._partition_name().isin(altered)
@@ -310,6 +323,7 @@ class KeyedTable(_Table):
         self._save(writer.mode("append"))
 
     def _overwrite(self, rows: DataFrame, cleared: DataFrame | None) -> None:
+        """Replace the partitions of ``rows``, and empty those that only ``cleared`` falls in."""
         if cleared is not None:
             emptied = self._vacancies(cleared).subtract(self._vacancies(rows))
             rows = rows.unionByName(emptied, allowMissingColumns=True)
@@ -333,6 +347,7 @@ class KeyedTable(_Table):
         staged.discard()
 
     def _publish(self, staged: Folder, may_empty: bool) -> None:
+        """Copy a staged rewrite into the table. Repeating this does no harm until it is marked."""
         rows = self.spark.read.schema(self._file_schema).parquet(staged.path)
         vacant = F.col(_VACANT).isNotNull()
         cleared = rows.where(vacant) if may_empty else None

@@ -46,8 +46,10 @@ def start_daily_active(
     """
 
     def merge(batch: DataFrame, _write_id: str) -> None:
-        enriched = read_dimensions().enrich(first_entries(batch), ages_on)
-        table.upsert(enriched, replace_if=comes_before(*ENTRY_ORDER))
+        with cached(first_entries(batch)) as entries:
+            if entries.count():
+                enriched = read_dimensions().used_by(entries).enrich(entries, ages_on)
+                table.upsert(enriched, replace_if=comes_before(*ENTRY_ORDER))
 
     return start_job(views.where(is_entry() & has_device()), merge, checkpoint, interval)
 
@@ -81,7 +83,7 @@ def start_first_arrivals(
     seen.load_once(output.entries.read_field("mid").toDF(*pair.names))
 
     def emit(batch: DataFrame, write_id: str) -> None:
-        with cached(_tally(batch)) as tally, cached(seen.unseen(tally.where(has_device()))) as new:
+        with cached(_tally(batch)) as tally, seen.unseen(tally.where(has_device())) as new:
             firsts = new.select(*pair.names, "first.*").withColumn("hr", utc_hour("ts"))
             judged = tally.unionByName(
                 new.select(*pair.names, F.lit(1).alias("first_entries")), allowMissingColumns=True

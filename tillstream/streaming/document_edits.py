@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstream.operators.joins import narrowed_to
 from tillstream.schemas import LONG, MOVIE, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable
 from tillstream.sources.workspace import cached
@@ -34,7 +35,9 @@ def start_document_edits(
     def apply(batch: DataFrame, write_id: str) -> None:
         collection.documents.recover()
         with cached(batch):
-            documents = collection.documents.read()
+            if not batch.count():
+                return
+            documents = narrowed_to(collection.documents.read(), batch.select("id"))
             collection.failed.append(failed_updates(documents, batch), write_id)
             collection.documents.upsert(net_changes(documents, batch), delete_if=~F.col("exists"))
 

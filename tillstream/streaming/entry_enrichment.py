@@ -17,6 +17,7 @@ from tillstream.warehouse.dimensions import (
     as_of_arrival,
     initial_user_states,
     user_changes,
+    users_named_in,
 )
 
 
@@ -51,7 +52,8 @@ def start_entry_enrichment(
         entries = app_log.pages(records, "arrived_at").where(is_entry())
         states = initial_user_states(users).unionByName(output.user_log.read())
         with cached(entries.select(*MESSAGE_ID.names, "arrived_at", "user_id")) as entries:
-            output.entries.append(_with_user_state(entries, states), write_id)
+            if entries.count():
+                output.entries.append(_with_user_state(entries, states), write_id)
 
     both = log_messages.withColumn("is_change", F.lit(False)).unionByName(
         change_messages.withColumn("is_change", F.lit(True))
@@ -69,5 +71,6 @@ def _with_user_state(entries: DataFrame, states: DataFrame) -> DataFrame:
         "birthday": F.col("birthday"),
         "origin": F.when(F.col("arrived_at").isNull(), "snapshot").otherwise("change"),
     }
-    found = as_of_arrival(entries, "user_id", end_of_instant, states, attributes)
+    needed = users_named_in(entries, states)
+    found = as_of_arrival(entries, "user_id", end_of_instant, needed, attributes)
     return found.withColumn("origin", or_label("origin", "none"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import HOUR_MS, MINUTE_MS, floor_ms, utc_day
 from tillstream.functions.values import or_label, total
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import narrowed_to
 from tillstream.operators.ranking import top_per_group
 from tillstream.schemas import INT, LONG, TEXT, TOTAL, record, texts
 from tillstream.sources.tables import KeyedTable
@@ -68,10 +68,9 @@ def start_traffic_windows(
     )
 
     def recount(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
-        touched = arrived.select("window_start_ms").distinct()
         known = ledger.read(ledger.divisions_of(arrived))
         return (
-            lookup(known, touched, "window_start_ms", "left_semi")
+            narrowed_to(known, arrived.select("window_start_ms"))
             .groupBy("dt", "window_start_ms", "channel")
             .agg(
                 F.count("*").alias("views"),
@@ -118,7 +117,7 @@ def start_trending_products(
         slides = touched.select(_slides_from("window_start_ms", 1).alias("slide_ms"))
         known = ledger.read(ledger.divisions_of(slides.select(utc_day("slide_ms").alias("dt"))))
         counts = (
-            lookup(known.select("*", windows_of_slide), touched, "window_start_ms", "left_semi")
+            narrowed_to(known.select("*", windows_of_slide), touched)
             .groupBy("window_start_ms", "page_item")
             .agg(F.count_distinct("mid").alias("devices"))
         )

@@ -77,7 +77,7 @@ class InsertedIds:
         They are remembered only after the block succeeds, so a failed batch gets them again.
         """
         earliest = first_per_key(_with_id_run(inserts), self._table.key, ARRIVAL_ORDER)
-        with cached(self._table.unseen(earliest)) as firsts:
+        with self._table.unseen(earliest) as firsts:
             yield firsts
             self._table.insert(firsts)
 
@@ -117,9 +117,10 @@ def start_order_intake(
             inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
             # Facts go out before the dimensions move on, which forgets the states they needed.
             with inserted.first_of(inserts) as firsts:
-                versions = DimensionVersions.following(snapshot, known)
-                facts = _with_enriched_headers(changes.fact_messages(firsts), versions, ages_on)
-                output.facts.publish(facts, write_id)
+                if firsts.count():
+                    versions = DimensionVersions.following(snapshot, known)
+                    facts = _with_enriched_headers(changes.fact_messages(firsts), versions, ages_on)
+                    output.facts.publish(facts, write_id)
             side_by_side(
                 batch.sparkSession,
                 partial(output.update_dimensions, for_dimensions),

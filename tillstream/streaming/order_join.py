@@ -91,7 +91,7 @@ def start_order_wide(
                 return
             joined = _flatten(batch.where(F.col("line").isNotNull()))
             if read_dimensions is not None:
-                joined = read_dimensions().enrich(joined, ages_on)
+                joined = read_dimensions().used_by(joined).enrich(joined, ages_on)
             rejected = batch.where(F.col("line").isNull()).select("header.*")
             side_by_side(
                 batch.sparkSession,

@@ -29,6 +29,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.checkpointFormatVersion": "2",
 }
 
+_WITHIN_A_BATCH = {
+    # Spark turns adaptive execution off beside a state store; the handler's joins need it.
+    "spark.sql.adaptive.enabled": "true",
+    # A cached batch is then sized by its rows, not by the number of shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _STARTING = Lock()
 
 
@@ -50,8 +57,7 @@ def start_job(
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
         job_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off beside a state store; the handler's joins need it.
-        with _overridden(session, {"spark.sql.adaptive.enabled": "true"}):
+        with _overridden(session, _WITHIN_A_BATCH):
             handle(batch, f"{job_id}-{batch_no:010d}")
 
     trigger = {"availableNow": True} if interval == AVAILABLE_NOW else {"processingTime": interval}

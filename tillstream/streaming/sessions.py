@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import DAY_MS, MINUTE_MS, floor_ms, utc_day
+from tillstream.operators.joins import narrowed_to
 from tillstream.schemas import LONG, TEXT, record
 from tillstream.sources.tables import KeyedTable
-from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse.activity import has_clock, has_device, view_fingerprint
 
@@ -39,14 +39,14 @@ def start_sessions(
     counted = KeyedTable(views.sparkSession, f"{checkpoint}/counted", key, key.names, "dt")
 
     def extend(batch: DataFrame, write_id: str) -> None:
-        with cached(counted.unseen(batch.distinct())) as fresh:
+        with counted.unseen(batch.distinct()) as fresh:
             earliest_ts = fresh.agg(F.min("ts")).first()[0]
             if earliest_ts is None:
                 return
             table.recover()
             first_day = (earliest_ts - gap_ms) // DAY_MS
             recent = table.read(day for day in table.divisions() if int(day) >= first_day)
-            nearby = recent.join(fresh.select("mid").distinct(), "mid", "left_semi")
+            nearby = narrowed_to(recent, fresh.select("mid"))
             changes = _merge(_stretches(fresh, gap_ms), nearby, gap_ms, write_id)
             table.upsert(changes, delete_if=F.col("absorbed"))
             counted.insert(fresh)

@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import age_years
-from tillstream.operators.joins import as_of_join, lookup
+from tillstream.operators.joins import as_of_join, lookup, narrowed_to
 from tillstream.operators.ordered import following, previous, running_count, scan
 from tillstream.operators.ranking import last_per_key
 from tillstream.operators.shape import conform
-from tillstream.schemas import ARRIVAL, FLAG, INT, MESSAGE_ID, PROVINCE, TEXT, USER, record, texts
+from tillstream.schemas import (
+    ARRIVAL,
+    FLAG,
+    INT,
+    LONG,
+    MESSAGE_ID,
+    PROVINCE,
+    TEXT,
+    USER,
+    record,
+    texts,
+)
 from tillstream.sources.catalog import table_path
 from tillstream.sources.tables import KeyedTable, comes_after
 from tillstream.sources.workspace import checkpointed
@@ -60,6 +71,10 @@ class Dimensions:
         """The two tables of a data folder as they stand at this moment."""
         return cls.read(spark, *(table_path(data_dir, it) for it in (USER_TABLE, PROVINCE_TABLE)))
 
+    def used_by(self, batch: DataFrame) -> Dimensions:
+        """Without the users that ``batch`` does not name, of whom there may be very many."""
+        return Dimensions(users_named_in(batch, self.users), self.provinces)
+
     def enrich(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
         """Add the attributes of each fact's user and province; unknown ones give nulls."""
         return with_province(with_user(facts, self.users, ages_on), self.provinces)
@@ -99,7 +114,8 @@ class DimensionVersions:
     def enrich_on_arrival(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
         """Add user and province as they stood when each fact arrived in the same topic."""
         arrival = F.struct(*ARRIVAL_ORDER)
-        facts = as_of_arrival(facts, "user_id", arrival, self.users, _user_attributes(ages_on))
+        users = users_named_in(facts, self.users)
+        facts = as_of_arrival(facts, "user_id", arrival, users, _user_attributes(ages_on))
         return as_of_arrival(facts, "province_id", arrival, self.provinces, _province_attributes())
 
 
@@ -127,6 +143,11 @@ def _attach(
     return lookup(_keyed(facts, id_column), table, _KEY).drop(_KEY)
 
 
+def users_named_in(batch: DataFrame, users: DataFrame) -> DataFrame:
+    """Those rows of ``users``, or of their versions, that the facts of ``batch`` may need."""
+    return narrowed_to(users, batch.select(F.col("user_id").try_cast(LONG).alias("id")))
+
+
 def with_user(facts: DataFrame, users: DataFrame, ages_on: str | None = None) -> DataFrame:
     """Add ``user_gender``, and ``user_age`` on the day ``ages_on`` or else today."""
     return _attach(facts, "user_id", users, _user_attributes(ages_on))
@@ -144,15 +165,10 @@ def as_of_arrival(
     versions: DataFrame,
     attributes: dict[str, Column],
 ) -> DataFrame:
-    """Add ``attributes`` of the last of ``versions`` that had arrived by each fact's ``arrival``.
-
-    Versions of ids that no fact uses are dropped first, so a small batch sorts few rows.
-    """
-    facts = _keyed(facts, id_column)
-    used = lookup(_keyed(versions, "id"), facts.select(_KEY).distinct(), _KEY, "left_semi")
+    """Add ``attributes`` of the last of ``versions`` to arrive by each fact's ``arrival``."""
     return as_of_join(
-        facts,
-        used.withColumns(attributes),
+        _keyed(facts, id_column),
+        _keyed(versions, "id").withColumns(attributes),
         on=_KEY,
         row_time=arrival,
         version_time=F.struct(*ARRIVAL_ORDER),
