@@ -10,8 +10,11 @@ from tests.compare import assert_same_rows
 from tests.odd_tables import odd_tables
 from tests.parallel import side_by_side
 from tests.rows import at, change, header, line, ms, values, view
+from tillstream import services
 from tillstream.plans import changes, daily_active, movies, orders, sales
 from tillstream.schemas import MOVIE
+from tillstream.streaming.runner import AVAILABLE_NOW
+from tillstream.warehouse.activity import daily_active_table
 
 pytestmark = side_by_side
 
@@ -30,6 +33,18 @@ def test_an_activity_backfill_replaces_only_its_days(spark, data, output):
     assert values(spark.read.parquet(f"{output}/daily_active"), "user_gender") == [None, None, "M"]
 
 
+def test_stream_and_backfill_agree_on_the_days_of_a_zone(spark, data, output):
+    zone, day = "Asia/Shanghai", "2024-01-15"
+    data.deliver(page_log=[view("a", ms(hours=hour)) for hour in (-9, -8, 1)])
+    table, source = f"{output}/daily_active", data.table("page_log")
+    services.keep_daily_active(
+        spark, source, data.path, table, f"{output}/checkpoint", AVAILABLE_NOW, zone=zone
+    ).awaitTermination()
+    streamed = values(daily_active_table(spark, table).read(), "dt", "hr")
+    rebuilt = daily_active.dau_backfill(spark, data.path, day, day, zone=zone, output=output)
+    assert streamed == values(rebuilt, "dt", "hr") == [("2024-01-14", "23"), (day, "00")]
+
+
 def test_an_order_backfill_replaces_only_its_days(spark, data, output):
     headers = [header(1, create_time="2024-01-14 23:59:59"), header(2)]
     data.deliver(order_info=headers, order_detail=[line(10, 1), line(20, 2)])

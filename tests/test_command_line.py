@@ -1,6 +1,8 @@
 """Both chains from raw messages to dashboard answers, driven through the command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -107,6 +109,12 @@ def test_the_general_router_feeds_the_order_join(spark, run, catch_up, data, out
     assert values(wide, "detail_id", "user_gender") == [(0, "M"), (1, "M"), (2, "M")]
 
 
+def test_the_list_of_jobs_names_every_command():
+    jobs = Path(__file__).parents[1] / "JOBS.md"
+    listed = re.findall(r"^\| `(\w+)`", jobs.read_text(), re.MULTILINE)
+    assert listed == [command.__name__ for command in cli.commands()]
+
+
 def test_a_plan_takes_its_parameters_and_saves_its_result(spark, run, data, output):
     data.deliver(movies=[{"id": str(no), "name": "Blue", "score": float(no)} for no in range(1, 6)])
     search = {"text": "blue", "min_score": 2, "start": 1, "k": 2}

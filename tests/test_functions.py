@@ -53,6 +53,11 @@ def test_day_and_hour_are_utc_in_any_session(evaluate):
     assert evaluate(day_and_hour, hours, "long") == hours
 
 
+def test_a_wall_clock_follows_its_zone_through_summer_time(evaluate):
+    shifted = {ms(): ms(hours=1), ms(days=180): ms(days=180, hours=2), 2**63 - 1: 2**63 - 1}
+    assert evaluate(lambda ts: dates.wall_clock_ms(ts, "Europe/Paris"), shifted, "long") == shifted
+
+
 def test_time_text_must_be_exact_and_real(evaluate):
     unreadable = [
         "2023-02-29 10:00:00",

@@ -12,6 +12,7 @@ from tests.parallel import side_by_side
 from tests.rows import frame, values
 from tillstream.operators import ordered
 from tillstream.operators.baskets import frequent_sets, top_partners
+from tillstream.operators.copies import thin_copies
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.ranking import page_of
 from tillstream.operators.shape import conform
@@ -87,6 +88,14 @@ def test_lookup_keeps_rows_with_null_or_unknown_keys(spread_spark):
     assert values(lookup(rows, table, "id")) == [(None, None), (1, "one"), (1, "one"), (2, None)]
 
 
+def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(spark):
+    key = F.when(F.col("id") % 3 > 0, 2**62 + F.col("id"))
+    rows = spark.range(30_000, numPartitions=2).select(key.alias("key"))
+    kept = Counter(values(thin_copies(rows, "key")))
+    assert 1 <= kept.pop(None) <= 4
+    assert kept == {2**62 + number: 1 for number in range(30_000) if number % 3}
+
+
 def test_pages_are_disjoint_and_cover_all_rows(spark):
     rows = spark.range(7)
     pages = [values(page_of(rows, [F.desc("id")], no, 3, "hit_no")) for no in (1, 2, 3, 4)]

@@ -9,8 +9,9 @@ import pytest
 from tests.compare import assert_same_rows, assert_same_table, canonical_json, run_sql
 from tests.parallel import side_by_side
 from tests.rows import at, change, header, line, message, ms, values, view
+from tillstream import services
 from tillstream.plans import app_log_sql, changes, daily_active, movies, orders, traffic
-from tillstream.plans.app_log import log_split_stream, log_topics_stream
+from tillstream.plans.app_log import log_split_stream, log_starts, log_topics_stream
 from tillstream.sources.catalog import stream_table
 from tillstream.streaming.change_router import (
     RoutedChanges,
@@ -22,6 +23,7 @@ from tillstream.streaming.daily_active import STAGES, FirstArrivals
 from tillstream.streaming.document_edits import Collection
 from tillstream.streaming.log_split import event_tables
 from tillstream.streaming.order_join import ExpiredOrders, start_expired_orders
+from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse import app_log
 from tillstream.warehouse.orders import OrderTables
 
@@ -111,6 +113,22 @@ def test_a_running_router_follows_edited_lists_from_the_next_batch_on(spark, dat
     assert sent == [("DWD_CART_I", "2"), ("DWD_SKU_I", "1")]
 
 
+@pytest.mark.parametrize(("apply_deletes", "kept"), [(False, ["1", "2"]), (True, ["2"])])
+def test_a_deleted_dimension_row_goes_only_on_request(spark, data, output, apply_deletes, kept):
+    data.deliver(route_config=[{"table_name": "sku", "kind": "dim"}])
+    places = data.table("db_messages"), data.table("route_config"), output, f"{output}/checkpoint"
+    for kind, ids in (("insert", [1, 2]), ("delete", [1])):
+        data.deliver(db_messages=[change("sku", kind, id=number) for number in ids])
+        services.route_changes(spark, *places, AVAILABLE_NOW, apply_deletes).awaitTermination()
+    assert values(RoutedChanges(spark, output).dimensions.read(), "msg_key") == kept
+
+
+def test_launches_without_a_page_can_be_left_out(spark, data):
+    launch = {"common": {}, "start": {}}
+    data.deliver(log_messages=[message(launch), message({**launch, "page": {}})])
+    assert values(log_starts(spark, data.path, require_page=True), "has_page") == [True]
+
+
 def test_a_plain_routing_table_is_read_but_not_edited(spark, data):
     data.deliver(route_config=[{"table_name": "sku", "kind": "dim"}])
     lists = RoutingLists(spark, data.table("route_config"))

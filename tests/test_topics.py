@@ -11,9 +11,10 @@ from tests.rows import MIDNIGHT, frame, message, values
 from tillstream import schemas
 from tillstream.plans.app_log import page_topic_publish, read_from_saved_offsets
 from tillstream.sources import topics
-from tillstream.sources.catalog import read_table
+from tillstream.sources.catalog import read_table, stream_table
 from tillstream.sources.positions import kafka_starting_offsets
-from tillstream.streaming.consumer import ConsumerOutput
+from tillstream.streaming.consumer import ConsumerOutput, start_consumer
+from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse.app_log import PAGE_TOPIC, decode_page_messages
 
 pytestmark = side_by_side
@@ -67,6 +68,13 @@ def test_a_consumer_starts_at_its_positions_and_goes_on_from_where_it_got(spark,
     reached = ConsumerOutput(spark, output).positions.read()
     assert values(reached, "msg_partition", "next_offset") == [(0, 10), (1, 9), (2, 1), (5, 1)]
 
+    again = ConsumerOutput(spark, f"{output}/again")
+    messages = stream_table(spark, data.path, "log_messages")
+    start_consumer(
+        messages, "RAW", "readers", reached, again, f"{output}/new_checkpoint", AVAILABLE_NOW
+    ).awaitTermination()
+    assert values(again.messages.read()) == []
+
 
 def test_saved_positions_become_kafka_starting_offsets(spark):
     saved = frame(spark, schemas.POSITION, [position(1, 40), position(0, 7, "others")])

@@ -1,6 +1,6 @@
 """Days, hours and ages.
 
-Everything is computed in UTC by arithmetic, so no result depends on the session's time zone.
+Days are UTC unless a zone is given; no result depends on the session's time zone.
 """
 
 import re
@@ -16,7 +16,9 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+UTC_ZONE = "UTC"
 
+_FURTHEST_MS = 100_000 * 365 * DAY_MS
 _DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_PATTERN = _DATE_PATTERN + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -71,6 +73,18 @@ def floor_ms(ts: Column | str, width_ms: int) -> Column:
     return column(ts) - F.pmod(ts, F.lit(width_ms))
 
 
+def wall_clock_ms(ts: Column | str, zone: str) -> Column:
+    """Epoch milliseconds shifted so that their UTC day and hour are those of ``zone``.
+
+    A value too large to be a time at all stays as it is.
+    """
+    if zone == UTC_ZONE:
+        return column(ts)
+    is_time = column(ts).between(-_FURTHEST_MS, _FURTHEST_MS)
+    shifted = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts), zone))
+    return F.when(is_time, shifted).otherwise(column(ts))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The date of epoch milliseconds; null if it is beyond any calendar."""
     return F.date_from_unix_date(F.floor(column(ts) / DAY_MS).try_cast("int"))

@@ -1,0 +1,21 @@
+"""Thinning out copies of rows where nothing can be aggregated before a shuffle, as in a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` in every Arrow batch of some thousand rows.
+
+    A stream's exact de-duplication sends all copies of a row to one task. After this step that task
+    gets one copy per batch, however often the source repeated the row.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import DayRange, parse_day, previous_day
+from tillstream.functions.dates import UTC_ZONE, DayRange, parse_day, previous_day
 from tillstream.functions.values import or_zero
 from tillstream.plans.defaults import MIDDAY, REPORT_DAY
 from tillstream.reports import audience, dashboard
@@ -77,6 +77,7 @@ def dau_backfill(
     last_day: str | None = None,
     enrich: bool = False,
     ages_on: str = REPORT_DAY,
+    zone: str = UTC_ZONE,
     output: str | None = None,
 ) -> DataFrame:
     """Rebuild days of the daily-active table from the page history and the raw log together."""
@@ -90,6 +91,7 @@ def dau_backfill(
         days=DayRange(first_day, last_day),
         dimensions=Dimensions.in_folder(spark, data_dir) if enrich else None,
         ages_on=ages_on,
+        zone=zone,
     )
     from_history = F.col("msg_partition") == activity.HISTORY_PARTITION
     origin = F.when(from_history, "page_log").otherwise("log_messages")

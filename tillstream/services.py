@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.dates import parse_day
+from tillstream.functions.dates import UTC_ZONE, parse_day
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard
 from tillstream.sources.topics import SourceOptions, open_messages, open_rows, open_topics
@@ -104,6 +104,7 @@ def keep_daily_active(
     interval: str = DEFAULT_INTERVAL,
     router_output: str | None = None,
     ages_on: str | None = None,
+    zone: str = UTC_ZONE,
     buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
@@ -111,7 +112,7 @@ def keep_daily_active(
     views = open_rows(spark, source, schemas.PAGE_LOG, decode_page_messages, source_options)
     read_dimensions = _dimension_reader(spark, dimensions, router_output)
     table = daily_active_table(spark, output, buckets)
-    return start_daily_active(views, read_dimensions, table, checkpoint, interval, ages_on)
+    return start_daily_active(views, read_dimensions, table, checkpoint, interval, ages_on, zone)
 
 
 def keep_order_wide(
@@ -171,8 +172,7 @@ def join_orders(
 ) -> StreamingQuery:
     """Keep the wide order table from the output of take-in-orders."""
     topics, tables = RoutedChanges(spark, source).facts, OrderTables(spark, output)
-    pairing = Pairing(lanes=lanes)
-    return start_routed_order_wide(topics, tables, checkpoint, interval, pairing, source_options)
+    return start_routed_order_wide(topics, tables, checkpoint, interval, lanes, source_options)
 
 
 def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, object]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.dates import utc_day, utc_hour
+from tillstream.functions.dates import UTC_ZONE, utc_day, utc_hour
 from tillstream.functions.values import total
 from tillstream.schemas import INSTANT, LONG, PAGE_LOG, record, subset, texts
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_before
@@ -39,14 +39,16 @@ def start_daily_active(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
+    zone: str = UTC_ZONE,
 ) -> StreamingQuery:
     """Keep each device's earliest entry of each day, enriched from the dimensions of the moment.
 
-    An earlier entry that arrives late replaces the stored one.
+    An earlier entry that arrives late replaces the stored one. Days and hours are those of
+    ``zone``, which must stay the same for the life of the table.
     """
 
     def merge(batch: DataFrame, _write_id: str) -> None:
-        with cached(first_entries(batch)) as entries:
+        with cached(first_entries(batch, zone=zone)) as entries:
             if entries.count():
                 enriched = read_dimensions().used_by(entries).enrich(entries, ages_on)
                 table.upsert(enriched, replace_if=comes_before(*ENTRY_ORDER))

@@ -16,7 +16,7 @@ from tillstream.operators.ranking import first_per_key, last_per_key
 from tillstream.schemas import ARRIVAL, FLAG, INT, LONG, ORDER_HEADER, TEXT, record, subset
 from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
-from tillstream.sources.topics import SourceOptions, Topics
+from tillstream.sources.topics import FolderTopics, SourceOptions
 from tillstream.sources.workspace import cached
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.change_router import RoutedChanges, routes_of
@@ -145,17 +145,19 @@ def _with_enriched_headers(
 
 
 def start_routed_order_wide(
-    topics: Topics,
+    topics: FolderTopics,
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    pairing: Pairing = Pairing(),
+    lanes: int = Pairing.lanes,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Second stage of the order chain: decode and join the two topics into the wide table."""
     options = source_options or {}
     headers = changes.decode_rows(topics.subscribe(HEADER_TOPIC, **options), _ENRICHED_HEADER)
     lines = changes.decode_rows(topics.subscribe(LINE_TOPIC, **options), schemas.ORDER_LINE)
+    # The first stage publishes each id exactly once.
+    pairing = Pairing(lanes=lanes, drop_copies=False)
     return start_order_wide(headers, lines, None, output, checkpoint, interval, pairing=pairing)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import HOUR_MS, is_time_text, text_day, text_hour
+from tillstream.operators.copies import thin_copies
 from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable
@@ -35,12 +36,14 @@ class Pairing:
     Partners arrive at most ``wait_hours`` apart. Each stream may be read up to ``disorder_hours``
     out of arrival order; an older row is taken for a replay, and one stream may lag the other by
     any time. An order's lines are dealt out over ``lanes`` state keys and its header is copied to
-    each, so that a huge order is shared by that many tasks.
+    each, so that a huge order is shared by that many tasks. Streams that never repeat an id can
+    turn ``drop_copies`` off.
     """
 
     wait_hours: int = 24
     disorder_hours: int = 24
     lanes: int = 4
+    drop_copies: bool = True
 
     def pair(self, headers: DataFrame, lines: DataFrame, how: str) -> DataFrame:
         """Join two streams, each id counting once, into the structs ``header`` and ``line``."""
@@ -58,11 +61,14 @@ class Pairing:
         return waiting_headers.join(waiting_lines, partners, how).select("header", "line")
 
     def _once_each(self, rows: DataFrame, side: str) -> DataFrame:
-        return (
-            rows.select("id", F.col("arrived_at").alias(f"{side}_at"), F.struct("*").alias(side))
-            .withWatermark(f"{side}_at", f"{self.disorder_hours} hours")
-            .dropDuplicatesWithinWatermark(["id"])
-        )
+        if not self.drop_copies:
+            return self._timed(rows, side)
+        return self._timed(thin_copies(rows, "id"), side).dropDuplicatesWithinWatermark(["id"])
+
+    def _timed(self, rows: DataFrame, side: str) -> DataFrame:
+        arrival = f"{side}_at"
+        packed = rows.select("id", F.col("arrived_at").alias(arrival), F.struct("*").alias(side))
+        return packed.withWatermark(arrival, f"{self.disorder_hours} hours")
 
 
 def start_order_wide(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.dates import DayRange, utc_day, utc_hour
+from tillstream.functions.dates import UTC_ZONE, DayRange, utc_day, utc_hour, wall_clock_ms
 from tillstream.operators.ranking import first_per_key, last_per_key
 from tillstream.operators.shape import conform
 from tillstream.schemas import LONG, TEXT, record, subset, texts
@@ -57,10 +57,10 @@ def has_clock() -> Column:
     return F.col("ts") > 0
 
 
-def entries(views: DataFrame) -> DataFrame:
-    """The entries of known devices, with their UTC day ``dt`` and hour ``hr``."""
-    kept = views.where(is_entry() & has_device())
-    return kept.withColumns({"dt": utc_day("ts"), "hr": utc_hour("ts")})
+def entries(views: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """The entries of known devices, with their day ``dt`` and hour ``hr`` in ``zone``."""
+    kept, clock = views.where(is_entry() & has_device()), wall_clock_ms("ts", zone)
+    return kept.withColumns({"dt": utc_day(clock), "hr": utc_hour(clock)})
 
 
 def without_resends(views: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def view_fingerprint() -> Column:
     return F.struct(*halves).alias("fingerprint")
 
 
-def first_entries(*sources: DataFrame) -> DataFrame:
+def first_entries(*sources: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Each device's earliest entry of each day.
 
     A source holds views of the page history, which have an ``arrival_no``, or views taken from the
@@ -90,7 +90,8 @@ def first_entries(*sources: DataFrame) -> DataFrame:
         )
         for views in sources
     )
-    return first_per_key(entries(reduce(DataFrame.union, placed)), DAY_AND_DEVICE, ENTRY_ORDER)
+    dated = entries(reduce(DataFrame.union, placed), zone)
+    return first_per_key(dated, DAY_AND_DEVICE, ENTRY_ORDER)
 
 
 def daily_active_table(spark: SparkSession, path: str, buckets: int = 1) -> KeyedTable:
@@ -104,9 +105,11 @@ def rebuild_daily_active(
     days: DayRange = DayRange(),
     dimensions: Dimensions | None = None,
     ages_on: str | None = None,
+    zone: str = UTC_ZONE,
 ) -> None:
     """Replace ``days`` of the daily-active table; without ``dimensions`` attributes stay null."""
-    rows = first_entries(*(views.where(days.covers_ms("ts")) for views in sources))
+    in_range = days.covers_ms(wall_clock_ms("ts", zone))
+    rows = first_entries(*(views.where(in_range) for views in sources), zone=zone)
     if dimensions is not None:
         rows = dimensions.enrich(rows, ages_on)
     table.overwrite(conform(rows, DAILY_ACTIVE), days)
