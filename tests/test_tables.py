@@ -16,7 +16,7 @@ from tillstream.functions.dates import DayRange
 from tillstream.schemas import LONG, TEXT, record
 from tillstream.sources import tables
 from tillstream.sources.folders import Folder
-from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
+from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after, reread_if_replaced
 
 SCHEMA = record(dt=TEXT, id=TEXT, value=LONG)
 MONDAY, TUESDAY, WEDNESDAY = "2024-01-15", "2024-01-16", "2024-01-17"
@@ -137,6 +137,20 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, rows, output):
     assert values(daily.read(), "id", "value") == [("a", 5), ("b", 6)]
 
 
+@side_by_side
+def test_a_reader_starts_over_when_its_files_are_replaced(spark, rows, output):
+    daily = daily_table(spark, output)
+    daily.upsert(rows((MONDAY, "a", 1)))
+
+    @reread_if_replaced
+    def read_during_a_write():
+        listed = daily.read([MONDAY])
+        daily.upsert(rows((MONDAY, "a", 2)))
+        return values(listed, "value")
+
+    assert read_during_a_write() == [2]
+
+
 @side_by_side
 def test_initial_rows_do_not_come_back_once_deleted(spark, rows, output):
     daily = daily_table(spark, output)

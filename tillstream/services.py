@@ -16,6 +16,7 @@ from tillstream import schemas
 from tillstream.functions.dates import UTC_ZONE, parse_day
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard
+from tillstream.sources.tables import reread_if_replaced
 from tillstream.sources.topics import SourceOptions, open_messages, open_rows, open_topics
 from tillstream.streaming.change_router import (
     RoutedChanges,
@@ -175,8 +176,9 @@ def join_orders(
     return start_routed_order_wide(topics, tables, checkpoint, interval, lanes, source_options)
 
 
+@reread_if_replaced
 def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, object]:
-    """From a stored daily-active table, a day's total and the hourly counts of it and the last."""
+    """From a stored daily-active table, a day's total and its hours beside the day before."""
     answer = {"dauTotal": 0, "dauTd": {}, "dauYd": {}}
     counts = dashboard.active_devices(daily_active_table(spark, table), day)
     for series, hour, devices in sorted(counts.collect()):
@@ -192,6 +194,7 @@ def active_field(spark: SparkSession, table: str, day: str, field: str = "mid")
     return daily_active_table(spark, table).read_field(field, [parse_day(day)])
 
 
+@reread_if_replaced
 def item_sales(
     spark: SparkSession, table: str, text: str, day: str, by: str
 ) -> list[dict[str, object]]:
@@ -200,6 +203,7 @@ def item_sales(
     return [{"name": name, "value": amount} for _, name, amount in sorted(sales.collect())]
 
 
+@reread_if_replaced
 def item_details(
     spark: SparkSession,
     table: str,

@@ -3,13 +3,15 @@
 Each table has one writer at a time. The files are ordinary partitioned Parquet.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import reduce, wraps
 from operator import and_
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +33,8 @@ _FULL_FILE_BYTES = 16 * 2**20
 # Spark overwrites only partitions that get a row, so an emptied one gets a row with this flag.
 _VACANT = "_vacant"
 
+_REREADS = 3
+
 
 def comes_before(*columns: str) -> Column:
     """A ``replace_if`` rule: the new row sorts before the stored one on ``columns``."""
@@ -42,6 +46,22 @@ def comes_after(*columns: str) -> Column:
     return _side("new", columns) > _side("old", columns)
 
 
+def reread_if_replaced[**P, R](answer: Callable[P, R]) -> Callable[P, R]:
+    """Let a function that reads a keyed table start over if the writer replaces a file under it."""
+
+    @wraps(answer)
+    def persistent(*arguments: P.args, **options: P.kwargs) -> R:
+        for _ in range(_REREADS):
+            try:
+                return answer(*arguments, **options)
+            except (Py4JJavaError, PySparkException) as failure:
+                if not any(sign in str(failure) for sign in ("FILE_NOT_EXIST", "PATH_NOT_FOUND")):
+                    raise
+        return answer(*arguments, **options)
+
+    return persistent
+
+
 def _side(alias: str, columns: Iterable[str]) -> Column:
     return F.struct(*(f"{alias}.{name}" for name in columns))
 
@@ -60,6 +80,7 @@ class _Table:
         self.schema = schema
         self.folder = Folder(spark, str(path))
         self._partition_by = list(partition_by)
+        self._gather_by = list(partition_by)
         self._file_schema = schema
 
     def read(self, divisions: Iterable[object] | None = None) -> DataFrame:
@@ -108,18 +129,27 @@ class _Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a busy one over many tasks."""
-        if not self._partition_by:
-            return rows.write
-        return rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
+        if self._gather_by:
+            rows = rows.hint("rebalance", *self._gather_by)
+        return rows.write.partitionBy(*self._partition_by)
 
 
 class AppendOnlyTable(_Table):
-    """An output that only grows, and that another stream can therefore read as it does."""
+    """An output that only grows, and that another stream can therefore read as it does.
+
+    ``spread_by`` names columns by which several tasks share the writing of one division.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, divide_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        divide_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, divide_by)
+        self._gather_by += [name for name in spread_by if name not in divide_by]
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add ``rows`` once, however often the write called ``write_id`` is repeated.
@@ -185,6 +215,9 @@ class KeyedTable(_Table):
         if self.buckets > 1 or not divide_by:
             partition_by.append(_BUCKET)
         super().__init__(spark, path, schema, partition_by)
+        if self.buckets == 1 and not divide_by:
+            # All rows go to the same folder, so they are written from wherever they are.
+            self._gather_by = []
         bucket = {_BUCKET: INT} if _BUCKET in partition_by else {}
         self._file_schema = record(schema, **bucket, **{_VACANT: FLAG})
         self._rewrites = self.folder / "_rewrites"

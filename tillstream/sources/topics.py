@@ -33,7 +33,7 @@ class FolderTopics:
 
     def __init__(self, spark: SparkSession, path: str, folder_per_partition: bool = False) -> None:
         divide_by = ["topic", "msg_partition"] if folder_per_partition else ["topic"]
-        self._table = AppendOnlyTable(spark, path, MESSAGE, divide_by)
+        self._table = AppendOnlyTable(spark, path, MESSAGE, divide_by, spread_by=["msg_partition"])
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
         """Store the messages, which keep the partition, offset and arrival time they carry."""
