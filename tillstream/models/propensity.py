@@ -75,7 +75,7 @@ def return_chances(views: DataFrame, day: str) -> DataFrame:
 
 
 def gender_estimates(users: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each known buyer's ``female_chance``, judged by who else buys the same products.
+    """Each known buyer's ``female_chance``, going by who else buys the same products.
 
     Every fifth user of known gender is held out in the ``test`` fold to measure the estimate. A
     training user's own purchases are left out of their evidence, so the chances stay calibrated.

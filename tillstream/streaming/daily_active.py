@@ -87,14 +87,14 @@ def start_first_arrivals(
     def emit(batch: DataFrame, write_id: str) -> None:
         with cached(_tally(batch)) as tally, seen.unseen(tally.where(has_device())) as new:
             firsts = new.select(*pair.names, "first.*").withColumn("hr", utc_hour("ts"))
-            judged = tally.unionByName(
+            counts = tally.unionByName(
                 new.select(*pair.names, F.lit(1).alias("first_entries")), allowMissingColumns=True
             )
             side_by_side(
                 batch.sparkSession,
                 partial(output.entries.append, firsts, write_id),
-                partial(output.repeats.append, _repeats(judged), write_id),
-                partial(output.stage_counts.append, _stage_counts(judged, write_id), write_id),
+                partial(output.repeats.append, _repeats(counts), write_id),
+                partial(output.stage_counts.append, _stage_counts(counts, write_id), write_id),
             )
             seen.insert(new)
 
@@ -112,16 +112,18 @@ def _tally(views: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(judged: DataFrame) -> DataFrame:
+def _repeats(counts: DataFrame) -> DataFrame:
+    """Per day and device, the batch's entries other than one that was emitted."""
     suppressed = total("entry_pages") - total("first_entries")
     return (
-        judged.where(has_device())
+        counts.where(has_device())
         .groupBy(*DAY_AND_DEVICE)
         .agg(F.min("first.arrived_at").alias("arrived_at"), suppressed.alias("suppressed"))
         .where(F.col("suppressed") > 0)
     )
 
 
-def _stage_counts(judged: DataFrame, write_id: str) -> DataFrame:
-    days = judged.groupBy(F.lit(write_id).alias("batch"), "dt")
+def _stage_counts(counts: DataFrame, write_id: str) -> DataFrame:
+    """Per day, the batch's views that passed each stage."""
+    days = counts.groupBy(F.lit(write_id).alias("batch"), "dt")
     return days.agg(*(total(stage).alias(stage) for stage in STAGES))

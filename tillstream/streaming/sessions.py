@@ -47,8 +47,8 @@ def start_sessions(
             first_day = (earliest_ts - gap_ms) // DAY_MS
             recent = table.read(day for day in table.divisions() if int(day) >= first_day)
             nearby = narrowed_to(recent, fresh.select("mid"))
-            changes = _merge(_stretches(fresh, gap_ms), nearby, gap_ms, write_id)
-            table.upsert(changes, delete_if=F.col("absorbed"))
+            merged = _merge(_stretches(fresh, gap_ms), nearby, gap_ms, write_id)
+            table.upsert(_as_changes(merged), delete_if=F.col("absorbed"))
             counted.insert(fresh)
 
     return start_job(facts, extend, checkpoint, interval)
@@ -71,38 +71,50 @@ def _stretches(views: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def _merge(stretches: DataFrame, sessions: DataFrame, gap_ms: int, write_id: str) -> DataFrame:
-    """The sessions that new ``stretches`` make or extend, and the stored ones ``absorbed``."""
-    in_order = Window.partitionBy("mid").orderBy("start_ts", "end_ts", "last_write")
+def _numbered(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Add ``session_no``, which rises at each part that starts over a gap after all before it."""
+    in_order = Window.partitionBy("mid").orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    parts = (
-        stretches.unionByName(sessions, allowMissingColumns=True)
-        .withColumn("after_gap", F.col("start_ts") - reached > gap_ms)
-        .withColumn("session_no", F.count_if("after_gap").over(in_order))
-    )
-    session = Window.partitionBy("mid", "session_no")
+    gaps = parts.withColumn("after_gap", F.col("start_ts") - reached > gap_ms)
+    return gaps.withColumn("session_no", F.count_if("after_gap").over(in_order))
+
+
+def _merge(stretches: DataFrame, sessions: DataFrame, gap_ms: int, write_id: str) -> DataFrame:
+    """The sessions that new ``stretches`` make or extend, with the ``stored_keys`` they replace.
+
+    Stored sessions lie more than a gap apart, so a session replaces at most one per gap it lasts.
+    """
+    is_stored = F.col("last_write").isNotNull()
 
     def added_once(name: str) -> Column:
-        """A session that this very batch wrote before it was replayed already includes the rest."""
-        written = F.max(F.when(F.col("last_write") == write_id, F.col(name))).over(session)
-        return F.coalesce(written, F.sum(name).over(session)).alias(name)
-
-    end_ts = F.max("end_ts").over(session)
-    merged = F.struct(
-        "mid",
-        F.min("start_ts").over(session).alias("start_ts"),
-        end_ts.alias("end_ts"),
-        added_once("views"),
-        added_once("dwell_ms"),
-        F.floor(end_ts / DAY_MS).alias("end_day"),
-        F.lit(write_id).alias("last_write"),
+        # A session that this very batch wrote before it was replayed already includes the rest.
+        written = F.max(F.when(F.col("last_write") == write_id, F.col(name)))
+        return F.coalesce(written, F.sum(name)).alias(name)
+
+    return (
+        _numbered(stretches.unionByName(sessions, allowMissingColumns=True), gap_ms)
+        .groupBy("mid", "session_no")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            added_once("views"),
+            added_once("dwell_ms"),
+            F.collect_list(F.when(is_stored, F.struct("end_day", "start_ts"))).alias("stored_keys"),
+            F.bool_or(~is_stored).alias("has_new_views"),
+        )
+        .where("has_new_views")
+        .withColumn("last_write", F.lit(write_id))
+    )
+
+
+def _as_changes(merged: DataFrame) -> DataFrame:
+    """Each merged session under its own key, and as ``absorbed`` under the others it replaces."""
+    own_key = F.struct(F.floor(F.col("end_ts") / DAY_MS).alias("end_day"), "start_ts")
+    keyed = merged.withColumn("key", F.explode(F.array_union(F.array(own_key), "stored_keys")))
+    return keyed.withColumns(
+        {
+            "absorbed": F.col("key") != own_key,
+            "end_day": F.col("key.end_day"),
+            "start_ts": F.col("key.start_ts"),
+        }
     )
-    is_stored = F.col("last_write").isNotNull()
-    first_new_ts = F.min(F.when(~is_stored, F.col("start_ts"))).over(session)
-    judged = parts.withColumns({"merged": merged, "first_new_ts": first_new_ts})
-
-    keeps_key = F.struct("end_day", "start_ts") == F.struct("merged.end_day", "merged.start_ts")
-    speaks = F.when(is_stored, ~keeps_key).otherwise(F.col("start_ts") == F.col("first_new_ts"))
-    own_row = F.struct(*SESSION.names, "end_day", "last_write")
-    change = F.when(is_stored, own_row).otherwise(F.col("merged"))
-    return judged.where(speaks).select(F.inline(F.array(change)), is_stored.alias("absorbed"))
