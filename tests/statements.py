@@ -52,6 +52,8 @@ STATEMENTS = {
     orders.order_wide_stream: orders_sql.ORDER_WIDE_STREAM,
     orders.order_wide_backfill: orders_sql.ORDER_WIDE_BACKFILL,
     orders.changes_to_order_wide: orders_sql.CHANGES_TO_ORDER_WIDE,
+    orders.changes_to_item_sales: orders_sql.CHANGES_TO_ITEM_SALES,
+    orders.changes_order_backfill: orders_sql.CHANGES_ORDER_BACKFILL,
     orders.order_join_expired_stream: orders_sql.ORDER_JOIN_EXPIRED_STREAM,
     orders.order_current_state: orders_sql.ORDER_CURRENT_STATE,
     orders.unpaid_order_alerts_stream: orders_sql.UNPAID_ORDER_ALERTS_STREAM,

@@ -15,6 +15,7 @@ from tillstream.plans import changes, daily_active, movies, orders, sales
 from tillstream.schemas import MOVIE
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse.activity import daily_active_table
+from tillstream.warehouse.orders import OrderTables
 
 pytestmark = side_by_side
 
@@ -54,6 +55,25 @@ def test_an_order_backfill_replaces_only_its_days(spark, data, output):
     assert values(table, "detail_id") == [10, 20, 21]
 
 
+def test_a_backfill_from_changes_adds_missed_lines_and_alters_no_others(spark, data, output):
+    created = {"create_time": "2024-01-15 09:00:00"}
+    data.deliver(
+        db_messages=[
+            change("user_info", "insert", id=1, gender="F", birthday="2000-01-01"),
+            change("order_info", "insert", id=5, user_id=1, total_amount="2.50", **created),
+            change("order_detail", "insert", id=10, order_id=5, sku_name="Tea"),
+            change("user_info", "update", at(hours=1), id=1, gender="M"),
+            change("order_detail", "insert", at(hours=30), id=11, order_id=5),
+        ]
+    )
+    orders.changes_to_order_wide(spark, data.path, output=output)
+    wide = OrderTables(spark, output).wide
+    (streamed,) = values(wide.read())
+    repaired = orders.changes_order_backfill(spark, data.path, output=output)
+    assert values(repaired, "detail_id", "user_gender") == [(10, "F"), (11, "F")]
+    assert streamed in values(wide.read())
+
+
 @pytest.mark.parametrize(
     ("drop_deleted", "users"),
     [(False, [(1, "F", True), (2, None, False)]), (True, [(2, None, False)])],

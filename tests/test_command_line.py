@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import at, change, message, ms, values
+from tests.rows import at, change, header, line, message, ms, values
 from tillstream import cli
 
 DAY = "2024-01-15"
@@ -109,6 +109,21 @@ def test_the_general_router_feeds_the_order_join(spark, run, catch_up, data, out
     assert values(wide, "detail_id", "user_gender") == [(0, "M"), (1, "M"), (2, "M")]
 
 
+def test_a_service_reports_each_batch_with_the_rows_that_came_too_late(run, data, output):
+    def reports_after(arrival):
+        number = arrival.day
+        data.deliver(
+            order_info=[header(number, arrived_at=arrival)],
+            order_detail=[line(number, number, arrived_at=arrival)],
+        )
+        sources = {"headers": data.table("order_info"), "lines": data.table("order_detail")}
+        places = {"dimensions": data.path, "output": output, "checkpoint": f"{output}/checkpoint"}
+        printed = run("keep-order-wide", interval="available-now", lanes=2, **sources, **places)
+        return [(it["batch_no"], it["late_rows"]) for it in map(json.loads, printed.splitlines())]
+
+    assert [reports_after(at(days=day)) for day in (5, 6, 0)] == [[(0, 0)], [(1, 0)], [(2, 2)]]
+
+
 def test_the_list_of_jobs_names_every_command():
     jobs = Path(__file__).parents[1] / "JOBS.md"
     listed = re.findall(r"^\| `(\w+)`", jobs.read_text(), re.MULTILINE)

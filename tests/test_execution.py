@@ -15,6 +15,7 @@ from tillstream.reports import dashboard
 from tillstream.sources import workspace
 from tillstream.sources.catalog import read_orders
 from tillstream.sources.tables import KeyedTable
+from tillstream.streaming.order_join import balanced_lanes
 from tillstream.streaming.runner import ROCKSDB, STATE_STORE, state_store_settings
 from tillstream.warehouse.activity import daily_active_table
 from tillstream.warehouse.dimensions import Dimensions
@@ -120,3 +121,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_cluster_keeps_state_on_disk_unless_it_chose_another_store():
     assert state_store_settings(cluster_session({}))[STATE_STORE] == ROCKSDB
     assert state_store_settings(cluster_session({STATE_STORE: "its.own.Store"})) == {}
+
+
+@pytest.mark.parametrize(("tasks", "lanes"), [("8", 4), ("400", 20), ("4096", 64)])
+def test_a_larger_cluster_shares_a_huge_order_among_more_tasks(tasks, lanes):
+    assert balanced_lanes(cluster_session({"spark.sql.shuffle.partitions": tasks})) == lanes

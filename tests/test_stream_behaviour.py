@@ -11,7 +11,12 @@ from tests.parallel import side_by_side
 from tests.rows import at, change, header, line, message, ms, values, view
 from tillstream import services
 from tillstream.plans import app_log_sql, changes, daily_active, movies, orders, traffic
-from tillstream.plans.app_log import log_split_stream, log_starts, log_topics_stream
+from tillstream.plans.app_log import (
+    log_split_stream,
+    log_starts,
+    log_topics_stream,
+    read_from_saved_offsets,
+)
 from tillstream.sources.catalog import stream_table
 from tillstream.streaming.change_router import (
     RoutedChanges,
@@ -123,6 +128,16 @@ def test_a_deleted_dimension_row_goes_only_on_request(spark, data, output, apply
     assert values(RoutedChanges(spark, output).dimensions.read(), "msg_key") == kept
 
 
+@pytest.mark.parametrize(("topic", "read"), [(None, ["APP", "WEB"]), ("WEB", ["WEB"])])
+def test_a_group_consumes_one_topic_or_all_that_it_has_positions_in(spark, data, topic, read):
+    start = {"group_id": "shop", "msg_partition": 0, "next_offset": 0}
+    data.deliver(
+        log_messages=[message("", topic=name) for name in ("APP", "WEB", "OTHER")],
+        saved_offsets=[{**start, "topic": name} for name in ("APP", "WEB")],
+    )
+    assert values(read_from_saved_offsets(spark, data.path, topic, "shop"), "topic") == read
+
+
 def test_launches_without_a_page_can_be_left_out(spark, data):
     launch = {"common": {}, "start": {}}
     data.deliver(log_messages=[message(launch), message({**launch, "page": {}})])

@@ -4,11 +4,12 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream import services
+from tillstream import monitors, services
 from tillstream.plans import (
     app_log,
     changes,
@@ -22,13 +23,14 @@ from tillstream.plans import (
 )
 from tillstream.session import build_session, local_session
 from tillstream.sources.topics import SourceOptions
+from tillstream.streaming.progress import follow
 
 _PLANS = (app_log, changes, daily_active, orders, sales, traffic, movies, predictions, profiles)
 
 
 def commands() -> Iterator[Callable[..., object]]:
-    """The public functions of the services and the plans."""
-    for module in (services, *_PLANS):
+    """The public functions of the services, the monitors and the plans."""
+    for module in (services, monitors, *_PLANS):
         for name, member in vars(module).items():
             defined_here = inspect.isfunction(member) and member.__module__ == module.__name__
             if defined_here and not name.startswith("_"):
@@ -42,7 +44,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif parameter.annotation == SourceOptions:
         parser.add_argument(flag, type=json.loads, metavar="JSON")
     elif default is None:
-        parser.add_argument(flag)
+        parser.add_argument(flag, type=int if parameter.annotation == int | None else str)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command: wait for a stream, save or preview a table, or print an answer as JSON."""
+    """Run one command: save or preview a table, or print an answer or each batch as JSON."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     command, cores, save_to = (options.pop(name, None) for name in ("command", "local", "save_to"))
@@ -79,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as refusal:
         parser.error(str(refusal))
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        for report in follow(result):
+            print(json.dumps(asdict(report)), flush=True)
     elif not isinstance(result, DataFrame):
         print(json.dumps(result, ensure_ascii=False))
     elif save_to:

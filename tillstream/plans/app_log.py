@@ -101,12 +101,12 @@ def page_topic_publish(
 def read_from_saved_offsets(
     spark: SparkSession,
     data_dir: str,
-    topic: str = "ODS_BASE_LOG",
+    topic: str | None = None,
     group: str = "ODS_BASE_LOG_GROUP",
     table: str = "log_messages",
     output: str | None = None,
 ) -> DataFrame:
-    """Consume a topic from a group's saved positions, and store the positions reached."""
+    """Consume one topic, or all, from a group's saved positions, and store the positions reached."""
     output = output or work_folder(spark, "consumer")
     consumed = ConsumerOutput(spark, output)
     saved = read_table(spark, data_dir, "saved_offsets")

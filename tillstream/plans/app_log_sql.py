@@ -81,7 +81,7 @@ FROM sent
 READ_FROM_SAVED_OFFSETS = """
 SELECT msg_partition, msg_offset, topic, msg_key, msg_value
 FROM log_messages JOIN saved_offsets USING (topic, msg_partition)
-WHERE group_id = 'ODS_BASE_LOG_GROUP' AND topic = 'ODS_BASE_LOG' AND msg_offset >= next_offset
+WHERE group_id = 'ODS_BASE_LOG_GROUP' AND msg_offset >= next_offset
 """
 
 INGEST_PROGRESS = """

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.dates import DayRange
 from tillstream.operators.shape import money_as_double
-from tillstream.plans.defaults import REPORT_DAY
-from tillstream.reports import order_audit
+from tillstream.plans.defaults import ITEM_TEXT, REPORT_DAY
+from tillstream.reports import dashboard, order_audit
 from tillstream.schemas import ORDER_HEADER, ORDER_LINE
 from tillstream.sources.catalog import read_orders, read_topic, stream_table
 from tillstream.sources.workspace import work_folder
@@ -52,10 +52,9 @@ def order_wide_backfill(
     return money_as_double(tables.wide.read())
 
 
-def changes_to_order_wide(
-    spark: SparkSession, data_dir: str, ages_on: str = REPORT_DAY, output: str | None = None
-) -> DataFrame:
-    """Run the order chain: raw changes, insert topics and live dimensions, wide order table."""
+def _run_order_chain(
+    spark: SparkSession, data_dir: str, ages_on: str, output: str | None
+) -> OrderTables:
     output = output or work_folder(spark, "order-chain")
     routed = RoutedChanges(spark, f"{output}/routed")
     order_changes.start_order_intake(
@@ -71,11 +70,49 @@ def changes_to_order_wide(
     order_changes.start_routed_order_wide(
         routed.facts, tables, f"{output}/join_checkpoint", AVAILABLE_NOW
     ).awaitTermination()
+    return tables
+
+
+def _stored_lines(tables: OrderTables) -> DataFrame:
     return money_as_double(tables.wide.read()).select(
         "detail_id", "order_id", "create_date", "split_total_amount", "user_gender", "province_name"
     )
 
 
+def changes_to_order_wide(
+    spark: SparkSession, data_dir: str, ages_on: str = REPORT_DAY, output: str | None = None
+) -> DataFrame:
+    """Run the order chain: raw changes, insert topics and live dimensions, wide order table."""
+    return _stored_lines(_run_order_chain(spark, data_dir, ages_on, output))
+
+
+def changes_to_item_sales(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = ITEM_TEXT,
+    ages_on: str = REPORT_DAY,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the order chain, and report each day's sales of matching products by gender and age."""
+    wide = _run_order_chain(spark, data_dir, ages_on, output).wide.read()
+    return money_as_double(dashboard.item_sales_history(wide, text))
+
+
+def changes_order_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    ages_on: str = REPORT_DAY,
+    output: str | None = None,
+) -> DataFrame:
+    """Rebuild days of the order chain's table from the raw changes, with the pairs it missed."""
+    tables = OrderTables(spark, output or work_folder(spark, "order-wide"))
+    snapshot, days = Dimensions.in_folder(spark, data_dir), DayRange(first_day, last_day)
+    tables.rebuild_from_changes(read_topic(spark, data_dir, "db_messages"), snapshot, days, ages_on)
+    return _stored_lines(tables)
+
+
 def order_join_expired_stream(
     spark: SparkSession, data_dir: str, input_is_complete: bool = True, output: str | None = None
 ) -> DataFrame:

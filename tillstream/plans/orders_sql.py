@@ -1,6 +1,8 @@
 """The results of the order plans as DuckDB SQL."""
 
+from tillstream.plans.defaults import ITEM_TEXT
 from tillstream.plans.shared_sql import (
+    AGE,
     CHANGES,
     ENVELOPES,
     WIDE_ORDERS,
@@ -8,6 +10,7 @@ from tillstream.plans.shared_sql import (
     integer,
     is_time,
     text,
+    tokens_of,
 )
 
 _WITHIN_A_DAY = "abs(epoch_us(l.arrived_at) - epoch_us(h.arrived_at)) <= 86400000000"
@@ -46,17 +49,35 @@ ORDER_WIDE_BACKFILL = f"WITH {WIDE_ORDERS} SELECT * EXCLUDE (met_in_time) FROM w
 
 ORDER_WIDE_STREAM = f"{ORDER_WIDE_BACKFILL} WHERE met_in_time"
 
-CHANGES_TO_ORDER_WIDE = f"""
+_INSERTED_PAIRS = f"""
 WITH {_FIRST_INSERTS}
 SELECT l.id AS detail_id, h.id AS order_id, {text("h.data", "create_time")}[1:10] AS create_date,
     coalesce({amount("l.data", "split_total_amount")}, 0) AS split_total_amount,
     {_when_header_arrived("user_info", "gender", "user_id")} AS user_gender,
-    {_when_header_arrived("base_province", "name", "province_id")} AS province_name
+    {_when_header_arrived("base_province", "name", "province_id")} AS province_name,
+    {_when_header_arrived("user_info", "birthday", "user_id")} AS birthday,
+    {text("l.data", "sku_name")} AS sku_name, {_WITHIN_A_DAY} AS met_in_time
 FROM first_inserts l JOIN first_inserts h ON h.id = {integer("l.data", "order_id")}
-WHERE l.table_name = 'order_detail' AND h.table_name = 'order_info' AND {_WITHIN_A_DAY}
+WHERE l.table_name = 'order_detail' AND h.table_name = 'order_info'
     AND {is_time(text("h.data", "create_time"))}
 """
 
+CHANGES_ORDER_BACKFILL = f"""
+SELECT * EXCLUDE (birthday, sku_name, met_in_time) FROM ({_INSERTED_PAIRS})
+"""
+
+CHANGES_TO_ORDER_WIDE = f"{CHANGES_ORDER_BACKFILL} WHERE met_in_time"
+
+CHANGES_TO_ITEM_SALES = f"""
+SELECT create_date, coalesce(user_gender, '(none)') AS gender,
+    CASE WHEN age < 20 THEN '20岁以下' WHEN age < 30 THEN '20到29岁' WHEN age >= 30 THEN '30岁以上'
+        ELSE '(none)' END AS age_band,
+    count(*) AS line_count, sum(split_total_amount::DECIMAL(16, 2))::DOUBLE AS amount
+FROM (SELECT *, {AGE} AS age FROM ({_INSERTED_PAIRS}))
+WHERE met_in_time AND list_has_all({tokens_of("sku_name")}, {tokens_of(f"'{ITEM_TEXT}'")})
+GROUP BY ALL
+"""
+
 ORDER_JOIN_EXPIRED_STREAM = f"""
 SELECT 'header' AS side, id AS row_id, id AS order_id,
     epoch_us(arrived_at) // 1000 + 86400000 AS expired_ms

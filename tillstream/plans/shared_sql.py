@@ -120,13 +120,10 @@ DISTINCT_VIEWS = """distinct_views AS (
     FROM page_log GROUP BY ALL
 )"""
 
-USERS = f"""users AS (
-    SELECT id, gender,
-        CASE WHEN {is_time("birthday", "%Y-%m-%d")} AND birthday <= '{REPORT_DAY}' THEN
-            ({REPORT_DAY.replace("-", "")} - replace(birthday, '-', '')::INTEGER) // 10000
-        END AS age
-    FROM user_info
-)"""
+AGE = f"""CASE WHEN {is_time("birthday", "%Y-%m-%d")} AND birthday <= '{REPORT_DAY}' THEN
+    ({REPORT_DAY.replace("-", "")} - replace(birthday, '-', '')::INTEGER) // 10000 END"""
+
+USERS = f"users AS (SELECT id, gender, {AGE} AS age FROM user_info)"
 
 DATED_ORDERS = f"""dated_orders AS (
     SELECT DISTINCT *, create_time[1:10] AS create_date, create_time[12:13] AS create_hour

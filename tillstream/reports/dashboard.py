@@ -6,12 +6,12 @@ it opens only the days asked for, or a DataFrame with the columns that it needs.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import parse_day, previous_day
 from tillstream.functions.text import best_first, highlight, matches_all
-from tillstream.functions.values import or_zero, total
+from tillstream.functions.values import or_label, or_zero, total
 from tillstream.operators.ordered import running_count, scan
 from tillstream.operators.ranking import page_of, top_rows
 from tillstream.operators.search import scored_matches
@@ -99,14 +99,18 @@ def item_sales(lines: DataFrame | KeyedTable, text: str, day: str, by: str) -> D
     return named.replace(GENDER_LABELS, subset=["name"])
 
 
+def _band_no() -> Column:
+    """The place of the buyer's age band, from 1; null for an unknown age."""
+    return sum((F.col("user_age") >= first_age).cast("int") for first_age in AGE_BANDS)
+
+
 def _in_age_bands(sales: DataFrame) -> DataFrame:
     """All bands, empty ones with 0, or none at all if there were no sales."""
-    band_no = sum((F.col("user_age") >= first_age).cast("int") for first_age in AGE_BANDS)
     bands = (
         F.struct(
             F.lit(number).alias("band_no"),
             F.lit(label).alias("name"),
-            total(F.when(band_no == number, F.col("amount"))).alias("amount"),
+            total(F.when(_band_no() == number, F.col("amount"))).alias("amount"),
         )
         for number, label in enumerate(AGE_BANDS.values(), start=1)
     )
@@ -114,6 +118,20 @@ def _in_age_bands(sales: DataFrame) -> DataFrame:
     return summed.select(F.inline("bands"))
 
 
+def item_sales_history(lines: DataFrame, text: str) -> DataFrame:
+    """Every day's sales of the products matching ``text``, by gender and age band together.
+
+    Unknown genders and ages are groups of their own, so a day's rows add up to its sales.
+    """
+    band = F.try_element_at(F.lit(list(AGE_BANDS.values())), _band_no())
+    buyers = or_label("user_gender").alias("gender"), or_label(band).alias("age_band")
+    return (
+        lines.where(matches_all("sku_name", text))
+        .groupBy("create_date", *buyers)
+        .agg(F.count("*").alias("line_count"), total("split_total_amount").alias("amount"))
+    )
+
+
 def item_sales_buckets(
     lines: DataFrame | KeyedTable, text: str, day: str, field: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:

@@ -16,8 +16,9 @@ from tillstream import schemas
 from tillstream.functions.dates import UTC_ZONE, parse_day
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard
+from tillstream.sources.catalog import stream_files
 from tillstream.sources.tables import reread_if_replaced
-from tillstream.sources.topics import SourceOptions, open_messages, open_rows, open_topics
+from tillstream.sources.topics import SourceOptions, open_messages, open_topics
 from tillstream.streaming.change_router import (
     RoutedChanges,
     RoutingLists,
@@ -25,13 +26,14 @@ from tillstream.streaming.change_router import (
     start_change_router,
 )
 from tillstream.streaming.daily_active import start_daily_active
+from tillstream.streaming.document_edits import Collection, start_document_edits
+from tillstream.streaming.entry_enrichment import EnrichedEntries, start_entry_enrichment
+from tillstream.streaming.inputs import open_headers, open_lines, open_views
 from tillstream.streaming.log_split import start_log_publisher, start_log_split
 from tillstream.streaming.order_changes import start_order_intake, start_routed_order_wide
 from tillstream.streaming.order_join import Pairing, start_order_wide
 from tillstream.streaming.runner import DEFAULT_INTERVAL
 from tillstream.warehouse.activity import daily_active_table
-from tillstream.warehouse.app_log import decode_page_messages
-from tillstream.warehouse.changes import decode_rows
 from tillstream.warehouse.dimensions import Dimensions
 from tillstream.warehouse.orders import OrderTables
 
@@ -110,7 +112,7 @@ def keep_daily_active(
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the daily-active table from the page topic, or from Parquet files of page views."""
-    views = open_rows(spark, source, schemas.PAGE_LOG, decode_page_messages, source_options)
+    views = open_views(spark, source, source_options)
     read_dimensions = _dimension_reader(spark, dimensions, router_output)
     table = daily_active_table(spark, output, buckets)
     return start_daily_active(views, read_dimensions, table, checkpoint, interval, ages_on, zone)
@@ -126,15 +128,13 @@ def keep_order_wide(
     interval: str = DEFAULT_INTERVAL,
     router_output: str | None = None,
     ages_on: str | None = None,
-    lanes: int = Pairing.lanes,
+    lanes: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the wide order table from the router's two insert topics, or from Parquet files."""
-    decode_headers = partial(decode_rows, schema=schemas.ORDER_HEADER)
-    decode_lines = partial(decode_rows, schema=schemas.ORDER_LINE)
     return start_order_wide(
-        open_rows(spark, headers, schemas.ORDER_INFO, decode_headers, source_options),
-        open_rows(spark, lines, schemas.ORDER_DETAIL, decode_lines, source_options),
+        open_headers(spark, headers, source_options),
+        open_lines(spark, lines, source_options),
         _dimension_reader(spark, dimensions, router_output),
         OrderTables(spark, output),
         checkpoint,
@@ -168,7 +168,7 @@ def join_orders(
     output: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    lanes: int = Pairing.lanes,
+    lanes: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the wide order table from the output of take-in-orders."""
@@ -176,6 +176,48 @@ def join_orders(
     return start_routed_order_wide(topics, tables, checkpoint, interval, lanes, source_options)
 
 
+def enrich_entries(
+    spark: SparkSession,
+    source: str,
+    changes: str,
+    dimensions: str,
+    output: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    source_options: SourceOptions = None,
+) -> StreamingQuery:
+    """Append each entry in the raw log with its user as the raw change topic had them on arrival.
+
+    ``source_options`` apply to the log alone, because the changes must never lag behind it.
+    """
+    return start_entry_enrichment(
+        open_messages(spark, source, source_options),
+        open_messages(spark, changes),
+        Dimensions.in_folder(spark, dimensions).users,
+        EnrichedEntries(spark, output),
+        checkpoint,
+        interval,
+    )
+
+
+def keep_documents(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    initial: str | None = None,
+    buckets: int = 1,
+    source_options: SourceOptions = None,
+) -> StreamingQuery:
+    """Keep a movie collection, empty or loaded once from a table, from Parquet files of requests."""
+    collection = Collection(spark, output, buckets=buckets)
+    if initial is not None:
+        collection.documents.load_once(spark.read.schema(schemas.MOVIE).parquet(initial))
+    requests = stream_files(spark, source, schemas.MOVIE_REQUEST, **(source_options or {}))
+    return start_document_edits(requests, collection, checkpoint, interval)
+
+
 @reread_if_replaced
 def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, object]:
     """From a stored daily-active table, a day's total and its hours beside the day before."""

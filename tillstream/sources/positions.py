@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import or_zero
@@ -20,8 +20,13 @@ def end_positions(messages: DataFrame, group: str) -> DataFrame:
     return ends.select(F.lit(group).alias("group_id"), *PARTITION, "next_offset")
 
 
-def _saved_by(saved: DataFrame, topic: str, group: str) -> DataFrame:
-    return saved.where((F.col("group_id") == group) & (F.col("topic") == topic))
+def on_topic(topic: str | None) -> Column:
+    """Whether a message or position belongs to ``topic``; without one, every topic counts."""
+    return F.lit(True) if topic is None else F.col("topic") == topic
+
+
+def _saved_by(saved: DataFrame, topic: str | None, group: str) -> DataFrame:
+    return saved.where((F.col("group_id") == group) & on_topic(topic))
 
 
 def kafka_starting_offsets(saved: DataFrame, topic: str, group: str, partitions: int) -> str:
@@ -34,10 +39,12 @@ def kafka_starting_offsets(saved: DataFrame, topic: str, group: str, partitions:
     return json.dumps({topic: {no: own.get(no, _KAFKA_LATEST) for no in range(partitions)}})
 
 
-def starting_positions(saved: DataFrame, backlog: DataFrame, topic: str, group: str) -> DataFrame:
+def starting_positions(
+    saved: DataFrame, backlog: DataFrame, topic: str | None, group: str
+) -> DataFrame:
     """Where ``group`` starts in each partition: its saved position, or the end of ``backlog``."""
     own = _saved_by(saved, topic, group)
-    ends = end_positions(backlog.where(F.col("topic") == topic), group)
+    ends = end_positions(backlog.where(on_topic(topic)), group)
     return own.unionByName(ends.join(own, PARTITION, "left_anti"))
 
 

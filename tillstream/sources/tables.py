@@ -20,10 +20,10 @@ from tillstream.functions.dates import DayRange
 from tillstream.operators.shape import empty_frame
 from tillstream.schemas import FLAG, INT, TEXT, record, subset
 from tillstream.sources.folders import DraftFolder, Folder
+from tillstream.sources.settings import FixedSettings
 from tillstream.sources.workspace import cached
 
 _BUCKET = "bucket"
-_BUCKET_MARKER = "_buckets-"
 _NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
 
 # A partition is compacted once it has this many files more than its size calls for.
@@ -208,8 +208,8 @@ class KeyedTable(_Table):
             raise ValueError(f"{divide_by} must be part of the key, or a row could change division")
         if buckets < 1:
             raise ValueError(f"a table needs at least one bucket, got {buckets}")
-        markers = Folder(spark, str(path)).names(_BUCKET_MARKER)
-        self.buckets = int(markers[0].removeprefix(_BUCKET_MARKER)) if markers else buckets
+        self.settings = FixedSettings(spark, path)
+        self.buckets = int(self.settings.recorded("buckets") or buckets)
         self.key = list(key)
         partition_by = [divide_by] if divide_by else []
         if self.buckets > 1 or not divide_by:
@@ -366,7 +366,7 @@ class KeyedTable(_Table):
         return rows.select(*self._partition_by).distinct().withColumn(_VACANT, F.lit(True))
 
     def _save(self, writer: DataFrameWriter) -> None:
-        (self.folder / f"{_BUCKET_MARKER}{self.buckets}").touch()
+        self.settings.require(buckets=self.buckets)
         writer.parquet(self.folder.path)
 
     def _rewrite(self, rows: DataFrame, cleared: DataFrame | None) -> None:

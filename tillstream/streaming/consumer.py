@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.schemas import MESSAGE, POSITION
-from tillstream.sources.positions import POSITION_KEY, end_positions, from_positions
+from tillstream.sources.positions import POSITION_KEY, end_positions, from_positions, on_topic
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after
 from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
@@ -21,14 +21,14 @@ class ConsumerOutput:
 
 def start_consumer(
     messages: DataFrame,
-    topic: str,
+    topic: str | None,
     group: str,
     start_at: DataFrame,
     output: ConsumerOutput,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Copy ``topic`` from the positions ``start_at`` on, saving new positions after each write.
+    """Copy ``topic``, or all topics, from ``start_at`` on, saving new positions after each write.
 
     The first start fixes its positions beside the checkpoint. A restart therefore also reads what
     arrived in the meantime in partitions that began at their end.
@@ -44,4 +44,4 @@ def start_consumer(
             furthest = reached.groupBy(*POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
             output.positions.upsert(furthest, replace_if=comes_after("next_offset"))
 
-    return start_job(messages.where(F.col("topic") == topic), consume, checkpoint, interval)
+    return start_job(messages.where(on_topic(topic)), consume, checkpoint, interval)

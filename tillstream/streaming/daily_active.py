@@ -24,6 +24,7 @@ from tillstream.warehouse.activity import (
     first_entries,
     has_device,
     is_entry,
+    require_zone,
 )
 from tillstream.warehouse.dimensions import Dimensions
 
@@ -46,6 +47,7 @@ def start_daily_active(
     An earlier entry that arrives late replaces the stored one. Days and hours are those of
     ``zone``, which must stay the same for the life of the table.
     """
+    require_zone(table, zone)
 
     def merge(batch: DataFrame, _write_id: str) -> None:
         with cached(first_entries(batch, zone=zone)) as entries:

@@ -5,7 +5,7 @@ facts it needs to a narrow ledger that is divided by day, and recomputes from th
 periods that a batch touches. Both steps can be repeated, so a replayed batch changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.dates import HOUR_MS, MINUTE_MS, floor_ms, utc_day
 from tillstream.functions.values import or_label, total
 from tillstream.operators.joins import narrowed_to
-from tillstream.operators.ranking import top_per_group
-from tillstream.schemas import INT, LONG, TEXT, TOTAL, record, texts
+from tillstream.operators.ranking import first_per_key, top_per_group
+from tillstream.schemas import ARRIVAL, INT, LONG, TEXT, TOTAL, record, texts
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
@@ -29,18 +29,22 @@ TRENDING_SLIDE_MS = 15 * MINUTE_MS
 
 def _start_summary(
     facts: DataFrame,
-    day: str,
+    key: Sequence[str],
     summarise: Callable[[KeyedTable, DataFrame], DataFrame],
     summary: KeyedTable,
     checkpoint: str,
     interval: str,
 ) -> StreamingQuery:
-    """Add each batch of ``facts`` to the ledger, then store ``summarise(ledger, batch)``."""
-    spark = facts.sparkSession
-    ledger = KeyedTable(spark, f"{checkpoint}/ledger", facts.schema, facts.columns, divide_by=day)
+    """Add each batch of ``facts`` to the ledger, then store ``summarise(ledger, batch)``.
+
+    The ledger keeps the first fact of each ``key``, which starts with the day. Within a batch the
+    other columns, from left to right, decide which one is first.
+    """
+    ledger = KeyedTable(facts.sparkSession, f"{checkpoint}/ledger", facts.schema, key, key[0])
+    others = [name for name in facts.columns if name not in key]
 
     def update(batch: DataFrame, _write_id: str) -> None:
-        with cached(batch.distinct()) as arrived:
+        with cached(first_per_key(batch, key, others) if others else batch.distinct()) as arrived:
             ledger.insert_new(arrived)
             summary.upsert(summarise(ledger, arrived))
 
@@ -79,7 +83,7 @@ def start_traffic_windows(
             )
         )
 
-    return _start_summary(facts, "dt", recount, table, checkpoint, interval)
+    return _start_summary(facts, facts.columns, recount, table, checkpoint, interval)
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -102,6 +106,7 @@ def start_trending_products(
     k: int = 5,
 ) -> StreamingQuery:
     """Rank the ``k`` products that most devices viewed in the hour from each quarter hour."""
+    table.settings.require(k=k)
     is_product = (F.col("page_id") == "product") & (F.col("page_item_type") == "sku_id")
     used = is_product & F.col("page_item").isNotNull() & has_device() & has_clock()
     facts = views.where(used).select(
@@ -123,7 +128,7 @@ def start_trending_products(
         )
         return top_per_group(counts, ["window_start_ms"], [F.desc("devices"), "page_item"], k)
 
-    return _start_summary(facts, "dt", rerank, table, checkpoint, interval)
+    return _start_summary(facts, facts.columns, rerank, table, checkpoint, interval)
 
 
 def sales_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -136,11 +141,16 @@ def sales_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_running_sales(
     headers: DataFrame, table: KeyedTable, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep orders and revenue per hour; a late order also corrects the later totals of its day."""
+    """Keep orders and revenue per hour; a late order also corrects the later totals of its day.
+
+    An order that is inserted again for the same day keeps the hour and amount it first came with.
+    """
+    key = ["create_date", "id"]
+    arrival = [name for name in ARRIVAL.names if name in headers.columns]
     facts = (
         with_day_and_hour(headers)
         .where(F.col("create_date").isNotNull())
-        .select("create_date", "create_hour", "id", "total_amount")
+        .select(*key, *arrival, "create_hour", "total_amount")
     )
     day_so_far = Window.partitionBy("create_date").orderBy("create_hour")
 
@@ -153,4 +163,4 @@ def start_running_sales(
             .withColumn("day_amount", F.sum("amount").over(day_so_far))
         )
 
-    return _start_summary(facts, "create_date", add_up, table, checkpoint, interval)
+    return _start_summary(facts, key, add_up, table, checkpoint, interval)

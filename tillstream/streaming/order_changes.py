@@ -149,7 +149,7 @@ def start_routed_order_wide(
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    lanes: int = Pairing.lanes,
+    lanes: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Second stage of the order chain: decode and join the two topics into the wide table."""

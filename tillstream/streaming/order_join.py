@@ -1,8 +1,10 @@
 """Joining order headers and lines that arrive apart, in Spark's state store."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import isqrt
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,28 @@ from tillstream.functions.dates import HOUR_MS, is_time_text, text_day, text_hou
 from tillstream.operators.copies import thin_copies
 from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import INSTANT, LONG, TEXT, record
+from tillstream.sources.settings import FixedSettings
 from tillstream.sources.tables import AppendOnlyTable
-from tillstream.sources.workspace import cached
+from tillstream.sources.workspace import cached, is_local
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job, state_store_settings
 from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
 from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, OrderTables, as_wide_rows
 
+_FEWEST_LANES = 4
+
+
+def balanced_lanes(spark: SparkSession) -> int:
+    """The number of lanes at which the busiest task of the join has least to do.
+
+    More lanes divide a huge order further but multiply every header. With a few lines per order,
+    and a third of all lines in one, the two costs meet at the square root of the number of tasks.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    return max(_FEWEST_LANES, isqrt(tasks))
+
 
 def _join_settings(spark: SparkSession, emits_when_idle: bool) -> dict[str, str]:
     return {
@@ -36,15 +53,29 @@ class Pairing:
     Partners arrive at most ``wait_hours`` apart. Each stream may be read up to ``disorder_hours``
     out of arrival order; an older row is taken for a replay, and one stream may lag the other by
     any time. An order's lines are dealt out over ``lanes`` state keys and its header is copied to
-    each, so that a huge order is shared by that many tasks. Streams that never repeat an id can
-    turn ``drop_copies`` off.
+    each, so that a huge order is shared by that many tasks; by default their number grows with the
+    cluster. Streams that never repeat an id can turn ``drop_copies`` off.
     """
 
     wait_hours: int = 24
     disorder_hours: int = 24
-    lanes: int = 4
+    lanes: int | None = None
     drop_copies: bool = True
 
+    def __post_init__(self) -> None:
+        if self.lanes is not None and self.lanes < 1:
+            raise ValueError(f"a join needs at least one lane, got {self.lanes}")
+
+    def fixed_at(self, spark: SparkSession, checkpoint: str) -> Self:
+        """This pairing with its lanes settled, unless it contradicts the checkpoint's first run.
+
+        Under other lanes a line would look for its waiting header where that never was.
+        """
+        settings = FixedSettings(spark, checkpoint)
+        lanes = self.lanes or int(settings.recorded("lanes") or balanced_lanes(spark))
+        settings.require(lanes=lanes, wait_hours=self.wait_hours)
+        return replace(self, lanes=lanes)
+
     def pair(self, headers: DataFrame, lines: DataFrame, how: str) -> DataFrame:
         """Join two streams, each id counting once, into the structs ``header`` and ``line``."""
         every_lane = F.explode(F.lit(list(range(self.lanes))))
@@ -89,6 +120,7 @@ def start_order_wide(
     """
     is_dated = is_time_text("create_time")
     undated = headers.where(~is_dated).select(F.struct("*").alias("header"))
+    pairing = pairing.fixed_at(headers.sparkSession, checkpoint)
     pairs = pairing.pair(headers.where(is_dated), lines, "inner")
 
     def store(batch: DataFrame, _write_id: str) -> None:
@@ -155,6 +187,7 @@ def start_expired_orders(
     Spark saves only the slower stream's clock, so after a restart waits go on ending as soon as
     both streams have delivered a row again.
     """
+    pairing = pairing.fixed_at(headers.sparkSession, checkpoint)
     ticks = output.clock.stream()
 
     def with_ticks(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def start_sessions(
     idle_minutes: int = 30,
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. No view is too late, and resends count once."""
+    table.settings.require(idle_minutes=idle_minutes)
     gap_ms = idle_minutes * MINUTE_MS
     facts = views.where(has_device() & has_clock()).select(
         utc_day("ts").alias("dt"), "mid", "ts", "during_time", view_fingerprint()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.dates import UTC_ZONE, DayRange, utc_day, utc_hour, wall_clock_ms
 from tillstream.operators.ranking import first_per_key, last_per_key
-from tillstream.operators.shape import conform
+from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import LONG, TEXT, record, subset, texts
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import partition_for
@@ -99,6 +99,13 @@ def daily_active_table(spark: SparkSession, path: str, buckets: int = 1) -> Keye
     return KeyedTable(spark, path, DAILY_ACTIVE, DAY_AND_DEVICE, "dt", buckets)
 
 
+def require_zone(table: KeyedTable, zone: str) -> None:
+    """Tie the table to the days of one time zone, so that no job mixes in those of another."""
+    # Spark refuses a misspelt zone here, before it is recorded for good.
+    one_row(table.spark, wall_clock_ms(F.lit(0), zone)).first()
+    table.settings.require(zone=zone)
+
+
 def rebuild_daily_active(
     table: KeyedTable,
     *sources: DataFrame,
@@ -108,6 +115,7 @@ def rebuild_daily_active(
     zone: str = UTC_ZONE,
 ) -> None:
     """Replace ``days`` of the daily-active table; without ``dimensions`` attributes stay null."""
+    require_zone(table, zone)
     in_range = days.covers_ms(wall_clock_ms("ts", zone))
     rows = first_entries(*(views.where(in_range) for views in sources), zone=zone)
     if dimensions is not None:

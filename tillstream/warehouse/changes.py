@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.json_text import ANY_OBJECT, json_object, may_mention, typed_fields
 from tillstream.functions.values import or_label
 from tillstream.operators.joins import lookup
+from tillstream.operators.ranking import first_per_key
 from tillstream.schemas import ARRIVAL, LONG, MESSAGE_ID, TEXT, record, subset, texts
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -55,6 +56,12 @@ def keyed_changes(messages: DataFrame, table: str, schema: StructType) -> DataFr
     return table_changes(messages, table, schema).where(F.col("id").isNotNull())
 
 
+def first_inserts(messages: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Each row of one table as it was first inserted, with the arrival of that insert."""
+    inserts = keyed_changes(messages, table, schema).where(F.col("op") == INSERT)
+    return first_per_key(inserts.drop("op"), ["id"], ARRIVAL_ORDER)
+
+
 def decode_rows(messages: DataFrame, schema: StructType) -> DataFrame:
     """Routed messages, whose value is a bare row with an id, as typed rows with their arrival."""
     rows = _with_row(messages, schema)

@@ -104,6 +104,19 @@ class DimensionVersions:
             states(snapshot.provinces, PROVINCE_TABLE, PROVINCE),
         )
 
+    @classmethod
+    def from_changes(cls, snapshot: Dimensions, messages: DataFrame) -> DimensionVersions:
+        """The states of ``snapshot``, followed by those in ``messages`` of the raw change topic."""
+
+        def states(initial: DataFrame, table: str, schema: StructType) -> DataFrame:
+            later = checkpointed(keyed_changes(messages, table, schema).drop("op"))
+            return later.unionByName(initial.select(*schema.names), allowMissingColumns=True)
+
+        return cls(
+            states(snapshot.users, USER_TABLE, USER),
+            states(snapshot.provinces, PROVINCE_TABLE, PROVINCE),
+        )
+
     def current(self) -> Dimensions:
         """The last state of each id."""
         return Dimensions(

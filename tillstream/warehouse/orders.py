@@ -25,9 +25,10 @@ from tillstream.schemas import (
     texts,
 )
 from tillstream.sources.tables import KeyedTable
+from tillstream.sources.workspace import stored
 from tillstream.sources.writes import side_by_side
-from tillstream.warehouse.changes import INSERT, table_changes
-from tillstream.warehouse.dimensions import Dimensions
+from tillstream.warehouse.changes import ARRIVAL_ORDER, INSERT, first_inserts, table_changes
+from tillstream.warehouse.dimensions import Dimensions, DimensionVersions
 
 HEADER_TABLE = "order_info"
 LINE_TABLE = "order_detail"
@@ -144,7 +145,28 @@ class OrderTables:
         ages_on: str | None = None,
     ) -> None:
         """Replace ``days`` of the wide table, with pairs that arrived too far apart as well."""
-        wide = wide_orders(headers, lines, dimensions, days, ages_on)
+        self._replace(days, wide_orders(headers, lines, dimensions, days, ages_on), headers)
+
+    def rebuild_from_changes(
+        self,
+        messages: DataFrame,
+        snapshot: Dimensions,
+        days: DayRange = DayRange(),
+        ages_on: str | None = None,
+    ) -> None:
+        """The same from the raw change topic, whose dimension changes follow ``snapshot``.
+
+        Each header gets its user and province as they stood when it arrived, so the rows that the
+        order chain had stored come out as they were.
+        """
+        headers = stored(first_inserts(messages, HEADER_TABLE, ORDER_HEADER))
+        orders = dated_orders(headers, *HEADER_FIELDS, "create_hour", *ARRIVAL_ORDER, days=days)
+        versions = DimensionVersions.from_changes(snapshot, messages)
+        enriched = versions.enrich_on_arrival(orders, ages_on).drop(*ARRIVAL_ORDER)
+        lines = first_inserts(messages, LINE_TABLE, ORDER_LINE).withColumnRenamed("id", "detail_id")
+        self._replace(days, as_wide_rows(lookup(lines, enriched, "order_id", "inner")), headers)
+
+    def _replace(self, days: DayRange, wide: DataFrame, headers: DataFrame) -> None:
         side_by_side(
             headers.sparkSession,
             partial(self.wide.overwrite, wide, days),
