@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import running_count, scan
 from tillstream.plans import app_log, daily_active, sales
-from tillstream.reports import dashboard
+from tillstream.reports import app_health, dashboard
 from tillstream.sources import workspace
-from tillstream.sources.catalog import read_orders
+from tillstream.sources.catalog import read_orders, read_table
 from tillstream.sources.tables import KeyedTable
 from tillstream.streaming.order_join import balanced_lanes
 from tillstream.streaming.runner import ROCKSDB, STATE_STORE, state_store_settings
@@ -53,6 +53,19 @@ def test_first_entries_are_filtered_in_the_scan_and_thinned_before_the_shuffle(
     assert "row_number(), 1, Partial" in plan
 
 
+def test_a_day_of_orders_is_filtered_in_the_scan(spark, odd_dir, explain):
+    pushed = "".join(re.findall("PushedFilters: .*", explain(sales.detail_by_item(spark, odd_dir))))
+    assert "GreaterThanOrEqual(create_time,2024-01-15)" in pushed
+    assert "LessThanOrEqual(create_time,2024-01-15 23:59:59)" in pushed
+
+
+@pytest.mark.parametrize("report", [app_health.click_through, app_health.launch_health])
+def test_resent_messages_are_dropped_without_shuffling_their_text(spark, odd_dir, explain, report):
+    plan = explain(report(read_table(spark, odd_dir, "log_messages")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("msg_value" in columns for columns in shuffled)
+
+
 def test_each_message_is_parsed_once_and_inside_the_jvm(spark, odd_dir, explain):
     plan = explain(app_log.log_displays(spark, odd_dir))
     assert plan.count("from_json(") == 1

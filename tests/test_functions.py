@@ -1,11 +1,13 @@
 """Column expressions at their boundaries. The broken JSON here is made up for the tests."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import canonical_json
+from tests.odd_tables import BROKEN_MESSAGES
 from tests.rows import frame, ms
 from tillstream.functions import dates, json_text, text
 from tillstream.functions.dates import DayRange
@@ -147,3 +149,23 @@ def test_an_object_of_free_shape_keeps_its_numbers_and_nulls(spark):
 def test_unreadable_integers_are_zero(evaluate):
     numbers = {"-12": -12, **dict.fromkeys(["1.5", "1e3", "n/a", "", str(2**63), None], 0)}
     assert evaluate(json_text.integer_or_zero, numbers) == numbers
+
+
+def test_both_orders_of_parsing_agree(evaluate):
+    # Made up for the test: a repeated key, wrong shapes, long numbers and broken messages.
+    unusual = [
+        '{"table": "a", "table": "b", "data": {}}',
+        '{"table": 5, "data": [1]}',
+        '{"table": {}, "data": {"id": 12345678901234567890.25, "gone": null, "in": {"x": [true]}}}',
+    ]
+    shape = record(table=TEXT, data=json_text.ANY_OBJECT)
+
+    def parsed(variant_first):
+        parse = partial(json_text.json_object, schema=shape, variant_first=variant_first)
+        return {
+            given: (body.table, body.data and {key: it.toJson() for key, it in body.data.items()})
+            for given, body in evaluate(parse, [*unusual, *BROKEN_MESSAGES]).items()
+            if body is not None
+        }
+
+    assert parsed(variant_first=True) == parsed(variant_first=False)

@@ -17,7 +17,7 @@ from tillstream.plans.app_log import (
     log_topics_stream,
     read_from_saved_offsets,
 )
-from tillstream.sources.catalog import stream_table
+from tillstream.sources.catalog import stream_backlog, stream_table
 from tillstream.streaming.change_router import (
     RoutedChanges,
     RoutingLists,
@@ -28,6 +28,7 @@ from tillstream.streaming.daily_active import STAGES, FirstArrivals
 from tillstream.streaming.document_edits import Collection
 from tillstream.streaming.log_split import event_tables
 from tillstream.streaming.order_join import ExpiredOrders, start_expired_orders
+from tillstream.streaming.progress import follow
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse import app_log
 from tillstream.warehouse.orders import OrderTables
@@ -102,6 +103,16 @@ def test_the_router_quarantines_bad_changes_with_text_and_reason(spark, data, ou
     ]
 
 
+def test_a_backlog_out_of_order_is_routed_in_bounded_batches(spark, data, output):
+    for hour in (2, 3, 1):
+        data.deliver(db_messages=[change("sku", "update", at(hours=hour), id=1, hour=hour)])
+    backlog = stream_backlog(spark, data.path, "db_messages", bytes_per_task=1)
+    routes, routed = routes_of(spark, ("sku", "dim")), RoutedChanges(spark, output)
+    router = start_change_router(backlog, lambda: routes, routed, f"{output}/state", AVAILABLE_NOW)
+    assert sum(report.input_rows > 0 for report in follow(router)) == 3
+    assert [json.loads(row)["hour"] for row in values(routed.dimensions.read(), "msg_value")] == [3]
+
+
 def test_a_running_router_follows_edited_lists_from_the_next_batch_on(spark, data, output):
     lists, routed = RoutingLists(spark, f"{output}/routes"), RoutedChanges(spark, output)
     lists.add(routes_of(spark, ("sku", "fact")))

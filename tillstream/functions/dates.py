@@ -57,10 +57,10 @@ class DayRange:
             return self.first is None and self.last is None
         return (self.first or day) <= day <= (self.last or day)
 
-    def covers(self, day: Column | str) -> Column:
-        """Whether a ``yyyy-MM-dd`` column lies in the range."""
-        started = column(day) >= self.first if self.first else F.lit(True)
-        return started & (column(day) <= self.last) if self.last else started
+    def covers_text(self, time: Column | str) -> Column:
+        """Whether valid time text lies in the range, in a form that Parquet can skip by."""
+        started = column(time) >= self.first if self.first else F.lit(True)
+        return started & (column(time) <= f"{self.last} 23:59:59") if self.last else started
 
     def covers_ms(self, ts: Column | str) -> Column:
         """Whether epoch milliseconds lie in the range, in a form that Parquet can skip by."""

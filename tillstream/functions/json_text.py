@@ -12,13 +12,13 @@ from tillstream.schemas import FLAG, TEXT, record
 # An object of free shape. Its numbers keep up to 38 digits instead of passing through a double.
 ANY_OBJECT = T.MapType(TEXT, T.VariantType())
 
-_TYPE_BY_FIRST_SIGN = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# What JSON calls the types of a variant; all others are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -27,16 +27,19 @@ _STRICT_JSON = {
 }
 
 
-def json_object(text: Column | str, schema: T.StructType | T.MapType) -> Column:
+def json_object(
+    text: Column | str, schema: T.StructType | T.MapType, variant_first: bool = False
+) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     A part whose shape differs from ``schema`` is null and the rest is kept. Declare numbers as
     text and convert them with :func:`typed_fields`, so that quoted ones are read as well.
 
     Spark's parsers stop after the first value, so the text is framed and counts only if the end
-    of the frame is reached. Messages that do not fit the schema take a second, slower parse
-    through a variant, which tells a wrong shape from broken syntax. The result is a one-row
-    generator: later filters cannot be pushed into it, and each message is parsed once.
+    of the frame is reached. Messages that do not fit the schema take a second parse through a
+    variant, which tells a wrong shape from broken syntax. Where most of a message is kept as
+    ``ANY_OBJECT``, it is quicker to try the ``variant_first``. The result is a one-row generator:
+    later filters cannot be pushed into it, and each message is parsed once.
     """
     framed = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
     frame = record(body=schema, whole=FLAG)
@@ -49,7 +52,10 @@ def json_object(text: Column | str, schema: T.StructType | T.MapType) -> Column:
     def body(parsed: Column) -> Column:
         return F.when(parsed["whole"], parsed["body"])
 
-    return F.explode(F.transform(F.transform(F.array(quick), settle), body))
+    settled = F.transform(F.array(quick), settle)
+    if variant_first:
+        settled = F.array(F.coalesce(careful, settled[0]))
+    return F.explode(F.transform(settled, body))
 
 
 def may_mention(text: Column | str, word: str) -> Column:
@@ -71,8 +77,9 @@ def typed_fields(parsed: Column, schema: T.StructType) -> list[Column]:
 
 def json_type(value: Column) -> Column:
     """What kind of JSON a variant holds: object, array, string, boolean, null or number."""
-    kinds = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_SIGN.items() for part in pair))
-    return F.coalesce(F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    kinds = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    outermost = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(kinds, outermost), F.lit("number"))
 
 
 def json_message(*fields: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.shape import conform
 from tillstream.reports import app_health, traffic
 from tillstream.schemas import INT, MESSAGE_ID, TEXT, record, texts
-from tillstream.sources.catalog import read_table, read_topic, stream_table
+from tillstream.sources.catalog import read_table, read_topic, stream_backlog, stream_table
 from tillstream.sources.positions import consumer_progress, starting_positions
 from tillstream.sources.topics import FolderTopics
 from tillstream.sources.workspace import stored, work_folder
@@ -57,7 +57,7 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_split_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the log stream into its six tables, and list where every stored row went."""
     output = output or work_folder(spark, "log-split")
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_backlog(spark, data_dir, "log_messages")
     start_log_split(messages, output, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
 
     events = {name: table.read() for name, table in event_tables(spark, output).items()}
@@ -72,7 +72,7 @@ def log_topics_stream(spark: SparkSession, data_dir: str, output: str | None = N
     """Split the log stream into six topics of JSON messages, and return what was published."""
     output = output or work_folder(spark, "log-topics")
     topics = FolderTopics(spark, f"{output}/topics")
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_backlog(spark, data_dir, "log_messages")
     start_log_publisher(messages, topics, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
     return topics.read().drop("arrived_at")
 
@@ -106,7 +106,7 @@ def read_from_saved_offsets(
     table: str = "log_messages",
     output: str | None = None,
 ) -> DataFrame:
-    """Consume one topic, or all, from a group's saved positions, and store the positions reached."""
+    """Consume one topic, or all, from a group's saved positions, and store those reached."""
     output = output or work_folder(spark, "consumer")
     consumed = ConsumerOutput(spark, output)
     saved = read_table(spark, data_dir, "saved_offsets")
@@ -127,12 +127,12 @@ def ingest_progress(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-through rate by page, display type and slot."""
-    return app_health.click_through(read_table(spark, data_dir, "log_messages"))
+    return app_health.click_through(read_topic(spark, data_dir, "log_messages"))
 
 
 def launch_health_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate, launch time and skipped opening ads per app version and system."""
-    return app_health.launch_health(read_table(spark, data_dir, "log_messages"))
+    return app_health.launch_health(read_topic(spark, data_dir, "log_messages"))
 
 
 def abandoned_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE_ID, USER
-from tillstream.sources.catalog import read_table, read_topic, stream_table
+from tillstream.sources.catalog import read_table, read_topic, stream_backlog, stream_table
 from tillstream.sources.workspace import stored, work_folder
 from tillstream.streaming.change_router import RoutedChanges, start_change_router
 from tillstream.streaming.entry_enrichment import EnrichedEntries, start_entry_enrichment
@@ -21,7 +21,7 @@ def change_route_stream(spark: SparkSession, data_dir: str, output: str | None =
     output = output or work_folder(spark, "change-router")
     routed = RoutedChanges(spark, output)
     start_change_router(
-        stream_table(spark, data_dir, "db_messages"),
+        stream_backlog(spark, data_dir, "db_messages"),
         partial(read_table, spark, data_dir, "route_config"),
         routed,
         f"{output}/checkpoint",

@@ -10,7 +10,7 @@ from tillstream.functions.values import or_zero
 from tillstream.plans.defaults import MIDDAY, REPORT_DAY
 from tillstream.reports import audience, dashboard
 from tillstream.schemas import MESSAGE_ID
-from tillstream.sources.catalog import read_table, read_topic, stream_table
+from tillstream.sources.catalog import read_table, read_topic, stream_backlog, stream_table
 from tillstream.sources.topics import FolderTopics
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming.daily_active import (
@@ -50,7 +50,7 @@ def raw_log_to_dau_dashboard(
     output = output or work_folder(spark, "activity-chain")
     topics = FolderTopics(spark, f"{output}/topics")
     start_log_publisher(
-        stream_table(spark, data_dir, "log_messages"),
+        stream_backlog(spark, data_dir, "log_messages"),
         topics,
         f"{output}/publisher_checkpoint",
         AVAILABLE_NOW,

@@ -8,14 +8,14 @@ from tillstream.models.segments import segment_buyers
 from tillstream.operators.shape import money_as_double
 from tillstream.plans.defaults import REPORT_DAY
 from tillstream.reports.sales import buyer_profiles
-from tillstream.sources.catalog import read_orders, read_table
+from tillstream.sources.catalog import read_orders, read_table, read_topic
 
 
 def display_click_model(
     spark: SparkSession, data_dir: str, first_scored_day: str = "2024-01-22"
 ) -> DataFrame:
     """The click chance of later impressions, learned from the earlier ones."""
-    return propensity.click_chances(read_table(spark, data_dir, "log_messages"), first_scored_day)
+    return propensity.click_chances(read_topic(spark, data_dir, "log_messages"), first_scored_day)
 
 
 def next_day_return_model(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:

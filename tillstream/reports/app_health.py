@@ -26,25 +26,32 @@ def click_through(messages: DataFrame) -> DataFrame:
 
 def launch_health(messages: DataFrame) -> DataFrame:
     """Error rate, launch time and skipped opening ads per app version and system."""
-    records = app_log.parse_records(messages.select("msg_value").distinct(), ["start"])
+    records = app_log.parse_records(messages, ["start"]).where(F.col("common").isNotNull())
     launched = app_log.has_section("start")
     loading_ms = integer_or_zero(F.col("start.loading_time"))
     saw_ad = launched & F.col("start.open_ad_id").isNotNull()
     skipped = integer_or_zero(F.col("start.open_ad_skip_ms")) > 0
+    facts = records.select(
+        app_log.text_digest(),
+        or_label("common.vc").alias("version_code"),
+        or_label("common.os").alias("operate_system"),
+        F.col("err").isNotNull().alias("failed"),
+        launched.alias("launched"),
+        F.when(launched & (loading_ms > 0), loading_ms).alias("loading_ms"),
+        saw_ad.alias("saw_ad"),
+        (saw_ad & skipped).alias("skipped_ad"),
+    )
     return (
-        records.where(F.col("common").isNotNull())
-        .groupBy(
-            or_label("common.vc").alias("version_code"),
-            or_label("common.os").alias("operate_system"),
-        )
+        facts.distinct()
+        .groupBy("version_code", "operate_system")
         .agg(
             F.count("*").alias("records"),
-            F.count("err").alias("errors"),
-            (F.count("err") / F.count("*")).alias("error_rate"),
-            F.count_if(launched).alias("launches"),
-            F.avg(F.when(launched & (loading_ms > 0), loading_ms)).alias("mean_loading_ms"),
-            F.count_if(saw_ad).alias("ads"),
-            F.count_if(saw_ad & skipped).alias("ads_skipped"),
+            F.count_if("failed").alias("errors"),
+            (F.count_if("failed") / F.count("*")).alias("error_rate"),
+            F.count_if("launched").alias("launches"),
+            F.avg("loading_ms").alias("mean_loading_ms"),
+            F.count_if("saw_ad").alias("ads"),
+            F.count_if("skipped_ad").alias("ads_skipped"),
         )
     )
 

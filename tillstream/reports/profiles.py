@@ -28,7 +28,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     itself = field(F.col("name"), F.col("section"))
     arrived_ms = F.unix_millis("arrived_at")
     return (
-        messages.withColumn("body", json_object("msg_value", ANY_OBJECT))
+        messages.withColumn("body", json_object("msg_value", ANY_OBJECT, variant_first=True))
         .withColumn("table_name", or_label(F.try_element_at("body", F.lit("table")).try_cast(TEXT)))
         .select("topic", "table_name", "arrived_at", F.explode("body").alias("name", "section"))
         .select("topic", "table_name", "arrived_at", F.inline(F.concat(F.array(itself), inner)))

@@ -185,14 +185,15 @@ def enrich_entries(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     source_options: SourceOptions = None,
+    changes_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Append each entry in the raw log with its user as the raw change topic had them on arrival.
 
-    ``source_options`` apply to the log alone, because the changes must never lag behind it.
+    Put no limit on a batch in ``changes_options``: the changes must never lag behind the log.
     """
     return start_entry_enrichment(
         open_messages(spark, source, source_options),
-        open_messages(spark, changes),
+        open_messages(spark, changes, changes_options),
         Dimensions.in_folder(spark, dimensions).users,
         EnrichedEntries(spark, output),
         checkpoint,
@@ -210,7 +211,7 @@ def keep_documents(
     buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
-    """Keep a movie collection, empty or loaded once from a table, from Parquet files of requests."""
+    """Apply Parquet files of requests to a movie collection that starts empty or from a table."""
     collection = Collection(spark, output, buckets=buckets)
     if initial is not None:
         collection.documents.load_once(spark.read.schema(schemas.MOVIE).parquet(initial))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.operators.shape import partition_count
+from tillstream.sources.workspace import task_slots
 
 INPUTS = {
     "log_messages": schemas.MESSAGE,
@@ -66,3 +67,14 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, by its declared schema."""
     return stream_files(spark, table_path(data_dir, name), INPUTS[name])
+
+
+def stream_backlog(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_task: int = 512 * 2**20
+) -> DataFrame:
+    """The same in batches that the cluster can cache, so that a failure costs one of them.
+
+    A table's files need not be in arrival order, so this suits jobs that take rows in any order.
+    """
+    limit = str(bytes_per_task * task_slots(spark))
+    return stream_files(spark, table_path(data_dir, name), INPUTS[name], maxBytesPerTrigger=limit)

@@ -20,7 +20,7 @@ class FixedSettings:
         return unquote(markers[0].removeprefix(f"{name}=")) if markers else None
 
     def require(self, **settings: object) -> None:
-        """Record those that are new, and raise ``ValueError`` if one has another value on record."""
+        """Record those that are new, and raise ``ValueError`` if one differs from its record."""
         for name, value in settings.items():
             recorded = self.recorded(name)
             if recorded is None:

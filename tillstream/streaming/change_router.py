@@ -118,7 +118,8 @@ def start_change_router(
     """
 
     def route(batch: DataFrame, write_id: str) -> None:
-        with cached(changes.classify(spread_messages(batch), read_routes())) as classified:
+        classified = changes.classify(spread_messages(batch), read_routes())
+        with cached(changes.without_routine_text(classified)) as classified:
             if not classified.count():
                 return
             for_dimensions = changes.dimension_messages(classified)

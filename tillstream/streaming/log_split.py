@@ -1,6 +1,6 @@
 """Splitting the raw app log into page, display, action, start and error streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,11 @@ def event_tables(spark: SparkSession, output: str) -> dict[str, AppendOnlyTable]
     }
 
 
-def _parsed(batch: DataFrame) -> DataFrame:
-    """The batch's records, holding on to a message's text only where an output shows it."""
+def _parsed(batch: DataFrame, destinations: Iterable[str]) -> DataFrame:
+    """The batch's records, with only the sections and texts that ``destinations`` may show."""
+    sections = sorted({it for name in destinations for it in EVENT_STREAMS[name].sections})
     shown = F.col("err").isNotNull() | F.col("reason").isNotNull()
-    records = parse_records(spread_messages(batch))
+    records = parse_records(spread_messages(batch), sections)
     return records.withColumn("msg_value", F.when(shown, F.col("msg_value")))
 
 
@@ -41,7 +42,7 @@ def start_log_split(
     tables = event_tables(messages.sparkSession, output)
 
     def split(batch: DataFrame, write_id: str) -> None:
-        with cached(_parsed(batch)) as records:
+        with cached(_parsed(batch, tables)) as records:
             if records.count():
                 writes = (
                     partial(table.append, EVENT_STREAMS[name].extract(records), write_id)
@@ -62,7 +63,7 @@ def start_log_publisher(
     """Split the log in the same way, but publish each event as a JSON message for other jobs."""
 
     def publish(batch: DataFrame, write_id: str) -> None:
-        with cached(_parsed(batch)) as records:
+        with cached(_parsed(batch, destinations)) as records:
             events = (event_messages(records, topic) for topic in destinations)
             topics.publish(reduce(DataFrame.unionByName, events), write_id)
 

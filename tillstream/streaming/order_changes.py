@@ -110,7 +110,8 @@ def start_order_intake(
 
     def route(batch: DataFrame, write_id: str) -> None:
         classified = changes.classify(spread_messages(batch), routes)
-        with cached(classified.withColumns({"id": row_id, "outcome": outcome})) as classified:
+        classified = classified.withColumns({"id": row_id, "outcome": outcome})
+        with cached(changes.without_routine_text(classified)) as classified:
             for_dimensions = changes.dimension_messages(classified)
             output.dimensions.recover()
             known = output.dimensions.read().unionByName(for_dimensions.drop("op"))

@@ -16,7 +16,7 @@ from tillstream.operators.shape import conform, one_row
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.settings import FixedSettings
 from tillstream.sources.tables import AppendOnlyTable
-from tillstream.sources.workspace import cached, is_local
+from tillstream.sources.workspace import cached, task_slots
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job, state_store_settings
 from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
@@ -31,10 +31,7 @@ def balanced_lanes(spark: SparkSession) -> int:
     More lanes divide a huge order further but multiply every header. With a few lines per order,
     and a third of all lines in one, the two costs meet at the square root of the number of tasks.
     """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if is_local(spark):
-        tasks = min(tasks, spark.sparkContext.defaultParallelism)
-    return max(_FEWEST_LANES, isqrt(tasks))
+    return max(_FEWEST_LANES, isqrt(task_slots(spark)))
 
 
 def _join_settings(spark: SparkSession, emits_when_idle: bool) -> dict[str, str]:

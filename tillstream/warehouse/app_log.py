@@ -15,6 +15,7 @@ from tillstream.functions.json_text import (
     json_object,
     may_mention,
 )
+from tillstream.operators.ranking import first_per_key
 from tillstream.schemas import FLAG, INT, LONG, MESSAGE_ID, TEXT, record, texts
 
 # The names under which consumers know the outputs of the log.
@@ -176,20 +177,21 @@ def rejects(records: DataFrame, *keep: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventStream:
-    """One of the outputs that the log is split into."""
+    """One of the outputs that the log is split into, and the ``sections`` that it is made from."""
 
     extract: Callable[..., DataFrame]
     schema: StructType
+    sections: Sequence[str] = ()
 
 
 _IN_PAGE = record(MESSAGE_ID, record(pos=INT), schemas.DEVICE, schemas.PAGE)
 
 EVENT_STREAMS = {
-    PAGE_TOPIC: EventStream(pages, record(MESSAGE_ID, schemas.PAGE_VIEW)),
-    DISPLAY_TOPIC: EventStream(displays, record(_IN_PAGE, DISPLAY, ts=LONG)),
-    ACTION_TOPIC: EventStream(actions, record(_IN_PAGE, ACTION, ts=LONG)),
+    PAGE_TOPIC: EventStream(pages, record(MESSAGE_ID, schemas.PAGE_VIEW), ["page"]),
+    DISPLAY_TOPIC: EventStream(displays, record(_IN_PAGE, DISPLAY, ts=LONG), ["page", "displays"]),
+    ACTION_TOPIC: EventStream(actions, record(_IN_PAGE, ACTION, ts=LONG), ["page", "actions"]),
     START_TOPIC: EventStream(
-        starts, record(MESSAGE_ID, schemas.DEVICE, START, ts=LONG, has_page=FLAG)
+        starts, record(MESSAGE_ID, schemas.DEVICE, START, ts=LONG, has_page=FLAG), ["page", "start"]
     ),
     ERROR_TOPIC: EventStream(errors, record(MESSAGE_ID, err=TEXT, raw=TEXT)),
     REJECTS: EventStream(rejects, schemas.REJECTED_MESSAGE),
@@ -224,21 +226,25 @@ def decode_page_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def without_resent_messages(messages: DataFrame) -> DataFrame:
-    """Each distinct message text once, under the lowest partition and offset that carried it."""
-    first = messages.groupBy("msg_value").agg(F.min(F.struct(*MESSAGE_ID.names)).alias("first"))
-    return first.select("first.*", "msg_value")
+def text_digest() -> Column:
+    """The SHA-256 of a message, which tells resends apart without shuffling the text itself."""
+    return F.unhex(F.sha2("msg_value", 256)).alias("digest")
+
+
+def without_resent_records(records: DataFrame) -> DataFrame:
+    """Each distinct message text's record, under the lowest partition and offset that had it."""
+    return first_per_key(records.select("*", text_digest()), ["digest"], MESSAGE_ID.names)
 
 
 def impressions(messages: DataFrame) -> DataFrame:
     """The impressions of all distinct messages, ``clicked`` if their record clicks that item."""
-    records = records_mentioning(without_resent_messages(messages), "displays", "page", "actions")
+    records = records_mentioning(messages, "displays", "page", "actions")
     clicks = F.filter("actions", lambda action: action["action_id"] == "click")
 
     def hits_display(click: Column) -> Column:
         same_item = click["item"] == F.col("display_item")
         return same_item & (click["item_type"] == F.col("display_item_type"))
 
-    shown = displays(records.withColumn("clicks", clicks), "clicks")
+    shown = displays(without_resent_records(records.withColumn("clicks", clicks)), "clicks")
     clicked = F.exists("clicks", hits_display).eqNullSafe(True)
     return shown.withColumn("clicked", clicked).drop("clicks")

@@ -88,9 +88,9 @@ def classify(messages: DataFrame, routes: DataFrame) -> DataFrame:
     name the destinations, if any; a missing id bars a change from its dimension only.
     """
     change = F.col("change")
-    parsed = messages.withColumn(
-        "change", json_object("msg_value", record(type=TEXT, table=TEXT, data=ANY_OBJECT))
-    ).select(
+    shape = record(type=TEXT, table=TEXT, data=ANY_OBJECT)
+    envelope = json_object("msg_value", shape, variant_first=True)
+    parsed = messages.withColumn("change", envelope).select(
         *ARRIVAL_ORDER,
         "msg_value",
         change.isNull().alias("malformed"),
@@ -154,6 +154,12 @@ def dimension_messages(changes: DataFrame) -> DataFrame:
     return _routed(changes, "dimension")
 
 
+def without_routine_text(changes: DataFrame) -> DataFrame:
+    """Classified messages made smaller for caching: only quarantined ones keep their text."""
+    is_quarantined = F.col("outcome").isin(*QUARANTINED_OUTCOMES)
+    return changes.withColumn("raw", F.when(is_quarantined, F.col("raw")))
+
+
 def quarantined(changes: DataFrame) -> DataFrame:
     """The classified messages that need a person's attention, with their text and the reason."""
     return changes.where(F.col("outcome").isin(*QUARANTINED_OUTCOMES)).select(

@@ -77,7 +77,7 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 def dated_orders(headers: DataFrame, *columns: str, days: DayRange = DayRange()) -> DataFrame:
     """The distinct headers created at a real time within ``days``, with their ``create_date``."""
-    in_range = days.covers(F.substring("create_time", 1, 10)) & is_time_text("create_time")
+    in_range = days.covers_text("create_time") & is_time_text("create_time")
     return distinct_headers(with_day_and_hour(headers.where(in_range)), "create_date", *columns)
 
 
