@@ -11,7 +11,8 @@ class BatchReport:
     """One finished batch.
 
     ``late_rows`` were behind a watermark and were taken for replays. If there are more of them than
-    the source replays, run a backfill.
+    the source replays, run a backfill. ``input_rows`` counts reads, so a job that scans its batch
+    twice, as the unpaid-order alerts do, shows each row twice.
     """
 
     batch_no: int
