@@ -11,7 +11,7 @@ from tests.odd_tables import odd_tables
 from tests.parallel import start_marked_tests
 from tests.rows import DataFolder
 from tillstream.session import local_session
-from tillstream.streaming.runner import ROCKSDB, STATE_STORE
+from tillstream.sources.catalog import BATCH_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        STATE_STORE: ROCKSDB,
         # Many tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -37,10 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def spread_spark(spark: SparkSession) -> SparkSession:
     """A session that plans a few rows as it would many: in several tasks, without broadcasts.
 
-    It also uses the other state store, and the other mode of casts and arithmetic.
+    It also uses the other mode of casts and arithmetic.
     """
     session = spark.newSession()
-    session.conf.unset(STATE_STORE)
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -48,16 +46,31 @@ def spread_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A session whose plans cut a backlog into batches of one file."""
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    return session
+
+
+def supplied_folder(name: str) -> str:
+    """One of the data folders that come with the tests."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the supplied data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The supplied data folder that has enough rows to measure estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,8 @@ from tillstream.plans import (
     sales_sql,
     traffic,
     traffic_sql,
+    whole_warehouse,
+    whole_warehouse_sql,
 )
 
 STATEMENTS = {
@@ -64,6 +66,8 @@ STATEMENTS = {
     orders.order_amount_reconciliation: orders_sql.ORDER_AMOUNT_RECONCILIATION,
     orders.order_pairing_waits: orders_sql.ORDER_PAIRING_WAITS,
     orders.net_revenue_by_day: orders_sql.NET_REVENUE_BY_DAY,
+    whole_warehouse.whole_warehouse_stream: whole_warehouse_sql.WHOLE_WAREHOUSE_STREAM,
+    whole_warehouse.deleted_user_erasure: whole_warehouse_sql.DELETED_USER_ERASURE,
     sales.stats_by_item_gender: sales_sql.STATS_BY_ITEM_GENDER,
     sales.stats_by_item_age: sales_sql.STATS_BY_ITEM_AGE,
     sales.item_amount_top_buckets: sales_sql.ITEM_AMOUNT_TOP_BUCKETS,
@@ -89,6 +93,7 @@ STATEMENTS = {
     traffic.keyword_sales: traffic_sql.KEYWORD_SALES,
     traffic.keyword_relevance_rank: traffic_sql.KEYWORD_RELEVANCE_RANK,
     movies.movie_requests_apply_stream: movies_sql.MOVIE_REQUESTS_APPLY_STREAM,
+    movies.movie_live_reads_stream: movies_sql.MOVIE_LIVE_READS_STREAM,
     movies.movie_bulk_upsert: movies_sql.MOVIE_BULK_UPSERT,
     movies.movie_partial_update: movies_sql.MOVIE_PARTIAL_UPDATE,
     movies.movie_update_by_query: movies_sql.MOVIE_UPDATE_BY_QUERY,

@@ -15,6 +15,7 @@ from tillstream.plans import changes, daily_active, movies, orders, sales
 from tillstream.schemas import MOVIE
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse.activity import daily_active_table
+from tillstream.warehouse.erasure import PERSONAL_FIELDS, erase_users
 from tillstream.warehouse.orders import OrderTables
 
 pytestmark = side_by_side
@@ -34,6 +35,30 @@ def test_an_activity_backfill_replaces_only_its_days(spark, data, output):
     assert values(spark.read.parquet(f"{output}/daily_active"), "user_gender") == [None, None, "M"]
 
 
+def test_a_backfill_of_the_streamed_table_keeps_users_and_provinces(spark, odd_dir, output):
+    attributes = "dt", "mid", "ts", "user_gender", "province_name"
+    streamed = values(daily_active.dau_table_stream(spark, odd_dir, output=output), *attributes)
+    daily_active.dau_backfill(spark, odd_dir, output=output)
+    rebuilt = daily_active_table(spark, f"{output}/daily_active").read().where("msg_partition < 0")
+    assert set(values(rebuilt, *attributes)) <= set(streamed)
+    assert any(values(rebuilt, "province_name"))
+
+
+def test_erasure_leaves_no_trace_in_any_file_and_other_days_alone(spark, data, output):
+    data.deliver(user_info=[{"id": 7, "gender": "F", "birthday": "2000-01-01"}])
+    first = [view("a", ms(days=day, hours=9), user_id=user) for day, user in enumerate(["7", "7", "007"])]
+    # The second day's row is replaced by one of another user, but is still in a file.
+    for views in (first, [view("a", ms(days=1), user_id="8")]):
+        daily_active.dau_table_stream(spark, data.deliver(page_log=views), output=output)
+    table = daily_active_table(spark, f"{output}/daily_active")
+    untouched = table.read(["2024-01-17"]).inputFiles()
+    assert erase_users(table, spark.range(7, 8)) == ["2024-01-15", "2024-01-16"]
+    assert erase_users(table, spark.range(7, 8)) == []
+    in_files = spark.read.parquet(*map(str, Path(table.folder.path).glob("**/dt=*/*.parquet")))
+    assert values(in_files, *PERSONAL_FIELDS) == [(it, None, None) for it in (None, "007", "8")]
+    assert table.read(["2024-01-17"]).inputFiles() == untouched
+
+
 def test_stream_and_backfill_agree_on_the_days_of_a_zone(spark, data, output):
     zone, day = "Asia/Shanghai", "2024-01-15"
     data.deliver(page_log=[view("a", ms(hours=hour)) for hour in (-9, -8, 1)])

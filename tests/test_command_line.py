@@ -80,6 +80,8 @@ def test_raw_changes_to_item_sales_and_details(run, catch_up, data):
     assert ask("item-sales", by="gender") == [{"name": "女", "value": 0.2}]
     assert [band["value"] for band in ask("item-sales", by="age")] == [0, 0.2, 0]
     assert ask("item-sales", by="age", text="?") == []
+    by_age = [{"rank_no": 1, "user_age": 24, "line_count": 2, "amount": 0.2}]
+    assert ask("item-buckets", field="user_age") == by_age
     assert ask("item-sales", by="age", day="2030-01-01") == []
 
     pages = [ask("item-details", page_no=number, page_size=1) for number in (1, 2, 3)]
@@ -109,7 +111,7 @@ def test_the_general_router_feeds_the_order_join(spark, run, catch_up, data, out
     assert values(wide, "detail_id", "user_gender") == [(0, "M"), (1, "M"), (2, "M")]
 
 
-def test_a_service_reports_each_batch_with_the_rows_that_came_too_late(run, data, output):
+def test_a_service_reports_each_batch_and_keeps_rows_that_are_days_late(spark, run, data, output):
     def reports_after(arrival):
         number = arrival.day
         data.deliver(
@@ -118,10 +120,51 @@ def test_a_service_reports_each_batch_with_the_rows_that_came_too_late(run, data
         )
         sources = {"headers": data.table("order_info"), "lines": data.table("order_detail")}
         places = {"dimensions": data.path, "output": output, "checkpoint": f"{output}/checkpoint"}
-        printed = run("keep-order-wide", interval="available-now", lanes=2, **sources, **places)
-        return [(it["batch_no"], it["late_rows"]) for it in map(json.loads, printed.splitlines())]
+        printed = run("keep-order-wide", interval="available-now", **sources, **places)
+        return [(it["batch_no"], it["input_rows"]) for it in map(json.loads, printed.splitlines())]
 
-    assert [reports_after(at(days=day)) for day in (5, 6, 0)] == [[(0, 0)], [(1, 0)], [(2, 2)]]
+    assert [reports_after(at(days=day)) for day in (5, 6, 0)] == [[(0, 2)], [(1, 2)], [(2, 2)]]
+    assert values(spark.read.parquet(f"{output}/wide"), "detail_id") == [15, 20, 21]
+
+
+def test_the_jobs_of_the_warehouse_run_together_or_alone(run, catch_up, data):
+    kinds = {"order_info": "fact", "order_detail": "fact", "user_info": "dim"}
+    entry = {"common": {"mid": "a", "uid": "1"}, "page": {}, "ts": ms()}
+    data.deliver(
+        log_messages=[message(entry)],
+        db_messages=order_messages(),
+        route_config=[{"table_name": table, "kind": kind} for table, kind in kinds.items()],
+    )
+    tables = {"log": "log_messages", "changes": "db_messages", "routes": "route_config"}
+    sources = {option: data.table(name) for option, name in tables.items()}
+    for jobs, devices in (("router,orders,daily_active", 0), ("log,daily_active", 1)):
+        kept = catch_up("run-warehouse", jobs=jobs, dimensions=data.path, **sources)
+        active = json.loads(run("active-devices", table=f"{kept}/daily_active", day=DAY))
+        assert active["dauTotal"] == devices
+    question = {"table": f"{kept}/orders", "text": "zuvo", "day": DAY, "by": "gender"}
+    assert json.loads(run("item-sales", **question)) == [{"name": "女", "value": 0.2}]
+
+    tables = {"daily_active": f"{kept}/daily_active", "orders": f"{kept}/orders"}
+    for days in ([DAY], []):
+        erased = json.loads(run("erase-deleted-users", changes=sources["changes"], **tables))
+        assert erased == dict.fromkeys(tables, days)
+    assert json.loads(run("item-sales", **question)) == []
+
+
+def test_a_collection_is_read_between_its_edits(run, catch_up, data):
+    def ask(command, **options):
+        kept = catch_up("keep-documents", source=data.table("movie_requests"))
+        return json.loads(run(command, collection=kept, **options))
+
+    film = {"op": "put", "name": "Red Sea", "score": 7.0, "actor_list": [{"name": "Ada"}]}
+    data.deliver(movie_requests=[{**film, "request_no": no, "id": str(no)} for no in (1, 2)])
+    assert ask("get-document", document_id="1")["actor_list"] == [{"name": "Ada"}]
+    edits = [{"op": "delete", "id": "1"}, {"op": "update", "id": "2", "score": 9.0}]
+    data.deliver(movie_requests=[{**edit, "request_no": no} for no, edit in enumerate(edits, 3)])
+    assert ask("get-document", document_id="1") is None
+    found = ask("search-documents", text="sea", min_score=8)
+    assert (found["total"], found["hits"][0]["highlight"]) == (1, "Red <em>Sea</em>")
+    assert ask("rank-actors") == [{"rank_no": 1, "actor": "Ada", "movie_count": 1, "avg_score": 9}]
 
 
 def test_the_list_of_jobs_names_every_command():
@@ -143,6 +186,8 @@ def test_a_plan_takes_its_parameters_and_saves_its_result(spark, run, data, outp
         ("active-devices", {"day": "2024-02-30"}),
         ("item-sales", {"day": DAY, "text": "tea", "by": "height"}),
         ("item-details", {"day": DAY, "text": "tea", "page_no": 0}),
+        ("item-details", {"day": DAY, "text": "tea", "page_size": 10**6}),
+        ("item-buckets", {"day": DAY, "text": "tea", "field": "height"}),
     ],
 )
 def test_a_senseless_question_is_refused(run, output, command, options):

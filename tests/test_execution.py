@@ -15,8 +15,6 @@ from tillstream.reports import app_health, dashboard
 from tillstream.sources import workspace
 from tillstream.sources.catalog import read_orders, read_table
 from tillstream.sources.tables import KeyedTable
-from tillstream.streaming.order_join import balanced_lanes
-from tillstream.streaming.runner import ROCKSDB, STATE_STORE, state_store_settings
 from tillstream.warehouse.activity import daily_active_table
 from tillstream.warehouse.dimensions import Dimensions
 from tillstream.warehouse.orders import wide_orders
@@ -54,7 +52,8 @@ def test_first_entries_are_filtered_in_the_scan_and_thinned_before_the_shuffle(
 
 
 def test_a_day_of_orders_is_filtered_in_the_scan(spark, odd_dir, explain):
-    pushed = "".join(re.findall("PushedFilters: .*", explain(sales.detail_by_item(spark, odd_dir))))
+    plan = explain(sales.stats_by_item_age(spark, odd_dir))
+    pushed = "".join(re.findall("PushedFilters: .*", plan))
     assert "GreaterThanOrEqual(create_time,2024-01-15)" in pushed
     assert "LessThanOrEqual(create_time,2024-01-15 23:59:59)" in pushed
 
@@ -72,9 +71,10 @@ def test_each_message_is_parsed_once_and_inside_the_jvm(spark, odd_dir, explain)
     assert "Python" not in plan
 
 
-def test_a_page_of_hits_needs_no_full_sort(spark, odd_dir, explain):
+def test_a_page_of_hits_needs_no_full_sort_and_no_second_join(spark, odd_dir, explain):
     plan = explain(sales.detail_by_item(spark, odd_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert "order_detail" not in plan and "order_info" not in plan
 
 
 def test_no_dimension_is_broadcast_unless_spark_finds_it_small(spread_spark, odd_dir, explain):
@@ -129,13 +129,3 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(cluster_session({}))
-
-
-def test_a_cluster_keeps_state_on_disk_unless_it_chose_another_store():
-    assert state_store_settings(cluster_session({}))[STATE_STORE] == ROCKSDB
-    assert state_store_settings(cluster_session({STATE_STORE: "its.own.Store"})) == {}
-
-
-@pytest.mark.parametrize(("tasks", "lanes"), [("8", 4), ("400", 20), ("4096", 64)])
-def test_a_larger_cluster_shares_a_huge_order_among_more_tasks(tasks, lanes):
-    assert balanced_lanes(cluster_session({"spark.sql.shuffle.partitions": tasks})) == lanes

@@ -129,7 +129,10 @@ def test_highlighting_marks_each_token_of_the_whole_text(evaluate):
 def test_only_one_whole_json_object_is_parsed(evaluate):
     shape = record(name=TEXT, inner=texts("name"))
     broken = ['{"name": "a"} x', '{"name": "a"}}', '{"name": "a"', "[{}]", "{'name': 1}", "1", " "]
+    broken += ['{},"x":1', "{},{}", '{},"whole":true}garbage', '{},{"seal":""}]}', '{}],"x":[{}']
     parsed = {
+        '{"name": 12.0}': ("12.0", None),
+        '{"name": 12.0, "inner": "wrong shape"}': ("12.0", None),
         ' {"name": 12, "other": [1]}\n': ("12", None),
         '{"inner": "wrong shape", "name": "kept"}': ("kept", None),
         '{"inner": {}}': (None, (None,)),
@@ -146,6 +149,12 @@ def test_an_object_of_free_shape_keeps_its_numbers_and_nulls(spark):
     assert canonical_json(rows.select(F.to_json("parsed.data")).first()[0]) == canonical_json(data)
 
 
+def test_a_member_keeps_every_number_as_it_was_written(evaluate):
+    data = f'{{"a":[1.2345678901234567891e5,1e400,-0.10,7],"b":{"9" * 50},"c":"say \\"1.5, \\\\"}}'
+    message = f'{{"long": "{"x 1.5, " * 50_000}", "data": {data}, "after": 2.5 }}'
+    assert evaluate(lambda text: json_text.exact_member(text, "data"), [message]) == {message: data}
+
+
 def test_unreadable_integers_are_zero(evaluate):
     numbers = {"-12": -12, **dict.fromkeys(["1.5", "1e3", "n/a", "", str(2**63), None], 0)}
     assert evaluate(json_text.integer_or_zero, numbers) == numbers

@@ -1,6 +1,7 @@
 """Each model beats a plain baseline on rows that it has not seen, and cannot see its answers."""
 
 from collections import Counter, defaultdict
+from collections.abc import Container
 from decimal import Decimal
 from random import Random
 
@@ -165,20 +166,51 @@ def test_model_takes_odd_or_no_rows_and_is_blind_to_answers(spark, two_futures,
         )
 
 
-def test_a_planted_outage_and_rush_are_the_only_anomalies(spark, data):
+def steady_shop(hours: range, silent: Container[int] = (), rush: int | None = None) -> dict:
+    """Views and orders that arrive as they happen, with no views in the ``silent`` hours."""
     random, views, headers = Random(6), [], []
-    for hour in range(-7 * 24, 24):
-        usual = 60 if 8 <= hour % 24 < 20 else 12
-        devices = 0 if hour == 10 else usual + random.randrange(-3, 4)
-        views += [view(str(no), ms(hours=hour), channel="web") for no in range(devices)]
+    for hour in hours:
+        usual, when = 60 if 8 <= hour % 24 < 20 else 12, {"arrived_at": at(hours=hour)}
+        devices = 0 if hour in silent else usual + random.randrange(-3, 4)
+        views += [view(str(no), ms(hours=hour), channel="web", **when) for no in range(devices)]
         created = f"{at(hours=hour):%Y-%m-%d %H:%M:%S}"
-        for _ in range(60 if hour == 3 else usual // 3):
+        for _ in range(60 if hour == rush else usual // 3):
             order = {"province_id": 1, "total_amount": Decimal(random.randrange(90, 110))}
-            headers.append(header(len(headers), create_time=created, **order))
-    hours = predictions.traffic_anomaly_detection(
-        spark, data.deliver(page_log=views, order_info=headers)
-    )
-    assert {(*row[:4], row.anomaly) for row in hours.collect() if row.anomaly} == {
+            headers.append(header(len(headers), create_time=created, **order, **when))
+    return {"page_log": views, "order_info": headers}
+
+
+def anomalies(spark, data_dir: str, **options: str) -> set[tuple]:
+    hours = predictions.traffic_anomaly_detection(spark, data_dir, **options)
+    return {(*row[:4], row.anomaly) for row in hours.collect() if row.anomaly}
+
+
+def test_a_planted_outage_and_rush_are_the_only_anomalies(spark, data):
+    assert anomalies(spark, data.deliver(**steady_shop(range(-7 * 24, 24), [10], rush=3))) == {
         ("channel_views", "web", "2024-01-15", "10", "drop"),
         ("province_sales", "1", "2024-01-15", "03", "spike"),
     }
+
+
+def test_a_run_at_noon_flags_no_later_hour_unless_told_that_it_is_later(spark, data):
+    data.deliver(**steady_shop(range(-7 * 24, 13)))
+    data.deliver(page_log=[view("fast clock", ms(hours=18), channel="web", arrived_at=at(hours=11))])
+    assert anomalies(spark, data.path) == set()
+    assert {it[3] for it in anomalies(spark, data.path, as_of="2024-01-15T15:30:00Z")} == {"13", "14"}
+
+
+@pytest.mark.parametrize("days", [1, 9])
+def test_an_outage_is_flagged_however_long_it_has_been_going_on(spark, data, days):
+    shop = steady_shop(range(-21 * 24, days * 24 + 1), silent=range(days * 24 + 1))
+    flagged = anomalies(spark, data.deliver(**shop))
+    assert len(flagged) == days * 24
+    assert {(it[0], it[4]) for it in flagged} == {("channel_views", "drop")}
+
+
+def test_the_models_learn_from_days_long_past(spark, data):
+    long_ago = [view(mid, ms(days=-day)) for day in range(50, 60) for mid in ("loyal", str(day))]
+    data.deliver(page_log=[*long_ago, view("loyal", ms()), view("new", ms())])
+    chances = dict(predictions.next_day_return_model(spark, data.path).drop("returned").collect())
+    assert chances["loyal"] > chances["new"]
+    hours = predictions.hourly_dau_forecast(spark, data.path, day="2024-01-15").collect()
+    assert sum(hour.forecast for hour in hours) == pytest.approx(2)

@@ -12,7 +12,6 @@ from tests.parallel import side_by_side
 from tests.rows import frame, values
 from tillstream.operators import ordered
 from tillstream.operators.baskets import frequent_sets, top_partners
-from tillstream.operators.copies import thin_copies
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.ranking import page_of
 from tillstream.operators.shape import conform
@@ -62,8 +61,9 @@ def test_scan_equals_a_loop_over_each_key(spread_spark, key):
     assert_same_rows(scanned.collect(), map(expected, rows))
 
 
-def test_as_of_join_takes_the_last_version_not_after_each_row(spread_spark):
-    asked, versions = skewed_rows(2), [("a", None, 99), *skewed_rows(3, size=80)]
+@pytest.mark.parametrize("changes", [20, 200])
+def test_as_of_join_takes_the_last_version_not_after_each_row(spread_spark, changes):
+    asked, versions = skewed_rows(2), [("a", None, 99), *skewed_rows(3, changes)]
     joined = as_of_join(
         frame(spread_spark, "key string, at long, ignored long", asked).drop("ignored"),
         frame(spread_spark, "key string, since long, value long", versions),
@@ -88,12 +88,10 @@ def test_lookup_keeps_rows_with_null_or_unknown_keys(spread_spark):
     assert values(lookup(rows, table, "id")) == [(None, None), (1, "one"), (1, "one"), (2, None)]
 
 
-def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(spark):
-    key = F.when(F.col("id") % 3 > 0, 2**62 + F.col("id"))
-    rows = spark.range(30_000, numPartitions=2).select(key.alias("key"))
-    kept = Counter(values(thin_copies(rows, "key")))
-    assert 1 <= kept.pop(None) <= 4
-    assert kept == {2**62 + number: 1 for number in range(30_000) if number % 3}
+def test_a_deep_page_is_numbered_like_a_shallow_one(spread_spark):
+    page = page_of(spread_spark.range(50_000), [F.desc("id")], 10_001, 3, "hit_no")
+    assert page.dtypes == [("id", "bigint"), ("hit_no", "int")]
+    assert values(page) == [(19_997, 30_003), (19_998, 30_002), (19_999, 30_001)]
 
 
 def test_pages_are_disjoint_and_cover_all_rows(spark):
@@ -143,3 +141,18 @@ def test_frequent_sets_equal_counting_all_subsets(spread_spark):
     expected = [(list(subset), count) for subset, count in subsets.items() if count >= 5]
     assert max(len(subset) for subset, _ in expected) > 3
     assert_same_rows(frequent_sets(baskets_of(spread_spark, baskets), 5).collect(), expected)
+
+
+def test_frequent_sets_of_many_large_overlapping_baskets(spread_spark):
+    random = Random(5)
+    baskets = [sorted(random.sample(range(600), 130)) for _ in range(70)]
+    holders = {(item,): {no for no, it in enumerate(baskets) if item in it} for item in range(600)}
+    expected, level = [], holders
+    while level := {items: held for items, held in level.items() if len(held) >= 10}:
+        expected += [(list(items), len(held)) for items, held in level.items()]
+        level = {
+            (*items, item): held & holders[item,]
+            for items, held in level.items()
+            for item in range(items[-1] + 1, 600)
+        }
+    assert_same_rows(frequent_sets(baskets_of(spread_spark, baskets), 10).collect(), expected)

@@ -5,12 +5,13 @@ from pyspark.errors import DateTimeException
 
 from tests.compare import assert_same_table, run_sql
 from tests.parallel import side_by_side
-from tests.rows import at, change, header, line, ms, values, view
+from tests.rows import at, change, header, line, message, ms, values, view
 from tests.statements import STATEMENTS
 from tillstream import monitors, services
 from tillstream.operators.shape import money_as_double
 from tillstream.plans import app_log, changes, daily_active, movies, orders, sales, traffic
 from tillstream.sources.catalog import table_path
+from tillstream.streaming.entry_enrichment import EnrichedEntries
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.warehouse.app_log import PAGE_TOPIC
 
@@ -89,33 +90,79 @@ def test_unpaired_orders_are_reported_once_their_wait_is_over(spark, data, outpu
         order_detail=[line(30, 3, arrived_at=later)],
     )
     sources = data.table("order_info"), data.table("order_detail")
-    reported = catch_up(spark, monitors.watch_unpaired_orders, output, *sources)
+    reported = catch_up(spark, monitors.watch_unpaired_orders, output, *sources, disorder_hours=1)
     assert values(spark.read.parquet(f"{reported}/rows"), "side", "row_id") == [("header", 1)]
+    services.declare_complete(spark, reported, "2024-01-19T00:00:01Z")
+    catch_up(spark, monitors.watch_unpaired_orders, output, *sources)
+    assert values(spark.read.parquet(f"{reported}/rows"), "row_id") == [1, 2, 30]
 
 
 def test_entries_are_enriched_from_the_two_raw_topics(spark, odd_dir, output):
-    topics = (table_path(odd_dir, name) for name in ("log_messages", "db_messages"))
-    kept = catch_up(spark, services.enrich_entries, output, *topics, odd_dir)
+    topics = [table_path(odd_dir, name) for name in ("log_messages", "db_messages")]
+    kept = catch_up(spark, services.enrich_entries, output, *topics, odd_dir, disorder_hours=0)
+    services.declare_complete(spark, kept)
+    catch_up(spark, services.enrich_entries, output, *topics, odd_dir)
     assert_stores_result_of(spark, changes.entry_live_dimension_lookup, odd_dir, f"{kept}/entries")
 
 
 def test_a_collection_is_loaded_and_then_edited(spark, odd_dir, output):
     requests, initial = (table_path(odd_dir, name) for name in ("movie_requests", "movies"))
-    kept = catch_up(spark, services.keep_documents, output, requests, initial=initial, buckets=2)
+    kept = catch_up(spark, services.keep_documents, output, requests, initial=initial)
+    services.compact_table(spark, kept, "documents")
     assert_stores_result_of(spark, movies.movie_requests_apply_stream, odd_dir, f"{kept}/documents")
 
 
-def test_the_order_join_resumes_only_in_the_lanes_where_its_rows_wait(spark, data, output):
-    def join(**options):
-        sources = data.table("order_info"), data.table("order_detail"), data.path
-        return catch_up(spark, services.keep_order_wide, output, *sources, **options)
+def test_an_entry_is_held_until_the_changes_have_been_read_past_it(spark, data, output):
+    def genders_after(**delivery):
+        data.deliver(**delivery)
+        sources = data.table("log_messages"), data.table("db_messages"), data.path
+        kept = catch_up(spark, services.enrich_entries, output, *sources, disorder_hours=0)
+        return values(EnrichedEntries(spark, kept).entries.read(), "user_gender")
 
-    data.deliver(order_info=[header(1)])
-    join(lanes=2)
-    data.deliver(order_detail=[line(number, 1) for number in range(20)])
-    with pytest.raises(ValueError, match="lanes=2"):
-        join(lanes=3)
-    assert values(spark.read.parquet(f"{join()}/wide"), "detail_id") == list(range(20))
+    def entries(*days):
+        return [message({"common": {"uid": "1"}, "page": {}}, arrived_at=at(days=it)) for it in days]
+
+    def becomes(gender, day):
+        return [change("user_info", "update", at(days=day), id=1, gender=gender)]
+
+    assert genders_after(log_messages=entries(2, 9), db_messages=becomes("a", 0)) == []
+    assert genders_after(db_messages=becomes("b", 2)) == []
+    assert genders_after(db_messages=becomes("c", 4)) == ["b"]
+    assert genders_after(log_messages=entries(1)) == ["a", "b"]
+
+
+def test_the_first_insert_of_an_order_wins_however_much_later_the_second_comes(spark, data, output):
+    def statuses_after(*messages):
+        data.deliver(db_messages=messages)
+        sources = data.table("db_messages"), data.table("route_config")
+        facts = f"{catch_up(spark, services.route_changes, output, *sources)}/facts"
+        topics = f"{facts}#DWD_ORDER_INFO_I", f"{facts}#DWD_ORDER_DETAIL_I"
+        kept = catch_up(spark, services.keep_order_wide, output, *topics, data.path)
+        return values(spark.read.parquet(f"{kept}/wide"), "detail_id", "order_status")
+
+    def inserted(hour, status):
+        fields = {"id": 1, "order_status": status, "create_time": "2024-01-15 00:00:00"}
+        yield change("order_info", "insert", at(hours=hour), **fields)
+        yield change("order_detail", "insert", at(hours=hour), id=hour, order_id=1)
+
+    routes = [{"table_name": it, "kind": "fact"} for it in ("order_info", "order_detail")]
+    data.deliver(route_config=routes)
+    statuses_after(*inserted(2, "second"), *inserted(1, "first"))
+    assert statuses_after(*inserted(3, "third")) == [(1, "first"), (2, "first"), (3, "first")]
+    assert len(statuses_after(*inserted(100, "fourth"))) == 3
+
+
+def test_the_router_takes_its_lists_from_a_single_file(spark, small_dir, output):
+    sources = (table_path(small_dir, name) for name in ("db_messages", "route_config"))
+    routed = catch_up(spark, services.route_changes, output, *sources)
+    assert "DWD_ORDER_INFO_I" in values(spark.read.parquet(f"{routed}/facts"), "topic")
+
+
+def test_the_order_join_resumes_only_with_the_wait_that_it_began_with(spark, data, output):
+    sources = data.table("order_info"), data.table("order_detail"), data.path
+    catch_up(spark, services.keep_order_wide, output, *sources, wait_hours=2)
+    with pytest.raises(ValueError, match="wait_hours=2"):
+        catch_up(spark, services.keep_order_wide, output, *sources)
 
 
 def test_the_daily_active_table_keeps_the_first_real_zone_it_is_given(spark, data, output):

@@ -3,6 +3,7 @@
 import json
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -103,10 +104,10 @@ def test_the_router_quarantines_bad_changes_with_text_and_reason(spark, data, ou
     ]
 
 
-def test_a_backlog_out_of_order_is_routed_in_bounded_batches(spark, data, output):
+def test_a_backlog_out_of_order_is_routed_in_bounded_batches(spark, file_by_file, data, output):
     for hour in (2, 3, 1):
         data.deliver(db_messages=[change("sku", "update", at(hours=hour), id=1, hour=hour)])
-    backlog = stream_backlog(spark, data.path, "db_messages", bytes_per_task=1)
+    backlog = stream_backlog(file_by_file, data.path, "db_messages")
     routes, routed = routes_of(spark, ("sku", "dim")), RoutedChanges(spark, output)
     router = start_change_router(backlog, lambda: routes, routed, f"{output}/state", AVAILABLE_NOW)
     assert sum(report.input_rows > 0 for report in follow(router)) == 3
@@ -181,8 +182,10 @@ def test_stage_counts_are_reported_for_every_batch(spark, data, output):
     first = [view("a", ms()), view("a", ms()), view(None, ms()), view("b", ms(), last_page_id="")]
     for views in (first, [view("a", ms()), view("b", ms())]):
         daily_active.dau_stage_counts(spark, data.deliver(page_log=views), output)
-    reports = values(FirstArrivals(spark, output).stage_counts.read(), "batch", *STAGES)
-    assert [report[1:] for report in reports] == [(4, 3, 1), (2, 2, 1)]
+        daily_active.dau_table_stream(spark, data.path, output=f"{output}/kept")
+    of_table = services.active_stages(spark, f"{output}/kept/daily_active")
+    for reports in (FirstArrivals(spark, output).stage_counts.read(), of_table):
+        assert [it[1:] for it in values(reports, "batch", *STAGES)] == [(4, 3, 1), (2, 2, 1)]
 
 
 def test_either_side_of_an_order_waits_across_restarts(spark, data, output):
@@ -208,7 +211,8 @@ def test_a_wait_ends_only_when_both_streams_have_passed_it(spark, data, output):
     expired, later = ExpiredOrders(spark, output), at(days=3)
     streams = (stream_table(spark, data.path, name) for name in ("order_info", "order_detail"))
     data.deliver(order_info=[header(1), header(2, arrived_at=later)], order_detail=[line(10, None)])
-    with running(start_expired_orders(*streams, expired, f"{output}/state", AT_ONCE)) as catch_up:
+    job = start_expired_orders(*streams, expired, f"{output}/state", AT_ONCE, disorder_hours=1)
+    with running(job) as catch_up:
         catch_up()
         assert values(expired.rows.read(), "row_id") == []
         data.deliver(order_detail=[line(30, 3, arrived_at=later)])
@@ -239,6 +243,42 @@ def test_a_late_view_bridges_two_sessions_over_midnight(spark, data, output):
     assert sessions_after(0, 30) == [(ms(minutes=-30), 3)]
 
 
+def test_a_late_view_finds_a_session_that_ends_days_after_it(spark, data, output):
+    for minutes in (range(0, 5000, 25), [1]):
+        data.deliver(page_log=[view("a", ms(minutes=minute)) for minute in minutes])
+        sessions = traffic.device_sessions_stream(spark, data.path, output)
+    assert values(sessions, "views") == [201]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        orders.order_wide_stream,
+        daily_active.dau_table_stream,
+        traffic.page_traffic_windows_stream,
+        traffic.trending_products_stream,
+        traffic.device_sessions_stream,
+    ],
+)
+def test_a_batch_opens_no_file_of_the_distant_past(spark, data, output, plan):
+    def deliver(day):
+        product = {"page_id": "product", "page_item_type": "sku_id", "page_item": "1"}
+        time = {"arrived_at": at(days=day), "create_time": f"{at(days=day):%Y-%m-%d %H:%M:%S}"}
+        data.deliver(
+            page_log=[view("a", ms(days=day), **product)],
+            order_info=[header(day, **time)],
+            order_detail=[line(day, day, **time)],
+        )
+        plan(spark, data.path, output=output)
+        return {it for it in Path(output).rglob("*=*/*.parquet") if it.parent.name != "part=0"}
+
+    old_files = deliver(-10)
+    for path in old_files:
+        # Deliberately ruined, so that opening it fails the batch.
+        path.write_bytes(b"not Parquet")
+    assert set() < old_files < deliver(0)
+
+
 def test_an_update_of_an_absent_document_goes_to_the_side_output(spark, data, output):
     requests = [
         {"request_no": number, "op": op, "id": "1", "name": f"name {number}"}

@@ -17,8 +17,10 @@ from tests.parallel import side_by_side
 from tests.rows import at
 from tests.statements import STATEMENTS
 from tillstream.plans import app_log, changes, daily_active, movies, orders, sales, traffic
+from tillstream.plans.whole_warehouse import whole_warehouse_stream
 
 STREAMS = [
+    whole_warehouse_stream,
     app_log.log_split_stream,
     changes.change_route_stream,
     changes.entry_live_dimension_lookup,
@@ -30,6 +32,7 @@ STREAMS = [
     orders.order_current_state,
     orders.unpaid_order_alerts_stream,
     movies.movie_requests_apply_stream,
+    movies.movie_live_reads_stream,
     daily_active.daily_first_entry_stream,
     daily_active.dau_stage_counts,
     traffic.device_sessions_stream,
@@ -37,7 +40,11 @@ STREAMS = [
     traffic.trending_products_stream,
     sales.sales_running_total_stream,
 ]
-WHILE_MORE_COMES = {orders.order_join_expired_stream: {"input_is_complete": False}}
+WHILE_MORE_COMES = dict.fromkeys(
+    [orders.order_join_expired_stream, changes.entry_live_dimension_lookup],
+    {"input_is_complete": False},
+)
+IN_ANY_ORDER = [orders.order_wide_stream, *WHILE_MORE_COMES]
 CRASH = "a crash made up for the test"
 
 
@@ -126,3 +133,30 @@ def test_restarts_crashes_and_replays_change_nothing(spark, data, output, odd_di
     forget_last_commits(Path(output))
     stored = plan(spark, data.path, output=output)
     assert_same_table(stored.toArrow(), run_sql(STATEMENTS[plan], odd_dir))
+
+
+@side_by_side
+@pytest.mark.parametrize("plan", IN_ANY_ORDER)
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_no_row_is_lost_for_being_read_late(file_by_file, data, output, odd_dir, plan, newest_first):
+    tables = odd_tables()
+    arriving = {name: tables.pop(name) for name in list(tables) if "arrived_at" in tables[name][0]}
+    if newest_first:
+        parts = [{name: part[name] for name in arriving} for part in reversed(deliveries())]
+    else:
+        parts = [{name: rows[start::3] for name, rows in arriving.items()} for start in range(3)]
+    data.deliver(**tables, **parts[0])
+    plan(file_by_file, data.path, output=output, **WHILE_MORE_COMES.get(plan, {}))
+    for part in parts[1:]:
+        data.deliver(**part)
+    stored = plan(file_by_file, data.path, output=output)
+    assert_same_table(stored.toArrow(), run_sql(STATEMENTS[plan], odd_dir))
+
+
+@side_by_side
+@pytest.mark.parametrize("lagging", ["log_messages", "db_messages"])
+def test_either_raw_topic_may_lag_the_other(spark, data, output, odd_dir, lagging):
+    data.deliver(**{name: rows for name, rows in odd_tables().items() if name != lagging})
+    for part in deliveries():
+        stored = whole_warehouse_stream(spark, data.deliver(**{lagging: part[lagging]}), output=output)
+    assert_same_table(stored.toArrow(), run_sql(STATEMENTS[whole_warehouse_stream], odd_dir))

@@ -27,8 +27,8 @@ def rows(spark):
     return lambda *given: frame(spark, SCHEMA, given)
 
 
-def daily_table(spark, path: str, buckets: int = 1) -> KeyedTable:
-    return KeyedTable(spark, path, SCHEMA, ["dt", "id"], "dt", buckets)
+def daily_table(spark, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, SCHEMA, ["dt", "id"], "dt")
 
 
 def files(folder: str) -> set[Path]:
@@ -51,6 +51,8 @@ def test_a_rewrite_that_lost_its_day_halfway_is_finished_later(spark, rows, outp
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "_overwrite", lose_the_day)
         daily.upsert(rows((MONDAY, "changed", 2)))
+        daily.rewrite([MONDAY])
+    assert values(daily.read(), "id", "value") == [("changed", 2), ("kept", 1)]
     daily.upsert(rows((MONDAY, "changed", 2)))
     daily.upsert(rows((MONDAY, "changed", 3)))
     daily.recover()
@@ -91,10 +93,10 @@ def test_a_missing_table_or_day_has_no_rows(spark, rows, output):
 
 
 @side_by_side
-def test_only_the_days_of_changed_rows_are_rewritten(spark, rows, output):
+def test_a_merge_rewrites_no_file_and_a_repeated_one_adds_none(spark, rows, output):
     daily = daily_table(spark, output)
     daily.upsert(rows((MONDAY, "a", 1), (TUESDAY, "a", 1), (WEDNESDAY, "a", 1)))
-    untouched = files(f"{output}/dt={MONDAY}") | files(f"{output}/dt={TUESDAY}")
+    untouched = files(output)
     change = rows((TUESDAY, "b", 2), (WEDNESDAY, "a", None))
     daily.upsert(change)
     written = files(output)
@@ -104,29 +106,32 @@ def test_only_the_days_of_changed_rows_are_rewritten(spark, rows, output):
 
 
 @side_by_side
-def test_a_changed_row_costs_one_bucket(spark, rows, output):
-    KeyedTable(spark, output, SCHEMA, ["id"], buckets=4).upsert(
-        rows(*((MONDAY, str(number), 0) for number in range(40)))
-    )
+def test_one_changed_row_of_many_costs_one_row(spark, output):
+    many = spark.range(100_000).withColumn("value", F.lit(0))
+    table = KeyedTable(spark, output, many.schema, ["id"])
+    table.upsert(many)
     before = files(output)
-    reopened = KeyedTable(spark, output, SCHEMA, ["id"])
-    reopened.upsert(rows((MONDAY, "7", 1)))
-    assert len(before - files(output)) == 1
-    assert values(reopened.read(), "value") == [0] * 39 + [1]
+    table.upsert(spark.range(7, 8).withColumn("value", F.lit(1)))
+    assert before < files(output)
+    assert spark.read.parquet(*map(str, files(output) - before)).count() == 1
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (100_000, 1)
 
 
 @side_by_side
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_merges_end_like_edits_of_a_dictionary(spark, rows, output, buckets):
-    table = daily_table(spark, output, buckets)
+@pytest.mark.parametrize(("seed", "divide_by"), [(1, "dt"), (3, None)])
+def test_merges_end_like_edits_of_a_dictionary(spark, rows, output, seed, divide_by):
+    table = KeyedTable(spark, output, SCHEMA, ["dt", "id"], divide_by)
     keys = [(dt, name) for dt in (MONDAY, "a:b/c=%20 ", None) for name in ("a", "", None)]
-    random, expected = Random(buckets), {}
+    random, expected = Random(seed), {}
     for _ in range(4):
         batch = {key: random.choice([-1, -1, 1, 2, None]) for key in random.sample(keys, 6)}
         table.upsert(rows(*((*key, it) for key, it in batch.items())), delete_if=F.col("value") < 0)
         expected = {key: it for key, it in (expected | batch).items() if it != -1}
         assert {row[:2]: row[2] for row in values(table.read())} == expected
         assert table.read().count() == len(expected)
+    table.rewrite(table.divisions())
+    assert {row[:2]: row[2] for row in values(table.read())} == expected
+    assert spark.read.parquet(output).count() == len(expected)
 
 
 @side_by_side
@@ -145,7 +150,8 @@ def test_a_reader_starts_over_when_its_files_are_replaced(spark, rows, output):
     @reread_if_replaced
     def read_during_a_write():
         listed = daily.read([MONDAY])
-        daily.upsert(rows((MONDAY, "a", 2)))
+        if values(listed, "value") == [1]:
+            daily.overwrite(rows((MONDAY, "a", 2)))
         return values(listed, "value")
 
     assert read_during_a_write() == [2]
@@ -162,14 +168,15 @@ def test_initial_rows_do_not_come_back_once_deleted(spark, rows, output):
 
 
 @side_by_side
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_an_overwrite_replaces_exactly_its_range_of_days(spark, rows, output, buckets):
-    table = daily_table(spark, output, buckets)
+def test_an_overwrite_replaces_exactly_its_range_of_days(spark, rows, output):
+    table = daily_table(spark, output)
     table.overwrite(rows(*product([MONDAY, TUESDAY, WEDNESDAY], "abcd", [1])))
+    table.upsert(rows((TUESDAY, "a", 5), (WEDNESDAY, "a", 5)))
     monday = files(f"{output}/dt={MONDAY}")
     table.overwrite(rows((TUESDAY, "z", 2)), DayRange(TUESDAY, WEDNESDAY))
     assert values(table.read([TUESDAY, WEDNESDAY])) == [(TUESDAY, "z", 2)]
     assert files(f"{output}/dt={MONDAY}") == monday
+    assert values(spark.read.parquet(output), "id") == [*"abcdz"]
 
 
 @side_by_side

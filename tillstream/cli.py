@@ -20,12 +20,24 @@ from tillstream.plans import (
     profiles,
     sales,
     traffic,
+    whole_warehouse,
 )
 from tillstream.session import build_session, local_session
 from tillstream.sources.topics import SourceOptions
 from tillstream.streaming.progress import follow
 
-_PLANS = (app_log, changes, daily_active, orders, sales, traffic, movies, predictions, profiles)
+_PLANS = (
+    app_log,
+    changes,
+    daily_active,
+    orders,
+    whole_warehouse,
+    sales,
+    traffic,
+    movies,
+    predictions,
+    profiles,
+)
 
 
 def commands() -> Iterator[Callable[..., object]]:
@@ -81,7 +93,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as refusal:
         parser.error(str(refusal))
     if isinstance(result, StreamingQuery):
-        for report in follow(result):
+        result = (result,)
+    if isinstance(result, tuple):
+        for report in follow(*result):
             print(json.dumps(asdict(report)), flush=True)
     elif not isinstance(result, DataFrame):
         print(json.dumps(result, ensure_ascii=False))

@@ -1,13 +1,14 @@
 """Reading untrusted JSON messages by a declared schema, and writing rows back as JSON."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.functions.values import column, or_zero
-from tillstream.schemas import FLAG, TEXT, record
+from tillstream.schemas import TEXT, record
 
 # An object of free shape. Its numbers keep up to 38 digits instead of passing through a double.
 ANY_OBJECT = T.MapType(TEXT, T.VariantType())
@@ -26,38 +27,75 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# A word that no sender can know.
+_SECRET = f"x{uuid4().hex}"
+# From where the last match ended: all up to the next bare number that is no short integer, and it.
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
-def json_object(
-    text: Column | str, schema: T.StructType | T.MapType, variant_first: bool = False
-) -> Column:
+
+def json_object(text: Column | str, schema: T.StructType, variant_first: bool = False) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     A part whose shape differs from ``schema`` is null and the rest is kept. Declare numbers as
     text and convert them with :func:`typed_fields`, so that quoted ones are read as well.
 
-    Spark's parsers stop after the first value, so the text is framed and counts only if the end
-    of the frame is reached. Messages that do not fit the schema take a second parse through a
-    variant, which tells a wrong shape from broken syntax. Where most of a message is kept as
-    ``ANY_OBJECT``, it is quicker to try the ``variant_first``. The result is a one-row generator:
-    later filters cannot be pushed into it, and each message is parsed once.
+    Messages that do not fit the schema take a second parse through a variant, which tells a wrong
+    shape from broken syntax; their fractions are quoted for it, so that ``12.0`` stays no integer.
+    To keep the numbers in an ``ANY_OBJECT``, try the ``variant_first`` on the text as it is. The
+    result is a one-row generator: later filters cannot be pushed into it, and each message is
+    parsed once.
     """
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    frame = record(body=schema, whole=FLAG)
-    quick = F.from_json(framed, record(frame, misfit=TEXT), _STRICT_JSON)
-    careful = F.try_variant_get(F.try_parse_json(framed), "$", frame.simpleString())
+    frame = record(**{_SECRET: T.ArrayType(record(schema, seal=TEXT))})
+    quick = F.from_json(_framed(text), record(frame, misfit=TEXT), _STRICT_JSON)
+
+    def careful(json: Column | str) -> Column:
+        return F.try_variant_get(F.try_parse_json(_framed(json)), "$", frame.simpleString())[_SECRET]
 
     def settle(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), parsed.dropFields("misfit")).otherwise(careful)
+        return F.when(parsed["misfit"].isNull(), parsed[_SECRET]).otherwise(careful(_quoted(text)))
 
-    def body(parsed: Column) -> Column:
-        return F.when(parsed["whole"], parsed["body"])
+    def body(values: Column) -> Column:
+        return F.when(F.get(values, 1)["seal"] == _SECRET, F.get(values, 0).dropFields("seal"))
 
     settled = F.transform(F.array(quick), settle)
     if variant_first:
-        settled = F.array(F.coalesce(careful, settled[0]))
+        settled = F.array(F.coalesce(careful(text), settled[0]))
     return F.explode(F.transform(settled, body))
 
 
+def json_value(text: Column | str) -> Column:
+    """Text that is exactly one JSON value as a variant, else null; a one-row generator as above."""
+
+    def body(frame: Column) -> Column:
+        is_sealed = F.try_variant_get(frame, f"$.{_SECRET}[1].seal", "string") == _SECRET
+        return F.when(is_sealed, F.try_variant_get(frame, f"$.{_SECRET}[0]", "variant"))
+
+    return F.explode(F.transform(F.array(F.try_parse_json(_framed(text))), body))
+
+
+def _framed(text: Column | str) -> Column:
+    """Spark's parsers stop after one value, so the text counts only if a seal comes right after."""
+    return F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"seal":"{_SECRET}"}}]}}'))
+
+
+def _quoted(text: Column | str, mark: str = "") -> Column:
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{mark}$2"')
+
+
+def exact_member(text: Column | str, name: str) -> Column:
+    """The JSON of an object inside a valid message, with every number just as it was written."""
+    member = F.from_json(_quoted(text, _SECRET), record(**{name: TEXT}))[name]
+    return F.regexp_replace(member, f'"{_SECRET}([^"]*+)"', "$1")
+
+
+def may_lose_digits(text: Column | str) -> Column:
+    """A cheap test that fails only if a variant holds every number in ``text`` exactly."""
+    return column(text).rlike("[0-9](?:[eE]|[0-9]{18})")
+
+
 def may_mention(text: Column | str, word: str) -> Column:
     """A cheap test that fails only if no JSON string in ``text`` can be ``word``."""
     # ASCII letters, digits and underscores have no other escape than the one by number.

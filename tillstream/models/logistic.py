@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.sources.workspace import cached
@@ -21,16 +21,18 @@ def with_chance(
     label: str,
     output: str,
     penalty: float = 1.0,
+    weight: Column | float = 1.0,
 ) -> DataFrame:
     """Add to ``rows`` the chance of ``label``, strictly between 0 and 1, learned from ``examples``.
 
     Text features are hashed, so the model has a fixed size and values it never saw are harmless.
-    ``penalty`` is the precision of a normal prior on each weight: it fades as examples grow in
-    number. Without examples of both outcomes every row gets the smoothed base rate.
+    ``penalty`` is the precision of a normal prior on each coefficient: it fades as the examples'
+    total ``weight`` grows. Without examples of both outcomes every row gets the smoothed rate.
     """
     tally = examples.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(
-        F.count("*").alias("_weight")
+        F.sum(F.lit(weight)).alias("_weight")
     )
+    tally = tally.where(F.col("_weight") > 0)
     with cached(tally):
         outcomes = dict(tally.groupBy("_label").sum("_weight").collect())
         size = sum(outcomes.values())

@@ -14,8 +14,6 @@ from tillstream.warehouse.app_log import impressions
 from tillstream.warehouse.orders import distinct_headers
 
 _DEEP_IN_LIST = 10
-_HISTORY_DAYS = 28
-_TRAINING_DAYS = 7
 _HELD_OUT_EVERY = 5
 _NEUTRAL_BUYERS = 2
 
@@ -39,38 +37,37 @@ def click_chances(messages: DataFrame, first_scored_day: str) -> DataFrame:
     return scored.select(*identity, "click_chance")
 
 
-def return_chances(views: DataFrame, day: str) -> DataFrame:
+def return_chances(views: DataFrame, day: str, half_life_days: float = 14) -> DataFrame:
     """For each device active on ``day``, the chance that it is back the next day, and if it was.
 
-    The model learns from the days of the week before, whose next days are all known by then.
+    All earlier days shape the devices' habits and serve as examples, each half as much as the one
+    ``half_life_days`` after it.
     """
     today = day_start_ms(day) // DAY_MS
-    first_day = today - _TRAINING_DAYS - _HISTORY_DAYS
     active = (
-        entries(views.where(F.col("ts").between(first_day * DAY_MS, (today + 2) * DAY_MS - 1)))
+        entries(views.where(F.col("ts") < (today + 2) * DAY_MS))
         .groupBy("mid", F.floor(F.col("ts") / DAY_MS).alias("day"))
         .agg(F.count_distinct("ts").alias("visits"))
     )
-    days = Window.partitionBy("mid").orderBy("day")
-    history = days.rangeBetween(1 - _HISTORY_DAYS, 0)
-    known_for = F.col("day") - F.min("day").over(history) + 1
+    days, daily_fade = Window.partitionBy("mid").orderBy("day"), 0.5 ** (1 / half_life_days)
+    weight = F.pow(daily_fade, today - F.col("day"))
+
+    def faded_sum(value: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(value * weight).over(days), weight), value)
+
+    known_for = F.col("day") - F.min("day").over(days) + 1
+    faded_days = (1 - F.pow(daily_fade, known_for)) / (1 - daily_fade)
     features = {
-        "regularity": F.count("*").over(history) / (known_for + 2),
-        "visits_per_day": F.log(F.sum("visits").over(history) / (known_for + 2)),
+        "regularity": faded_sum(F.lit(1)) / (faded_days + 2),
+        "visits_per_day": F.log(faded_sum(F.col("visits")) / (faded_days + 2)),
         "last_week": F.count("*").over(days.rangeBetween(-6, 0)) / 7,
         "day_before": F.count("*").over(days.rangeBetween(-1, -1)),
         "novelty": 1 / known_for,
     }
     returned = F.count("*").over(days.rangeBetween(1, 1)) > 0
-    habits = checkpointed(
-        active.withColumns({**features, "returned": returned}).where(
-            F.col("day").between(today - _TRAINING_DAYS, today)
-        )
-    )
-    is_today = F.col("day") == today
-    scored = with_chance(
-        habits.where(is_today), habits.where(~is_today), list(features), "returned", "return_chance"
-    )
+    habits = checkpointed(active.withColumns({**features, "returned": returned}))
+    present, past = habits.where(F.col("day") == today), habits.where(F.col("day") < today)
+    scored = with_chance(present, past, list(features), "returned", "return_chance", weight=weight)
     return scored.select("mid", "returned", "return_chance")
 
 

@@ -14,18 +14,17 @@ from tillstream.functions.dates import (
     utc_hour,
 )
 from tillstream.functions.values import or_label, or_zero, total
-from tillstream.schemas import TEXT
+from tillstream.schemas import INSTANT, LONG, PAGE_VIEW, TEXT
 from tillstream.sources.workspace import checkpointed
-from tillstream.warehouse.activity import first_entries, has_clock, without_resends
+from tillstream.warehouse.activity import first_entries, has_clock
 from tillstream.warehouse.orders import dated_orders
 
-_LEVEL_DAYS = 14
-_SHAPE_DAYS = 28
+# The median takes its weights as whole numbers, up to this one.
+_FULL_WEIGHT = 1_000_000
 # A channel's own hourly shape counts as much as the shop's once it rests on this many devices.
 _OWN_SHAPE_DEVICES = 5000
 
 _SERIES = ["measure", "segment"]
-_STRAY_DAY_SHARE = 0.05
 _MAD_TO_DEVIATION = 1.4826
 
 
@@ -33,27 +32,33 @@ def _is_weekend(day_no: Column) -> Column:
     return F.weekday(F.date_from_unix_date(day_no.try_cast("int"))) >= 5
 
 
-def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
+def forecast_active_devices(views: DataFrame, day: str, half_life_days: float = 14) -> DataFrame:
     """Per channel and hour, the devices forecast for ``day`` from earlier days, and the actual.
 
     The forecast is a daily level, times the channel's share, times the hour's share. The level is
-    the median of recent days of the same kind, weekday or weekend, which a sale day does not move.
+    the median of the days of the same kind, weekday or weekend, which a sale day does not move. All
+    earlier days count, each half as much as the one ``half_life_days`` after it.
     """
     target = day_start_ms(day) // DAY_MS
     days_ago = target - F.col("day_no")
+    weight = F.when(days_ago > 0, F.pow(0.5, days_ago / half_life_days))
     counts = checkpointed(
         first_entries(views.where(F.col("ts") < (target + 1) * DAY_MS))
         .withColumns({"day_no": F.floor(F.col("ts") / DAY_MS), "channel": or_label("channel")})
         .groupBy("day_no", "channel", "hr")
         .agg(F.count("*").alias("devices"))
-        .withColumn("recent", F.when(days_ago.between(1, _SHAPE_DAYS), F.col("devices")))
+        .withColumn("recent", weight * F.col("devices"))
     )
     same_kind = _is_weekend(F.col("day_no")) == _is_weekend(F.lit(target))
+    medians = (
+        F.percentile(devices, 0.5, F.ceil(weight * _FULL_WEIGHT))
+        for devices in (F.when(same_kind, F.col("devices")), "devices")
+    )
     level = (
-        counts.where(days_ago.between(1, _LEVEL_DAYS))
+        counts.where(days_ago > 0)
         .groupBy("day_no")
         .agg(F.sum("devices").alias("devices"))
-        .agg(F.coalesce(F.median(F.when(same_kind, F.col("devices"))), F.median("devices")))
+        .agg(F.coalesce(*medians))
     )
     hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: two_digits(hour))
     grid = (
@@ -68,7 +73,7 @@ def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
     )
     shop_shape = counts.groupBy("hr").agg(F.sum("recent").alias("in_hour"))
 
-    in_shop = counts.agg(F.sum("recent")).scalar()
+    in_shop = counts.agg(F.nullifzero(F.sum("recent"))).scalar()
     borrowed = _OWN_SHAPE_DEVICES * F.col("in_hour") / in_shop
     hour_share = (or_zero("in_cell") + borrowed) / (F.col("in_channel") + _OWN_SHAPE_DEVICES)
     forecast = level.scalar() * F.col("in_channel") / in_shop * hour_share
@@ -80,18 +85,27 @@ def forecast_active_devices(views: DataFrame, day: str) -> DataFrame:
     )
 
 
-def hourly_anomalies(views: DataFrame, headers: DataFrame, threshold: float = 4.0) -> DataFrame:
+def hourly_anomalies(
+    views: DataFrame, headers: DataFrame, threshold: float = 4.0, as_of: str | None = None
+) -> DataFrame:
     """Score every hour of each channel's views and each province's sales against its normal.
 
     The normal is the series' median at that hour of the day. ``score`` is the departure from it in
     robust standard deviations, on a square-root scale on which quiet and busy hours are equally
-    noisy. ``anomaly`` is ``spike`` or ``drop`` beyond ``threshold``, and null otherwise. Hours
-    without any row are scored too, so an outage shows.
+    noisy. ``anomaly`` is ``spike`` or ``drop`` beyond ``threshold``, and null otherwise.
+
+    Every complete hour is scored, with or without rows, from the first timely row of either input
+    up to ``as_of``, or else up to the last timely row. So an outage shows however long it lasts. A
+    row is timely if it arrived within an hour of its own time. Hours outside that period hold only
+    wrong clocks or have not ended yet; they are listed, but not ``scored``.
     """
-    series = _with_silent_hours(checkpointed(_hourly_totals(views, headers)))
+    totals = checkpointed(_hourly_totals(views, headers))
+    grid = totals.select(*_SERIES).distinct().withColumn("hour_ms", _watched_hours(totals, as_of))
+    hours = grid.withColumn("scored", F.lit(True)).join(totals, [*_SERIES, "hour_ms"], "full")
+    series = hours.fillna({"observed": 0, "scored": False})
     # From here on a series has one row per hour, whatever its traffic.
-    same_series = Window.partitionBy(*_SERIES)
-    same_hour = Window.partitionBy(*_SERIES, "hr")
+    same_series = Window.partitionBy(*_SERIES, "scored")
+    same_hour = Window.partitionBy(*_SERIES, "scored", "hr")
     # Chance alone gives the root of a sum a deviation of half the root of its typical term.
     typical_term = F.try_divide(F.sum("squares").over(same_series), F.sum("size").over(same_series))
     scattered = _MAD_TO_DEVIATION * F.median(F.abs("departure")).over(same_series)
@@ -106,25 +120,35 @@ def hourly_anomalies(views: DataFrame, headers: DataFrame, threshold: float = 4.
         series.withColumns({"dt": utc_day("hour_ms"), "hr": utc_hour("hour_ms")})
         .withColumn("expected", F.median("observed").over(same_hour))
         .withColumn("departure", root("observed") - root("expected"))
-        .withColumn("score", or_zero(F.try_divide("departure", deviation)))
-        .select(*_SERIES, "dt", "hr", "observed", "expected", "score", verdict.alias("anomaly"))
+        .withColumn("score", or_zero(F.when(F.col("scored"), F.try_divide("departure", deviation))))
+        .withColumn("anomaly", verdict)
+        .select(*_SERIES, "dt", "hr", "observed", "expected", "score", "anomaly", "scored")
     )
 
 
 def _hourly_totals(views: DataFrame, headers: DataFrame) -> DataFrame:
     """Each series' hourly sums of independent terms: one device's views, or one order's amount."""
+    arrived_ms = F.unix_millis("arrived_at")
+    timely = F.when(F.col("ts").between(arrived_ms - HOUR_MS, arrived_ms + HOUR_MS), arrived_ms)
+    span = F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
     traffic = (
-        without_resends(views.where(has_clock()))
+        views.where(has_clock())
+        .groupBy(*PAGE_VIEW.names)
+        .agg(F.min(timely).alias("first_ms"), F.max(timely).alias("last_ms"))
         .withColumns({"segment": or_label("channel"), "hour_ms": floor_ms("ts", HOUR_MS)})
         .groupBy("segment", "hour_ms", "mid")
-        .agg(F.count("*").cast("double").alias("term"))
-        .select(F.lit("channel_views").alias("measure"), "segment", "hour_ms", "term")
+        .agg(F.count("*").cast("double").alias("term"), *span)
+        .select(F.lit("channel_views").alias("measure"), "*")
+        .drop("mid")
     )
-    sales = dated_orders(headers, "province_id", "total_amount", "create_time").select(
+    orders = dated_orders(headers, "province_id", "total_amount", "create_time", "arrived_at")
+    sales = orders.withColumn("ts", text_ms("create_time")).select(
         F.lit("province_sales").alias("measure"),
         or_label(F.col("province_id").cast(TEXT)).alias("segment"),
-        floor_ms(text_ms("create_time"), HOUR_MS).alias("hour_ms"),
+        floor_ms("ts", HOUR_MS).alias("hour_ms"),
         or_zero("total_amount").cast("double").alias("term"),
+        timely.alias("first_ms"),
+        timely.alias("last_ms"),
     )
     return (
         traffic.unionByName(sales)
@@ -133,31 +157,15 @@ def _hourly_totals(views: DataFrame, headers: DataFrame) -> DataFrame:
             F.round(F.sum("term"), 2).alias("observed"),
             F.sum(F.abs("term")).alias("size"),
             F.sum(F.col("term") ** 2).alias("squares"),
-            F.count("*").alias("terms"),
+            *span,
         )
     )
 
 
-def _with_silent_hours(totals: DataFrame) -> DataFrame:
-    """Give each series a 0 for every hour without rows in the period that its measure covers.
-
-    Wrong clocks put a few rows on far-off days; such days do not stretch the period.
-    """
-    day = floor_ms("hour_ms", DAY_MS).alias("day_ms")
-    measure = Window.partitionBy("measure")
-    usual_day = F.sum(F.col("terms") ** 2).over(measure) / F.sum("terms").over(measure)
-    periods = (
-        totals.groupBy("measure", day)
-        .agg(F.sum("terms").alias("terms"))
-        .withColumn("usual_day", usual_day)
-        .where(F.col("terms") >= _STRAY_DAY_SHARE * F.col("usual_day"))
-        .withColumn("next_ms", F.lead("day_ms").over(measure.orderBy("day_ms")))
-    )
-    # A gap of up to a week between covered days is an outage; a longer one is not in the data.
-    bridged = F.when(F.col("next_ms") - F.col("day_ms") <= 8 * DAY_MS, F.col("next_ms"))
-    until = F.coalesce(bridged, F.try_add("day_ms", F.lit(DAY_MS))) - HOUR_MS
-    calendar = periods.select(
-        "measure", F.explode(F.sequence("day_ms", until, F.lit(HOUR_MS))).alias("hour_ms")
-    )
-    grid = totals.select(*_SERIES).distinct().join(calendar, "measure")
-    return grid.join(totals, [*_SERIES, "hour_ms"], "full").fillna(0, ["observed"])
+def _watched_hours(totals: DataFrame, as_of: str | None) -> Column:
+    """A generator of the start of each hour that is to be scored."""
+    end_ms = F.unix_millis(F.lit(as_of).cast(INSTANT)) if as_of else F.max("last_ms")
+    first, end = totals.agg(floor_ms(F.min("first_ms"), HOUR_MS), floor_ms(end_ms, HOUR_MS)).first()
+    if first is None or end <= first:
+        return F.explode(F.array().cast("array<long>"))
+    return F.explode(F.sequence(*(F.lit(ms).cast(LONG) for ms in (first, end - HOUR_MS, HOUR_MS))))

@@ -50,12 +50,11 @@ def watch_sessions(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     idle_minutes: int = 30,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """From page views, keep each device's sessions, which end after an idle gap."""
     views = open_views(spark, source, source_options)
-    table = sessions.session_table(spark, output, buckets)
+    table = sessions.session_table(spark, output)
     return sessions.start_sessions(views, table, checkpoint, interval, idle_minutes)
 
 
@@ -79,12 +78,11 @@ def watch_order_states(
     output: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """From the raw change topic, keep every order as it now stands, deleted ones marked."""
     messages = open_messages(spark, source, source_options)
-    current = order_changes.CurrentOrders(spark, output, buckets)
+    current = order_changes.CurrentOrders(spark, output)
     return order_changes.start_current_orders(messages, current, checkpoint, interval)
 
 
@@ -110,13 +108,21 @@ def watch_unpaired_orders(
     output: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
+    wait_hours: int = order_join.WAIT_HOURS,
+    disorder_hours: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
-    """From order headers and lines, report those that waited 24 hours in vain for a partner."""
+    """From order headers and lines, report those that waited in vain for a partner.
+
+    A wait ends when both sources have been read ``disorder_hours`` past it. Without that promise
+    about their order, waits end only by declare-complete.
+    """
     return order_join.start_expired_orders(
         open_headers(spark, headers, source_options),
         open_lines(spark, lines, source_options),
         order_join.ExpiredOrders(spark, output),
         checkpoint,
         interval,
+        wait_hours,
+        disorder_hours,
     )

@@ -1,133 +1,100 @@
-"""Exact co-occurrence counts over ``(basket, item)`` rows without repeats."""
+"""Exact co-occurrence counts over ``(basket, item)`` rows without repeats.
+
+Items are hashed into blocks, and a task counts the pairs between two blocks, its tile. Baskets of
+every size travel to the tiles as short lists, so their pairs are made where they are counted: no
+pair is shuffled, and no task makes all the pairs of a basket.
+"""
 
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.values import or_zero
 from tillstream.operators.joins import lookup
-from tillstream.operators.ranking import top_per_group, top_rows
-from tillstream.sources.workspace import checkpointed
+from tillstream.operators.ranking import top_per_group
+from tillstream.sources.workspace import stored, task_slots
 
-# Bulk baskets are told apart by the non-sign bits of one long.
-_BULK_BITS = 63
+_TILE = ["block", "other_block"]
+_TILES_PER_TASK = 4
 
 
-def top_partners(items: DataFrame, k: int, block_size: int = 128) -> DataFrame:
+def top_partners(items: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
     """For each ``item``, the ``k`` partners that share most baskets with it, and at least two.
 
     Returns ``item``, ``partner``, ``together`` and ``rank_no``; ties go to the lower partner.
-
-    The largest baskets, where nearly all possible pairs lie, are never expanded into pairs. Each
-    becomes one bit in a mask per item, and the bits that two masks share are added to the count
-    from the ordinary baskets. Those are counted in blocks of about ``block_size`` items.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > block_size)
-    bulk = top_rows(large, [F.desc("size"), "basket"], _BULK_BITS).select(
-        "basket", F.expr("shiftleft(1L, rank_no - 1)").alias("bit")
+    recurring = stored(items.groupBy("item").count().where("count >= 2").select("item"))
+    blocks = _block_count(recurring, recurring.count(), block_size)
+    tiles = _tiles(lookup(items, recurring, "item", "left_semi"), ["basket"], blocks)
+    # Baskets that are equal within a tile are paired once.
+    merged = tiles.groupBy(*_TILE, "members", "others").agg(F.count("*").alias("baskets"))
+    counted = (
+        _pairs(merged)
+        .groupBy(*_TILE, "item", "partner")
+        .agg(F.sum("baskets").alias("together"))
+        .where(F.col("together") >= 2)
     )
-    items = lookup(items, checkpointed(lookup(large, bulk, "basket")), "basket")
-    masks = items.where(F.col("bit").isNotNull()).groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    masks = checkpointed(masks)
-
-    counted = _ordinary_counts(items.where(F.col("bit").isNull()), block_size)
-    counted = lookup(lookup(counted, masks, "item"), masks.toDF("partner", "other_mask"), "partner")
-    counted = counted.select(
-        "item", "partner", (F.col("together") + or_zero(_shared_bits())).alias("together")
-    ).where(F.col("together") >= 2)
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
-    counted = counted.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "together")
-
-    candidates = (
-        counted.unionByName(_bulk_partners(masks, k))
-        .groupBy("item", "partner")
-        .agg(F.max("together").alias("together"))
-    )
-    return top_per_group(candidates, ["item"], [F.desc("together"), "partner"], k)
-
-
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
-
-
-def _ordinary_counts(items: DataFrame, block_size: int) -> DataFrame:
-    """How many baskets hold each item together with a higher partner, block against block."""
-    blocks_in_basket = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    blocks = items.groupBy(
-        "basket",
-        blocks_in_basket.alias("blocks"),
-        F.pmod(F.xxhash64("item"), blocks_in_basket).alias("block"),
-    ).agg(F.collect_list("item").alias("members"))
-    whole = blocks.where((F.col("blocks") == 1) & (F.size("members") > 1))
-    split = blocks.where(F.col("blocks") > 1).select("basket", "block", "members")
-    tiles = (
-        split.join(split.toDF("basket", "other_block", "others"), "basket")
-        .repartition("basket", "block", "other_block")
-        .select("members", "others")
-        .unionByName(whole.select("members", F.col("members").alias("others")))
-    )
-    return (
-        tiles.select(F.explode("members").alias("item"), "others")
-        .select("item", F.explode("others").alias("partner"))
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("together"))
-    )
-
-
-def _bulk_partners(masks: DataFrame, k: int) -> DataFrame:
-    """Each item's best ``k`` partners when only the bulk baskets count.
+    both_ways = counted.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "together")
+    return top_per_group(both_ways, ["item"], [F.desc("together"), "partner"], k)
 
-    Items with equal masks tie everywhere, so only the lowest ``k + 1`` of them can be anyone's
-    partner, and masks are compared in place of items. Two masks that share two bits also share one
-    after each drops its lowest bit, so the largest basket never brings masks together.
-    """
-    rest = F.col("mask").bitwiseAND(F.col("mask") - 1)
-    masks = masks.where(rest != 0)
-    classes = (
-        top_per_group(masks, ["mask"], ["item"], k + 1)
-        .groupBy("mask")
-        .agg(F.collect_list("item").alias("lowest"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(_BULK_BITS - 1))))
-        .where(F.getbit(rest, F.col("place")) == 1)
-    )
-    at_last_shared_bit = F.expr("shiftright(mask & other_mask, place) = 1")
-    offers = (
-        lookup(classes.drop("lowest"), classes.withColumnRenamed("mask", "other_mask"), "place")
-        .where(at_last_shared_bit & (_shared_bits() >= 2))
-        .select("mask", F.explode("lowest").alias("partner"), _shared_bits().alias("together"))
-    )
-    best = top_per_group(offers, ["mask"], [F.desc("together"), "partner"], k + 1)
-    paired = lookup(masks, best, "mask", "inner").where(F.col("item") != F.col("partner"))
-    return paired.select("item", "partner", "together")
 
-
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int, block_size: int = 1024) -> DataFrame:
     """Every sorted array of ``items`` that at least ``min_baskets`` ``baskets`` hold in full.
 
     Sets grow by one item per pass. Within a basket only frequent sets that differ in nothing but
     their last item are combined, so the work for a basket is bounded by the frequent sets, not by
     its size.
     """
-    occurrences = items.select("basket", F.array("item").alias("items"))
-    found = []
+    occurrences = items.select("basket", F.slice(F.array("item"), 1, 0).alias("stem"), "item")
+    found, tile = [], []
     while True:
-        counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
-        found.append(checkpointed(counts.where(F.col("baskets") >= min_baskets)))
-        size = len(found)
-        if found[-1].count() <= size:
+        counts = occurrences.groupBy(*tile, "stem", "item").agg(F.count("*").alias("baskets"))
+        frequent = stored(counts.where(F.col("baskets") >= min_baskets))
+        found.append(frequent.select(F.array_append("stem", F.col("item")).alias("items"), "baskets"))
+        if (sets := frequent.count()) <= len(found):
             return reduce(DataFrame.unionByName, found)
-        siblings = checkpointed(
-            lookup(occurrences, found[-1].select("items"), "items", "inner")
-            .groupBy("basket", F.slice("items", 1, size - 1).alias("stem"))
-            .agg(F.collect_list(F.element_at("items", size)).alias("endings"))
-            .where(F.size("endings") > 1)
-        )
-        occurrences = (
-            siblings.withColumn("lower", F.explode("endings"))
-            .withColumn("higher", F.explode("endings"))
-            .where(F.col("lower") < F.col("higher"))
-            .select("basket", F.concat("stem", F.array("lower", "higher")).alias("items"))
+        if not tile:
+            blocks, tile = _block_count(frequent, sets, block_size), _TILE
+        held = lookup(occurrences.drop(*_TILE), frequent, ["stem", "item"], "left_semi")
+        occurrences = _pairs(_tiles(held, ["basket", "stem"], blocks)).select(
+            *_TILE,
+            "basket",
+            F.array_append("stem", F.least("item", "partner")).alias("stem"),
+            F.greatest("item", "partner").alias("item"),
         )
+
+
+def _block_count(rows: DataFrame, items: int, block_size: int) -> int:
+    """Enough blocks to keep a tile's counts small, and to give every task several tiles."""
+    return max(-(-items // block_size), isqrt(2 * _TILES_PER_TASK * task_slots(rows.sparkSession)))
+
+
+def _tiles(items: DataFrame, basket: list[str], blocks: int) -> DataFrame:
+    """For every two blocks that a basket has items in, those items: ``members`` and ``others``."""
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    parts = stored(items.groupBy(*basket, block).agg(F.sort_array(F.collect_list("item")).alias("members")))
+    wanted = (
+        parts.groupBy(*basket)
+        .agg(F.collect_list("block").alias("blocks"))
+        .withColumn("block", F.explode("blocks"))
+        .select(*basket, "block", F.explode("blocks").alias("other_block"))
+        .where(F.col("block") < F.col("other_block"))
+    )
+    between = lookup(wanted, parts, [*basket, "block"], "inner")
+    other_parts = parts.toDF(*basket, "other_block", "others")
+    between = lookup(between, other_parts, [*basket, "other_block"], "inner")
+    within = parts.where(F.size("members") > 1)
+    return between.unionByName(within.withColumns({"other_block": F.col("block"), "others": F.col("members")}))
+
+
+def _pairs(tiles: DataFrame) -> DataFrame:
+    """Each pair once. The number of tasks is fixed, since few bytes can stand for many pairs."""
+    return (
+        tiles.repartition(_TILES_PER_TASK * task_slots(tiles.sparkSession), *_TILE)
+        .withColumn("item", F.explode("members"))
+        .drop("members")
+        .withColumn("partner", F.explode("others"))
+        .where((F.col("block") < F.col("other_block")) | (F.col("item") < F.col("partner")))
+    )

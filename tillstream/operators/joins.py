@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ordered import latest, scan
+from tillstream.operators.ranking import top_per_group
+from tillstream.sources.workspace import stored
+
+_RECENT_VERSIONS = 32
 
 
 def lookup(
@@ -53,16 +57,28 @@ def as_of_join(
     """Add ``values`` from the key's last version at or before each row's time, or else nulls.
 
     Times are any sortable type, unique among a key's versions; a null version time precedes all
-    others. Rows and versions are merged into one sequence, never paired, so a key with many of
-    both costs their sum. ``row_id`` lets rows of equal key and time be spread over tasks.
+    others. A plain lookup brings each row the newest few versions of its key. Only rows older than
+    all of those are merged with the versions into one sequence, so a key with many of both costs
+    their sum. ``row_id`` lets rows of equal key and time be spread over tasks.
     """
-    asking = rows.withColumns({"_time": row_time, "_asks": F.lit(True)})
     telling = versions.where(F.col(on).isNotNull()).select(
-        on,
-        version_time.alias("_time"),
-        F.lit(False).alias("_asks"),
-        F.struct(*values).alias("_version"),
+        on, version_time.alias("_time"), F.struct(*values).alias("_version")
+    )
+    recent = stored(
+        top_per_group(telling, [on], [F.desc("_time")], _RECENT_VERSIONS)
+        .groupBy(on)
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "_time", "_version"))).alias("_recent"))
     )
-    merged = asking.unionByName(telling, allowMissingColumns=True)
+    in_force = F.filter("_recent", lambda it: it["_time"].isNull() | (it["_time"] <= row_time))
+    found = lookup(rows, recent, on).withColumn("_current", F.get(in_force, 0)["_version"])
+    may_have_more = F.array_size("_recent").eqNullSafe(_RECENT_VERSIONS)
+    if (busy := recent.where(may_have_more).select(on)).isEmpty():
+        return found.select(*rows.columns, "_current.*")
+
+    is_open = F.col("_current").isNull() & may_have_more
+    asking = found.where(is_open).select(*rows.columns, row_time.alias("_time"))
+    merged = asking.unionByName(lookup(telling, busy, on, "left_semi"), allowMissingColumns=True)
+    merged = merged.withColumn("_asks", F.col("_version").isNull())
     answered = scan(merged, [on], ["_time", "_asks", *row_id], _current=latest("_version"))
-    return answered.where("_asks").select(*rows.columns, "_current.*")
+    parts = found.where(~is_open), answered.where("_asks")
+    return DataFrame.union(*(part.select(*rows.columns, "_current.*") for part in parts))

@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.ordered import running_count, scan
+from tillstream.sources.workspace import checkpointed
+
 Order = Sequence[Column | str]
 
+# As many leading rows as one task may be sent by each of the others.
+_SHALLOW_ROWS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank_no"
@@ -32,9 +38,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def top_rows(
     rows: DataFrame, order: Order, k: int, skip: int = 0, rank: str = "rank_no"
 ) -> DataFrame:
-    """The ``k`` rows that follow the first ``skip``, with their overall place in ``rank``."""
+    """The ``k`` rows that follow the first ``skip``, with their overall place in ``rank``.
+
+    For a deep page all rows are sorted and numbered by many tasks.
+    """
     if k < 0 or skip < 0:
         raise ValueError(f"cannot take {k} rows after skipping {skip}")
+    if skip + k > _SHALLOW_ROWS:
+        in_order = rows.orderBy(*order).withColumn("_rising", F.monotonically_increasing_id())
+        numbered = scan(checkpointed(in_order), [], ["_rising"], **{rank: running_count()})
+        page = numbered.where(F.col(rank).between(skip + 1, skip + k))
+        return page.select(*rows.columns, F.col(rank).cast("int"))
     leading = rows.orderBy(*order).limit(skip + k)
     numbered = leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
     return numbered.where(F.col(rank) > skip)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE_ID, USER
-from tillstream.sources.catalog import read_table, read_topic, stream_backlog, stream_table
+from tillstream.sources.catalog import read_table, read_topic, stream_backlog
 from tillstream.sources.workspace import stored, work_folder
 from tillstream.streaming.change_router import RoutedChanges, start_change_router
 from tillstream.streaming.entry_enrichment import EnrichedEntries, start_entry_enrichment
@@ -66,19 +66,24 @@ def user_dimension_history(
 
 
 def entry_live_dimension_lookup(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, input_is_complete: bool = True, output: str | None = None
 ) -> DataFrame:
-    """Enrich the stream of entry pages with each user's attributes as they stood on arrival."""
+    """Enrich the stream of entry pages with each user's attributes as they stood on arrival.
+
+    The tables' files may be in any order, so entries are held until the input is declared complete.
+    """
     output = output or work_folder(spark, "entry-enrichment")
     enriched = EnrichedEntries(spark, output)
-    start_entry_enrichment(
-        stream_table(spark, data_dir, "log_messages"),
-        stream_table(spark, data_dir, "db_messages"),
+    start = partial(
+        start_entry_enrichment,
+        stream_backlog(spark, data_dir, "log_messages"),
+        stream_backlog(spark, data_dir, "db_messages"),
         read_table(spark, data_dir, "user_info"),
         enriched,
         f"{output}/checkpoint",
         AVAILABLE_NOW,
-    ).awaitTermination()
+    )
+    enriched.clock.catch_up(start, input_is_complete)
     return enriched.entries.read()
 
 

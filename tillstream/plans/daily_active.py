@@ -9,8 +9,14 @@ from tillstream.functions.dates import UTC_ZONE, DayRange, parse_day, previous_d
 from tillstream.functions.values import or_zero
 from tillstream.plans.defaults import MIDDAY, REPORT_DAY
 from tillstream.reports import audience, dashboard
-from tillstream.schemas import MESSAGE_ID
-from tillstream.sources.catalog import read_table, read_topic, stream_backlog, stream_table
+from tillstream.schemas import ARRIVAL
+from tillstream.sources.catalog import (
+    backlog_options,
+    read_table,
+    read_topic,
+    stream_backlog,
+    stream_table,
+)
 from tillstream.sources.topics import FolderTopics
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming.daily_active import (
@@ -33,14 +39,14 @@ def dau_table_stream(
     output = output or work_folder(spark, "daily-active")
     table = activity.daily_active_table(spark, f"{output}/daily_active")
     start_daily_active(
-        stream_table(spark, data_dir, "page_log"),
+        stream_backlog(spark, data_dir, "page_log"),
         partial(Dimensions.in_folder, spark, data_dir),
         table,
         f"{output}/checkpoint",
         AVAILABLE_NOW,
         ages_on,
     ).awaitTermination()
-    return table.read().drop(*MESSAGE_ID.names)
+    return table.read().drop(*ARRIVAL.names)
 
 
 def raw_log_to_dau_dashboard(
@@ -59,8 +65,9 @@ def raw_log_to_dau_dashboard(
 
     table = activity.daily_active_table(spark, f"{output}/daily_active")
     read_dimensions = partial(Dimensions.in_folder, spark, data_dir)
+    pages = topics.subscribe(app_log.PAGE_TOPIC, **backlog_options(spark))
     start_daily_active(
-        app_log.decode_page_messages(topics.subscribe(app_log.PAGE_TOPIC)),
+        app_log.decode_page_messages(pages),
         read_dimensions,
         table,
         f"{output}/daily_active_checkpoint",
@@ -80,14 +87,18 @@ def dau_backfill(
     zone: str = UTC_ZONE,
     output: str | None = None,
 ) -> DataFrame:
-    """Rebuild days of the daily-active table from the page history and the raw log together."""
+    """Rebuild days of the daily-active table from the page history and the raw log together.
+
+    A table that already holds users and provinces is always enriched.
+    """
     output = output or work_folder(spark, "daily-active")
     table = activity.daily_active_table(spark, f"{output}/daily_active")
+    enrich = enrich or activity.is_enriched(table)
     records = app_log.records_mentioning(read_topic(spark, data_dir, "log_messages"), "page")
     activity.rebuild_daily_active(
         table,
         read_table(spark, data_dir, "page_log"),
-        app_log.pages(records),
+        app_log.pages(records, "arrived_at"),
         days=DayRange(first_day, last_day),
         dimensions=Dimensions.in_folder(spark, data_dir) if enrich else None,
         ages_on=ages_on,
@@ -130,8 +141,8 @@ def daily_first_entry_stream(
 def dau_stage_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per day, the views, entries and first entries that the stream's batches reported."""
     output = output or work_folder(spark, "first-arrivals")
-    reports = _first_arrivals(stream_table(spark, data_dir, "page_log"), output).stage_counts.read()
-    return reports.groupBy("dt").agg(*(F.sum(stage).alias(stage) for stage in STAGES))
+    reports = _first_arrivals(stream_backlog(spark, data_dir, "page_log"), output).stage_counts
+    return reports.read().groupBy("dt").agg(*(F.sum(stage).alias(stage) for stage in STAGES))
 
 
 def dau_state_restore(

@@ -17,10 +17,7 @@ def _movies_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_requests")
 
 
-def movie_requests_apply_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Keep a stored copy of the collection up to date from the request stream, and return it."""
+def _edited_collection(spark: SparkSession, data_dir: str, output: str | None) -> Collection:
     output = output or work_folder(spark, "movies")
     collection = Collection(spark, output)
     collection.documents.load_once(read_table(spark, data_dir, "movies"))
@@ -28,7 +25,36 @@ def movie_requests_apply_stream(
     start_document_edits(
         requests, collection, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
-    return collection.documents.read()
+    return collection
+
+
+def movie_requests_apply_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep a stored copy of the collection up to date from the request stream, and return it."""
+    return _edited_collection(spark, data_dir, output).documents.read()
+
+
+def movie_live_reads_stream(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = "red sea",
+    min_score: float = 5.0,
+    start: int = 0,
+    k: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """Answer each get as the collection stood in its turn, and search it after the last edit."""
+    collection = _edited_collection(spark, data_dir, output)
+    gets = collection.answers.read().select(
+        F.lit("get").alias("kind"),
+        "request_no",
+        *MOVIE.names,
+        F.lit(None).cast("string").alias("highlight"),
+        F.col("found").cast("long").alias("total"),
+    )
+    hits = search_movies(collection.documents.read(), text, min_score, start, k).hits
+    return gets.unionByName(hits.withColumns({"kind": F.lit("search"), "request_no": F.lit(0)}))
 
 
 def movie_bulk_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,7 +126,8 @@ def movie_filtered_search(
     k: int = 1,
 ) -> DataFrame:
     """The best-rated movies that pass a score bound and match a text, highlighted."""
-    return search_movies(read_table(spark, data_dir, "movies"), text, min_score, start, k).hits
+    page = search_movies(read_table(spark, data_dir, "movies"), text, min_score, start, k)
+    return page.hits.drop("actor_list")
 
 
 def actor_top_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

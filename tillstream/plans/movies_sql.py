@@ -81,3 +81,23 @@ SELECT (row_number() OVER (ORDER BY round(avg(score), 6) DESC, actor))::INTEGER
     count(*) AS movie_count, avg(score) AS avg_score
 FROM roles WHERE actor IS NOT NULL GROUP BY actor HAVING count(score) > 0 QUALIFY rank_no <= 10
 """
+
+MOVIE_LIVE_READS_STREAM = f"""
+WITH edited AS ({MOVIE_REQUESTS_APPLY_STREAM}), {_EDITS},
+gets AS (SELECT request_no AS asked_no, id FROM movie_requests WHERE op = 'get'),
+life_so_far AS (
+    SELECT * FROM gets JOIN edits USING (id) WHERE request_no IS NULL OR request_no < asked_no
+    QUALIFY life_no = max(life_no) OVER (PARTITION BY asked_no)
+),
+found AS (
+    SELECT asked_no, {_LAST_VALUES}, 1 AS total
+    FROM life_so_far WHERE decided_by = 'put' GROUP BY asked_no
+)
+SELECT 'get' AS kind, asked_no AS request_no, {_DOCUMENT}, NULL AS highlight,
+    coalesce(total, 0) AS total
+FROM gets LEFT JOIN found USING (asked_no)
+UNION ALL
+SELECT 'search', 0, edited.*, highlight, total
+FROM ({MOVIE_FILTERED_SEARCH.replace("FROM movies", "FROM edited")}) hits
+JOIN edited ON edited.id = hits.id
+"""

@@ -9,7 +9,13 @@ from tillstream.operators.shape import money_as_double
 from tillstream.plans.defaults import ITEM_TEXT, REPORT_DAY
 from tillstream.reports import dashboard, order_audit
 from tillstream.schemas import ORDER_HEADER, ORDER_LINE
-from tillstream.sources.catalog import read_orders, read_topic, stream_table
+from tillstream.sources.catalog import (
+    backlog_options,
+    read_orders,
+    read_topic,
+    stream_backlog,
+    stream_table,
+)
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming import order_changes, order_join
 from tillstream.streaming.change_router import RoutedChanges
@@ -26,8 +32,8 @@ def order_wide_stream(
     output = output or work_folder(spark, "order-wide")
     tables = OrderTables(spark, output)
     order_join.start_order_wide(
-        stream_table(spark, data_dir, HEADER_TABLE),
-        stream_table(spark, data_dir, LINE_TABLE),
+        stream_backlog(spark, data_dir, HEADER_TABLE),
+        stream_backlog(spark, data_dir, LINE_TABLE),
         partial(Dimensions.in_folder, spark, data_dir),
         tables,
         f"{output}/checkpoint",
@@ -68,7 +74,7 @@ def _run_order_chain(
 
     tables = OrderTables(spark, output)
     order_changes.start_routed_order_wide(
-        routed.facts, tables, f"{output}/join_checkpoint", AVAILABLE_NOW
+        routed.facts, tables, f"{output}/join_checkpoint", AVAILABLE_NOW, backlog_options(spark)
     ).awaitTermination()
     return tables
 
@@ -118,28 +124,29 @@ def order_join_expired_stream(
 ) -> DataFrame:
     """Report the headers and lines that waited 24 hours in vain for a partner.
 
-    Once the input is declared complete every wait ends, and the same output takes no more rows.
+    The tables' files may be in any order, so waits end only when the input is declared complete.
     """
     output = output or work_folder(spark, "expired-orders")
     expired = order_join.ExpiredOrders(spark, output)
-    if input_is_complete:
-        expired.end_input()
-    order_join.start_expired_orders(
-        stream_table(spark, data_dir, HEADER_TABLE),
-        stream_table(spark, data_dir, LINE_TABLE),
+    start = partial(
+        order_join.start_expired_orders,
+        stream_backlog(spark, data_dir, HEADER_TABLE),
+        stream_backlog(spark, data_dir, LINE_TABLE),
         expired,
         f"{output}/checkpoint",
         AVAILABLE_NOW,
-    ).awaitTermination()
-    return expired.rows.read()
+    )
+    expired.clock.catch_up(start, input_is_complete)
+    return expired.rows.read().drop("day")
 
 
 def order_current_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the orders as they now stand from the change stream, and return them."""
     output = output or work_folder(spark, "current-orders")
     current = order_changes.CurrentOrders(spark, f"{output}/orders")
+    messages = stream_backlog(spark, data_dir, "db_messages")
     order_changes.start_current_orders(
-        stream_table(spark, data_dir, "db_messages"), current, f"{output}/checkpoint", AVAILABLE_NOW
+        messages, current, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return money_as_double(current.read())
 

@@ -48,8 +48,8 @@ def hourly_dau_forecast(spark: SparkSession, data_dir: str, day: str = "2024-01-
 
 
 def traffic_anomaly_detection(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, as_of: str | None = None
 ) -> DataFrame:
     """Every hour of each channel's traffic and province's sales, flagged where it is abnormal."""
     views, headers = (read_table(spark, data_dir, name) for name in ("page_log", "order_info"))
-    return seasonality.hourly_anomalies(views, headers, threshold)
+    return seasonality.hourly_anomalies(views, headers, threshold, as_of)

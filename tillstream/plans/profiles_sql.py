@@ -4,26 +4,24 @@ from tillstream.plans.profiles import SHUFFLE_KEYS
 from tillstream.plans.shared_sql import BODY, text
 
 MESSAGE_FIELD_PROFILE = f"""
-WITH bodies AS (
+WITH RECURSIVE bodies AS (
     SELECT topic, epoch_us(arrived_at) // 1000 AS at_ms, {BODY} AS body,
         coalesce({text("body", "table")}, '(none)') AS table_name
     FROM (SELECT * FROM log_messages UNION ALL BY NAME SELECT * FROM db_messages)
 ),
-sections AS (
-    SELECT topic, table_name, at_ms, e.key AS name, e.value AS content, e.type AS kind
-    FROM bodies, json_each(body) e
-),
 fields AS (
-    SELECT topic, table_name, at_ms, name AS path, kind FROM sections
+    SELECT topic, table_name, at_ms, e.key AS path, e.value AS content, e.type AS kind
+    FROM bodies, json_each(body) e
     UNION ALL
-    SELECT topic, table_name, at_ms, name || '.' || e.key, e.type
-    FROM sections, json_each(content) e WHERE kind = 'OBJECT'
+    SELECT topic, table_name, at_ms, fields.path || if(kind = 'ARRAY', '[]', '.' || e.key), e.value,
+        e.type
+    FROM fields, json_each(content) e WHERE kind IN ('OBJECT', 'ARRAY')
 )
 SELECT topic, table_name, path,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
         WHEN kind IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(kind)
         ELSE 'number' END AS json_type,
-    count(*) AS messages, min(at_ms) AS first_seen_ms, max(at_ms) AS last_seen_ms
+    count(*) AS occurrences, min(at_ms) AS first_seen_ms, max(at_ms) AS last_seen_ms
 FROM fields GROUP BY ALL
 """
 

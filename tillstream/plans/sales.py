@@ -6,11 +6,11 @@ from tillstream.functions.dates import DayRange
 from tillstream.operators.shape import money_as_double, zero_missing_numbers
 from tillstream.plans.defaults import ITEM_TEXT, REPORT_DAY
 from tillstream.reports import dashboard, sales
-from tillstream.sources.catalog import read_orders, read_table, stream_table
-from tillstream.sources.workspace import work_folder
+from tillstream.sources.catalog import read_orders, read_table, stream_backlog
+from tillstream.sources.workspace import stored, work_folder
 from tillstream.streaming import live_metrics
 from tillstream.streaming.runner import AVAILABLE_NOW
-from tillstream.warehouse.dimensions import Dimensions, with_user
+from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions, with_user
 from tillstream.warehouse.orders import FROM_SOURCE, HEADER_FIELDS, LINE_FIELDS, sold_lines
 
 _SEARCHED = ["sku_name", "split_total_amount"]
@@ -44,10 +44,14 @@ def item_amount_top_buckets(
     field: str = "user_id",
     buckets: int = dashboard.DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """A day's sales of matching products for the most frequent values of a header or line field."""
-    from_header = [field] if field in (*HEADER_FIELDS, "create_hour") else []
+    """A day's sales of matching products for the most frequent values of any field of an order."""
+    is_attribute = field in ATTRIBUTES.names
+    needed = ["user_id", "province_id"] if is_attribute else [field]
+    from_header = [name for name in (*HEADER_FIELDS, "create_hour") if name in needed]
     from_line = [name for name in LINE_FIELDS if name in (field, *_SEARCHED)]
     lines = sold_lines(*read_orders(spark, data_dir), from_header, from_line, DayRange(day, day))
+    if is_attribute:
+        lines = Dimensions.in_folder(spark, data_dir).enrich(lines, ages_on=day)
     return money_as_double(dashboard.item_sales_buckets(lines, text, day, field, buckets))
 
 
@@ -66,7 +70,8 @@ def detail_by_item(
         line_columns=["create_time", "order_price", "sku_name", "sku_num"],
         days=DayRange(day, day),
     )
-    hits = dashboard.item_details(lines, text, day, page_no, page_size).hits
+    # The day's lines are read twice, for their statistics and for the hits, but joined only once.
+    hits = dashboard.item_details(stored(lines), text, day, page_no, page_size).hits
     # Only the rows of the page are enriched.
     shown = Dimensions.in_folder(spark, data_dir).enrich(hits, ages_on=day)
     columns = ["hit_no", "detail_id", "total", "score", *dashboard.DETAIL_COLUMNS]
@@ -101,7 +106,7 @@ def sales_running_total_stream(
     output = output or work_folder(spark, "running-sales")
     table = live_metrics.sales_table(spark, f"{output}/totals")
     live_metrics.start_running_sales(
-        stream_table(spark, data_dir, "order_info"), table, f"{output}/checkpoint", AVAILABLE_NOW
+        stream_backlog(spark, data_dir, "order_info"), table, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return money_as_double(table.read())
 

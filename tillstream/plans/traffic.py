@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.shape import money_as_double
 from tillstream.reports import app_health, catalogue_search, traffic
-from tillstream.sources.catalog import read_orders, read_table, stream_table
+from tillstream.sources.catalog import read_orders, read_table, stream_backlog
 from tillstream.sources.workspace import work_folder
 from tillstream.streaming import live_metrics, sessions
 from tillstream.streaming.runner import AVAILABLE_NOW
@@ -17,7 +17,7 @@ def page_traffic_windows_stream(
     output = output or work_folder(spark, "traffic-windows")
     table = live_metrics.traffic_table(spark, f"{output}/windows")
     live_metrics.start_traffic_windows(
-        stream_table(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW
+        stream_backlog(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return table.read().drop("dt")
 
@@ -29,7 +29,7 @@ def trending_products_stream(
     output = output or work_folder(spark, "trending-products")
     table = live_metrics.trending_table(spark, f"{output}/rankings")
     live_metrics.start_trending_products(
-        stream_table(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW, k
+        stream_backlog(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW, k
     ).awaitTermination()
     return table.read()
 
@@ -41,7 +41,7 @@ def device_sessions_stream(
     output = output or work_folder(spark, "sessions")
     table = sessions.session_table(spark, f"{output}/sessions")
     sessions.start_sessions(
-        stream_table(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW
+        stream_backlog(spark, data_dir, "page_log"), table, f"{output}/checkpoint", AVAILABLE_NOW
     ).awaitTermination()
     return table.read().select(*sessions.SESSION.names)
 

@@ -35,7 +35,7 @@ def launch_health(messages: DataFrame) -> DataFrame:
         app_log.text_digest(),
         or_label("common.vc").alias("version_code"),
         or_label("common.os").alias("operate_system"),
-        F.col("err").isNotNull().alias("failed"),
+        F.col("is_error").alias("failed"),
         launched.alias("launched"),
         F.when(launched & (loading_ms > 0), loading_ms).alias("loading_ms"),
         saw_ad.alias("saw_ad"),

@@ -136,6 +136,8 @@ def item_sales_buckets(
     lines: DataFrame | KeyedTable, text: str, day: str, field: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """A day's sales of matching products for the values of ``field`` that have the most lines."""
+    if field not in lines.schema.names:
+        raise ValueError(f"order lines have no field {field!r}")
     sales = _sales_per(_matching_lines(lines, text, day), field)
     return top_rows(sales, [F.desc("line_count"), field], buckets).select("rank_no", *sales.columns)
 
@@ -181,3 +183,21 @@ def paged_item_details(
         highlight("sku_name", text).alias("sku_name"),
         amount.alias("split_total_amount"),
     )
+
+
+def daily_overview(stage_counts: DataFrame, daily_active: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per day: the views and entries that were read, the active devices, and the sales."""
+    views = stage_counts.groupBy("dt").agg(
+        *(F.sum(stage).alias(stage) for stage in ("page_views", "entry_pages"))
+    )
+    devices = daily_active.groupBy("dt").agg(
+        F.count("*").alias("devices"),
+        F.count_if(F.col("user_gender") == "F").alias("female_devices"),
+        F.count_if(F.col("user_gender") == "M").alias("male_devices"),
+    )
+    sales = wide.groupBy(F.col("create_date").alias("dt")).agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count("*").alias("line_count"),
+        total("split_total_amount").alias("amount"),
+    )
+    return views.join(devices, "dt", "full").join(sales, "dt", "full").fillna(0)

@@ -18,10 +18,7 @@ def search_movies(
     matches = movies.where((F.col("score") >= min_score) & matches_any("name", text))
     total = matches.agg(F.count("*").alias("total"))
     hits = top_rows(matches, [F.desc("score"), "id"], k, skip=start).select(
-        "id",
-        "movie_name",
-        "name",
-        "score",
+        *movies.columns,
         highlight("name", text).alias("highlight"),
         total.scalar().alias("total"),
     )

@@ -1,44 +1,70 @@
 """What the inputs really look like, for keeping schemas and skew settings in step with them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import ANY_OBJECT, json_object, json_type
+from tillstream.functions.json_text import ANY_OBJECT, json_type, json_value
 from tillstream.functions.values import or_label
 from tillstream.schemas import TEXT
+from tillstream.sources.workspace import stored
+
+_LEVELS_PER_PASS = 4
+_FIELD = ["topic", "table_name", "path", "json_type"]
+_SEEN = {"occurrences": F.sum, "first_seen_ms": F.min, "last_seen_ms": F.max}
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Each field of the messages and of their sections, with how often it had each JSON type.
+    """Each field of the messages at any depth, with how often it had each JSON type.
 
-    The jobs ignore unknown fields and turn wrong types into defaults, so a sender that renames a
-    field or starts quoting a number shows only here, along with the time when it began.
+    The elements of a list share the path ``list[]``. The jobs ignore unknown fields and turn wrong
+    types into defaults, so a sender that renames a field or starts quoting a number shows only
+    here, along with the time when it began.
     """
-
-    def field(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    members = F.try_variant_get("section", "$", ANY_OBJECT.simpleString())
-    inner = F.transform(
-        F.coalesce(F.map_entries(members), F.array()),
-        lambda member: field(F.concat_ws(".", "name", member["key"]), member["value"]),
-    )
-    itself = field(F.col("name"), F.col("section"))
     arrived_ms = F.unix_millis("arrived_at")
-    return (
-        messages.withColumn("body", json_object("msg_value", ANY_OBJECT, variant_first=True))
-        .withColumn("table_name", or_label(F.try_element_at("body", F.lit("table")).try_cast(TEXT)))
-        .select("topic", "table_name", "arrived_at", F.explode("body").alias("name", "section"))
-        .select("topic", "table_name", "arrived_at", F.inline(F.concat(F.array(itself), inner)))
-        .groupBy("topic", "table_name", "path", json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min(arrived_ms).alias("first_seen_ms"),
-            F.max(arrived_ms).alias("last_seen_ms"),
+    bodies = messages.where(F.col("msg_value").rlike(r"\A\s*\{"))
+    unopened = bodies.withColumn("value", json_value("msg_value")).select(
+        "topic",
+        or_label(F.try_variant_get("value", "$.table", "string")).alias("table_name"),
+        *(F.lit(None).cast(TEXT).alias(name) for name in ("path", "json_type")),
+        *(start.alias(name) for name, start in zip(_SEEN, (F.lit(1), arrived_ms, arrived_ms))),
+        "value",
+    )
+    passes = []
+    while not passes or not unopened.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            unopened = _one_level_down(unopened)
+        passes.append(stored(_summed(unopened, F.to_json("value").alias("deeper"))))
+        unopened = passes[-1].dropna(subset="deeper")
+        unopened = unopened.withColumns(
+            {"value": F.parse_json("deeper"), "json_type": F.lit(None).cast(TEXT)}
         )
+    return _summed(reduce(DataFrame.unionByName, passes).dropna(subset="json_type"))
+
+
+def _summed(fields: DataFrame, *also_by: Column) -> DataFrame:
+    return fields.groupBy(*_FIELD, *also_by).agg(*(add(it).alias(it) for it, add in _SEEN.items()))
+
+
+def _one_level_down(fields: DataFrame) -> DataFrame:
+    """Each field without its ``value``, and its members; only objects and lists keep a value."""
+    path = F.col("path")
+
+    def member(its_path: Column, value: Column) -> Column:
+        return F.struct(its_path.alias("path"), json_type(value).alias("json_type"), value.alias("value"))
+
+    entries = F.map_entries(F.try_variant_get("value", "$", ANY_OBJECT.simpleString()))
+    elements = F.try_variant_get("value", "$", "array<variant>")
+    members = F.coalesce(
+        F.transform(entries, lambda it: member(F.concat_ws(".", path, it["key"]), it["value"])),
+        F.transform(elements, lambda it: member(F.concat(path, F.lit("[]")), it)),
+        F.array(),
     )
+    itself = F.struct("path", "json_type", F.lit(None).cast("variant").alias("value"))
+    opened = fields.select("topic", "table_name", *_SEEN, F.inline(F.array_append(members, itself)))
+    return opened.withColumn("value", F.when(F.col("json_type").isin("object", "array"), F.col("value")))
 
 
 def hot_values(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

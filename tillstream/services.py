@@ -9,34 +9,41 @@ the size of a batch or to start from given offsets.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.functions.dates import UTC_ZONE, parse_day
 from tillstream.operators.shape import money_as_double
-from tillstream.reports import dashboard
-from tillstream.sources.catalog import stream_files
+from tillstream.reports import dashboard, movies
+from tillstream.sources.catalog import spread_messages, stream_files
 from tillstream.sources.tables import reread_if_replaced
 from tillstream.sources.topics import SourceOptions, open_messages, open_topics
+from tillstream.sources.workspace import stored
 from tillstream.streaming.change_router import (
     RoutedChanges,
     RoutingLists,
     routes_of,
     start_change_router,
 )
-from tillstream.streaming.daily_active import start_daily_active
+from tillstream.streaming.clock import Clock
+from tillstream.streaming.daily_active import stage_count_table, start_daily_active
 from tillstream.streaming.document_edits import Collection, start_document_edits
 from tillstream.streaming.entry_enrichment import EnrichedEntries, start_entry_enrichment
 from tillstream.streaming.inputs import open_headers, open_lines, open_views
 from tillstream.streaming.log_split import start_log_publisher, start_log_split
 from tillstream.streaming.order_changes import start_order_intake, start_routed_order_wide
-from tillstream.streaming.order_join import Pairing, start_order_wide
+from tillstream.streaming.order_join import WAIT_HOURS, start_order_wide
 from tillstream.streaming.runner import DEFAULT_INTERVAL
+from tillstream.streaming.whole_warehouse import JOBS, Warehouse, start_warehouse
+from tillstream.warehouse import erasure
 from tillstream.warehouse.activity import daily_active_table
-from tillstream.warehouse.dimensions import Dimensions
+from tillstream.warehouse.dimensions import Dimensions, DimensionSource
 from tillstream.warehouse.orders import OrderTables
 
+LARGEST_ANSWER = 10_000
+
 
 def split_log(
     spark: SparkSession,
@@ -73,14 +80,13 @@ def route_changes(
     interval: str = DEFAULT_INTERVAL,
     apply_deletes: bool = False,
     facts_to: str | None = None,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Route database changes to fact topics and dimensions, by lists that can be edited live."""
     return start_change_router(
         open_messages(spark, source, source_options),
         RoutingLists(spark, routes).read,
-        RoutedChanges(spark, output, buckets),
+        RoutedChanges(spark, output),
         checkpoint,
         interval,
         apply_deletes,
@@ -108,13 +114,12 @@ def keep_daily_active(
     router_output: str | None = None,
     ages_on: str | None = None,
     zone: str = UTC_ZONE,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the daily-active table from the page topic, or from Parquet files of page views."""
     views = open_views(spark, source, source_options)
     read_dimensions = _dimension_reader(spark, dimensions, router_output)
-    table = daily_active_table(spark, output, buckets)
+    table = daily_active_table(spark, output)
     return start_daily_active(views, read_dimensions, table, checkpoint, interval, ages_on, zone)
 
 
@@ -128,7 +133,7 @@ def keep_order_wide(
     interval: str = DEFAULT_INTERVAL,
     router_output: str | None = None,
     ages_on: str | None = None,
-    lanes: int | None = None,
+    wait_hours: int = WAIT_HOURS,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the wide order table from the router's two insert topics, or from Parquet files."""
@@ -140,7 +145,8 @@ def keep_order_wide(
         checkpoint,
         interval,
         ages_on,
-        Pairing(lanes=lanes),
+        wait_hours,
+        reinserts="#" in headers,
     )
 
 
@@ -152,13 +158,12 @@ def take_in_orders(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Publish each new order header, enriched, and each new line from the raw change topic."""
     messages = open_messages(spark, source, source_options)
     snapshot = Dimensions.in_folder(spark, dimensions)
-    routed = RoutedChanges(spark, output, buckets)
+    routed = RoutedChanges(spark, output)
     return start_order_intake(messages, snapshot, routed, checkpoint, interval, ages_on)
 
 
@@ -168,12 +173,11 @@ def join_orders(
     output: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    lanes: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Keep the wide order table from the output of take-in-orders."""
     topics, tables = RoutedChanges(spark, source).facts, OrderTables(spark, output)
-    return start_routed_order_wide(topics, tables, checkpoint, interval, lanes, source_options)
+    return start_routed_order_wide(topics, tables, checkpoint, interval, source_options)
 
 
 def enrich_entries(
@@ -184,12 +188,14 @@ def enrich_entries(
     output: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
+    disorder_hours: int | None = None,
     source_options: SourceOptions = None,
     changes_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Append each entry in the raw log with its user as the raw change topic had them on arrival.
 
-    Put no limit on a batch in ``changes_options``: the changes must never lag behind the log.
+    An entry is held until the changes have been read ``disorder_hours`` past it: give 0 for a topic
+    that is read in order. Without that promise it is held until declare-complete.
     """
     return start_entry_enrichment(
         open_messages(spark, source, source_options),
@@ -198,7 +204,41 @@ def enrich_entries(
         EnrichedEntries(spark, output),
         checkpoint,
         interval,
+        disorder_hours,
+    )
+
+
+def declare_complete(spark: SparkSession, output: str, until: str | None = None) -> None:
+    """Tell a job that holds rows back that it has read all up to a time, or else all there is."""
+    Clock(spark, f"{output}/clock").declare_complete(until)
+
+
+def run_warehouse(
+    spark: SparkSession,
+    log: str,
+    changes: str,
+    routes: str,
+    dimensions: str,
+    output: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    jobs: str = ",".join(JOBS),
+    ages_on: str | None = None,
+    source_options: SourceOptions = None,
+) -> tuple[StreamingQuery, ...]:
+    """Run log splitter, change router, daily-active job and order join, or only some of them."""
+    started = start_warehouse(
+        open_messages(spark, log, source_options),
+        open_messages(spark, changes, source_options),
+        RoutingLists(spark, routes).read,
+        Dimensions.in_folder(spark, dimensions),
+        Warehouse(spark, output),
+        checkpoint,
+        interval,
+        ages_on,
+        jobs.split(","),
     )
+    return tuple(started)
 
 
 def keep_documents(
@@ -208,17 +248,45 @@ def keep_documents(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     initial: str | None = None,
-    buckets: int = 1,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Apply Parquet files of requests to a movie collection that starts empty or from a table."""
-    collection = Collection(spark, output, buckets=buckets)
+    collection = Collection(spark, output)
     if initial is not None:
         collection.documents.load_once(spark.read.schema(schemas.MOVIE).parquet(initial))
     requests = stream_files(spark, source, schemas.MOVIE_REQUEST, **(source_options or {}))
     return start_document_edits(requests, collection, checkpoint, interval)
 
 
+def compact_table(spark: SparkSession, table: str, kind: str) -> list[str | None]:
+    """Leave one plain row per key in a stopped job's table, for readers outside this library.
+
+    ``kind`` is ``daily_active``, ``dimensions`` or ``documents``.
+    """
+    tables = {
+        "daily_active": daily_active_table(spark, table),
+        "dimensions": RoutedChanges(spark, table).dimensions,
+        "documents": Collection(spark, table).documents,
+    }
+    if kind not in tables:
+        raise ValueError(f"there is no kind of table {kind!r}; choose from {', '.join(tables)}")
+    revised = tables[kind].revised_divisions()
+    tables[kind].rewrite(revised)
+    return revised
+
+
+def erase_deleted_users(
+    spark: SparkSession, changes: str, daily_active: str, orders: str
+) -> dict[str, list[object]]:
+    """Erase the users that a table of raw changes deletes from both serving tables."""
+    messages = spread_messages(spark.read.schema(schemas.MESSAGE).parquet(changes))
+    users = stored(erasure.deleted_users(messages))
+    return {
+        "daily_active": erasure.erase_users(daily_active_table(spark, daily_active), users),
+        "orders": erasure.erase_users(OrderTables(spark, orders).wide, users),
+    }
+
+
 @reread_if_replaced
 def active_devices(spark: SparkSession, table: str, day: str) -> dict[str, object]:
     """From a stored daily-active table, a day's total and its hours beside the day before."""
@@ -237,6 +305,11 @@ def active_field(spark: SparkSession, table: str, day: str, field: str = "mid")
     return daily_active_table(spark, table).read_field(field, [parse_day(day)])
 
 
+def active_stages(spark: SparkSession, table: str) -> DataFrame:
+    """The views, entries and first entries that each batch of the daily-active job reported."""
+    return stage_count_table(daily_active_table(spark, table)).read()
+
+
 @reread_if_replaced
 def item_sales(
     spark: SparkSession, table: str, text: str, day: str, by: str
@@ -246,6 +319,20 @@ def item_sales(
     return [{"name": name, "value": amount} for _, name, amount in sorted(sales.collect())]
 
 
+@reread_if_replaced
+def item_buckets(
+    spark: SparkSession,
+    table: str,
+    text: str,
+    day: str,
+    field: str,
+    buckets: int = dashboard.DEFAULT_BUCKETS,
+) -> list[dict[str, object]]:
+    """From stored wide orders, a day's sales of matching products per value of any field."""
+    wide = OrderTables(spark, table).wide
+    return _answer(dashboard.item_sales_buckets(wide, text, day, field, _few(buckets)), "rank_no")
+
+
 @reread_if_replaced
 def item_details(
     spark: SparkSession,
@@ -256,14 +343,50 @@ def item_details(
     page_size: int = dashboard.DEFAULT_PAGE_SIZE,
 ) -> dict[str, object]:
     """From stored wide orders, the number of a day's lines matching a text and one page of them."""
-    page = dashboard.item_details(OrderTables(spark, table).wide, text, day, page_no, page_size)
+    wide = OrderTables(spark, table).wide
+    page = dashboard.item_details(wide, text, day, page_no, _few(page_size))
     hits = money_as_double(page.hits).orderBy("hit_no").select(*dashboard.DETAIL_COLUMNS)
     return {"total": page.total.first()[0], "detail": [hit.asDict() for hit in hits.collect()]}
 
 
+@reread_if_replaced
+def get_document(spark: SparkSession, collection: str, document_id: str) -> dict[str, object] | None:
+    """From a collection that is being edited, one document as it now stands."""
+    documents = Collection(spark, collection).documents.read()
+    return next(iter(_answer(documents.where(documents["id"] == document_id), "id")), None)
+
+
+@reread_if_replaced
+def search_documents(
+    spark: SparkSession, collection: str, text: str, min_score: float = 0.0, start: int = 0, k: int = 10
+) -> dict[str, object]:
+    """From a collection that is being edited, the best-rated matches of a text, and their number."""
+    documents = Collection(spark, collection).documents.read()
+    page = movies.search_movies(documents, text, min_score, start, _few(k))
+    hits = _answer(page.hits.drop("total"), F.desc("score"), "id")
+    return {"total": page.total.first()[0], "hits": hits}
+
+
+@reread_if_replaced
+def rank_actors(spark: SparkSession, collection: str, k: int = 10) -> list[dict[str, object]]:
+    """From a collection that is being edited, the actors with the highest mean score."""
+    documents = Collection(spark, collection).documents.read()
+    return _answer(movies.best_rated_actors(documents, _few(k)), "rank_no")
+
+
+def _few(rows: int) -> int:
+    if rows > LARGEST_ANSWER:
+        raise ValueError(f"an answer holds at most {LARGEST_ANSWER} rows; ask for pages or export")
+    return rows
+
+
+def _answer(rows: DataFrame, *order: Column | str) -> list[dict[str, object]]:
+    return [row.asDict(recursive=True) for row in money_as_double(rows).orderBy(*order).collect()]
+
+
 def _dimension_reader(
     spark: SparkSession, data_dir: str, router_output: str | None
-) -> Callable[[], Dimensions]:
+) -> Callable[[], DimensionSource]:
     """Reads the snapshots in ``data_dir``, brought up to date from a router's output if given."""
     read_snapshot = partial(Dimensions.in_folder, spark, data_dir)
     if router_output is None:

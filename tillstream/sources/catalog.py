@@ -23,6 +23,9 @@ INPUTS = {
     "movie_requests": schemas.MOVIE_REQUEST,
 }
 
+BATCH_BYTES_SETTING = "spark.tillstream.batchBytesPerTask"
+_BATCH_BYTES = 512 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -69,12 +72,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), INPUTS[name])
 
 
-def stream_backlog(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_task: int = 512 * 2**20
-) -> DataFrame:
-    """The same in batches that the cluster can cache, so that a failure costs one of them.
+def backlog_options(spark: SparkSession) -> dict[str, str]:
+    """Options that cut a backlog of files into batches that the cluster can cache."""
+    per_task = int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    return {"maxBytesPerTrigger": str(per_task * task_slots(spark))}
+
+
+def stream_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of bounded batches, so that a failure costs one of them.
 
     A table's files need not be in arrival order, so this suits jobs that take rows in any order.
     """
-    limit = str(bytes_per_task * task_slots(spark))
-    return stream_files(spark, table_path(data_dir, name), INPUTS[name], maxBytesPerTrigger=limit)
+    return stream_files(spark, table_path(data_dir, name), INPUTS[name], **backlog_options(spark))

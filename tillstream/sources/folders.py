@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _location(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -6,7 +6,8 @@ Each table has one writer at a time. The files are ordinary partitioned Parquet.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce, wraps
-from operator import and_
+from itertools import groupby
+from operator import and_, or_
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -17,22 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import DayRange
+from tillstream.operators.ranking import last_per_key
 from tillstream.operators.shape import empty_frame
-from tillstream.schemas import FLAG, INT, TEXT, record, subset
+from tillstream.schemas import FLAG, INT, LONG, TEXT, record, subset
 from tillstream.sources.folders import DraftFolder, Folder
 from tillstream.sources.settings import FixedSettings
 from tillstream.sources.workspace import cached
 
-_BUCKET = "bucket"
 _NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
+# The only division of a keyed table that is not divided by a column.
+_WHOLE = "part"
+# An empty file in each division that holds revisions.
+_REVISED = "_REVISED"
 
-# A partition is compacted once it has this many files more than its size calls for.
+# A division is compacted once it has this many files more than its size calls for.
 _SPARE_FILES = 50
 _FULL_FILE_BYTES = 16 * 2**20
 
-# Spark overwrites only partitions that get a row, so an emptied one gets a row with this flag.
-_VACANT = "_vacant"
-
 _REREADS = 3
 
 
@@ -103,26 +105,33 @@ class _Table:
         """The divisions that ``rows`` fall in: a list no longer than that of their folders."""
         return [row[0] for row in rows.select(self._partition_by[0]).distinct().collect()]
 
-    def _division_folders(self, among: Iterable[object] | None = None) -> dict[str | None, Folder]:
-        prefix = f"{self._partition_by[0]}="
+    def _division_folders(
+        self, among: Iterable[object] | None = None, root: Folder | None = None
+    ) -> dict[str | None, Folder]:
+        root, prefix = root or self.folder, f"{self._partition_by[0]}="
         wanted = None if among is None else {None if it is None else str(it) for it in among}
         folders = {}
-        for name in self.folder.names(prefix):
+        for name in root.names(prefix):
             value = unquote(name.removeprefix(prefix))
             division = None if value == _NULL_DIVISION else value
             if wanted is None or division in wanted:
-                folders[division] = self.folder / name
+                folders[division] = root / name
         return folders
 
     def _scan(self, divisions: Iterable[object] | None) -> DataFrame:
-        if divisions is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = [folder.path for folder in self._division_folders(divisions).values()]
-        if not paths:
+        if divisions is not None:
+            return self._read_folders(self._division_folders(divisions).values())
+        if not self.folder.exists():
             return empty_frame(self.spark, self._file_schema)
-        reader = self.spark.read.schema(self._file_schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths)
+        return self.spark.read.schema(self._file_schema).parquet(self.folder.path)
+
+    def _read_folders(self, folders: Iterable[Folder]) -> DataFrame:
+        paths = sorted(folder.path for folder in folders)
+        scans = [
+            self.spark.read.schema(self._file_schema).option("basePath", root).parquet(*below)
+            for root, below in groupby(paths, lambda path: path.rpartition("/")[0])
+        ]
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self._file_schema)
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -189,10 +198,10 @@ class AppendOnlyTable(_Table):
 class KeyedTable(_Table):
     """A table with one row per ``key``, optionally divided by one of the key's columns.
 
-    New keys are appended. Only a partition in which a stored row is replaced or deleted is
-    rewritten, so ``buckets`` hash partitions per division bound what one changed row costs. The
-    number is fixed by the first write; later writers and readers pick it up from the table. A
-    division that frequent appends have cut into many small files is compacted when next touched.
+    A write costs what it changes. New keys are appended, and so is a row that replaces or deletes a
+    stored one: with a higher ``_revision``, and ``_removes`` if it deletes. A read picks each key's
+    highest revision, in the divisions that have any. Once appends have cut a division into many
+    small files it is compacted, which leaves one plain row per key again.
     """
 
     def __init__(
@@ -202,26 +211,27 @@ class KeyedTable(_Table):
         schema: StructType,
         key: Sequence[str],
         divide_by: str | None = None,
-        buckets: int = 1,
     ) -> None:
         if divide_by is not None and divide_by not in key:
             raise ValueError(f"{divide_by} must be part of the key, or a row could change division")
-        if buckets < 1:
-            raise ValueError(f"a table needs at least one bucket, got {buckets}")
+        super().__init__(spark, path, schema, [divide_by or _WHOLE])
         self.settings = FixedSettings(spark, path)
-        self.buckets = int(self.settings.recorded("buckets") or buckets)
         self.key = list(key)
-        partition_by = [divide_by] if divide_by else []
-        if self.buckets > 1 or not divide_by:
-            partition_by.append(_BUCKET)
-        super().__init__(spark, path, schema, partition_by)
-        if self.buckets == 1 and not divide_by:
+        self._is_divided = divide_by is not None
+        if not self._is_divided:
             # All rows go to the same folder, so they are written from wherever they are.
-            self._gather_by = []
-        bucket = {_BUCKET: INT} if _BUCKET in partition_by else {}
-        self._file_schema = record(schema, **bucket, **{_VACANT: FLAG})
+            self._gather_by, schema = [], record(schema, **{_WHOLE: INT})
+        self._file_schema = record(schema, _revision=LONG, _removes=FLAG)
         self._rewrites = self.folder / "_rewrites"
 
+    def read_files(self, divisions: Iterable[object] | None = None) -> DataFrame:
+        """Every row in the files of ``divisions``, replaced ones and deletions included."""
+        return self._read_folders(self._readable(divisions))
+
+    def revised_divisions(self) -> list[str | None]:
+        """The divisions whose files hold more than one plain row per key."""
+        return [it for it, folder in self._division_folders().items() if (folder / _REVISED).exists()]
+
     def load_once(self, rows: DataFrame) -> None:
         """Fill the table with its initial rows, so that a later run brings no deleted one back."""
         loaded = self.folder / "_LOADED"
@@ -231,158 +241,167 @@ class KeyedTable(_Table):
 
     @contextmanager
     def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Yield, cached, those of ``rows`` whose key is not stored; they hold each key once."""
+        """Yield, cached, those of ``rows`` whose key is not stored; they hold each key once.
+
+        This and :meth:`insert` are for tables from which nothing is deleted.
+        """
         self.recover()
         with cached(rows):
-            if not self._division_folders():
+            if not self.divisions():
                 yield rows
                 return
-            touched = self._touched_by(self._with_bucket(rows))
-            self._compact(touched.values())
-            known = self._sharing_a_key(self._held_in(touched), rows)
+            touched = self.divisions_of(self._placed(rows))
+            self.compact(touched)
+            known = self._sharing_a_key(self.read_files(touched), rows)
             with cached(rows.alias("new").join(known.alias("old"), _same(self.key), "anti")) as new:
                 yield new
 
     def insert(self, rows: DataFrame) -> None:
-        """Add rows that :meth:`unseen` has just yielded, without checking their keys again."""
-        self._append(self._with_bucket(rows.select(*self._columns())))
+        """Add rows whose keys are known not to be stored, without checking them again."""
+        self._append(self._placed(rows.select(*self._columns())))
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet; no stored file is touched."""
+        """Add the rows whose key is not stored yet; no stored row is replaced."""
         self.upsert(rows, replace_if=F.lit(False))
 
     def upsert(
-        self, rows: DataFrame, replace_if: Column | None = None, delete_if: Column | None = None
+        self,
+        rows: DataFrame,
+        replace_if: Column | None = None,
+        delete_if: Column | None = None,
+        announce: Callable[[DataFrame], None] = lambda _: None,
     ) -> None:
         """Merge ``rows``, which hold each key at most once, into the table.
 
         A row wholly replaces the stored row of its key, provided that ``replace_if`` holds between
-        ``new`` and ``old``. Where ``delete_if`` holds for it, it removes that row instead.
+        ``new`` and ``old``. Where ``delete_if`` holds for it, it removes that row instead. Before
+        anything is written, ``announce`` is called with the rows whose key is new.
         """
         self.recover()
         removal = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        changes = self._with_bucket(rows.select(*self._columns(), removal.alias("_removes")))
-        if not self._division_folders():
-            self._append(changes.where("NOT _removes").drop("_removes"))
+        changes = self._placed(rows.select(*self._columns(), removal.alias("_removes")))
+        if not self.divisions():
+            announce(additions := changes.where("NOT _removes").drop("_removes"))
+            self._append(additions)
             return
         if replace_if is None:
-            replace_if = F.col("_removes") | ~_same(self.schema.names)
+            replace_if = F.col("new._removes") | ~_same(self.schema.names)
         with cached(changes):
-            touched = self._touched_by(changes)
-            held = self._held_in(touched)
-            addressed = self._sharing_a_key(held, changes).withColumn("_held", F.lit(True))
-            effective = (
-                changes.alias("new")
-                .join(addressed.alias("old"), _same(self.key), "left")
-                .where(F.when(F.col("_held"), replace_if).otherwise(~F.col("_removes")))
-                .select("new.*", "_held")
-            )
-            with cached(effective):
-                self._apply(effective, held, may_empty=delete_if is not None)
-        self._compact(touched.values())
+            if not (touched := self.divisions_of(changes)):
+                announce(changes)
+                return
+            with cached(self._effective(changes, touched, replace_if)) as effective:
+                by_division = effective.groupBy(self._partition_by[0])
+                revisions = dict(by_division.agg(F.count("_revision")).collect())
+                announce(effective.where("NOT _held"))
+                for folder in self._division_folders(filter(revisions.get, revisions)).values():
+                    (folder / _REVISED).touch()
+                if revisions:
+                    self._append(effective.drop("_held"))
+        self.compact(revisions)
 
     def overwrite(self, rows: DataFrame, days: DayRange | None = None) -> None:
-        """Replace the divisions that ``rows`` fall in, and empty the others among ``days``.
+        """Replace the divisions that ``rows`` fall in, and empty the others among ``days``."""
+        self.recover()
+        if stored := self.divisions():
+            self._replace(rows, [day for day in stored if days is not None and day in days])
+        else:
+            self.insert(rows)
 
-        ``rows`` must not be computed from this table; a failed overwrite is simply run again.
-        """
+    def rewrite(
+        self, divisions: Sequence[object], edit: Callable[[DataFrame], DataFrame] = lambda it: it
+    ) -> None:
+        """Replace all files of ``divisions`` by their current rows, passed through ``edit``."""
         self.recover()
-        rows = self._with_bucket(rows.select(*self._columns()))
-        existing = self._division_folders()
-        cleared = {day for day in existing if days is not None and day in days}
-        if existing and self.buckets > 1:
-            cleared.update(existing if len(self._partition_by) == 1 else self.divisions_of(rows))
-        self._overwrite(rows, self._scan(cleared) if cleared else None)
+        if divisions:
+            self._replace(edit(self.read(divisions)), divisions)
+
+    def compact(self, divisions: Iterable[object]) -> None:
+        """Rewrite those of ``divisions`` that have far more files than their size calls for."""
+        fragmented = []
+        for division, folder in self._division_folders(divisions).items():
+            files, size = folder.usage()
+            if files > _SPARE_FILES + size // _FULL_FILE_BYTES:
+                fragmented.append(division)
+        self.rewrite(fragmented)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged completely but did not see through."""
-        for name in self._rewrites.names():
-            staged = self._rewrites / name
-            if (staged / "_SUCCESS").exists() and not (staged / "_APPLIED").exists():
-                self._publish(staged, may_empty=True)
+        for staged in self._unfinished():
+            self._publish(staged)
+
+    def _unfinished(self) -> list[Folder]:
+        staged = (self._rewrites / name for name in self._rewrites.names())
+        return [it for it in staged if (it / "_STAGED").exists() and not (it / "_APPLIED").exists()]
+
+    def _readable(self, divisions: Iterable[object] | None) -> list[Folder]:
+        """A folder per division. One that is being swapped is read from its staged copy, or if
+        that is gone by now, is back in the second listing."""
+        divisions = None if divisions is None else list(divisions)
+        folders = self._division_folders(divisions)
+        if self._rewrites.exists():
+            staged = [self._division_folders(divisions, it) for it in self._unfinished()]
+            folders = reduce(or_, [folders, self._division_folders(divisions), *staged])
+        return list(folders.values())
 
     def _scan(self, divisions: Iterable[object] | None) -> DataFrame:
-        return super()._scan(divisions).where(F.col(_VACANT).isNull()).drop(_VACANT)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if _BUCKET not in self._partition_by:
+        plain, revised = [], []
+        for folder in self._readable(divisions):
+            (revised if (folder / _REVISED).exists() else plain).append(folder)
+        rows = self._read_folders(plain).where(F.col("_revision").isNull())
+        if not revised:
             return rows
-        key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int"))
-
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *self._partition_by)
-
-    def _touched_by(self, rows: DataFrame) -> dict[str, object]:
-        """The name of each partition that ``rows`` fall in, with its division."""
-        return dict(rows.select(self._partition_name(), self._partition_by[0]).distinct().collect())
+        latest = last_per_key(self._read_folders(revised), self.key, ["_revision"])
+        return rows.unionByName(latest.where(~F.col("_removes").eqNullSafe(True)))
 
-    def _held_in(self, partitions: dict[str, object]) -> DataFrame:
-        return self._scan(partitions.values()).where(self._partition_name().isin(*partitions))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self._is_divided else rows.withColumn(_WHOLE, F.lit(0))
 
     def _sharing_a_key(self, held: DataFrame, rows: DataFrame) -> DataFrame:
         """A semi join lets Spark broadcast a small batch, so that the table is only scanned."""
         return held.alias("old").join(rows.alias("new"), _same(self.key), "left_semi")
 
-    def _compact(self, divisions: Iterable[object]) -> None:
-        """Rewrite those of ``divisions`` that have far more files than their size calls for."""
-        partitions = self.buckets if len(self._partition_by) > 1 else 1
-        fragmented = []
-        for division, folder in self._division_folders(divisions).items():
-            files, size = folder.usage()
-            if files > partitions * _SPARE_FILES + size // _FULL_FILE_BYTES:
-                fragmented.append(division)
-        if fragmented:
-            self._rewrite(self._scan(fragmented), None)
-
-    def _apply(self, changes: DataFrame, held: DataFrame, may_empty: bool) -> None:
-        """Rewrite the partitions in which a held row changes, and append to the others."""
-        touched = changes.groupBy(self._partition_name()).agg(F.bool_or("_held")).collect()
-        altered = [name for name, alters_stored_row in touched if alters_stored_row]
-        in_altered = self._partition_name().isin(altered)
-        incoming = changes.where("NOT _removes").select(*held.columns)
-        if len(altered) < len(touched):
-            self._append(incoming.where(~in_altered))
-        if altered:
-            kept = held.where(in_altered).alias("old")
-            kept = kept.join(changes.alias("new"), _same(self.key), "left_anti")
-            cleared = changes.where(in_altered) if may_empty else None
-            self._rewrite(kept.unionByName(incoming.where(in_altered)), cleared)
+    def _effective(self, changes: DataFrame, touched: list[object], replace_if: Column) -> DataFrame:
+        """The changes that alter the table, with their revision and whether their key is held."""
+        versions = self._sharing_a_key(self.read_files(touched), changes)
+        stored = last_per_key(versions, self.key, ["_revision"]).fillna({"_removes": False})
+        is_held = F.col("old._removes").eqNullSafe(False)
+        revision = F.when(F.col("old._removes").isNotNull(), F.coalesce("old._revision", F.lit(0)) + 1)
+        return (
+            changes.alias("new")
+            .join(stored.alias("old"), _same(self.key), "left")
+            .where(F.when(is_held, replace_if).otherwise(~F.col("new._removes")))
+            .select("new.*", revision.alias("_revision"), is_held.alias("_held"))
+        )
 
     def _append(self, rows: DataFrame) -> None:
         # An attempt number of its own keeps the commit from adopting a crashed job's leftovers.
         attempt = str(uuid4().int % 2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        self._save(writer.mode("append"))
-
-    def _overwrite(self, rows: DataFrame, cleared: DataFrame | None) -> None:
-        """Replace the partitions of ``rows``, and empty those that only ``cleared`` falls in."""
-        if cleared is not None:
-            emptied = self._vacancies(cleared).subtract(self._vacancies(rows))
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
-
-    def _vacancies(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._partition_by).distinct().withColumn(_VACANT, F.lit(True))
-
-    def _save(self, writer: DataFrameWriter) -> None:
-        self.settings.require(buckets=self.buckets)
-        writer.parquet(self.folder.path)
-
-    def _rewrite(self, rows: DataFrame, cleared: DataFrame | None) -> None:
-        """Stage rows that depend on the table first, so that a crash never loses the only copy."""
-        if cleared is not None:
-            rows = rows.unionByName(self._vacancies(cleared), allowMissingColumns=True)
+        writer.mode("append").parquet(self.folder.path)
+
+    def _replace(self, rows: DataFrame, cleared: Sequence[object]) -> None:
+        """Stage the new divisions first, so that a crash never loses the only copy of a row."""
         staged = DraftFolder(self._rewrites)
-        rows.write.parquet(staged.path)
-        (staged / "_SUCCESS").touch()
-        self._publish(staged, may_empty=cleared is not None)
+        self._writer(self._placed(rows.select(*self._columns()))).parquet(staged.path)
+        for folder in self._division_folders(cleared).values():
+            (staged / folder.name).create()
+        (staged / "_STAGED").touch()
+        self._publish(staged)
         staged.discard()
 
-    def _publish(self, staged: Folder, may_empty: bool) -> None:
+    def _publish(self, staged: Folder) -> None:
         """Copy a staged rewrite into the table. Repeating this does no harm until it is marked."""
-        rows = self.spark.read.schema(self._file_schema).parquet(staged.path)
-        vacant = F.col(_VACANT).isNotNull()
-        cleared = rows.where(vacant) if may_empty else None
-        self._overwrite(rows.where(~vacant).drop(_VACANT), cleared)
+        folders = self._division_folders(root=staged).values()
+        rows = self._read_folders(folders).drop("_revision", "_removes")
+        self._overwrite(rows)
+        for folder in folders:
+            # Spark replaces only the partitions that get a row, so an emptied one is written apart.
+            if not folder.names():
+                no_rows = rows.drop(*self._partition_by).limit(0)
+                no_rows.write.mode("overwrite").parquet((self.folder / folder.name).path)
         (staged / "_APPLIED").touch()
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(*self._partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)

@@ -1,6 +1,7 @@
 """Routing database changes to fact topics and dimension tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillstream.sources.topics import FolderTopics, Topics
 from tillstream.sources.workspace import cached
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
+from tillstream.streaming.versions import VersionedTable
 from tillstream.warehouse import changes
 from tillstream.warehouse.dimensions import (
     PROVINCE_TABLE,
@@ -71,15 +73,17 @@ class RoutedChanges:
     """Everything that the router stores under one location.
 
     ``facts`` has one topic per table and operation. ``dimension_log`` has every change of every
-    dimension, and ``dimensions`` the last message per dimension and row id.
+    dimension, and ``dimensions`` the last message per dimension and row id. With ``keep_versions``
+    the messages that those replaced are kept too, for :class:`DimensionsOnArrival`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep_versions: bool = False) -> None:
         self.facts = FolderTopics(spark, f"{path}/facts")
         self.dimension_log = FolderTopics(spark, f"{path}/dimension_log")
         self.dimensions = KeyedTable(
-            spark, f"{path}/dimensions", schemas.MESSAGE, ["topic", "msg_key"], "topic", buckets
+            spark, f"{path}/dimensions", schemas.MESSAGE, ["topic", "msg_key"], "topic"
         )
+        self.versions = VersionedTable(self.dimensions, f"{path}/former") if keep_versions else None
         self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schemas.REJECTED_MESSAGE)
 
     def update_dimensions(self, messages: DataFrame, apply_deletes: bool = False) -> None:
@@ -87,19 +91,35 @@ class RoutedChanges:
 
         A deleted row stays, so that late facts still find it, unless ``apply_deletes`` is set.
         """
-        self.dimensions.upsert(
-            last_per_key(messages, self.dimensions.key, changes.ARRIVAL_ORDER),
-            replace_if=comes_after(*changes.ARRIVAL_ORDER),
-            delete_if=F.col("op") == changes.DELETE if apply_deletes else None,
-        )
-
-    def live_dimensions(self, snapshot: Dimensions) -> Dimensions:
-        """``snapshot`` with every change routed so far.
+        if self.versions is None:
+            self.dimensions.upsert(
+                last_per_key(messages, self.dimensions.key, changes.ARRIVAL_ORDER),
+                replace_if=comes_after(*changes.ARRIVAL_ORDER),
+                delete_if=F.col("op") == changes.DELETE if apply_deletes else None,
+            )
+        elif apply_deletes:
+            raise ValueError("deletes cannot be applied to dimensions that keep their versions")
+        else:
+            self.versions.merge(messages)
 
-        It is read from the log, which another job can do safely while the router is writing.
-        """
+    def live_dimensions(self, snapshot: Dimensions) -> DimensionVersions:
+        """``snapshot`` followed by the last routed change of each row; the log is not opened."""
         topics = map(changes.dimension_topic, (USER_TABLE, PROVINCE_TABLE))
-        return DimensionVersions.following(snapshot, self.dimension_log.read(*topics)).current()
+        return DimensionVersions.following(snapshot, self.dimensions.read(topics))
+
+
+@dataclass(frozen=True)
+class DimensionsOnArrival:
+    """A router's users and provinces as they stood when each fact arrived, however long ago."""
+
+    routed: RoutedChanges
+    snapshot: Dimensions
+    same_topic: bool
+
+    def used_by(self, batch: DataFrame) -> DimensionVersions:
+        """The current states, and those replaced since the day of the batch's first arrival."""
+        versions = DimensionVersions.following(self.snapshot, self.routed.versions.versions_for(batch))
+        return replace(versions, same_topic=self.same_topic)
 
 
 def start_change_router(
@@ -113,8 +133,8 @@ def start_change_router(
 ) -> StreamingQuery:
     """Route each batch by the lists that ``read_routes`` returns at that moment.
 
-    Dimension changes are logged before facts, so whoever reads a fact can already look up what it
-    refers to. Facts go to ``fact_topics`` if given, for instance Kafka, and else to ``output``.
+    Dimensions are updated first, so whoever reads a message can already look up what it refers
+    to. Facts go to ``fact_topics`` if given, for instance Kafka, and else to ``output``.
     """
 
     def route(batch: DataFrame, write_id: str) -> None:
@@ -123,15 +143,12 @@ def start_change_router(
             if not classified.count():
                 return
             for_dimensions = changes.dimension_messages(classified)
-
-            def publish() -> None:
-                output.dimension_log.publish(for_dimensions, write_id)
-                (fact_topics or output.facts).publish(changes.fact_messages(classified), write_id)
-
+            output.update_dimensions(for_dimensions, apply_deletes)
+            facts = changes.fact_messages(classified)
             side_by_side(
                 batch.sparkSession,
-                publish,
-                partial(output.update_dimensions, for_dimensions, apply_deletes),
+                partial(output.dimension_log.publish, for_dimensions, write_id),
+                partial((fact_topics or output.facts).publish, facts, write_id),
                 partial(output.quarantine.append, changes.quarantined(classified), write_id),
             )
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.dates import UTC_ZONE, utc_day, utc_hour
+from tillstream.functions.dates import UTC_ZONE, utc_day, utc_hour, wall_clock_ms
 from tillstream.functions.values import total
 from tillstream.schemas import INSTANT, LONG, PAGE_LOG, record, subset, texts
-from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_before
+from tillstream.sources.tables import AppendOnlyTable, KeyedTable, comes_after, comes_before
 from tillstream.sources.workspace import cached
 from tillstream.sources.writes import side_by_side
+from tillstream.streaming.clock import together
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse.activity import (
     DAY_AND_DEVICE,
@@ -26,36 +27,75 @@ from tillstream.warehouse.activity import (
     is_entry,
     require_zone,
 )
-from tillstream.warehouse.dimensions import Dimensions
+from tillstream.warehouse.dimensions import ATTRIBUTES, DimensionSource
 
 STAGES = ("page_views", "entry_pages", "first_entries")
 
+_STAGE_COUNTS = record(texts("batch", "dt"), **dict.fromkeys(STAGES, LONG))
 _ENTRY = subset(PAGE_LOG, "arrival_no", "ts", "page_id", "arrived_at")
 
 
+def stage_count_table(daily_active: KeyedTable) -> AppendOnlyTable:
+    """How many views of each day passed each stage, in every batch of the daily-active job."""
+    path = f"{daily_active.folder.path}/_reports/stage_counts"
+    return AppendOnlyTable(daily_active.spark, path, _STAGE_COUNTS)
+
+
 def start_daily_active(
     views: DataFrame,
-    read_dimensions: Callable[[], Dimensions],
+    read_dimensions: Callable[[], DimensionSource],
     table: KeyedTable,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
     zone: str = UTC_ZONE,
+    dimension_changes: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep each device's earliest entry of each day, enriched from the dimensions of the moment.
+    """Keep each device's earliest entry of each day, enriched, and report each batch's counts.
 
     An earlier entry that arrives late replaces the stored one. Days and hours are those of
-    ``zone``, which must stay the same for the life of the table.
+    ``zone``, which must stay the same for the life of the table. Given a stream of
+    ``dimension_changes``, the stored entries that arrived after a change are enriched again.
     """
     require_zone(table, zone)
-
-    def merge(batch: DataFrame, _write_id: str) -> None:
-        with cached(first_entries(batch, zone=zone)) as entries:
-            if entries.count():
-                enriched = read_dimensions().used_by(entries).enrich(entries, ages_on)
-                table.upsert(enriched, replace_if=comes_before(*ENTRY_ORDER))
-
-    return start_job(views.where(is_entry() & has_device()), merge, checkpoint, interval)
+    table.settings.require(enriched=True)
+    day = utc_day(wall_clock_ms("ts", zone)).alias("dt")
+    last_arrival = record(texts("dt"), arrived_at=INSTANT)
+    last_arrivals = KeyedTable(table.spark, f"{checkpoint}/last_arrivals", last_arrival, ["dt"])
+
+    def enriched(entries: DataFrame) -> DataFrame:
+        return read_dimensions().used_by(entries).enrich(entries, ages_on)
+
+    def merge(batch: DataFrame, write_id: str) -> None:
+        def report(new: DataFrame) -> None:
+            passed = seen.select("dt", F.lit(1), F.col("entry").isNotNull().cast("int"), F.lit(0))
+            passed = passed.union(new.select("dt", F.lit(0), F.lit(0), F.lit(1))).toDF("dt", *STAGES)
+            stage_count_table(table).append(_stage_counts(passed, write_id), write_id)
+
+        seen = batch.select(day, F.when(is_entry(), F.struct("*")).alias("entry"))
+        with cached(seen), cached(first_entries(seen.select("entry.*"), zone=zone)) as entries:
+            entries.count()
+            table.upsert(enriched(entries), comes_before(*ENTRY_ORDER), announce=report)
+
+    def merge_and_correct(batch: DataFrame, write_id: str) -> None:
+        with cached(batch):
+            since = batch.where("side = 'change'").agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+            if since is not None:
+                is_later = F.col("arrived_at") >= F.timestamp_micros(F.lit(since))
+                table.recover()
+                stale = table.read(table.divisions_of(last_arrivals.read().where(is_later)))
+                with cached(stale.where(is_later).drop(*ATTRIBUTES.names)) as entries:
+                    if entries.count():
+                        table.upsert(enriched(entries))
+            own = batch.where("side = 'view'")
+            newest = own.groupBy(day).agg(F.max("arrived_at").alias("arrived_at"))
+            last_arrivals.upsert(newest, comes_after("arrived_at"))
+            merge(own, write_id)
+
+    if dimension_changes is None:
+        return start_job(views, merge, checkpoint, interval)
+    both = together(view=views, change=dimension_changes.select("arrived_at"))
+    return start_job(both, merge_and_correct, checkpoint, interval)
 
 
 class FirstArrivals:
@@ -68,10 +108,9 @@ class FirstArrivals:
     def __init__(self, spark: SparkSession, path: str) -> None:
         entry = record(texts("dt", "mid", "hr"), _ENTRY)
         repeat = record(texts("dt", "mid"), arrived_at=INSTANT, suppressed=LONG)
-        counts = record(texts("batch", "dt"), **dict.fromkeys(STAGES, LONG))
         self.entries = AppendOnlyTable(spark, f"{path}/entries", entry, ["dt"])
         self.repeats = AppendOnlyTable(spark, f"{path}/repeats", repeat)
-        self.stage_counts = AppendOnlyTable(spark, f"{path}/stage_counts", counts)
+        self.stage_counts = AppendOnlyTable(spark, f"{path}/stage_counts", _STAGE_COUNTS)
 
 
 def start_first_arrivals(

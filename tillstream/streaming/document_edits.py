@@ -6,30 +6,31 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.operators.joins import narrowed_to
-from tillstream.schemas import LONG, MOVIE, TEXT, record
+from tillstream.schemas import FLAG, LONG, MOVIE, TEXT, record
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable
 from tillstream.sources.workspace import cached
+from tillstream.sources.writes import side_by_side
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
-from tillstream.warehouse.documents import failed_updates, net_changes
+from tillstream.warehouse.documents import answers_in_turn, failed_updates, net_changes
 
 
 class Collection:
-    """The stored ``documents``, and the updates that ``failed`` because their target was absent."""
+    """The stored ``documents``, the ``answers`` to gets, and updates that ``failed`` to find one."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType = MOVIE, buckets: int = 1
-    ) -> None:
-        self.documents = KeyedTable(spark, f"{path}/documents", schema, ["id"], buckets=buckets)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = MOVIE) -> None:
+        self.documents = KeyedTable(spark, f"{path}/documents", schema, ["id"])
+        answer = record(record(request_no=LONG), schema, found=FLAG)
+        self.answers = AppendOnlyTable(spark, f"{path}/answers", answer)
         self.failed = AppendOnlyTable(spark, f"{path}/failed", record(request_no=LONG, id=TEXT))
 
 
 def start_document_edits(
     requests: DataFrame, collection: Collection, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Apply puts, partial updates and deletes in ``request_no`` order.
+    """Apply puts, partial updates and deletes, and answer gets, all in ``request_no`` order.
 
-    Applying a batch twice leaves the same documents but would blame other updates, so failures are
-    recorded first, and only once.
+    Applying a batch twice leaves the same documents but would give other answers and blame other
+    updates, so those are recorded first, and only once.
     """
 
     def apply(batch: DataFrame, write_id: str) -> None:
@@ -38,7 +39,11 @@ def start_document_edits(
             if not batch.count():
                 return
             documents = narrowed_to(collection.documents.read(), batch.select("id"))
-            collection.failed.append(failed_updates(documents, batch), write_id)
+            side_by_side(
+                batch.sparkSession,
+                lambda: collection.answers.append(answers_in_turn(documents, batch), write_id),
+                lambda: collection.failed.append(failed_updates(documents, batch), write_id),
+            )
             collection.documents.upsert(net_changes(documents, batch), delete_if=~F.col("exists"))
 
     return start_job(requests, apply, checkpoint, interval)

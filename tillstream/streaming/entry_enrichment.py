@@ -5,29 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.values import or_label
-from tillstream.schemas import MESSAGE_ID, record, texts
+from tillstream.schemas import ARRIVAL, LONG, MESSAGE_ID, TEXT, record, texts
 from tillstream.sources.catalog import spread_messages
 from tillstream.sources.tables import AppendOnlyTable, KeyedTable
 from tillstream.sources.workspace import cached
+from tillstream.streaming.clock import DAY_US, Clock, arrival_day
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
+from tillstream.streaming.versions import VersionedTable
 from tillstream.warehouse import app_log
 from tillstream.warehouse.activity import is_entry
 from tillstream.warehouse.dimensions import (
     USER_STATE,
     as_of_arrival,
+    end_of_instant,
     initial_user_states,
     user_changes,
+    user_table,
     users_named_in,
 )
 
 
 class EnrichedEntries:
-    """The enriched ``entries``, and the ``user_log`` of changes in which they were looked up."""
+    """The enriched ``entries``, the ``users`` they were looked up in, and the job's ``clock``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         entry = record(MESSAGE_ID, texts("user_id", "user_gender", "birthday", "origin"))
         self.entries = AppendOnlyTable(spark, f"{path}/entries", entry)
-        self.user_log = KeyedTable(spark, f"{path}/user_log", USER_STATE, MESSAGE_ID.names)
+        self.users = VersionedTable(user_table(spark, f"{path}/users"), f"{path}/former_users")
+        self.clock = Clock(spark, f"{path}/clock")
 
 
 def start_entry_enrichment(
@@ -37,40 +42,42 @@ def start_entry_enrichment(
     output: EnrichedEntries,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
+    disorder_hours: int | None = None,
 ) -> StreamingQuery:
     """Append each entry with its user's state on arrival, starting from the snapshot ``users``.
 
-    Each batch logs its user changes before it looks its entries up, and the lookup is by arrival
-    time, so the log may lag the changes by any time. Do not limit the rate of the change stream:
-    a row is written with the changes known by then and is never revised.
+    Either stream may lag the other by any time. A written row is never revised, so an entry is held
+    until the changes are complete past its arrival: until the output's clock is told so, or they
+    have been read ``disorder_hours`` beyond it.
     """
+    entry, key = record(ARRIVAL, user_id=TEXT, day=LONG), ["day", *MESSAGE_ID.names]
+    held = KeyedTable(users.sparkSession, f"{checkpoint}/held", entry, key, divide_by="day")
 
     def enrich(batch: DataFrame, write_id: str) -> None:
-        batch = spread_messages(batch)
-        output.user_log.insert_new(user_changes(batch.where("is_change")))
-        records = app_log.records_mentioning(batch.where("NOT is_change"), "page")
-        entries = app_log.pages(records, "arrived_at").where(is_entry())
-        states = initial_user_states(users).unionByName(output.user_log.read())
-        with cached(entries.select(*MESSAGE_ID.names, "arrived_at", "user_id")) as entries:
-            if entries.count():
-                output.entries.append(_with_user_state(entries, states), write_id)
+        logged, changed = (spread_messages(batch.where(F.col("side") == it)) for it in ("log", "change"))
+        output.users.merge(user_changes(changed))
+        pages = app_log.pages(app_log.records_mentioning(logged, "page"), "arrived_at")
+        arrived = pages.where(is_entry()).withColumn("day", arrival_day()).select(*entry.names)
+        with output.clock.advancing(batch, ["change"], disorder_hours) as (_, now):
+            is_due = F.unix_micros("arrived_at") < now
+            held.recover()
+            earlier = held.read(day for day in held.divisions() if int(day) <= now // DAY_US)
+            with cached(arrived.unionByName(earlier.where(is_due)).distinct()) as entries:
+                if (due := entries.where(is_due)).count():
+                    states = initial_user_states(users).unionByName(output.users.versions_for(due))
+                    output.entries.append(_with_user_state(due, states), write_id)
+                held.upsert(entries, delete_if=is_due)
 
-    both = log_messages.withColumn("is_change", F.lit(False)).unionByName(
-        change_messages.withColumn("is_change", F.lit(True))
-    )
+    both = output.clock.beside(log=log_messages, change=change_messages)
     return start_job(both, enrich, checkpoint, interval)
 
 
 def _with_user_state(entries: DataFrame, states: DataFrame) -> DataFrame:
-    # Offsets of two topics do not compare, so an entry comes after all changes of its instant.
-    end_of_instant = F.struct(
-        "arrived_at", F.lit(2**31 - 1).alias("msg_partition"), F.lit(2**63 - 1).alias("msg_offset")
-    )
     attributes = {
         "user_gender": F.col("gender"),
         "birthday": F.col("birthday"),
         "origin": F.when(F.col("arrived_at").isNull(), "snapshot").otherwise("change"),
     }
     needed = users_named_in(entries, states)
-    found = as_of_arrival(entries, "user_id", end_of_instant, needed, attributes)
+    found = as_of_arrival(entries, "user_id", end_of_instant(), needed, attributes)
     return found.withColumn("origin", or_label("origin", "none"))

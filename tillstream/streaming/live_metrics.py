@@ -1,7 +1,7 @@
 """Live traffic, trending products and sales that stay exact under resends and any lateness.
 
 A watermark would have to drop rows that come days late. Each job here instead appends the distinct
-facts it needs to a narrow ledger that is divided by day, and recomputes from the ledger only the
+facts it needs to a narrow ledger that is divided by time, and recomputes from the ledger only the
 periods that a batch touches. Both steps can be repeated, so a replayed batch changes nothing.
 """
 
@@ -37,8 +37,8 @@ def _start_summary(
 ) -> StreamingQuery:
     """Add each batch of ``facts`` to the ledger, then store ``summarise(ledger, batch)``.
 
-    The ledger keeps the first fact of each ``key``, which starts with the day. Within a batch the
-    other columns, from left to right, decide which one is first.
+    The ledger keeps the first fact of each ``key``, which starts with its division. Within a batch
+    the other columns, from left to right, decide which one is first.
     """
     ledger = KeyedTable(facts.sparkSession, f"{checkpoint}/ledger", facts.schema, key, key[0])
     others = [name for name in facts.columns if name not in key]
@@ -63,7 +63,7 @@ def start_traffic_windows(
 ) -> StreamingQuery:
     """Count distinct views, entries and dwell time per channel in ten-minute windows."""
     facts = views.where(has_clock()).select(
-        utc_day("ts").alias("dt"),
+        floor_ms("ts", HOUR_MS).alias("hour_ms"),
         floor_ms("ts", TRAFFIC_WINDOW_MS).alias("window_start_ms"),
         or_label("channel").alias("channel"),
         is_entry().alias("is_entry"),
@@ -75,7 +75,7 @@ def start_traffic_windows(
         known = ledger.read(ledger.divisions_of(arrived))
         return (
             narrowed_to(known, arrived.select("window_start_ms"))
-            .groupBy("dt", "window_start_ms", "channel")
+            .groupBy(utc_day("window_start_ms").alias("dt"), "window_start_ms", "channel")
             .agg(
                 F.count("*").alias("views"),
                 F.count_if("is_entry").alias("entries"),
@@ -110,7 +110,7 @@ def start_trending_products(
     is_product = (F.col("page_id") == "product") & (F.col("page_item_type") == "sku_id")
     used = is_product & F.col("page_item").isNotNull() & has_device() & has_clock()
     facts = views.where(used).select(
-        utc_day("ts").alias("dt"),
+        floor_ms("ts", HOUR_MS).alias("hour_ms"),
         floor_ms("ts", TRENDING_SLIDE_MS).alias("slide_ms"),
         "page_item",
         "mid",
@@ -120,7 +120,8 @@ def start_trending_products(
     def rerank(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
         touched = arrived.select(windows_of_slide).distinct()
         slides = touched.select(_slides_from("window_start_ms", 1).alias("slide_ms"))
-        known = ledger.read(ledger.divisions_of(slides.select(utc_day("slide_ms").alias("dt"))))
+        hours = slides.select(floor_ms("slide_ms", HOUR_MS).alias("hour_ms"))
+        known = ledger.read(ledger.divisions_of(hours))
         counts = (
             narrowed_to(known.select("*", windows_of_slide), touched)
             .groupBy("window_start_ms", "page_item")

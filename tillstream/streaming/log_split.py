@@ -27,7 +27,7 @@ def event_tables(spark: SparkSession, output: str) -> dict[str, AppendOnlyTable]
 def _parsed(batch: DataFrame, destinations: Iterable[str]) -> DataFrame:
     """The batch's records, with only the sections and texts that ``destinations`` may show."""
     sections = sorted({it for name in destinations for it in EVENT_STREAMS[name].sections})
-    shown = F.col("err").isNotNull() | F.col("reason").isNotNull()
+    shown = F.col("is_error") | F.col("reason").isNotNull()
     records = parse_records(spread_messages(batch), sections)
     return records.withColumn("msg_value", F.when(shown, F.col("msg_value")))
 

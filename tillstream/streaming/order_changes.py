@@ -1,7 +1,5 @@
 """Jobs that follow orders through the raw change topic, which they read in arrival order."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from tillstream.sources.topics import FolderTopics, SourceOptions
 from tillstream.sources.workspace import cached
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.change_router import RoutedChanges, routes_of
-from tillstream.streaming.order_join import Pairing, start_order_wide
+from tillstream.streaming.order_join import InsertedIds, start_order_wide, with_id_run
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse import changes
 from tillstream.warehouse.changes import ARRIVAL_ORDER, DELETE, INSERT, UPDATE
@@ -50,37 +48,6 @@ ORDER_STATE = subset(
 
 _ENRICHED_HEADER = record(ORDER_HEADER, ATTRIBUTES)
 
-_ID_RUN_BITS = 22
-_ID_DIVISIONS = 256
-
-
-def _with_id_run(rows: DataFrame) -> DataFrame:
-    """Add ``id_run``, by which to divide a table whose ids grow with time.
-
-    Some four million consecutive ids share a run, so a batch of recent rows touches few divisions.
-    """
-    run = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_ID_DIVISIONS))
-    return rows.withColumn("id_run", run.cast(INT))
-
-
-class InsertedIds:
-    """The ids that were ever inserted, because a second insert can come at any later time."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = record(id_run=INT, table_name=TEXT, id=LONG)
-        self._table = KeyedTable(spark, path, schema, schema.names, "id_run")
-
-    @contextmanager
-    def first_of(self, inserts: DataFrame) -> Iterator[DataFrame]:
-        """Yield the first insert of each new ``table_name`` and ``id``.
-
-        They are remembered only after the block succeeds, so a failed batch gets them again.
-        """
-        earliest = first_per_key(_with_id_run(inserts), self._table.key, ARRIVAL_ORDER)
-        with self._table.unseen(earliest) as firsts:
-            yield firsts
-            self._table.insert(firsts)
-
 
 def start_order_intake(
     messages: DataFrame,
@@ -118,31 +85,32 @@ def start_order_intake(
             inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
             # Facts go out before the dimensions move on, which forgets the states they needed.
             with inserted.first_of(inserts) as firsts:
-                if firsts.count():
-                    versions = DimensionVersions.following(snapshot, known)
-                    facts = _with_enriched_headers(changes.fact_messages(firsts), versions, ages_on)
-                    output.facts.publish(facts, write_id)
+                versions = DimensionVersions.following(snapshot, known)
+                publish(changes.fact_messages(firsts), versions, write_id)
             side_by_side(
                 batch.sparkSession,
                 partial(output.update_dimensions, for_dimensions),
                 partial(output.quarantine.append, changes.quarantined(classified), write_id),
             )
 
+    def publish(facts: DataFrame, versions: DimensionVersions, write_id: str) -> None:
+        is_header = F.col("topic") == HEADER_TOPIC
+        outgoing = facts.where(~is_header).drop("op")
+        with cached(changes.decode_rows(facts.where(is_header), ORDER_HEADER)) as headers:
+            if headers.count():
+                outgoing = outgoing.unionByName(_header_messages(versions.enrich(headers, ages_on)))
+            output.facts.publish(outgoing, write_id)
+
     return start_job(messages, route, checkpoint, interval)
 
 
-def _with_enriched_headers(
-    facts: DataFrame, versions: DimensionVersions, ages_on: str | None
-) -> DataFrame:
-    is_header = F.col("topic") == HEADER_TOPIC
-    headers = changes.decode_rows(facts.where(is_header), ORDER_HEADER)
-    enriched = versions.enrich_on_arrival(headers, ages_on).select(
+def _header_messages(enriched: DataFrame) -> DataFrame:
+    return enriched.select(
         *ARRIVAL_ORDER,
         F.lit(HEADER_TOPIC).alias("topic"),
         F.col("id").cast(TEXT).alias("msg_key"),
         json_message(*_ENRICHED_HEADER.names).alias("msg_value"),
     )
-    return enriched.unionByName(facts.where(~is_header).drop("op"))
 
 
 def start_routed_order_wide(
@@ -150,24 +118,21 @@ def start_routed_order_wide(
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    lanes: int | None = None,
     source_options: SourceOptions = None,
 ) -> StreamingQuery:
     """Second stage of the order chain: decode and join the two topics into the wide table."""
     options = source_options or {}
     headers = changes.decode_rows(topics.subscribe(HEADER_TOPIC, **options), _ENRICHED_HEADER)
     lines = changes.decode_rows(topics.subscribe(LINE_TOPIC, **options), schemas.ORDER_LINE)
-    # The first stage publishes each id exactly once.
-    pairing = Pairing(lanes=lanes, drop_copies=False)
-    return start_order_wide(headers, lines, None, output, checkpoint, interval, pairing=pairing)
+    return start_order_wide(headers, lines, None, output, checkpoint, interval)
 
 
 class CurrentOrders:
     """The last change of every order. Deletes are kept as marks, so no older change revives one."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = record(ORDER_STATE, ARRIVAL, deleted=FLAG, id_run=INT)
-        self.table = KeyedTable(spark, path, schema, ["id_run", "id"], "id_run", buckets)
+        self.table = KeyedTable(spark, path, schema, ["id_run", "id"], "id_run")
 
     def read(self) -> DataFrame:
         """The orders that exist, as they now stand."""
@@ -181,7 +146,7 @@ def start_current_orders(
 
     def merge(batch: DataFrame, _write_id: str) -> None:
         changed = changes.keyed_changes(spread_messages(batch), HEADER_TABLE, ORDER_STATE)
-        latest = _with_id_run(last_per_key(changed, ["id"], ARRIVAL_ORDER))
+        latest = with_id_run(last_per_key(changed, ["id"], ARRIVAL_ORDER))
         output.table.upsert(
             latest.withColumn("deleted", F.col("op") == DELETE), comes_after(*ARRIVAL_ORDER)
         )

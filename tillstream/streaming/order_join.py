@@ -1,174 +1,164 @@
-"""Joining order headers and lines that arrive apart, in Spark's state store."""
+"""Joining order headers and lines that arrive apart, in whatever order they are read.
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+Rows wait in a table that is divided by their day of arrival. A batch is joined to the days within
+one wait of its own rows, so it costs the same however long the history is, and a row whose wait is
+over is no longer read. There is no watermark, and no row is too late.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from math import isqrt
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.dates import HOUR_MS, is_time_text, text_day, text_hour
-from tillstream.operators.copies import thin_copies
-from tillstream.operators.shape import conform, one_row
-from tillstream.schemas import INSTANT, LONG, TEXT, record
-from tillstream.sources.settings import FixedSettings
-from tillstream.sources.tables import AppendOnlyTable
-from tillstream.sources.workspace import cached, task_slots
+from tillstream.functions.dates import HOUR_MS, is_time_text
+from tillstream.operators.joins import lookup, narrowed_to
+from tillstream.operators.ranking import first_per_key
+from tillstream.schemas import INT, LONG, TEXT, record
+from tillstream.sources.tables import KeyedTable
+from tillstream.sources.workspace import cached
 from tillstream.sources.writes import side_by_side
-from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job, state_store_settings
-from tillstream.warehouse.dimensions import ATTRIBUTES, Dimensions
-from tillstream.warehouse.orders import HEADER_FIELDS, LINE_FIELDS, OrderTables, as_wide_rows
+from tillstream.streaming.clock import DAY_US, HOUR_US, Clock, arrival_day, together
+from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
+from tillstream.warehouse.changes import ARRIVAL_ORDER
+from tillstream.warehouse.dimensions import DimensionSource
+from tillstream.warehouse.orders import LINE_FIELDS, OrderTables, as_wide_rows, with_day_and_hour
+
+WAIT_HOURS = 24
 
-_FEWEST_LANES = 4
+_ROW = ["side", "id"]
+_ID_RUN_BITS = 22
+_ID_DIVISIONS = 256
 
 
-def balanced_lanes(spark: SparkSession) -> int:
-    """The number of lanes at which the busiest task of the join has least to do.
+def with_id_run(rows: DataFrame) -> DataFrame:
+    """Add ``id_run``, by which to divide a table whose ids grow with time.
 
-    More lanes divide a huge order further but multiply every header. With a few lines per order,
-    and a third of all lines in one, the two costs meet at the square root of the number of tasks.
+    Some four million consecutive ids share a run, so a batch of recent rows touches few divisions.
     """
-    return max(_FEWEST_LANES, isqrt(task_slots(spark)))
+    run = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_ID_DIVISIONS))
+    return rows.withColumn("id_run", run.cast(INT))
 
 
-def _join_settings(spark: SparkSession, emits_when_idle: bool) -> dict[str, str]:
-    return {
-        **state_store_settings(spark),
-        # The slower stream sets the clock.
-        "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_when_idle).lower(),
-    }
+class InsertedIds:
+    """The ids that were ever inserted, because a second insert can come at any later time."""
 
+    def __init__(self, spark: SparkSession, path: str, kind: str = "table_name") -> None:
+        schema = record(id_run=INT, **{kind: TEXT}, id=LONG)
+        self._table = KeyedTable(spark, path, schema, schema.names, "id_run")
 
-@dataclass(frozen=True)
-class Pairing:
-    """How headers and lines wait for each other. Fixed for the life of a checkpoint.
+    @contextmanager
+    def first_of(self, inserts: DataFrame) -> Iterator[DataFrame]:
+        """Yield the first insert of each new ``id`` of each kind.
 
-    Partners arrive at most ``wait_hours`` apart. Each stream may be read up to ``disorder_hours``
-    out of arrival order; an older row is taken for a replay, and one stream may lag the other by
-    any time. An order's lines are dealt out over ``lanes`` state keys and its header is copied to
-    each, so that a huge order is shared by that many tasks; by default their number grows with the
-    cluster. Streams that never repeat an id can turn ``drop_copies`` off.
-    """
+        They are remembered only after the block succeeds, so a failed batch gets them again.
+        """
+        earliest = first_per_key(with_id_run(inserts), self._table.key, ARRIVAL_ORDER)
+        with self._table.unseen(earliest) as firsts:
+            yield firsts.drop("id_run")
+            self._table.insert(firsts)
 
-    wait_hours: int = 24
-    disorder_hours: int = 24
-    lanes: int | None = None
-    drop_copies: bool = True
 
-    def __post_init__(self) -> None:
-        if self.lanes is not None and self.lanes < 1:
-            raise ValueError(f"a join needs at least one lane, got {self.lanes}")
+def _arrival(rows: DataFrame) -> list[str]:
+    """Rows of a table have a time of arrival; those of a topic also a partition and an offset."""
+    return [name for name in ARRIVAL_ORDER if name in rows.columns]
 
-    def fixed_at(self, spark: SparkSession, checkpoint: str) -> Self:
-        """This pairing with its lanes settled, unless it contradicts the checkpoint's first run.
 
-        Under other lanes a line would look for its waiting header where that never was.
-        """
-        settings = FixedSettings(spark, checkpoint)
-        lanes = self.lanes or int(settings.recorded("lanes") or balanced_lanes(spark))
-        settings.require(lanes=lanes, wait_hours=self.wait_hours)
-        return replace(self, lanes=lanes)
-
-    def pair(self, headers: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-        """Join two streams, each id counting once, into the structs ``header`` and ``line``."""
-        every_lane = F.explode(F.lit(list(range(self.lanes))))
-        own_lane = F.pmod(F.hash("id"), F.lit(self.lanes))
-        waiting_headers = self._once_each(headers, "header").withColumn("header_lane", every_lane)
-        waiting_lines = self._once_each(lines, "line").select(
-            "line", "line_at", "line.order_id", own_lane.alias("line_lane")
-        )
-        wait = f"INTERVAL {self.wait_hours} HOURS"
-        partners = F.expr(
-            "id = order_id AND header_lane = line_lane"
-            f" AND line_at >= header_at - {wait} AND line_at <= header_at + {wait}"
-        )
-        return waiting_headers.join(waiting_lines, partners, how).select("header", "line")
+def _placed(rows: DataFrame, order_id: str, *more: Column) -> DataFrame:
+    order = F.col(order_id).alias("order_id")
+    return rows.select("id", order, *_arrival(rows), arrival_day().alias("day"), *more)
 
-    def _once_each(self, rows: DataFrame, side: str) -> DataFrame:
-        if not self.drop_copies:
-            return self._timed(rows, side)
-        return self._timed(thin_copies(rows, "id"), side).dropDuplicatesWithinWatermark(["id"])
 
-    def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        arrival = f"{side}_at"
-        packed = rows.select("id", F.col("arrived_at").alias(arrival), F.struct("*").alias(side))
-        return packed.withWatermark(arrival, f"{self.disorder_hours} hours")
+def _waiting_table(stream: DataFrame, checkpoint: str, wait_hours: int) -> KeyedTable:
+    path, key = f"{checkpoint}/waiting", ["day", *_ROW]
+    table = KeyedTable(stream.sparkSession, path, stream.schema, key, divide_by="day")
+    table.settings.require(wait_hours=wait_hours)
+    return table
+
+
+def _within_reach(days: Iterable[int], wait_hours: int) -> set[int]:
+    reach = -(-wait_hours // 24)
+    return {day + step for day in days for step in range(-reach, reach + 1)}
+
+
+def _in_time(wait_hours: int) -> Column:
+    apart = F.abs(F.unix_micros("arrived_at") - F.unix_micros("partner_at"))
+    return (apart <= wait_hours * HOUR_US).eqNullSafe(True)
 
 
 def start_order_wide(
     headers: DataFrame,
     lines: DataFrame,
-    read_dimensions: Callable[[], Dimensions] | None,
+    read_dimensions: Callable[[], DimensionSource] | None,
     output: OrderTables,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     ages_on: str | None = None,
-    pairing: Pairing = Pairing(),
+    wait_hours: int = WAIT_HOURS,
+    reinserts: bool = False,
 ) -> StreamingQuery:
-    """Store one wide row per line that meets its header in time; a stored row is never revised.
+    """Store one wide row per line that arrives within ``wait_hours`` of its header.
 
-    Each batch is enriched from the dimensions as they then stand. Without ``read_dimensions`` the
-    headers must bring those attributes along. Headers without a real ``create_time`` bypass the
-    join and are quarantined.
+    A stored row is never revised. Each batch is enriched from ``read_dimensions``; without it the
+    headers must bring those attributes along. Headers without a real ``create_time`` are
+    quarantined. Of rows with one id the first counts. Set ``reinserts`` for topics, where an id can
+    come again with other values long after its wait.
     """
-    is_dated = is_time_text("create_time")
-    undated = headers.where(~is_dated).select(F.struct("*").alias("header"))
-    pairing = pairing.fixed_at(headers.sparkSession, checkpoint)
-    pairs = pairing.pair(headers.where(is_dated), lines, "inner")
-
-    def store(batch: DataFrame, _write_id: str) -> None:
-        with cached(batch):
-            if not batch.count():
-                return
-            joined = _flatten(batch.where(F.col("line").isNotNull()))
-            if read_dimensions is not None:
-                joined = read_dimensions().used_by(joined).enrich(joined, ages_on)
-            rejected = batch.where(F.col("line").isNull()).select("header.*")
-            side_by_side(
-                batch.sparkSession,
-                partial(output.wide.insert_new, as_wide_rows(joined)),
-                partial(output.quarantine_undated, rejected),
-            )
-
-    # An inner join has nothing to emit without new rows, so eviction can wait for the next ones.
-    settings = _join_settings(headers.sparkSession, emits_when_idle=False)
-    stream = pairs.unionByName(undated, allowMissingColumns=True)
-    return start_job(stream, store, checkpoint, interval, settings)
-
-
-def _flatten(pairs: DataFrame) -> DataFrame:
-    brought = [name for name in pairs.schema["header"].dataType.names if name in ATTRIBUTES.names]
-    return pairs.select(
-        F.col("header.id").alias("order_id"),
-        F.col("line.id").alias("detail_id"),
-        *(f"header.{name}" for name in (*HEADER_FIELDS, *brought)),
-        *(f"line.{name}" for name in LINE_FIELDS),
-        text_day("header.create_time").alias("create_date"),
-        text_hour("header.create_time").alias("create_hour"),
+    both = together(
+        header=_placed(headers, "id", F.struct("*").alias("header")),
+        line=_placed(lines, "order_id", F.struct(*LINE_FIELDS).alias("line")),
     )
+    waiting = _waiting_table(both, checkpoint, wait_hours)
+    inserted = InsertedIds(both.sparkSession, f"{checkpoint}/inserted_ids", kind="side")
 
+    def join(batch: DataFrame, _write_id: str) -> None:
+        in_batch = first_per_key(batch, _ROW, _arrival(batch))
+        with inserted.first_of(batch) if reinserts else cached(in_batch) as arrived:
+            if not (days := waiting.divisions_of(arrived)):
+                return
+            waiting.compact(days)
+            known = arrived.withColumn("is_new", F.lit(True))
+            if not waiting.divisions():
+                store(known)
+                return
+            near = waiting.read(_within_reach(days, wait_hours)).withColumn("is_new", F.lit(False))
+            known = known.unionByName(narrowed_to(near, arrived.select("order_id")))
+            with cached(first_per_key(known, _ROW, [*_arrival(batch), "is_new"])) as known:
+                known.count()
+                store(known)
+
+    def store(known: DataFrame) -> None:
+        all_headers = known.where(F.col("side") == "header")
+        dated = all_headers.where(is_time_text("header.create_time"))
+        own_lines = known.where((F.col("side") == "line") & F.col("order_id").isNotNull())
+
+        orders = with_day_and_hour(dated.select("order_id", "header.*")).drop("id", "create_time")
+        if read_dimensions is not None:
+            orders = read_dimensions().used_by(orders).enrich(orders, ages_on)
+        items = own_lines.select(F.col("id").alias("detail_id"), "order_id", "arrived_at", "line.*")
+        pairs = lookup(items, orders.withColumnRenamed("arrived_at", "partner_at"), "order_id", "inner")
+
+        times = dated.select("order_id", F.col("arrived_at").alias("partner_at"))
+        unpaired = lookup(own_lines, times, "order_id").where(~_in_time(wait_hours))
+        side_by_side(
+            known.sparkSession,
+            partial(output.wide.insert_new, as_wide_rows(pairs.where(_in_time(wait_hours)))),
+            partial(output.quarantine_undated, all_headers.select("header.*")),
+            partial(waiting.insert, dated.unionByName(unpaired.drop("partner_at")).where("is_new")),
+        )
 
-class ExpiredOrders:
-    """The rows that waited in vain, and a clock with which to end waits when no rows arrive."""
-
-    _END_OF_TIME = "9000-01-01T00:00:00Z"
+    return start_job(both, join, checkpoint, interval)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        expired = record(side=TEXT, row_id=LONG, order_id=LONG, expired_ms=LONG)
-        self.rows = AppendOnlyTable(spark, f"{path}/rows", expired)
-        self.clock = AppendOnlyTable(spark, f"{path}/clock", record(arrived_at=INSTANT))
 
-    def end_input(self) -> None:
-        """Declare that both streams are complete, so that the next run ends every wait.
+class ExpiredOrders:
+    """The ``rows`` that waited in vain, by day of arrival, and the ``clock`` that ends waits."""
 
-        Call it only once the job has read everything, or reads all that is left in one batch.
-        """
-        tick = one_row(self.clock.spark, F.lit(self._END_OF_TIME).alias("arrived_at"))
-        self.clock.append(tick, "end-of-input")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        expired = record(side=TEXT, row_id=LONG, order_id=LONG, expired_ms=LONG, day=LONG)
+        self.rows = KeyedTable(spark, f"{path}/rows", expired, ["day", "side", "row_id"], "day")
+        self.clock = Clock(spark, f"{path}/clock")
 
 
 def start_expired_orders(
@@ -177,38 +167,44 @@ def start_expired_orders(
     output: ExpiredOrders,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    pairing: Pairing = Pairing(disorder_hours=1),
+    wait_hours: int = WAIT_HOURS,
+    disorder_hours: int | None = None,
 ) -> StreamingQuery:
-    """Report each header and line that found no partner, once both streams have passed its wait.
+    """Report each header and line without a partner, once both streams are complete past its wait.
 
-    Spark saves only the slower stream's clock, so after a restart waits go on ending as soon as
-    both streams have delivered a row again.
+    They are so when the output's clock is told, or ``disorder_hours`` behind the slower of them.
     """
-    pairing = pairing.fixed_at(headers.sparkSession, checkpoint)
-    ticks = output.clock.stream()
-
-    def with_ticks(rows: DataFrame) -> DataFrame:
-        return rows.unionByName(conform(ticks, rows.schema))
-
-    pairs = pairing.pair(
-        with_ticks(headers.select("id", "arrived_at")),
-        with_ticks(lines.select("id", "order_id", "arrived_at")),
-        "full",
-    )
-    is_header = F.col("line").isNull()
-    waited_until = F.unix_millis(F.coalesce("header.arrived_at", "line.arrived_at"))
-    lonely = pairs.where(is_header | F.col("header").isNull()).select(
-        F.when(is_header, "header").otherwise("line").alias("side"),
-        F.coalesce("header.id", "line.id").alias("row_id"),
-        F.coalesce("header.id", "line.order_id").alias("order_id"),
-        (waited_until + pairing.wait_hours * HOUR_MS).alias("expired_ms"),
-    )
-
-    def report(batch: DataFrame, write_id: str) -> None:
-        # A header expires in all of its lanes at once, and is lonely only if it is so in each.
-        expired = batch.where(F.col("row_id").isNotNull()).groupBy(*batch.columns).count()
-        in_vain = (F.col("side") == "line") | (F.col("count") == pairing.lanes)
-        output.rows.append(expired.where(in_vain), write_id)
-
-    settings = _join_settings(headers.sparkSession, emits_when_idle=True)
-    return start_job(lonely, report, checkpoint, interval, settings)
+    both = output.clock.beside(header=_placed(headers, "id"), line=_placed(lines, "order_id"))
+    waiting = _waiting_table(both, checkpoint, wait_hours)
+    wait_us = wait_hours * HOUR_US
+    deadline = F.unix_micros("arrived_at") + wait_us
+
+    def report(batch: DataFrame, _write_id: str) -> None:
+        with (
+            cached(batch),
+            output.clock.advancing(batch, ["header", "line"], disorder_hours) as (before, now),
+        ):
+            arrived = first_per_key(batch.dropna(subset="id"), _ROW, _arrival(batch))
+            waiting.insert_new(arrived)
+            # A row that is read after its wait has ended is judged at once.
+            since = arrived.agg(F.least(F.min(deadline), F.lit(before))).first()[0]
+            first_day, last_day = ((at - wait_us) // DAY_US for at in (since, now))
+            days = [day for day in map(int, waiting.divisions()) if first_day <= day <= last_day]
+            if since < now and days:
+                due = waiting.read(days).where(deadline.between(since, now - 1))
+                near = waiting.read(_within_reach(days, wait_hours))
+                output.rows.insert_new(_without_partner(due, near, wait_hours))
+
+    return start_job(both, report, checkpoint, interval)
+
+
+def _without_partner(due: DataFrame, near: DataFrame, wait_hours: int) -> DataFrame:
+    """Those ``due`` rows that are the first of their id and meet nothing among the ``near`` ones."""
+    group = F.coalesce("order_id", "id").alias("group")
+    known = first_per_key(narrowed_to(near.select("*", group), due.select(group)), _ROW, _arrival(near))
+    times = known.where("side = 'header'").select("order_id", F.col("arrived_at").alias("partner_at"))
+    pairs = lookup(known.where("side = 'line'"), times, "order_id", "inner").where(_in_time(wait_hours))
+    paired = pairs.selectExpr("stack(2, 'header', order_id, 'line', id) AS (side, id)").distinct()
+    lonely = narrowed_to(known, due.select(*_ROW, "arrived_at")).join(paired, _ROW, "left_anti")
+    expired_ms = F.unix_millis("arrived_at") + wait_hours * HOUR_MS
+    return lonely.withColumns({"row_id": F.col("id"), "expired_ms": expired_ms})

@@ -1,4 +1,4 @@
-"""Watching a running job: what each batch read, how long it took, and what it had to leave out."""
+"""Watching running jobs: what each batch read, and how long it took."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,33 +10,33 @@ from pyspark.sql.streaming import StreamingQuery
 class BatchReport:
     """One finished batch.
 
-    ``late_rows`` were behind a watermark and were taken for replays. If there are more of them than
-    the source replays, run a backfill. ``input_rows`` counts reads, so a job that scans its batch
-    twice, as the unpaid-order alerts do, shows each row twice.
+    ``input_rows`` counts reads, so a job that scans its batch twice, as the unpaid-order alerts do,
+    shows each row twice.
     """
 
+    job_id: str
     batch_no: int
     started_at: str
     seconds: float
     input_rows: int
-    late_rows: int
-    state_bytes: int
-
-
-def follow(job: StreamingQuery, poll_seconds: int = 5) -> Iterator[BatchReport]:
-    """Report each batch of ``job`` until it ends, and raise its failure if it fails."""
-    reported, ended = -1, False
-    while not ended:
-        ended = job.awaitTermination(poll_seconds)
-        for progress in job.recentProgress:
-            # An idle job also reports, under the number of the batch that it is waiting for.
-            if progress.batchId > reported and "addBatch" in progress.durationMs:
-                reported, operators = progress.batchId, progress.stateOperators
-                yield BatchReport(
-                    batch_no=progress.batchId,
-                    started_at=progress.timestamp,
-                    seconds=progress.batchDuration / 1000,
-                    input_rows=progress.numInputRows,
-                    late_rows=sum(it.numRowsDroppedByWatermark for it in operators),
-                    state_bytes=sum(it.memoryUsedBytes for it in operators),
-                )
+
+
+def follow(*jobs: StreamingQuery, poll_seconds: int = 1) -> Iterator[BatchReport]:
+    """Report each batch of ``jobs`` until all have ended, and raise the failure of any."""
+    reported = dict.fromkeys(jobs, -1)
+    while reported:
+        for job in list(reported):
+            ended = job.awaitTermination(poll_seconds)
+            for progress in job.recentProgress:
+                # An idle job also reports, under the number of the batch that it is waiting for.
+                if progress.batchId > reported[job] and "addBatch" in progress.durationMs:
+                    reported[job] = progress.batchId
+                    yield BatchReport(
+                        job_id=job.id,
+                        batch_no=progress.batchId,
+                        started_at=progress.timestamp,
+                        seconds=progress.batchDuration / 1000,
+                        input_rows=progress.numInputRows,
+                    )
+            if ended:
+                del reported[job]

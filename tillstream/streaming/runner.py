@@ -1,13 +1,11 @@
 """Starting a streaming job: its trigger, its checkpoint and the settings it runs under."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.sources.workspace import is_local
+from tillstream.sources.tables import reread_if_replaced
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -16,76 +14,32 @@ AVAILABLE_NOW = "available-now"
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_STATE_ON_DISK = {
-    STATE_STORE: ROCKSDB,
-    # Each batch uploads only its changes, and a join needs one store per task instead of four.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Names state files by attempt, so that a failed attempt's snapshot is never loaded.
-    "spark.sql.streaming.stateStore.checkpointFormatVersion": "2",
-}
-
 _WITHIN_A_BATCH = {
-    # Spark turns adaptive execution off beside a state store; the handler's joins need it.
     "spark.sql.adaptive.enabled": "true",
     # A cached batch is then sized by its rows, not by the number of shuffle partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-_STARTING = Lock()
-
 
 def start_job(
-    stream: DataFrame,
-    handle: BatchHandler,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Call ``handle(batch, write_id)`` for every micro-batch of ``stream``.
 
     Progress is recorded in ``checkpoint`` only after ``handle`` returns. A batch that fails stops
     the job and is handed over again after a restart, with the same rows and the same ``write_id``.
-    No other batch gets that id, not even under a new checkpoint. ``settings`` apply to this job
-    only.
+    No other batch gets that id, not even under a new checkpoint. A batch is also handed over again
+    if another job compacts a table while it is being read.
     """
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
+        # Each job runs in a copy of the session, so these settings reach no other.
         session = batch.sparkSession
+        for name, value in _WITHIN_A_BATCH.items():
+            session.conf.set(name, value)
         job_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with _overridden(session, _WITHIN_A_BATCH):
-            handle(batch, f"{job_id}-{batch_no:010d}")
+        reread_if_replaced(handle)(batch, f"{job_id}-{batch_no:010d}")
 
     trigger = {"availableNow": True} if interval == AVAILABLE_NOW else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-    with _STARTING, _overridden(stream.sparkSession, settings or {}):
-        return writer.option("checkpointLocation", str(checkpoint)).start()
-
-
-def state_store_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that keep a job's state on disk, unless the session names another store.
-
-    A local session, whose data fit one machine, keeps Spark's quicker store in memory.
-    """
-    chosen = spark.conf.get(STATE_STORE, None)
-    on_disk = chosen == ROCKSDB if chosen else not is_local(spark)
-    return dict(_STATE_ON_DISK) if on_disk else {}
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return writer.option("checkpointLocation", str(checkpoint)).start()

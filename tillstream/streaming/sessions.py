@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.dates import DAY_MS, MINUTE_MS, floor_ms, utc_day
+from tillstream.functions.dates import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms
 from tillstream.operators.joins import narrowed_to
 from tillstream.schemas import LONG, TEXT, record
 from tillstream.sources.tables import KeyedTable
@@ -13,14 +13,18 @@ from tillstream.warehouse.activity import has_clock, has_device, view_fingerprin
 
 SESSION = record(mid=TEXT, start_ts=LONG, end_ts=LONG, views=LONG, dwell_ms=LONG)
 
+_USUAL_SESSION_MS = 6 * HOUR_MS
+_LONG_SESSIONS = -1
 
-def session_table(spark: SparkSession, path: str, buckets: int = 1) -> KeyedTable:
+
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored sessions, divided by the day on which they end, counted from 1970.
 
-    A view can only join sessions that end near or after it, so earlier days are never read.
+    The few that last longer than usual have a division of their own. A view can only join those,
+    or sessions that end within some hours of it, so no other day is read.
     """
     schema = record(SESSION, end_day=LONG, last_write=TEXT)
-    return KeyedTable(spark, path, schema, ["end_day", "mid", "start_ts"], "end_day", buckets)
+    return KeyedTable(spark, path, schema, ["end_day", "mid", "start_ts"], "end_day")
 
 
 def start_sessions(
@@ -34,20 +38,20 @@ def start_sessions(
     table.settings.require(idle_minutes=idle_minutes)
     gap_ms = idle_minutes * MINUTE_MS
     facts = views.where(has_device() & has_clock()).select(
-        utc_day("ts").alias("dt"), "mid", "ts", "during_time", view_fingerprint()
+        floor_ms("ts", HOUR_MS).alias("hour_ms"), "mid", "ts", "during_time", view_fingerprint()
     )
-    key = facts.select("dt", "fingerprint").schema
-    counted = KeyedTable(views.sparkSession, f"{checkpoint}/counted", key, key.names, "dt")
+    key = facts.select("hour_ms", "fingerprint").schema
+    counted = KeyedTable(views.sparkSession, f"{checkpoint}/counted", key, key.names, "hour_ms")
+    reach = (-gap_ms, gap_ms + _USUAL_SESSION_MS)
+    near_days = F.sequence(*(F.floor((F.col("ts") + float(ms)) / DAY_MS) for ms in reach))
 
     def extend(batch: DataFrame, write_id: str) -> None:
         with counted.unseen(batch.distinct()) as fresh:
-            earliest_ts = fresh.agg(F.min("ts")).first()[0]
-            if earliest_ts is None:
+            days = table.divisions_of(fresh.select(F.explode(near_days).alias("end_day")))
+            if not days:
                 return
             table.recover()
-            first_day = (earliest_ts - gap_ms) // DAY_MS
-            recent = table.read(day for day in table.divisions() if int(day) >= first_day)
-            nearby = narrowed_to(recent, fresh.select("mid"))
+            nearby = narrowed_to(table.read([*days, _LONG_SESSIONS]), fresh.select("mid"))
             merged = _merge(_stretches(fresh, gap_ms), nearby, gap_ms, write_id)
             table.upsert(_as_changes(merged), delete_if=F.col("absorbed"))
             counted.insert(fresh)
@@ -110,7 +114,9 @@ def _merge(stretches: DataFrame, sessions: DataFrame, gap_ms: int, write_id: str
 
 def _as_changes(merged: DataFrame) -> DataFrame:
     """Each merged session under its own key, and as ``absorbed`` under the others it replaces."""
-    own_key = F.struct(F.floor(F.col("end_ts") / DAY_MS).alias("end_day"), "start_ts")
+    is_long = F.col("end_ts") - F.col("start_ts") > _USUAL_SESSION_MS
+    division = F.when(is_long, _LONG_SESSIONS).otherwise(F.floor(F.col("end_ts") / DAY_MS))
+    own_key = F.struct(division.alias("end_day"), "start_ts")
     keyed = merged.withColumn("key", F.explode(F.array_union(F.array(own_key), "stored_keys")))
     return keyed.withColumns(
         {

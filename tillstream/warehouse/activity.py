@@ -23,7 +23,7 @@ ENTRY_ORDER = ["ts", "msg_partition", "msg_offset"]
 # The decoded page history counts as one more partition, ahead of those of the log topic.
 HISTORY_PARTITION = -1
 
-_PLACED_VIEW = record(schemas.MESSAGE_ID, schemas.PAGE_VIEW)
+_PLACED_VIEW = record(schemas.ARRIVAL, schemas.PAGE_VIEW)
 
 DAILY_ACTIVE = record(
     texts("dt"),
@@ -31,7 +31,7 @@ DAILY_ACTIVE = record(
     subset(schemas.PAGE, "page_id", "page_item", "page_item_type", "source_type", "during_time"),
     ATTRIBUTES,
     record(hr=TEXT, ts=LONG),
-    schemas.MESSAGE_ID,
+    schemas.ARRIVAL,
 )
 LAST_PAGE = record(
     texts("dt"),
@@ -94,9 +94,9 @@ def first_entries(*sources: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     return first_per_key(dated, DAY_AND_DEVICE, ENTRY_ORDER)
 
 
-def daily_active_table(spark: SparkSession, path: str, buckets: int = 1) -> KeyedTable:
+def daily_active_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored daily-active table, divided by day."""
-    return KeyedTable(spark, path, DAILY_ACTIVE, DAY_AND_DEVICE, "dt", buckets)
+    return KeyedTable(spark, path, DAILY_ACTIVE, DAY_AND_DEVICE, "dt")
 
 
 def require_zone(table: KeyedTable, zone: str) -> None:
@@ -106,6 +106,11 @@ def require_zone(table: KeyedTable, zone: str) -> None:
     table.settings.require(zone=zone)
 
 
+def is_enriched(table: KeyedTable) -> bool:
+    """Whether any job has stored users and provinces in the daily-active table."""
+    return table.settings.recorded("enriched") is not None
+
+
 def rebuild_daily_active(
     table: KeyedTable,
     *sources: DataFrame,
@@ -114,18 +119,24 @@ def rebuild_daily_active(
     ages_on: str | None = None,
     zone: str = UTC_ZONE,
 ) -> None:
-    """Replace ``days`` of the daily-active table; without ``dimensions`` attributes stay null."""
+    """Replace ``days`` of the daily-active table.
+
+    Without ``dimensions`` the attributes stay null, which is refused if the table has them.
+    """
     require_zone(table, zone)
     in_range = days.covers_ms(wall_clock_ms("ts", zone))
     rows = first_entries(*(views.where(in_range) for views in sources), zone=zone)
     if dimensions is not None:
+        table.settings.require(enriched=True)
         rows = dimensions.enrich(rows, ages_on)
+    elif is_enriched(table):
+        raise ValueError(f"{table.folder.path} holds users and provinces, which would be lost")
     table.overwrite(conform(rows, DAILY_ACTIVE), days)
 
 
-def last_page_table(spark: SparkSession, path: str, buckets: int = 1) -> KeyedTable:
+def last_page_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of the page on which each device was last seen each day."""
-    return KeyedTable(spark, path, LAST_PAGE, DAY_AND_DEVICE, "dt", buckets)
+    return KeyedTable(spark, path, LAST_PAGE, DAY_AND_DEVICE, "dt")
 
 
 def save_last_pages(table: KeyedTable, views: DataFrame) -> None:

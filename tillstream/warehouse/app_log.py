@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillstream import schemas
 from tillstream.functions.json_text import (
-    ANY_OBJECT,
+    exact_member,
     integer_or_zero,
     json_message,
     json_object,
@@ -81,13 +81,13 @@ def _flatten(section: str, columns: StructType, names: dict[str, str]) -> list[C
 
 
 def parse_records(messages: DataFrame, sections: Sequence[str] = tuple(_SECTIONS)) -> DataFrame:
-    """Parse each ``msg_value`` into ``common``, ``err``, ``ts`` and the further ``sections``.
+    """Parse each ``msg_value`` into ``common``, ``is_error``, ``ts`` and further ``sections``.
 
     A section that is absent or of the wrong shape is null. ``reason`` says why a message is of no
     use to any stream, and is null for the others.
     """
     wanted = {name: _SECTIONS[name] for name in sections}
-    shape = record(common=_as_sent(schemas.DEVICE), err=ANY_OBJECT, ts=TEXT, **wanted)
+    shape = record(common=_as_sent(schemas.DEVICE), err=texts("msg"), ts=TEXT, **wanted)
     parsed = F.col("parsed")
     reason = F.when(parsed.isNull(), "malformed").when(
         parsed["err"].isNull() & parsed["common"].isNull(), "no_common"
@@ -95,7 +95,7 @@ def parse_records(messages: DataFrame, sections: Sequence[str] = tuple(_SECTIONS
     return messages.withColumn("parsed", json_object("msg_value", shape)).select(
         *messages.columns,
         *(f"parsed.{name}" for name in ("common", *wanted)),
-        F.to_json(parsed["err"]).alias("err"),
+        parsed["err"].isNotNull().alias("is_error"),
         integer_or_zero(parsed["ts"]).alias("ts"),
         reason.alias("reason"),
     )
@@ -109,7 +109,7 @@ def records_mentioning(messages: DataFrame, section: str, *also: str) -> DataFra
 
 def has_section(section: str) -> Column:
     """Whether a record reports ``section``. An error report counts for nothing else."""
-    return F.col("common").isNotNull() & F.col("err").isNull() & F.col(section).isNotNull()
+    return F.col("common").isNotNull() & ~F.col("is_error") & F.col(section).isNotNull()
 
 
 def _page_context() -> list[Column]:
@@ -163,8 +163,9 @@ def starts(records: DataFrame, *keep: str, require_page: bool = False) -> DataFr
 
 def errors(records: DataFrame, *keep: str) -> DataFrame:
     """One row per error report: the error object as JSON, and the whole message."""
-    return records.where(F.col("err").isNotNull()).select(
-        *MESSAGE_ID.names, "err", F.col("msg_value").alias("raw"), *keep
+    error = exact_member("msg_value", "err").alias("err")
+    return records.where("is_error").select(
+        *MESSAGE_ID.names, error, F.col("msg_value").alias("raw"), *keep
     )
 
 

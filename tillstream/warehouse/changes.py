@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.json_text import ANY_OBJECT, json_object, may_mention, typed_fields
+from tillstream.functions.json_text import (
+    ANY_OBJECT,
+    exact_member,
+    json_object,
+    may_lose_digits,
+    may_mention,
+    typed_fields,
+)
 from tillstream.functions.values import or_label
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import first_per_key
@@ -118,13 +125,14 @@ def classify(messages: DataFrame, routes: DataFrame) -> DataFrame:
     )
     has_row = F.col("op").isNotNull() & F.col("fields").isNotNull()
     table = F.upper("table_name")
+    data = F.when(has_row & may_lose_digits("msg_value"), exact_member("msg_value", "data"))
     return lookup(parsed, kinds, "table_name").select(
         *ARRIVAL_ORDER,
         "table_name",
         "change_type",
         "op",
         "row_id",
-        F.to_json("fields").alias("data"),
+        data.otherwise(F.to_json("fields")).alias("data"),
         outcome.alias("outcome"),
         F.when(has_row & is_fact, F.concat_ws("_", F.lit("DWD"), table, "op")).alias("fact_topic"),
         F.when(has_row & is_dim & has_id, F.concat(F.lit(DIMENSION_PREFIX), table)).alias(

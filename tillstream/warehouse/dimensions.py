@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,13 @@ ATTRIBUTES = record(
 _KEY = "_dimension_id"
 
 
+class DimensionSource(Protocol):
+    """Where a streaming job finds the users and provinces of a batch."""
+
+    def used_by(self, batch: DataFrame) -> Dimensions | DimensionVersions:
+        """What is needed to enrich ``batch``."""
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """Users and provinces, one row per id.
@@ -84,11 +92,13 @@ class Dimensions:
 class DimensionVersions:
     """Every state of every user and province, each with the arrival of the change that made it.
 
-    States from before the first change have a null arrival.
+    States from before the first change have a null arrival. Facts are placed among the changes by
+    their offsets if they are from the ``same_topic``, and otherwise by their time alone.
     """
 
     users: DataFrame
     provinces: DataFrame
+    same_topic: bool = True
 
     @classmethod
     def following(cls, snapshot: Dimensions, routed: DataFrame) -> DimensionVersions:
@@ -117,21 +127,27 @@ class DimensionVersions:
             states(snapshot.provinces, PROVINCE_TABLE, PROVINCE),
         )
 
-    def current(self) -> Dimensions:
-        """The last state of each id."""
+    def used_by(self, batch: DataFrame) -> Dimensions:
+        """The last state of each province, and of each user that ``batch`` names."""
         return Dimensions(
-            last_per_key(self.users, ["id"], ARRIVAL_ORDER),
+            last_per_key(users_named_in(batch, self.users), ["id"], ARRIVAL_ORDER),
             last_per_key(self.provinces, ["id"], ARRIVAL_ORDER),
         )
 
-    def enrich_on_arrival(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
-        """Add user and province as they stood when each fact arrived in the same topic."""
-        arrival = F.struct(*ARRIVAL_ORDER)
+    def enrich(self, facts: DataFrame, ages_on: str | None = None) -> DataFrame:
+        """Add user and province as they stood when each fact arrived."""
+        arrival = F.struct(*ARRIVAL_ORDER) if self.same_topic else end_of_instant()
         users = users_named_in(facts, self.users)
         facts = as_of_arrival(facts, "user_id", arrival, users, _user_attributes(ages_on))
         return as_of_arrival(facts, "province_id", arrival, self.provinces, _province_attributes())
 
 
+def end_of_instant() -> Column:
+    """The arrival of a fact from another topic, which follows all changes of its instant."""
+    last = F.lit(2**31 - 1).alias("msg_partition"), F.lit(2**63 - 1).alias("msg_offset")
+    return F.struct("arrived_at", *last)
+
+
 def _user_attributes(ages_on: str | None) -> dict[str, Column]:
     return {"user_gender": F.col("gender"), "user_age": age_years("birthday", ages_on)}
 
@@ -201,9 +217,9 @@ def initial_user_states(users: DataFrame) -> DataFrame:
     return conform(users, USER_STATE, deleted=False)
 
 
-def user_table(spark: SparkSession, path: str, buckets: int = 1) -> KeyedTable:
+def user_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored user dimension. Fill it once with :func:`initial_user_states`."""
-    return KeyedTable(spark, path, USER_STATE, ["id"], buckets=buckets)
+    return KeyedTable(spark, path, USER_STATE, ["id"])
 
 
 def merge_user_changes(table: KeyedTable, messages: DataFrame, drop_deleted: bool = False) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import or_zero
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, narrowed_to
 from tillstream.operators.ordered import latest, scan
 from tillstream.operators.ranking import last_per_key
 
@@ -33,13 +33,13 @@ def _last(value: Column | str, among: Column) -> Column:
     return F.max_by(value, F.when(among, F.col("request_no")))
 
 
+def _writes(field: str) -> Column:
+    return (F.col("op") == PUT) | ((F.col("op") == UPDATE) & F.col(field).isNotNull())
+
+
 def _last_writes(fields: Sequence[str]) -> list[Column]:
     """Per field, the last value written to it, boxed so that writing null differs from no write."""
-    is_put, is_update = F.col("op") == PUT, F.col("op") == UPDATE
-    return [
-        _last(F.struct(name), is_put | (is_update & F.col(name).isNotNull())).alias(f"_new_{name}")
-        for name in fields
-    ]
+    return [_last(F.struct(name), _writes(name)).alias(f"_new_{name}") for name in fields]
 
 
 def _written(fields: Sequence[str]) -> list[Column]:
@@ -141,3 +141,23 @@ def failed_updates(documents: DataFrame, requests: DataFrame) -> DataFrame:
     updates = _with_op(in_turn, UPDATE)
     checked = lookup(updates, documents.select("id", F.lit(True).alias("_stored")), "id")
     return checked.where(~F.coalesce("_left", "_stored", F.lit(False))).select("request_no", "id")
+
+
+def answers_in_turn(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The answer to each get request as of all requests before it, and whether it was ``found``."""
+    fields = _fields(documents)
+    gets = _with_op(requests, GET)
+    edits = narrowed_to(_addressed(requests, PUT, UPDATE, DELETE), gets.select("id"))
+    written = {f"_new_{name}": latest(F.when(_writes(name), F.struct(name))) for name in fields}
+    in_turn = scan(
+        gets.unionByName(edits),
+        ["id"],
+        ["request_no"],
+        _left=latest(F.when(F.col("op") != GET, _existence_after())),
+        **written,
+    )
+    asked = _with_op(in_turn, GET).drop(*fields)
+    answers = lookup(asked, documents.withColumn("_stored", F.lit(True)), "id")
+    found = F.coalesce("_left", "_stored", F.lit(False))
+    values = (F.when(found, value).alias(name) for name, value in zip(fields, _written(fields)))
+    return answers.select("request_no", "id", *values, found.alias("found"))

@@ -126,9 +126,9 @@ def wide_orders(
 class OrderTables:
     """The wide order table, divided by day, and the quarantine of headers that have no day."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         key = ["create_date", "detail_id"]
-        self.wide = KeyedTable(spark, f"{path}/wide", ORDER_WIDE, key, "create_date", buckets)
+        self.wide = KeyedTable(spark, f"{path}/wide", ORDER_WIDE, key, "create_date")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", REJECTED_HEADER, ["id"])
 
     def quarantine_undated(self, headers: DataFrame) -> None:
@@ -162,7 +162,7 @@ class OrderTables:
         headers = stored(first_inserts(messages, HEADER_TABLE, ORDER_HEADER))
         orders = dated_orders(headers, *HEADER_FIELDS, "create_hour", *ARRIVAL_ORDER, days=days)
         versions = DimensionVersions.from_changes(snapshot, messages)
-        enriched = versions.enrich_on_arrival(orders, ages_on).drop(*ARRIVAL_ORDER)
+        enriched = versions.enrich(orders, ages_on).drop(*ARRIVAL_ORDER)
         lines = first_inserts(messages, LINE_TABLE, ORDER_LINE).withColumnRenamed("id", "detail_id")
         self._replace(days, as_wide_rows(lookup(lines, enriched, "order_id", "inner")), headers)
 
