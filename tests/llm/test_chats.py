@@ -33,10 +33,17 @@ def test_only_maximal_conversations_stay(spread_spark):
 
 @side_by_side
 def test_loss_spans_cover_what_the_assistant_says(spark):
-    rows = [(1, 0, "user", "😀?"), (1, 1, "assistant", "Ja."), (1, 2, "user", ""), (1, 3, "assistant", "é")]
+    rows = [
+        (1, 0, "user", "😀?"),
+        (1, 1, "assistant", "Ja."),
+        (1, 2, "user", ""),
+        (1, 3, "assistant", "é"),
+    ]
     (chat,) = format_chats(frame(spark, rows, TURNS)).collect()
     assert chat.text.startswith("<|im_start|>user\n😀?<|im_end|>\n<|im_start|>assistant\nJa.")
-    assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Ja.<|im_end|>\n", "é<|im_end|>\n"]
+    assert [
+        chat.text[start:end] for start, end in chat.loss_spans
+    ] == ["Ja.<|im_end|>\n", "é<|im_end|>\n"]
 
 
 @side_by_side
@@ -54,7 +61,9 @@ def test_nulls_and_ties_have_one_rendering(spark):
     rows = [(1, 0, "user", None), (1, None, None, "first"), (None, 0, "user", "lost")]
     rows += [(2, 5, "a", "b"), (2, 5, "a", "c"), (3, 0, "a", "c"), (3, 0, "a", "b")]
     rows += [(4, 0, "a:b", "c"), (5, 0, "a", "b:c")]
-    texts = {row.conv_id: row.text for row in format_chats(frame(spark, rows, TURNS), PLAIN).collect()}
+    texts = {
+        row.conv_id: row.text for row in format_chats(frame(spark, rows, TURNS), PLAIN).collect()
+    }
     assert texts.pop(2) in ("[a]b;[a]c;", "[a]c;[a]b;")
     assert texts == {1: "[unknown]first;[user];", 4: "[a:b]c;", 5: "[a]b:c;"}
 

@@ -15,7 +15,9 @@ QUESTION = (
     "the same {x} {unit} back with {pronoun} dog. How much farther than {b} did {a} travel in all?"
 )
 ORIGINAL = {"a": "Mia", "b": "Omar", "x": "3", "y": "4.5", "unit": "km", "pronoun": "her"}
-CHANGED = {"a": "Tom Lee", "b": "Zoë", "x": "twelve", "y": "1,250", "unit": "miles", "pronoun": "his"}
+CHANGED = {
+    "a": "Tom Lee", "b": "Zoë", "x": "twelve", "y": "1,250", "unit": "miles", "pronoun": "his"
+}
 SHORT = "Which gas makes bread dough rise?"
 HAN = "一个水池有两个进水管和一个出水管同时打开几小时注满"
 
@@ -77,7 +79,9 @@ def test_many_planted_items_are_all_found_and_ties_go_to_the_smallest(spread_spa
     dice = random.Random(10)
     items = [prose(dice, dice.randint(10, 50)) for _ in range(40)]
     planted = {it: max(dice.randrange(-20, 40), 0) for it in range(0, 400, 2)}
-    texts = [f"{prose(dice, 80)} {items[planted[it]] if it in planted else ''}" for it in range(400)]
+    texts = [
+        f"{prose(dice, 80)} {items[planted[it]] if it in planted else ''}" for it in range(400)
+    ]
     benchmark = frame(spread_spark, enumerate(2 * items), ITEMS)
     result = flag_documents(documents(spread_spark, enumerate(texts)), benchmark).collect()
     assert {row.doc_id: row.item_id for row in result if row.contaminated} == planted

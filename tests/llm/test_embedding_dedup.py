@@ -19,12 +19,16 @@ def units(vectors):
 
 
 @side_by_side
-@pytest.mark.parametrize(("dimensions", "chunk_rows"), [(64, 4096), (64, 120), (100, 400), (3, 400)])
+@pytest.mark.parametrize(
+    ("dimensions", "chunk_rows"), [(64, 4096), (64, 120), (100, 400), (3, 400)]
+)
 def test_links_and_components_equal_brute_force(spread_spark, dimensions, chunk_rows):
     dice = np.random.default_rng(4)
     # A third of the rows crowd around one centre, and many pairs lie close to the threshold.
     centres = dice.standard_normal((60, dimensions))[np.maximum(dice.integers(-30, 60, 500), 0)]
-    vectors = centres + dice.choice([0, 0.1, 0.14, 0.2], (500, 1)) * dice.standard_normal(centres.shape)
+    vectors = centres + dice.choice(
+        [0, 0.1, 0.14, 0.2], (500, 1)
+    ) * dice.standard_normal(centres.shape)
     labels = dice.choice(3, 500, p=[0.8, 0.1, 0.1])
     rows = zip(range(500), vectors.tolist(), labels.tolist())
     embeddings = frame(spread_spark, rows, EMBEDDINGS, "id", "key", "code", "kept")
@@ -33,7 +37,9 @@ def test_links_and_components_equal_brute_force(spread_spark, dimensions, chunk_
     links = np.argwhere(np.triu(linked, 1))
     components, degrees = smallest_reachable(range(500), links), Counter(links.ravel())
     result = near_duplicates(embeddings, Search(chunk_rows=chunk_rows))
-    assert sorted(result.collect()) == [(it, degrees[it], to, it == to) for it, to in components.items()]
+    assert sorted(result.collect()) == [
+        (it, degrees[it], to, it == to) for it, to in components.items()
+    ]
 
 
 @side_by_side
@@ -43,7 +49,9 @@ def test_unusable_vectors_and_null_labels_link_with_nothing(spark):
     usable = [(100, [1e300, 2e300], 1), (101, [1e-300, 2e-300], 1), (None, [1.0, 2.0], 1)]
     embeddings = frame(spark, [*((it, *row) for it, row in enumerate(rows)), *usable], EMBEDDINGS)
     alone = [(it, 0, it, True) for it in range(len(rows))]
-    assert sorted(near_duplicates(embeddings).collect()) == [*alone, (100, 1, 100, True), (101, 1, 100, False)]
+    assert sorted(near_duplicates(embeddings).collect()) == [
+        *alone, (100, 1, 100, True), (101, 1, 100, False)
+    ]
 
 
 @side_by_side

@@ -25,7 +25,9 @@ def all_pairs(rows, width, percent):
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if a and 100 * len(a & b) >= percent * len(a | b)
     ]
-    components, degrees = smallest_reachable(sets, links), Counter(it for link in links for it in link)
+    components, degrees = smallest_reachable(sets, links), Counter(
+        it for link in links for it in link
+    )
     return sorted((it, len(sets[it]), components[it], degrees[it]) for it in sets)
 
 
@@ -44,7 +46,8 @@ def families():
 
 @side_by_side
 @pytest.mark.parametrize(
-    ("width", "percent", "cell_sets"), [(3, 90, 4096), (3, 90, 7), (5, 80, 20), (1, 50, 50), (2, 100, 3)]
+    ("width", "percent", "cell_sets"),
+    [(3, 90, 4096), (3, 90, 7), (5, 80, 20), (1, 50, 50), (2, 100, 3)],
 )
 def test_components_and_link_counts_equal_brute_force(spread_spark, width, percent, cell_sets):
     rows = documents(spread_spark, families(), "id", "key", "size", "component_id")

@@ -68,7 +68,9 @@ def training_texts():
 def test_the_textbook_probabilities_sum_to_one():
     model = Textbook(training_texts(), 3)
     for context in [(START, START), ("ba", "ba"), (UNKNOWN, "co"), ("ba", UNKNOWN)]:
-        assert sum(model.chance((*context, it)) for it in [*model.words, UNKNOWN]) == pytest.approx(1)
+        assert sum(
+            model.chance((*context, it)) for it in [*model.words, UNKNOWN]
+        ) == pytest.approx(1)
 
 
 @side_by_side
@@ -95,7 +97,9 @@ def test_a_very_long_text_is_counted_and_scored_whole(spark, output):
 @side_by_side
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark, output):
     model = kneser_ney.train(documents(spark, []), output)
-    assert kneser_ney.score(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0, 0, 1)]
+    assert kneser_ney.score(
+        documents(spark, [(1, "a b")]), model
+    ).collect() == [(1, 3, 0, 0, 0, 0, 1)]
     assert kneser_ney.score(documents(spark, []), model).isEmpty()
     with pytest.raises(ValueError, match="not empty"):
         kneser_ney.train(documents(spark, []), output)

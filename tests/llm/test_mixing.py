@@ -31,7 +31,9 @@ def tokens_by(rows, dimension, weight):
 
 @side_by_side
 def test_expected_and_drawn_tokens_meet_every_marginal(spread_spark):
-    corpus = frame(spread_spark, skewed_corpus(), PROFILES, "weight", "tokens", "probability", "_value_0")
+    corpus = frame(
+        spread_spark, skewed_corpus(), PROFILES, "weight", "tokens", "probability", "_value_0"
+    )
     targets = {"source": {"web": 5, "books": 3, None: 2}, "lang": {"en": 6, "fr": 4}, "topic": 0.0}
     rows = mix(corpus, targets, token_share=0.2).collect()
     budget = 0.2 * sum(row.n_tokens for row in rows)
@@ -56,7 +58,9 @@ def test_probabilities_equal_those_of_plain_raking(spark):
 
 @side_by_side
 def test_a_small_source_is_taken_whole_and_unlisted_or_empty_ones_not_at_all(spark):
-    sizes = [(1, "big", 450), (1, "big", 450), (None, "big", None), (2, "small", 10), (3, "other", 90)]
+    sizes = [
+        (1, "big", 450), (1, "big", 450), (None, "big", None), (2, "small", 10), (3, "other", 90)
+    ]
     rows = [(it, source, None, None, n) for it, source, n in [*sizes, (4, "empty", -5)]]
     targets = {"source": {"big": 1, "small": 1, "empty": 1}}
     result = mix(frame(spark, rows, PROFILES), targets, token_share=0.9).collect()

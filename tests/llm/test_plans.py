@@ -66,7 +66,9 @@ def planted(spark, tmp_path_factory):
     }
     for name, (rows, schema) in tables.items():
         frame(spark, rows, schema).write.parquet(table_path(data_dir, name))
-    return [(it, text, "en", f"site{it % 3 // 2}", len(text)) for it, text in enumerate(texts)], data_dir
+    return [
+        (it, text, "en", f"site{it % 3 // 2}", len(text)) for it, text in enumerate(texts)
+    ], data_dir
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, planted):

@@ -12,7 +12,9 @@ from tillstream.llm import factorisation, quality
 from tillstream.llm.factorisation import FactorisationMachine, SparseRows
 
 LABELS = "doc_id long, quality int"
-ROWS = SparseRows(np.array([0, 3, 5, 6, 2, 3]), np.array([1, 0.5, -2, 3, 1, 0.25]), np.array([4, 0, 2]))
+ROWS = SparseRows(
+    np.array([0, 3, 5, 6, 2, 3]), np.array([1, 0.5, -2, 3, 1, 0.25]), np.array([4, 0, 2])
+)
 
 
 def machine_of(parameters):
@@ -55,7 +57,9 @@ def test_held_out_junk_is_told_from_prose_despite_wrong_labels(spark):
     labels = [(it, int(good[it] != (dice.random() < 0.03))) for it in range(600)]
     corpus = documents(spark, enumerate(texts), "score", "target", "quality")
     model = quality.train(corpus, frame(spark, labels, LABELS, "text"), max_labels=500)
-    right = [row.predicted == good[row.doc_id] for row in sorted(quality.score(corpus, model).collect())]
+    right = [
+        row.predicted == good[row.doc_id] for row in sorted(quality.score(corpus, model).collect())
+    ]
     assert np.mean(right[600:]) >= 0.98
     assert np.mean(right[:600]) >= 0.98
 

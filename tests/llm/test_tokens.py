@@ -45,7 +45,8 @@ def test_counts_equal_the_library(spark, tokenizer_file):
     rows = [*enumerate(texts()), (None, "no id"), (3, "one")]
     result = count_tokens(documents(spark, rows, "n_tokens", "n_bytes"), tokenizer_file)
     expected = [
-        (it, len((text or "").encode()), len(library_ids(tokenizer_file, text))) for it, text in rows
+        (it, len((text or "").encode()), len(library_ids(tokenizer_file, text)))
+        for it, text in rows
     ]
     assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
     assert count_tokens(documents(spark, []), tokenizer_file).isEmpty()
@@ -53,7 +54,9 @@ def test_counts_equal_the_library(spark, tokenizer_file):
 
 @side_by_side
 def test_a_vocabulary_string_that_the_merges_miss_is_not_counted_as_one_token(spark, output):
-    vocabulary = {string: number for number, string in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
+    vocabulary = {
+        string: number for number, string in enumerate(["a", "b", "c", "bc", "ab", "abc"])
+    }
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.save(output)

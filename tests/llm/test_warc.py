@@ -22,7 +22,9 @@ def site():
     dice = random.Random(7)
     menu = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(dice, 30).split())
     html = "<!DOCTYPE html><html><body><ul>{}</ul><p>{}</p></body></html>"
-    return [(it, f"https://example.com/{it}", html.format(menu, prose(dice, 40))) for it in range(600)]
+    return [
+        (it, f"https://example.com/{it}", html.format(menu, prose(dice, 40))) for it in range(600)
+    ]
 
 
 @side_by_side

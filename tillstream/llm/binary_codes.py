@@ -34,13 +34,16 @@ def estimators(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return signs.T / (factors * np.float32(np.sqrt(signs.shape[1])))
 
 
-def lowest_estimates(factors: np.ndarray, bits: int, cosine: float, deviations: float) -> np.ndarray:
+def lowest_estimates(
+    factors: np.ndarray, bits: int, cosine: float, deviations: float
+) -> np.ndarray:
     """For each code, the estimate below which the true cosine is taken to be under ``cosine``.
 
     At angle ``a`` an estimate errs by ``sin(a) * sqrt(1 - f * f) / f`` times one coordinate of a
     random unit vector in ``bits - 1`` dimensions. That coordinate is allowed so many standard
     ``deviations``; from ``sqrt(bits - 1)`` of them on, the bound is certain.
     """
-    spread = np.sqrt(np.maximum(1 - factors**2, 0)) / factors * min(deviations / (bits - 1) ** 0.5, 1)
+    coordinate = min(deviations / (bits - 1) ** 0.5, 1)
+    spread = np.sqrt(np.maximum(1 - factors**2, 0)) / factors * coordinate
     rounding = 1e-4
     return cosine - (1 - cosine**2) ** 0.5 * spread - rounding

@@ -44,10 +44,9 @@ def format_chats(
     ignored.
     """
     said = _normalised(turns, template)
-    distinct = said.select("conv_id", "turn", "content", F.length("rendered").alias("chars")).distinct()
-    numbered = stored(
-        scan(distinct, ["conv_id"], ["turn", "content"], place=running_count(), end=running_sum("chars"))
-    )
+    sized = said.select("conv_id", "turn", "content", F.length("rendered").alias("chars"))
+    so_far = {"place": running_count(), "end": running_sum("chars")}
+    numbered = stored(scan(sized.distinct(), ["conv_id"], ["turn", "content"], **so_far))
     kept = lookup(numbered, _maximal_conversations(numbered), "conv_id", "left_semi")
     placed = lookup(
         said,
@@ -97,7 +96,8 @@ def _maximal_conversations(numbered: DataFrame) -> DataFrame:
     prefixes = scan(terms, ["conv_id"], ["place"], **before_each_turn).where("place > 1")
     wholes = terms.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
     different = wholes.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"))
-    return different.join(prefixes.select(*_HALVES).distinct(), list(_HALVES), "left_anti").select("conv_id")
+    continued = prefixes.select(*_HALVES).distinct()
+    return different.join(continued, list(_HALVES), "left_anti").select("conv_id")
 
 
 def _loss_spans(turns: Column) -> Column:

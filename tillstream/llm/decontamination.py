@@ -82,6 +82,7 @@ def find_leaks(
             *span,
         )
     )
+    is_long = F.col("matched_words") >= matching.min_words
     return leaks.select(
         "doc_id",
         "item_id",
@@ -90,7 +91,7 @@ def find_leaks(
         (F.col("matched_words") > F.col("verbatim_words")).alias("reparameterised"),
         "start_char",
         "end_char",
-    ).where((F.col("matched_words") >= matching.min_words) | (F.col("coverage") >= matching.min_share))
+    ).where(is_long | (F.col("coverage") >= matching.min_share))
 
 
 def flag_documents(
@@ -180,7 +181,8 @@ def _item_windows(matching: Matching, batches: Batches) -> Batches:
                 wanted &= item_widths[items[: len(hashes)]] == width
                 if is_template:
                     # Without a slot it is a literal window; with mostly slots it fits any table.
-                    fixed = np.convolve(tokens.kinds == templates.WORD, np.ones(width, int), "valid")
+                    is_word = tokens.kinds == templates.WORD
+                    fixed = np.convolve(is_word, np.ones(width, int), "valid")
                     wanted &= (fixed < width) & (2 * fixed >= width)
                 places = np.flatnonzero(wanted)
                 yield pa.record_batch(

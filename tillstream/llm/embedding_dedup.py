@@ -127,9 +127,10 @@ def _encode(search: Search, batches: Batches) -> Batches:
 
             shape = (search.tables(planes), dimensions, planes)
             normals = np.random.default_rng([search.seed, 1]).standard_normal(shape)
-            buckets = np.column_stack([(vectors @ it > 0) @ (1 << np.arange(planes)) for it in normals])
+            bits, code_offsets = 1 << np.arange(planes), np.arange(len(codes) + 1) * codes.shape[1]
+            buckets = np.column_stack([(vectors @ it > 0) @ bits for it in normals])
             yield (
-                alike.append_column("code", binaries(codes, np.arange(0, codes.size + 1, codes.shape[1])))
+                alike.append_column("code", binaries(codes, code_offsets))
                 .append_column("factor", pa.array(factors))
                 .append_column("buckets", lists(buckets.ravel(), np.full(len(alike), len(normals))))
             )
@@ -173,7 +174,9 @@ def _linked(
     codes = np.frombuffer(bytes_of(members["code"])[0], np.uint8).reshape(len(members), -1)
     factors = members["factor"].to_numpy()
     estimators = binary_codes.estimators(codes, factors)
-    lowest = binary_codes.lowest_estimates(factors, len(estimators), search.cosine, search.deviations)
+    lowest = binary_codes.lowest_estimates(
+        factors, len(estimators), search.cosine, search.deviations
+    )
 
     table, same_chunk = members["table"][0].as_py(), members["chunk"][0] == probes["chunk"][0]
     earlier, probe_earlier = (_matrix(it["buckets"]).T[:table] for it in (members, probes))
@@ -188,6 +191,6 @@ def _linked(
             still_open = doubtful.any(1)
             doubtful, rows = doubtful[still_open], rows[still_open]
         products = probe_vectors[rows] @ vectors[columns].T
-        linked = doubtful & (products / np.outer(probe_norms[rows], norms[columns]) >= search.cosine)
-        for row, partners in zip(rows, linked):
+        cosines = products / np.outer(probe_norms[rows], norms[columns])
+        for row, partners in zip(rows, doubtful & (cosines >= search.cosine)):
             yield row, columns[partners]

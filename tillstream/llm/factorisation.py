@@ -53,7 +53,8 @@ class FactorisationMachine:
         """Each row's log odds. All pairs sum to half of the squared sum less the sum of squares,
         which takes time in proportion to the entries."""
         scaled = self.factors.take(rows.features, axis=0) * rows.values[:, None]
-        alone = self.weights[rows.features] * rows.values - np.einsum("ij,ij->i", scaled, scaled) / 2
+        squares = np.einsum("ij,ij->i", scaled, scaled)
+        alone = self.weights[rows.features] * rows.values - squares / 2
         sums = piece_sums(scaled, rows.lengths).astype(np.float64)
         return self.bias + piece_sums(alone.astype(np.float64), rows.lengths) + (sums**2).sum(1) / 2
 

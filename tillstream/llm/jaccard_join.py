@@ -5,7 +5,7 @@
 3. A set visits every other cell in which a set no larger shares a token of its prefix.
 4. A task indexes a cell, and searches it for the cell's own sets and its stream of visitors.
 
-A large group of near copies spans many cells, and so many tasks. Its links are counted, never listed.
+A large group of near copies spans many cells and tasks. Its links are counted, never listed.
 """
 
 from collections.abc import Iterator
@@ -75,9 +75,10 @@ def similar_documents(
 
 def _into_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
     """Number the sets by their MinHash, which similar sets tend to share, and cut the sequence."""
-    signed = sets.withColumn("min_hash", F.array_min(F.transform("tokens", lambda it: F.xxhash64(it))))
+    min_hash = F.array_min(F.transform("tokens", lambda token: F.xxhash64(token)))
+    signed, order = sets.withColumn("min_hash", min_hash), ["min_hash", "size", "key"]
     room = F.greatest(F.size("tokens"), F.lit(_SET_TOKENS))
-    placed = scan(signed, [], ["min_hash", "size", "key"], number=running_count(), end=running_sum(room))
+    placed = scan(signed, [], order, number=running_count(), end=running_sum(room))
     cell = F.floor((F.col("end") - 1) / (cell_sets * _SET_TOKENS))
     return placed.withColumn("cell", cell).drop("min_hash", "end")
 
@@ -138,6 +139,8 @@ def _search_cell(
     numbers = np.array([member.number for member in members])
     for probe, found in index.search(chain(members, chain.from_iterable(parts)), threshold):
         sizes = index.sizes[found]
-        is_smaller = np.where(sizes == probe.size, numbers[found] < probe.number, sizes < probe.size)
+        is_smaller = np.where(
+            sizes == probe.size, numbers[found] < probe.number, sizes < probe.size
+        )
         yield from tile.link(probe.owner, found[is_smaller])
     yield from tile.findings()

@@ -46,7 +46,12 @@ _WORD_SHARD_RATIO = 4
 
 _BLOCKS = "shard int, corrects boolean, block binary, tally array<long>"
 _BLOCK_FIELDS = pa.schema(
-    {"shard": pa.int32(), "corrects": pa.bool_(), "block": pa.binary(), "tally": pa.list_(pa.int64())}
+    {
+        "shard": pa.int32(),
+        "corrects": pa.bool_(),
+        "block": pa.binary(),
+        "tally": pa.list_(pa.int64()),
+    }
 )
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -65,7 +70,7 @@ class Tally:
     fours: int
 
     def discounts(self) -> np.ndarray:
-        """What is taken from a count of 0, 1, 2 and more; half the count if the data cannot tell."""
+        """What is taken from a count of 0, 1, 2 and more; half of it if the data cannot tell."""
         seen = (self.ones, self.twos, self.threes, self.fours)
         discounts = np.arange(4) / 2
         if all(seen):
@@ -231,7 +236,9 @@ def _store_words(vocabulary: HashArrays, group: pa.Table) -> pa.Table:
     hashes = hashes.view(np.uint64)
     firsts, (counts,) = sum_by_key(hashes, [counts])
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    vocabulary.write(shard, hashes[firsts], [_FIRST_WORD + ranks * vocabulary.shards + shard, counts])
+    vocabulary.write(
+        shard, hashes[firsts], [_FIRST_WORD + ranks * vocabulary.shards + shard, counts]
+    )
     return pa.Table.from_pylist([_tally_row(counts)], _BLOCK_FIELDS)
 
 

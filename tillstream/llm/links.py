@@ -1,8 +1,8 @@
 """From links found tile by tile to link counts and components, without ever listing the pairs.
 
-Exact copies are first merged under a ``key``, and stand in a tile as their smallest ``id`` and their
-number of ``copies``. A tile reports each of its members and visitors once, however many links it
-found: with their number, and with one ``root`` that is connected to it.
+Exact copies are first merged under a ``key``, and stand in a tile as their smallest ``id`` and
+their number of ``copies``. A tile reports each of its members and visitors once, however many links
+it found: with their number, and with one ``root`` that is connected to it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -42,7 +42,7 @@ class Tile:
         self._links = np.zeros(len(members), np.int64)
 
     def link(self, source: Copies, partners: np.ndarray) -> Iterator[dict]:
-        """Link ``source`` to the members at these places. A visitor's finding is yielded at once."""
+        """Link ``source`` to the members at these places; yield its finding if it is a visitor."""
         if not partners.size:
             return
         n_links = int(self._copies[partners].sum())

@@ -1,6 +1,6 @@
 """The corpus operators over the tables of a data folder.
 
-A plan that writes files takes a new ``output`` folder, and otherwise makes one in the shared folder.
+A plan that writes files takes a new ``output`` folder, or else makes one in the shared folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +37,9 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score every document under a trigram model of nine tenths of them."""
     documents, held_out = read(spark, data_dir, "documents"), _in_fold(0, 10)
     model = kneser_ney.train(documents.where(~held_out), output or work_folder(spark, "model"))
@@ -46,7 +48,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, output: str | None
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds a benchmark item, as it stands or with other values."""
+    """Flag each document that holds a benchmark item, as it stands or with other values."""
     documents, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_documents(documents, benchmark)
 
@@ -60,7 +62,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on ``labels`` and score all documents; their only metadata is the scale of their size."""
+    """Train on ``labels`` and score all documents; the only metadata is their class of size."""
     size = F.coalesce("n_chars", F.length("text"), F.lit(0))
     described = documents.select("doc_id", "text", F.floor(F.log2(size)).alias("size_class"))
     return quality.score(described, quality.train(described, labels, ["size_class"]))
@@ -100,7 +102,8 @@ def store_tokens(documents: DataFrame, output: str | None = None) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
     """Count every document's tokens, and mark those with more than ``limit``."""
-    counts = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
+    documents = read(spark, data_dir, "documents")
+    counts = token_counts.count_tokens(documents, tokenizer_path(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

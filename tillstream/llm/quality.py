@@ -95,4 +95,6 @@ def _sample_features(batches: Batches) -> Batches:
 
 def _score_texts(machine: FactorisationMachine, batches: Batches) -> Batches:
     for batch in slices(batches, _SLICE_BYTES):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": machine.chances(_features(batch))})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "score": machine.chances(_features(batch))}
+        )

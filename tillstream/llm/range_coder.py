@@ -1,8 +1,8 @@
 """Compressing a block of token ids with an adaptive context-mixing range coder.
 
-Three predictions are mixed: the frequencies of all ids so far (order 0), the id that tends to follow
-the last one (order 1), and the id that tends to follow the last two (order 2). The weights of the
-mix are learned as coding goes on, separately for each degree of confidence in the two guesses.
+Three predictions are mixed: the frequencies of all ids so far (order 0), the id that tends to
+follow the last one (order 1), and the id that tends to follow the last two (order 2). The weights
+of the mix are learned as coding goes on, separately for each degree of confidence in the guesses.
 
 A block is cut into lanes that advance in step, so that one array operation codes an id of each. The
 lanes share one model, which starts afresh in every block. All arithmetic is on integers.

@@ -76,7 +76,7 @@ class SetIndex:
                 yield probe, self._reaching(probe, members, derived, threshold)
 
     def candidates(self, probe: TokenSet, threshold: float) -> np.ndarray:
-        """The members that share a token with the probe early enough in both to reach a threshold."""
+        """The members that share a token with the probe early enough in both for a threshold."""
         smallest = int(np.ceil(threshold * probe.size))
         places, codes = self._find(probe.tokens[: max(len(probe.tokens) - smallest + 1, 0)])
         remaining = len(probe.tokens) - places

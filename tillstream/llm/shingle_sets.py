@@ -42,7 +42,7 @@ _MESSAGE_FIELDS = pa.schema(
 
 
 def shared_sets(texts: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``id``, the ``size`` of its set, ``key``, ``tokens``.
+    """Per row of ``doc_id`` and ``text``: its ``id``, its set's ``size``, ``key`` and ``tokens``.
 
     ``tokens`` are its shared shingles in ascending order. Equal sets have the same ``key``; a set
     that shares less than ``threshold`` of its shingles has neither key nor tokens.
@@ -135,5 +135,10 @@ def _assemble(threshold: Fraction, group: pa.Table) -> pa.Table:
         for own, seed in zip(np.split(tokens, np.cumsum(lengths)), seeds)
     ]
     return pa.table(
-        {"id": ids, "size": sizes, "key": pa.array(keys, pa.binary()), "tokens": lists(tokens, lengths)}
+        {
+            "id": ids,
+            "size": sizes,
+            "key": pa.array(keys, pa.binary()),
+            "tokens": lists(tokens, lengths),
+        }
     )

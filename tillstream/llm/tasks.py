@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
@@ -46,8 +47,8 @@ def map_groups(
 def _expose_library(spark: SparkSession) -> None:
     """Let local workers import this package from where it lies; a cluster ships it instead."""
     if is_local(spark):
-        environment = spark.sparkContext.environment
-        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+        environment, root = spark.sparkContext.environment, Path(__file__).resolve().parents[2]
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(root)]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
@@ -83,9 +84,8 @@ def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 def settled(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        if settings.get(_SHUFFLE_CLEANUP) == "false":
+            settings.set(_SHUFFLE_CLEANUP, "true")
+            afterwards.callback(settings.set, _SHUFFLE_CLEANUP, "false")
         return stored(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -126,12 +126,13 @@ def _scan(text: str) -> tuple[np.ndarray, ...]:
     ends = np.flatnonzero(parted & (classes[:-1] != _GAP))
     folded = codes[1:].astype("<u2") + fold_by.take(codes[1:], mode="clip")
     hashes = hash_spans(folded.tobytes(), 2 * starts, 2 * (ends - starts))
-    return hashes, starts, ends, classes[starts + 1], is_capital.take(codes[starts + 1], mode="clip")
+    capitals = is_capital.take(codes[starts + 1], mode="clip")
+    return hashes, starts, ends, classes[starts + 1], capitals
 
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By code point: its class, whether it is a capital, and what to add to reach its plain form."""
+    """By code point: its class, whether it is a capital, and the step to its plain form."""
     rows = []
     for code in range(_LAST_LISTED + 1):
         character = chr(code)

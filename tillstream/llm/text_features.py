@@ -47,7 +47,9 @@ def text_features(texts: pa.Array, metadata: Sequence[pa.Array]) -> SparseRows:
     # The root of each word's share gives every text's words a length of one.
     shares = counts / words.per_text[holders]
     hashed = SparseRows(
-        entries[starts] & (2**_WORD_BITS - 1), np.sqrt(shares), np.bincount(holders, minlength=len(texts))
+        entries[starts] & (2**_WORD_BITS - 1),
+        np.sqrt(shares),
+        np.bincount(holders, minlength=len(texts)),
     )
     same_word_pairs = piece_sums(counts * (counts - 1), hashed.lengths)
     statistics = np.column_stack([*_word_statistics(words, same_word_pairs), _byte_shares(texts)])
@@ -86,7 +88,9 @@ def _word_statistics(words: Words, same_word_pairs: np.ndarray) -> list[np.ndarr
 def _byte_shares(texts: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(texts)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
-    counts = [np.bincount(it, minlength=len(_BYTE_KINDS) + 1) for it in np.split(kinds, offsets[1:-1])]
+    counts = [
+        np.bincount(it, minlength=len(_BYTE_KINDS) + 1) for it in np.split(kinds, offsets[1:-1])
+    ]
     return np.sqrt(counts / np.maximum(np.diff(offsets), 1)[:, None])
 
 
@@ -96,7 +100,8 @@ def _between_knots(statistics: np.ndarray) -> SparseRows:
     places = np.clip(statistics, 0, 1) * (_KNOTS - 1)
     below = np.minimum(places.astype(np.int64), _KNOTS - 2)
     first = _FIRST_STATISTIC + _KNOTS * np.arange(columns) + below
-    features, values = np.hstack([first, first + 1]), np.hstack([below + 1 - places, places - below])
+    features = np.hstack([first, first + 1])
+    values = np.hstack([below + 1 - places, places - below])
     return SparseRows(features.ravel(), values.ravel(), np.full(rows, 2 * columns))
 
 

@@ -6,7 +6,6 @@ entry is run through the merges once, before any text is read.
 
 from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -43,9 +43,10 @@ def write_tokens(
     order of their texts. Other columns are ignored, and no rows give no files.
     """
     files.claim_folder(documents.sparkSession, folder)
-    ordered = id_and_text(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = id_and_text(documents).repartitionByRange("doc_id")
     write = partial(_write_file, folder, tokenizer_file, end_id)
-    written = map_batches(ordered, write, "file string, n_documents long, n_tokens long, n_bytes long")
+    schema = "file string, n_documents long, n_tokens long, n_bytes long"
+    written = map_batches(ranges.sortWithinPartitions("doc_id", "text"), write, schema)
     return files.commit_manifest(written, folder)
 
 

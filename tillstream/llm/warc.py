@@ -85,7 +85,8 @@ def write_archives(
     dictionary = _build_dictionary(rows, date, sample_records, level)
     write = partial(_write_file, folder, dictionary, level, date)
     schema = "file string, n_records long, n_bytes long"
-    return files.commit_manifest(map_batches(_with_originals(rows, revisit_bytes), write, schema), folder)
+    written = map_batches(_with_originals(rows, revisit_bytes), write, schema)
+    return files.commit_manifest(written, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,8 @@ def _with_originals(rows: DataFrame, revisit_bytes: int) -> DataFrame:
 
 def _build_dictionary(rows: DataFrame, date: str, sample_records: int, level: int) -> bytes:
     share = min(sample_records / max(rows.count(), 1), 1.0)
-    sample = rows.sample(share, seed=0).withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
+    beginning = F.substring("payload", 1, _SAMPLE_BYTES)
+    sample = rows.sample(share, seed=0).withColumn("payload", beginning)
     records = [_page_record(page.asDict(), date) for page in sample.take(sample_records)]
     try:
         trained = zstandard.train_dictionary(_DICTIONARY_BYTES, records, k=1024, d=8, level=level)
@@ -236,13 +238,14 @@ def _parse(record: bytes) -> dict:
         return {"record_type": kind}
     http, payload = _split_head(rest[: int(fields["Content-Length"])])
     page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
     return {
         "page_id": page_id and int(page_id),
         "url": fields["WARC-Target-URI"],
         "record_type": kind,
         "refers_to": refers_to and int(refers_to),
         "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+        "payload_digest": digest.hex(),
         "payload": payload if kind == "response" else None,
     }
 
