@@ -46,7 +46,9 @@ def test_a_backfill_of_the_streamed_table_keeps_users_and_provinces(spark, odd_d
 
 def test_erasure_leaves_no_trace_in_any_file_and_other_days_alone(spark, data, output):
     data.deliver(user_info=[{"id": 7, "gender": "F", "birthday": "2000-01-01"}])
-    first = [view("a", ms(days=day, hours=9), user_id=user) for day, user in enumerate(["7", "7", "007"])]
+    first = [
+        view("a", ms(days=day, hours=9), user_id=user) for day, user in enumerate(["7", "7", "007"])
+    ]
     # The second day's row is replaced by one of another user, but is still in a file.
     for views in (first, [view("a", ms(days=1), user_id="8")]):
         daily_active.dau_table_stream(spark, data.deliver(page_log=views), output=output)

@@ -194,9 +194,13 @@ def test_a_planted_outage_and_rush_are_the_only_anomalies(spark, data):
 
 def test_a_run_at_noon_flags_no_later_hour_unless_told_that_it_is_later(spark, data):
     data.deliver(**steady_shop(range(-7 * 24, 13)))
-    data.deliver(page_log=[view("fast clock", ms(hours=18), channel="web", arrived_at=at(hours=11))])
+    data.deliver(
+        page_log=[view("fast clock", ms(hours=18), channel="web", arrived_at=at(hours=11))]
+    )
     assert anomalies(spark, data.path) == set()
-    assert {it[3] for it in anomalies(spark, data.path, as_of="2024-01-15T15:30:00Z")} == {"13", "14"}
+    assert {
+        it[3] for it in anomalies(spark, data.path, as_of="2024-01-15T15:30:00Z")
+    } == {"13", "14"}
 
 
 @pytest.mark.parametrize("days", [1, 9])

@@ -120,7 +120,9 @@ def test_an_entry_is_held_until_the_changes_have_been_read_past_it(spark, data,
         return values(EnrichedEntries(spark, kept).entries.read(), "user_gender")
 
     def entries(*days):
-        return [message({"common": {"uid": "1"}, "page": {}}, arrived_at=at(days=it)) for it in days]
+        return [
+            message({"common": {"uid": "1"}, "page": {}}, arrived_at=at(days=it)) for it in days
+        ]
 
     def becomes(gender, day):
         return [change("user_info", "update", at(days=day), id=1, gender=gender)]

@@ -138,7 +138,9 @@ def test_restarts_crashes_and_replays_change_nothing(spark, data, output, odd_di
 @side_by_side
 @pytest.mark.parametrize("plan", IN_ANY_ORDER)
 @pytest.mark.parametrize("newest_first", [True, False])
-def test_no_row_is_lost_for_being_read_late(file_by_file, data, output, odd_dir, plan, newest_first):
+def test_no_row_is_lost_for_being_read_late(
+    file_by_file, data, output, odd_dir, plan, newest_first
+):
     tables = odd_tables()
     arriving = {name: tables.pop(name) for name in list(tables) if "arrived_at" in tables[name][0]}
     if newest_first:
@@ -158,5 +160,7 @@ def test_no_row_is_lost_for_being_read_late(file_by_file, data, output, odd_dir,
 def test_either_raw_topic_may_lag_the_other(spark, data, output, odd_dir, lagging):
     data.deliver(**{name: rows for name, rows in odd_tables().items() if name != lagging})
     for part in deliveries():
-        stored = whole_warehouse_stream(spark, data.deliver(**{lagging: part[lagging]}), output=output)
+        stored = whole_warehouse_stream(
+            spark, data.deliver(**{lagging: part[lagging]}), output=output
+        )
     assert_same_table(stored.toArrow(), run_sql(STATEMENTS[whole_warehouse_stream], odd_dir))

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,8 @@ from tillstream.session import build_session, local_session
 from tillstream.sources.topics import SourceOptions
 from tillstream.streaming.progress import follow
 
+Command = Callable[..., object]
+
 _PLANS = (
     app_log,
     changes,
@@ -40,7 +42,7 @@ _PLANS = (
 )
 
 
-def commands() -> Iterator[Callable[..., object]]:
+def commands() -> Iterator[Command]:
     """The public functions of the services, the monitors and the plans."""
     for module in (services, monitors, *_PLANS):
         for name, member in vars(module).items():
@@ -63,12 +65,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(offered: Iterable[Command]) -> argparse.ArgumentParser:
+    """The parser of these commands."""
     parser = argparse.ArgumentParser(prog="tillstream", description="An online shop's warehouse.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in commands():
+    for command in offered:
         about = inspect.getdoc(command)
         options = choices.add_parser(
             command.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
@@ -82,9 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Sequence[Command] = ()) -> None:
     """Run one command: save or preview a table, or print an answer or each batch as JSON."""
-    parser = build_parser()
+    parser = build_parser(offered or commands())
     options = vars(parser.parse_args(arguments))
     command, cores, save_to = (options.pop(name, None) for name in ("command", "local", "save_to"))
     spark = local_session(cores) if cores else build_session()

@@ -52,7 +52,8 @@ def json_object(text: Column | str, schema: T.StructType, variant_first: bool =
     quick = F.from_json(_framed(text), record(frame, misfit=TEXT), _STRICT_JSON)
 
     def careful(json: Column | str) -> Column:
-        return F.try_variant_get(F.try_parse_json(_framed(json)), "$", frame.simpleString())[_SECRET]
+        variant = F.try_parse_json(_framed(json))
+        return F.try_variant_get(variant, "$", frame.simpleString())[_SECRET]
 
     def settle(parsed: Column) -> Column:
         return F.when(parsed["misfit"].isNull(), parsed[_SECRET]).otherwise(careful(_quoted(text)))

@@ -48,11 +48,12 @@ def frequent_sets(items: DataFrame, min_baskets: int, block_size: int = 1024) ->
     its size.
     """
     occurrences = items.select("basket", F.slice(F.array("item"), 1, 0).alias("stem"), "item")
+    whole_set = F.array_append("stem", F.col("item")).alias("items")
     found, tile = [], []
     while True:
         counts = occurrences.groupBy(*tile, "stem", "item").agg(F.count("*").alias("baskets"))
         frequent = stored(counts.where(F.col("baskets") >= min_baskets))
-        found.append(frequent.select(F.array_append("stem", F.col("item")).alias("items"), "baskets"))
+        found.append(frequent.select(whole_set, "baskets"))
         if (sets := frequent.count()) <= len(found):
             return reduce(DataFrame.unionByName, found)
         if not tile:
@@ -74,7 +75,8 @@ def _block_count(rows: DataFrame, items: int, block_size: int) -> int:
 def _tiles(items: DataFrame, basket: list[str], blocks: int) -> DataFrame:
     """For every two blocks that a basket has items in, those items: ``members`` and ``others``."""
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
-    parts = stored(items.groupBy(*basket, block).agg(F.sort_array(F.collect_list("item")).alias("members")))
+    members = F.sort_array(F.collect_list("item")).alias("members")
+    parts = stored(items.groupBy(*basket, block).agg(members))
     wanted = (
         parts.groupBy(*basket)
         .agg(F.collect_list("block").alias("blocks"))
@@ -85,8 +87,8 @@ def _tiles(items: DataFrame, basket: list[str], blocks: int) -> DataFrame:
     between = lookup(wanted, parts, [*basket, "block"], "inner")
     other_parts = parts.toDF(*basket, "other_block", "others")
     between = lookup(between, other_parts, [*basket, "other_block"], "inner")
-    within = parts.where(F.size("members") > 1)
-    return between.unionByName(within.withColumns({"other_block": F.col("block"), "others": F.col("members")}))
+    within = parts.withColumns({"other_block": F.col("block"), "others": F.col("members")})
+    return between.unionByName(within.where(F.size("members") > 1))
 
 
 def _pairs(tiles: DataFrame) -> DataFrame:

@@ -64,11 +64,9 @@ def as_of_join(
     telling = versions.where(F.col(on).isNotNull()).select(
         on, version_time.alias("_time"), F.struct(*values).alias("_version")
     )
-    recent = stored(
-        top_per_group(telling, [on], [F.desc("_time")], _RECENT_VERSIONS)
-        .groupBy(on)
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "_time", "_version"))).alias("_recent"))
-    )
+    ranked = top_per_group(telling, [on], [F.desc("_time")], _RECENT_VERSIONS)
+    newest_first = F.sort_array(F.collect_list(F.struct("rank_no", "_time", "_version")))
+    recent = stored(ranked.groupBy(on).agg(newest_first.alias("_recent")))
     in_force = F.filter("_recent", lambda it: it["_time"].isNull() | (it["_time"] <= row_time))
     found = lookup(rows, recent, on).withColumn("_current", F.get(in_force, 0)["_version"])
     may_have_more = F.array_size("_recent").eqNullSafe(_RECENT_VERSIONS)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import column
-from tillstream.operators.shape import partition_count
 from tillstream.sources.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -92,7 +91,7 @@ def scan(
     )
     valued = sliced.withColumns({name: measure.value for name, measure in measures.items()})
     primed = valued.withColumn(_IS_ROW, F.lit(True))
-    if partition_count(sliced) > 1:
+    if not sliced.where(F.col(_SLICE) > 0).isEmpty():
         carried = _carried_in(valued, key, order, measures)
         primed = primed.unionByName(carried, allowMissingColumns=True)
 

@@ -36,10 +36,13 @@ def whole_warehouse_stream(
         ages_on,
     )
     stages = stage_count_table(tables.daily_active).read()
-    return money_as_double(daily_overview(stages, tables.daily_active.read(), tables.orders.wide.read()))
+    overview = daily_overview(stages, tables.daily_active.read(), tables.orders.wide.read())
+    return money_as_double(overview)
 
 
-def deleted_user_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def deleted_user_erasure(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store both serving tables, erase the deleted users from them, and list what is left."""
     output = output or work_folder(spark, "erasure")
     daily_active.dau_table_stream(spark, data_dir, output=output)
@@ -52,4 +55,5 @@ def deleted_user_erasure(spark: SparkSession, data_dir: str, output: str | None
         erasure.erase_users(table, users)
         ids = (F.col(column).cast(TEXT) for column in (*table.key, "user_id"))
         listings.append(table.read().select(F.lit(name), *ids, "user_gender", "user_age"))
-    return reduce(DataFrame.union, listings).toDF("table_name", "dt", "row_id", *erasure.PERSONAL_FIELDS)
+    names = ["table_name", "dt", "row_id", *erasure.PERSONAL_FIELDS]
+    return reduce(DataFrame.union, listings).toDF(*names)

@@ -53,7 +53,9 @@ def _one_level_down(fields: DataFrame) -> DataFrame:
     path = F.col("path")
 
     def member(its_path: Column, value: Column) -> Column:
-        return F.struct(its_path.alias("path"), json_type(value).alias("json_type"), value.alias("value"))
+        return F.struct(
+            its_path.alias("path"), json_type(value).alias("json_type"), value.alias("value")
+        )
 
     entries = F.map_entries(F.try_variant_get("value", "$", ANY_OBJECT.simpleString()))
     elements = F.try_variant_get("value", "$", "array<variant>")
@@ -64,7 +66,8 @@ def _one_level_down(fields: DataFrame) -> DataFrame:
     )
     itself = F.struct("path", "json_type", F.lit(None).cast("variant").alias("value"))
     opened = fields.select("topic", "table_name", *_SEEN, F.inline(F.array_append(members, itself)))
-    return opened.withColumn("value", F.when(F.col("json_type").isin("object", "array"), F.col("value")))
+    has_members = F.col("json_type").isin("object", "array")
+    return opened.withColumn("value", F.when(has_members, F.col("value")))
 
 
 def hot_values(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

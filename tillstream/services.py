@@ -350,7 +350,9 @@ def item_details(
 
 
 @reread_if_replaced
-def get_document(spark: SparkSession, collection: str, document_id: str) -> dict[str, object] | None:
+def get_document(
+    spark: SparkSession, collection: str, document_id: str
+) -> dict[str, object] | None:
     """From a collection that is being edited, one document as it now stands."""
     documents = Collection(spark, collection).documents.read()
     return next(iter(_answer(documents.where(documents["id"] == document_id), "id")), None)
@@ -358,9 +360,14 @@ def get_document(spark: SparkSession, collection: str, document_id: str) -> dict
 
 @reread_if_replaced
 def search_documents(
-    spark: SparkSession, collection: str, text: str, min_score: float = 0.0, start: int = 0, k: int = 10
+    spark: SparkSession,
+    collection: str,
+    text: str,
+    min_score: float = 0.0,
+    start: int = 0,
+    k: int = 10,
 ) -> dict[str, object]:
-    """From a collection that is being edited, the best-rated matches of a text, and their number."""
+    """From a collection that is being edited, the best-rated matches of a text and their number."""
     documents = Collection(spark, collection).documents.read()
     page = movies.search_movies(documents, text, min_score, start, _few(k))
     hits = _answer(page.hits.drop("total"), F.desc("score"), "id")

@@ -131,7 +131,7 @@ class _Table:
             self.spark.read.schema(self._file_schema).option("basePath", root).parquet(*below)
             for root, below in groupby(paths, lambda path: path.rpartition("/")[0])
         ]
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self._file_schema)
+        return reduce(DataFrame.union, scans or [empty_frame(self.spark, self._file_schema)])
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -230,7 +230,9 @@ class KeyedTable(_Table):
 
     def revised_divisions(self) -> list[str | None]:
         """The divisions whose files hold more than one plain row per key."""
-        return [it for it, folder in self._division_folders().items() if (folder / _REVISED).exists()]
+        return [
+            it for it, folder in self._division_folders().items() if (folder / _REVISED).exists()
+        ]
 
     def load_once(self, rows: DataFrame) -> None:
         """Fill the table with its initial rows, so that a later run brings no deleted one back."""
@@ -361,12 +363,14 @@ class KeyedTable(_Table):
         """A semi join lets Spark broadcast a small batch, so that the table is only scanned."""
         return held.alias("old").join(rows.alias("new"), _same(self.key), "left_semi")
 
-    def _effective(self, changes: DataFrame, touched: list[object], replace_if: Column) -> DataFrame:
+    def _effective(
+        self, changes: DataFrame, touched: list[object], replace_if: Column
+    ) -> DataFrame:
         """The changes that alter the table, with their revision and whether their key is held."""
         versions = self._sharing_a_key(self.read_files(touched), changes)
         stored = last_per_key(versions, self.key, ["_revision"]).fillna({"_removes": False})
-        is_held = F.col("old._removes").eqNullSafe(False)
-        revision = F.when(F.col("old._removes").isNotNull(), F.coalesce("old._revision", F.lit(0)) + 1)
+        is_held, was_held = F.col("old._removes").eqNullSafe(False), F.isnotnull("old._removes")
+        revision = F.when(was_held, F.coalesce("old._revision", F.lit(0)) + 1)
         return (
             changes.alias("new")
             .join(stored.alias("old"), _same(self.key), "left")

@@ -118,7 +118,8 @@ class DimensionsOnArrival:
 
     def used_by(self, batch: DataFrame) -> DimensionVersions:
         """The current states, and those replaced since the day of the batch's first arrival."""
-        versions = DimensionVersions.following(self.snapshot, self.routed.versions.versions_for(batch))
+        messages = self.routed.versions.versions_for(batch)
+        versions = DimensionVersions.following(self.snapshot, messages)
         return replace(versions, same_topic=self.same_topic)
 
 

@@ -68,8 +68,8 @@ def start_daily_active(
 
     def merge(batch: DataFrame, write_id: str) -> None:
         def report(new: DataFrame) -> None:
-            passed = seen.select("dt", F.lit(1), F.col("entry").isNotNull().cast("int"), F.lit(0))
-            passed = passed.union(new.select("dt", F.lit(0), F.lit(0), F.lit(1))).toDF("dt", *STAGES)
+            read = seen.selectExpr("dt", "1 AS page_views", "int(entry IS NOT NULL) AS entry_pages")
+            passed = read.unionByName(new.selectExpr("dt", "1 AS first_entries"), True)
             stage_count_table(table).append(_stage_counts(passed, write_id), write_id)
 
         seen = batch.select(day, F.when(is_entry(), F.struct("*")).alias("entry"))
@@ -79,7 +79,8 @@ def start_daily_active(
 
     def merge_and_correct(batch: DataFrame, write_id: str) -> None:
         with cached(batch):
-            since = batch.where("side = 'change'").agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+            own, changed = (batch.where(F.col("side") == side) for side in ("view", "change"))
+            since = changed.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
             if since is not None:
                 is_later = F.col("arrived_at") >= F.timestamp_micros(F.lit(since))
                 table.recover()
@@ -87,7 +88,6 @@ def start_daily_active(
                 with cached(stale.where(is_later).drop(*ATTRIBUTES.names)) as entries:
                     if entries.count():
                         table.upsert(enriched(entries))
-            own = batch.where("side = 'view'")
             newest = own.groupBy(day).agg(F.max("arrived_at").alias("arrived_at"))
             last_arrivals.upsert(newest, comes_after("arrived_at"))
             merge(own, write_id)

@@ -15,7 +15,7 @@ from tillstream.warehouse.documents import answers_in_turn, failed_updates, net_
 
 
 class Collection:
-    """The stored ``documents``, the ``answers`` to gets, and updates that ``failed`` to find one."""
+    """The stored ``documents``, the ``answers`` to gets, and the updates that ``failed``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MOVIE) -> None:
         self.documents = KeyedTable(spark, f"{path}/documents", schema, ["id"])

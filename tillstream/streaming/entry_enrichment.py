@@ -15,7 +15,6 @@ from tillstream.streaming.versions import VersionedTable
 from tillstream.warehouse import app_log
 from tillstream.warehouse.activity import is_entry
 from tillstream.warehouse.dimensions import (
-    USER_STATE,
     as_of_arrival,
     end_of_instant,
     initial_user_states,
@@ -54,7 +53,9 @@ def start_entry_enrichment(
     held = KeyedTable(users.sparkSession, f"{checkpoint}/held", entry, key, divide_by="day")
 
     def enrich(batch: DataFrame, write_id: str) -> None:
-        logged, changed = (spread_messages(batch.where(F.col("side") == it)) for it in ("log", "change"))
+        logged, changed = (
+            spread_messages(batch.where(F.col("side") == it)) for it in ("log", "change")
+        )
         output.users.merge(user_changes(changed))
         pages = app_log.pages(app_log.records_mentioning(logged, "page"), "arrived_at")
         arrived = pages.where(is_entry()).withColumn("day", arrival_day()).select(*entry.names)

@@ -138,7 +138,8 @@ def start_order_wide(
         if read_dimensions is not None:
             orders = read_dimensions().used_by(orders).enrich(orders, ages_on)
         items = own_lines.select(F.col("id").alias("detail_id"), "order_id", "arrived_at", "line.*")
-        pairs = lookup(items, orders.withColumnRenamed("arrived_at", "partner_at"), "order_id", "inner")
+        orders = orders.withColumnRenamed("arrived_at", "partner_at")
+        pairs = lookup(items, orders, "order_id", "inner")
 
         times = dated.select("order_id", F.col("arrived_at").alias("partner_at"))
         unpaired = lookup(own_lines, times, "order_id").where(~_in_time(wait_hours))
@@ -199,11 +200,13 @@ def start_expired_orders(
 
 
 def _without_partner(due: DataFrame, near: DataFrame, wait_hours: int) -> DataFrame:
-    """Those ``due`` rows that are the first of their id and meet nothing among the ``near`` ones."""
+    """Those ``due`` rows that are the first of their id and meet none of the ``near`` ones."""
     group = F.coalesce("order_id", "id").alias("group")
-    known = first_per_key(narrowed_to(near.select("*", group), due.select(group)), _ROW, _arrival(near))
-    times = known.where("side = 'header'").select("order_id", F.col("arrived_at").alias("partner_at"))
-    pairs = lookup(known.where("side = 'line'"), times, "order_id", "inner").where(_in_time(wait_hours))
+    related = narrowed_to(near.select("*", group), due.select(group))
+    known = first_per_key(related, _ROW, _arrival(near))
+    headers, lines = (known.where(F.col("side") == side) for side in ("header", "line"))
+    times = headers.select("order_id", F.col("arrived_at").alias("partner_at"))
+    pairs = lookup(lines, times, "order_id", "inner").where(_in_time(wait_hours))
     paired = pairs.selectExpr("stack(2, 'header', order_id, 'line', id) AS (side, id)").distinct()
     lonely = narrowed_to(known, due.select(*_ROW, "arrived_at")).join(paired, _ROW, "left_anti")
     expired_ms = F.unix_millis("arrived_at") + wait_hours * HOUR_MS

@@ -34,13 +34,17 @@ class VersionedTable:
             newest = states.groupBy(*key).agg(
                 F.max(arrival).alias("newest"), F.max(arrival_day()).alias("replaced")
             )
-            self.former.insert_new(lookup(states, newest, key).where(arrival < F.col("newest")).distinct())
-            self.current.upsert(last_per_key(changes, key, ARRIVAL_ORDER), comes_after(*ARRIVAL_ORDER))
+            replaced = lookup(states, newest, key).where(arrival < F.col("newest"))
+            self.former.insert_new(replaced.distinct())
+            latest = last_per_key(changes, key, ARRIVAL_ORDER)
+            self.current.upsert(latest, comes_after(*ARRIVAL_ORDER))
 
     def versions_for(self, facts: DataFrame) -> DataFrame:
         """All the states that can have stood when one of ``facts`` arrived."""
         first_day = facts.agg(F.min(arrival_day())).first()[0]
         # Listed in this order, a state that is being replaced right now is found at least once.
         current = self.current.read()
-        days = [it for it in self.former.divisions() if first_day is not None and int(it) >= first_day]
+        if first_day is None:
+            return current
+        days = [day for day in self.former.divisions() if int(day) >= first_day]
         return current.unionByName(self.former.read(days).drop("replaced"))
