@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.ordered import latest, scan
 from tillstream.operators.ranking import top_per_group
-from tillstream.sources.workspace import stored
+from tillstream.sources.workspace import checkpointed
 
 _RECENT_VERSIONS = 32
 
@@ -66,7 +66,7 @@ def as_of_join(
     )
     ranked = top_per_group(telling, [on], [F.desc("_time")], _RECENT_VERSIONS)
     newest_first = F.sort_array(F.collect_list(F.struct("rank_no", "_time", "_version")))
-    recent = stored(ranked.groupBy(on).agg(newest_first.alias("_recent")))
+    recent = checkpointed(ranked.groupBy(on).agg(newest_first.alias("_recent")))
     in_force = F.filter("_recent", lambda it: it["_time"].isNull() | (it["_time"] <= row_time))
     found = lookup(rows, recent, on).withColumn("_current", F.get(in_force, 0)["_version"])
     may_have_more = F.array_size("_recent").eqNullSafe(_RECENT_VERSIONS)
