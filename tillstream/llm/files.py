@@ -5,13 +5,14 @@ the files of the attempts that succeeded, so a lost or repeated task leaves noth
 """
 
 import os
-from urllib.parse import urlparse
+import re
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.sources.folders import Folder
 from tillstream.sources.workspace import stored
@@ -19,10 +20,10 @@ from tillstream.sources.workspace import stored
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
-    parts = urlparse(location)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(parts.path if parts.scheme else location)
-    return fs.FileSystem.from_uri(location)
+    path = re.sub("^file:(//)?", "", location)
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
 
 
 def create_file(location: str) -> pa.NativeFile:
@@ -37,12 +38,13 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_stream(path, compression=None, buffer_size=2**20)
 
 
-def claim_folder(spark: SparkSession, folder: str) -> None:
-    """Make the folder of a new output; one that holds anything is refused."""
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Make the folder of a new output and return its URI; one that holds anything is refused."""
     target = Folder(spark, folder)
     if target.names():
         raise ValueError(f"{folder} is not empty")
     target.create()
+    return target.uri()
 
 
 def attempt_name(suffix: str) -> str:
@@ -56,5 +58,6 @@ def commit_manifest(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per committed file of a folder."""
-    return spark.read.parquet(f"{folder}/manifest")
+    """One row per committed ``file`` of a folder, with its full ``location``."""
+    location = F.concat(F.lit(f"{Folder(spark, folder).uri()}/"), "file")
+    return spark.read.parquet(f"{folder}/manifest").withColumn("location", location)

@@ -140,7 +140,7 @@ def train(
     """
     if order < 1:
         raise ValueError(f"there is no model of order {order}")
-    claim_folder(documents.sparkSession, folder)
+    folder = claim_folder(documents.sparkSession, folder)
     texts = documents.select(whole_text())
     layout = Layout(folder, order, shard_count(texts, shard_bytes))
 

@@ -42,7 +42,7 @@ def write_tokens(
     text is the end id alone. Null ids come first, and rows with one id are all written, in the
     order of their texts. Other columns are ignored, and no rows give no files.
     """
-    files.claim_folder(documents.sparkSession, folder)
+    folder = files.claim_folder(documents.sparkSession, folder)
     ranges = id_and_text(documents).repartitionByRange("doc_id")
     write = partial(_write_file, folder, tokenizer_file, end_id)
     schema = "file string, n_documents long, n_tokens long, n_bytes long"
@@ -55,12 +55,12 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit values. A damaged or cut-off file fails the read.
     """
-    sizes = files.read_manifest(spark, folder).select("file", "n_tokens")
-    placed = scan(sizes, [], ["file"], end=running_sum("n_tokens"))
-    starts = placed.select("file", (F.col("end") - F.col("n_tokens")).alias("start"))
+    sizes = files.read_manifest(spark, folder).select("location", "n_tokens")
+    placed = scan(sizes, [], ["location"], end=running_sum("n_tokens"))
+    starts = placed.select("location", (F.col("end") - F.col("n_tokens")).alias("start"))
     return map_batches(
         starts.repartition(task_slots(spark)),
-        partial(_read_files, folder),
+        _read_files,
         "doc_id long, start long, n_tokens long, ids binary",
     )
 
@@ -139,9 +139,9 @@ def _read_frames(location: str) -> Iterator[bytes]:
     raise ValueError(f"{location} is damaged or cut off")
 
 
-def _read_files(folder: str, batches: Batches) -> Batches:
+def _read_files(batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        start, frames = entry["start"], _read_frames(f"{folder}/{entry['file']}")
+        start, frames = entry["start"], _read_frames(entry["location"])
         for frame in frames:
             listed = np.frombuffer(zlib.decompress(frame), _DOCUMENT)
             offsets = offsets_of(listed["n_tokens"])

@@ -73,7 +73,7 @@ def write_archives(
     not hold is percent-encoded. A null id is smaller than any other. Rows that repeat an id and a
     payload are all written, under one record id. Other columns are ignored; no rows give no files.
     """
-    files.claim_folder(pages.sparkSession, folder)
+    folder = files.claim_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to``. A damaged or cut-off file fails the read.
     """
     listed = files.read_manifest(spark, folder).repartition(task_slots(spark))
-    return map_batches(listed, partial(_read_files, folder), _RECORDS)
+    return map_batches(listed, _read_files, _RECORDS)
 
 
 def read_record(location: str, offset: int) -> dict:
@@ -250,9 +250,9 @@ def _parse(record: bytes) -> dict:
     }
 
 
-def _read_files(folder: str, batches: Batches) -> Batches:
+def _read_files(batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        system, path = files.locate(f"{folder}/{entry['file']}")
+        system, path = files.locate(entry["location"])
         with system.open_input_file(path) as file:
             if file.size() != entry["n_bytes"]:
                 raise ValueError(f"{path} does not have the size that its manifest gives")
