@@ -162,14 +162,14 @@ def _page_record(page: dict, date: str) -> bytes:
     head = head % len(payload) + _BLANK_LINE
     if not original:
         return _record(fields, head + payload)
-    reference = {
+    revisited = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(f"{original['page_id']}/{digest.hex()}"),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return _record(fields | reference, head)
+    return _record(fields | revisited, head)
 
 
 def _info_record(name: str, date: str) -> bytes:
