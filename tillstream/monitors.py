@@ -8,7 +8,7 @@ Parquet files.
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.sources.topics import SourceOptions, open_messages
+from tillstream.sources.topics import SourceOptions, names_topic, open_messages
 from tillstream.streaming import live_metrics, order_changes, order_join, sessions
 from tillstream.streaming.inputs import open_headers, open_lines, open_views
 from tillstream.streaming.runner import DEFAULT_INTERVAL
@@ -125,4 +125,5 @@ def watch_unpaired_orders(
         interval,
         wait_hours,
         disorder_hours,
+        reinserts=names_topic(headers),
     )

@@ -19,7 +19,7 @@ from tillstream.operators.shape import money_as_double
 from tillstream.reports import dashboard, movies
 from tillstream.sources.catalog import spread_messages, stream_files
 from tillstream.sources.tables import reread_if_replaced
-from tillstream.sources.topics import SourceOptions, open_messages, open_topics
+from tillstream.sources.topics import SourceOptions, names_topic, open_messages, open_topics
 from tillstream.sources.workspace import stored
 from tillstream.streaming.change_router import (
     RoutedChanges,
@@ -146,7 +146,7 @@ def keep_order_wide(
         interval,
         ages_on,
         wait_hours,
-        reinserts="#" in headers,
+        reinserts=names_topic(headers),
     )
 
 

@@ -77,6 +77,11 @@ def open_topics(spark: SparkSession, location: str) -> Topics:
     return FolderTopics(spark, location)
 
 
+def names_topic(source: str) -> bool:
+    """Whether a source is ``<topics location>#<topic>`` rather than a Parquet path."""
+    return "#" in source
+
+
 def open_messages(spark: SparkSession, source: str, options: SourceOptions = None) -> DataFrame:
     """The messages of ``<topics location>#<topic>``, or else of a Parquet path, as a stream."""
     location, _, topic = source.partition("#")
@@ -93,7 +98,7 @@ def open_rows(
     options: SourceOptions = None,
 ) -> DataFrame:
     """A stream of typed rows: a topic passed through ``decode``, or Parquet files of ``schema``."""
-    if "#" in source:
+    if names_topic(source):
         return decode(open_messages(spark, source, options))
     return stream_files(spark, source, schema, **(options or {}))
 

@@ -17,7 +17,6 @@ from tillstream.operators.joins import narrowed_to
 from tillstream.operators.ranking import first_per_key, top_per_group
 from tillstream.schemas import ARRIVAL, INT, LONG, TEXT, TOTAL, record, texts
 from tillstream.sources.tables import KeyedTable
-from tillstream.sources.workspace import cached
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
 from tillstream.warehouse.activity import has_clock, has_device, is_entry, view_fingerprint
 from tillstream.warehouse.orders import with_day_and_hour
@@ -26,16 +25,19 @@ TRAFFIC_WINDOW_MS = 10 * MINUTE_MS
 TRENDING_WINDOW_MS = HOUR_MS
 TRENDING_SLIDE_MS = 15 * MINUTE_MS
 
+# Given rows that name divisions of the ledger: the facts in those, and all that are new.
+_Facts = Callable[[DataFrame], DataFrame]
+
 
 def _start_summary(
     facts: DataFrame,
     key: Sequence[str],
-    summarise: Callable[[KeyedTable, DataFrame], DataFrame],
+    summarise: Callable[[_Facts, DataFrame], DataFrame],
     summary: KeyedTable,
     checkpoint: str,
     interval: str,
 ) -> StreamingQuery:
-    """Add each batch of ``facts`` to the ledger, then store ``summarise(ledger, batch)``.
+    """Store the summary of the periods in which a batch has new ``facts``, then note those down.
 
     The ledger keeps the first fact of each ``key``, which starts with its division. Within a batch
     the other columns, from left to right, decide which one is first.
@@ -44,9 +46,13 @@ def _start_summary(
     others = [name for name in facts.columns if name not in key]
 
     def update(batch: DataFrame, _write_id: str) -> None:
-        with cached(first_per_key(batch, key, others) if others else batch.distinct()) as arrived:
-            ledger.insert_new(arrived)
-            summary.upsert(summarise(ledger, arrived))
+        def facts_in(periods: DataFrame) -> DataFrame:
+            return ledger.read(ledger.divisions_of(periods)).unionByName(new)
+
+        arrived = first_per_key(batch, key, others) if others else batch.distinct()
+        with ledger.unseen(arrived) as new:
+            summary.upsert(summarise(facts_in, new))
+            ledger.insert(new)
 
     return start_job(facts, update, checkpoint, interval)
 
@@ -71,10 +77,9 @@ def start_traffic_windows(
         view_fingerprint(),
     )
 
-    def recount(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
-        known = ledger.read(ledger.divisions_of(arrived))
+    def recount(facts_in: _Facts, new: DataFrame) -> DataFrame:
         return (
-            narrowed_to(known, arrived.select("window_start_ms"))
+            narrowed_to(facts_in(new), new.select("window_start_ms"))
             .groupBy(utc_day("window_start_ms").alias("dt"), "window_start_ms", "channel")
             .agg(
                 F.count("*").alias("views"),
@@ -87,9 +92,10 @@ def start_traffic_windows(
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored product rankings per sliding hour: a few hundred rows a day, so not divided."""
-    schema = record(window_start_ms=LONG, rank_no=INT, page_item=TEXT, devices=LONG)
-    return KeyedTable(spark, path, schema, ["window_start_ms", "rank_no"])
+    """The stored product rankings per sliding hour, divided by the day on which it starts."""
+    key = record(dt=TEXT, window_start_ms=LONG, rank_no=INT)
+    schema = record(key, page_item=TEXT, devices=LONG)
+    return KeyedTable(spark, path, schema, key.names, divide_by="dt")
 
 
 def _slides_from(start: str, direction: int) -> Column:
@@ -117,26 +123,26 @@ def start_trending_products(
     )
     windows_of_slide = _slides_from("slide_ms", -1).alias("window_start_ms")
 
-    def rerank(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
-        touched = arrived.select(windows_of_slide).distinct()
+    def rerank(facts_in: _Facts, new: DataFrame) -> DataFrame:
+        touched = new.select(windows_of_slide).distinct()
         slides = touched.select(_slides_from("window_start_ms", 1).alias("slide_ms"))
-        hours = slides.select(floor_ms("slide_ms", HOUR_MS).alias("hour_ms"))
-        known = ledger.read(ledger.divisions_of(hours))
+        known = facts_in(slides.select(floor_ms("slide_ms", HOUR_MS).alias("hour_ms")))
         counts = (
             narrowed_to(known.select("*", windows_of_slide), touched)
             .groupBy("window_start_ms", "page_item")
             .agg(F.count_distinct("mid").alias("devices"))
         )
-        return top_per_group(counts, ["window_start_ms"], [F.desc("devices"), "page_item"], k)
+        best = top_per_group(counts, ["window_start_ms"], [F.desc("devices"), "page_item"], k)
+        return best.withColumn("dt", utc_day("window_start_ms"))
 
     return _start_summary(facts, facts.columns, rerank, table, checkpoint, interval)
 
 
 def sales_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored sales per hour, with the running totals of the day: 24 rows a day."""
+    """The stored sales per hour, with the running totals of the day, divided by day."""
     key = texts("create_date", "create_hour")
     schema = record(key, order_count=LONG, amount=TOTAL, day_order_count=LONG, day_amount=TOTAL)
-    return KeyedTable(spark, path, schema, key.names)
+    return KeyedTable(spark, path, schema, key.names, divide_by="create_date")
 
 
 def start_running_sales(
@@ -155,9 +161,9 @@ def start_running_sales(
     )
     day_so_far = Window.partitionBy("create_date").orderBy("create_hour")
 
-    def add_up(ledger: KeyedTable, arrived: DataFrame) -> DataFrame:
+    def add_up(facts_in: _Facts, new: DataFrame) -> DataFrame:
         return (
-            ledger.read(ledger.divisions_of(arrived))
+            facts_in(new)
             .groupBy("create_date", "create_hour")
             .agg(F.count("*").alias("order_count"), total("total_amount").alias("amount"))
             .withColumn("day_order_count", F.sum("order_count").over(day_so_far))

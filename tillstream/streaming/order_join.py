@@ -6,7 +6,7 @@ over is no longer read. There is no watermark, and no row is too late.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +78,15 @@ def _waiting_table(stream: DataFrame, checkpoint: str, wait_hours: int) -> Keyed
     return table
 
 
+def _first_of_each(
+    rows: DataFrame, checkpoint: str, reinserts: bool
+) -> AbstractContextManager[DataFrame]:
+    """A batch's first row per id, cached; with ``reinserts``, of the ids that no batch had yet."""
+    if reinserts:
+        return InsertedIds(rows.sparkSession, f"{checkpoint}/inserted_ids", "side").first_of(rows)
+    return cached(first_per_key(rows, _ROW, _arrival(rows)))
+
+
 def _within_reach(days: Iterable[int], wait_hours: int) -> set[int]:
     reach = -(-wait_hours // 24)
     return {day + step for day in days for step in range(-reach, reach + 1)}
@@ -111,11 +120,9 @@ def start_order_wide(
         line=_placed(lines, "order_id", F.struct(*LINE_FIELDS).alias("line")),
     )
     waiting = _waiting_table(both, checkpoint, wait_hours)
-    inserted = InsertedIds(both.sparkSession, f"{checkpoint}/inserted_ids", kind="side")
 
     def join(batch: DataFrame, _write_id: str) -> None:
-        in_batch = first_per_key(batch, _ROW, _arrival(batch))
-        with inserted.first_of(batch) if reinserts else cached(in_batch) as arrived:
+        with _first_of_each(batch, checkpoint, reinserts) as arrived:
             if not (days := waiting.divisions_of(arrived)):
                 return
             waiting.compact(days)
@@ -170,6 +177,7 @@ def start_expired_orders(
     interval: str = DEFAULT_INTERVAL,
     wait_hours: int = WAIT_HOURS,
     disorder_hours: int | None = None,
+    reinserts: bool = False,
 ) -> StreamingQuery:
     """Report each header and line without a partner, once both streams are complete past its wait.
 
@@ -184,10 +192,10 @@ def start_expired_orders(
         with (
             cached(batch),
             output.clock.advancing(batch, ["header", "line"], disorder_hours) as (before, now),
+            _first_of_each(batch.dropna(subset="id"), checkpoint, reinserts) as arrived,
         ):
-            arrived = first_per_key(batch.dropna(subset="id"), _ROW, _arrival(batch))
             waiting.insert_new(arrived)
-            # A row that is read after its wait has ended is judged at once.
+            # A row that is read after its wait has ended is checked at once.
             since = arrived.agg(F.least(F.min(deadline), F.lit(before))).first()[0]
             first_day, last_day = ((at - wait_us) // DAY_US for at in (since, now))
             days = [day for day in map(int, waiting.divisions()) if first_day <= day <= last_day]
