@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.sources.folders import DraftFolder, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -65,6 +66,16 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the shared folder, and free the shuffle files that led to them at once."""
+    settings = rows.sparkSession.conf
+    with ExitStack() as afterwards:
+        if settings.get(_SHUFFLE_CLEANUP) == "false":
+            settings.set(_SHUFFLE_CLEANUP, "true")
+            afterwards.callback(settings.set, _SHUFFLE_CLEANUP, "false")
+        return stored(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions; lost blocks are recomputed from their lineage."""
