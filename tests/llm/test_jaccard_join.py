@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reach
 from tests.parallel import side_by_side
 from tillstream.llm.jaccard_join import similar_documents
 from tillstream.llm.set_index import SetIndex, TokenSet
+from tillstream.llm.shingle_sets import shared_sets
 
 
 def all_pairs(rows, width, percent):
@@ -71,6 +72,18 @@ def test_rows_of_one_id_are_one_document_and_rows_without_one_are_left_out(spark
     assert sorted(result.collect()) == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 2, 1, 1), (4, 1, 4, 1)]
 
 
+@side_by_side
+@pytest.mark.parametrize(("words", "keys"), [(20, 1), (19, 50)])
+def test_texts_that_differ_in_a_serial_number_merge_only_if_they_link(spark, words, keys):
+    form = " ".join(f"w{number}" for number in range(words))
+    rows = [(number, f"{form} {number}") for number in range(50)]
+    sets = shared_sets(documents(spark, rows), 3, Fraction(9, 10), shard_bytes=30_000)
+    assert sets.select("key").distinct().count() == keys
+    rows.append((50, form))
+    result = similar_documents(documents(spark, rows), 3, 0.9)
+    assert sorted(result.collect()) == all_pairs(rows, 3, 90)
+
+
 @side_by_side
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(documents(spark, [])).collect() == []

@@ -1,11 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Shingles are counted over the corpus; sets that share too little drop out, and equal sets merge.
+1. Shingles are counted over the corpus; sets that share too little drop out, and copies merge.
+   So do near copies that differ only in shingles which occur nowhere else.
 2. The rest are sorted so that similar sets are neighbours, and cut into cells of bounded size.
 3. A set visits every other cell in which a set no larger shares a token of its prefix.
 4. A task indexes a cell, and searches it for the cell's own sets and its stream of visitors.
 
-A large group of near copies spans many cells and tasks. Its links are counted, never listed.
+Any other large group of near copies spans many cells. Its links are counted, never listed.
 """
 
 from collections.abc import Iterator

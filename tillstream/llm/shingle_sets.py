@@ -44,8 +44,10 @@ _MESSAGE_FIELDS = pa.schema(
 def shared_sets(texts: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: its ``id``, its set's ``size``, ``key`` and ``tokens``.
 
-    ``tokens`` are its shared shingles in ascending order. Equal sets have the same ``key``; a set
-    that shares less than ``threshold`` of its shingles has neither key nor tokens.
+    ``tokens`` are its shared shingles in ascending order; a set that shares less than ``threshold``
+    of its shingles has neither tokens nor key. Twins, which have equal tokens and sizes, link to
+    the same other sets. If they also link to each other, as do pages that differ in a serial
+    number, they are as good as copies and have the same ``key``.
     """
     shards = shard_count(texts, shard_bytes) + 1
     # A repeated task must form the very same bundles.
@@ -128,8 +130,8 @@ def _assemble(threshold: Fraction, group: pa.Table) -> pa.Table:
     lengths[lengths * threshold.denominator < sizes * threshold.numerator] = 0
     wanted = lengths[holders] > 0
     tokens = tokens[wanted][np.argsort(holders[wanted], kind="stable")]
-    # A set with shingles of its own equals no other, whatever it shares.
-    seeds = np.where(lengths < sizes, hash_rows([ids, sizes]), 0).tolist()
+    links_to_twin = lengths * threshold.denominator >= (2 * sizes - lengths) * threshold.numerator
+    seeds = np.where(links_to_twin, hash_rows([sizes]), hash_rows([sizes, ids])).tolist()
     keys = [
         xxh3_128_digest(own, seed) if own.size else None
         for own, seed in zip(np.split(tokens, np.cumsum(lengths)), seeds)
