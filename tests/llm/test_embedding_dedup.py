@@ -79,8 +79,22 @@ def test_estimates_are_unbiased_and_rarely_fall_below_their_bound():
     assert 0.005 < np.mean(np.less(estimates, bounds)) < 0.045
 
 
+def test_a_rounded_probe_is_right_on_average_and_within_half_a_step():
+    probe = binary_codes.rotate(units(np.arange(64.0)[None]), 0)
+    errors = []
+    for seed in range(1000):
+        packed, steps = binary_codes.round_probes(probe, seed)
+        errors.append((binary_codes.restore_probes(packed, steps, seed) - probe) / steps)
+    assert np.abs(errors).max() <= 0.501
+    assert np.abs(np.mean(errors, axis=0)).max() < 0.04
+
+
 def test_the_codes_rule_out_nearly_all_unrelated_pairs():
     rotated = binary_codes.rotate(units(np.random.default_rng(5).standard_normal((1000, 64))), 0)
     codes, factors = binary_codes.encode(rotated[:500])
     lowest = binary_codes.lowest_estimates(factors, 64, 0.98, Search().deviations)
-    assert (rotated[500:] @ binary_codes.estimators(codes, factors) >= lowest).mean() < 1e-4
+    packed, steps = binary_codes.round_probes(rotated[500:], 0)
+    probes = binary_codes.restore_probes(packed, steps, 0)
+    allowances = binary_codes.rounding_allowances(steps, factors, Search().deviations)
+    estimates = probes @ binary_codes.estimators(codes, factors)
+    assert (estimates + allowances[:, None] >= lowest).mean() < 1e-4

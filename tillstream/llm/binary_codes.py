@@ -2,12 +2,15 @@
 
 This is the RaBitQ quantiser (Gao and Long, 2024). A vector is rotated at random and only its signs
 are kept, with one correction factor: the inner product of the vector and its own unit-length code.
+The other side of an inner product, the probe, is rounded without bias to four bits per dimension.
 """
 
 from functools import lru_cache
 
 import numpy as np
 
+_TOP_LEVEL = 15
+
 
 @lru_cache(4)
 def _rotation(dimensions: int, seed: int) -> np.ndarray:
@@ -28,6 +31,29 @@ def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(rotated > 0, axis=1), factors
 
 
+def _dither(bits: int, seed: int) -> np.ndarray:
+    return np.random.default_rng([seed, 2]).random(bits, np.float32)
+
+
+def round_probes(rotated: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each rotated vector as levels, packed two to a byte, and the step between its levels."""
+    steps = 2 * np.abs(rotated).max(1) / _TOP_LEVEL
+    levels = rotated / steps[:, None] + _TOP_LEVEL / 2 + _dither(rotated.shape[1], seed)
+    levels = levels.clip(0, _TOP_LEVEL).astype(np.uint8)
+    return levels[:, ::2] << 4 | levels[:, 1::2], steps
+
+
+def restore_probes(packed: np.ndarray, steps: np.ndarray, seed: int) -> np.ndarray:
+    """The rounded vectors. Their errors are independent, and even over the width of one step."""
+    levels = np.dstack([packed >> 4, packed & _TOP_LEVEL]).reshape(len(packed), -1)
+    return (levels - _dither(levels.shape[1], seed) - (_TOP_LEVEL - 1) / 2) * steps[:, None]
+
+
+def rounding_allowances(steps: np.ndarray, factors: np.ndarray, deviations: float) -> np.ndarray:
+    """For each probe, so many standard deviations of what its rounding adds to any estimate."""
+    return deviations * steps / (12**0.5 * factors.min())
+
+
 def estimators(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One column per code; a rotated unit vector times it estimates their cosine without bias."""
     signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1

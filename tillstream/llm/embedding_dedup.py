@@ -4,6 +4,9 @@ Equal vectors are merged first. A group too large for one task is dealt into buc
 hyperplanes, in as many independent tables as it takes for a pair at the threshold to meet in one
 with all but ``miss_rate`` probability. A pair counts in the first table where it meets. A bucket
 that is crowded all the same, by near copies, is cut into chunks that are compared two at a time.
+
+Only codes travel to all those tiles. A vector follows just to the tiles in which the codes could
+not rule out one of its pairs.
 """
 
 import math
@@ -32,6 +35,7 @@ from tillstream.sources.workspace import stored
 
 _GROUP = ["label", "dimensions"]
 _BUCKET = [*_GROUP, "table", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
 _PROBES_AT_ONCE = 512
 
 
@@ -71,12 +75,15 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFra
     )
     rows = rows.where(F.col("id").isNotNull()).withColumn("key", _key())
     merged = links.merge_copies(rows, "label", "embedding")
-    coded = _with_codes(settled(merged.withColumn("dimensions", F.size("embedding"))), search)
+    merged = settled(merged.withColumn("dimensions", F.size("embedding")))
 
-    tiles = _into_tiles(coded, search)
-    compare = partial(_compare_tile, search)
-    findings = settled(map_groups(tiles, [*_BUCKET, "low", "high"], compare, links.FINDINGS))
-    labelled = links.label_rows(stored(rows.select("id", "key")), coded, findings)
+    tiles = _into_tiles(_codes(merged, search), search)
+    suspects = settled(
+        map_groups(tiles, _TILE, partial(_screen_tile, search), tiles.schema.toDDL())
+    )
+    suspects = lookup(suspects, merged.drop(*_GROUP), "key", "inner")
+    findings = settled(map_groups(suspects, _TILE, partial(_compare_tile, search), links.FINDINGS))
+    labelled = links.label_rows(stored(rows.select("id", "key")), merged, findings)
     per_id = labelled.groupBy(F.col("id").alias("vec_id")).agg(
         F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")
     )
@@ -97,16 +104,26 @@ def _crowded(rows: DataFrame, group: list[str], limit: float) -> DataFrame:
     return lookup(rows, stored(sizes.where("crowding > 1")), group).fillna({"crowding": 1.0})
 
 
-def _with_codes(merged: DataFrame, search: Search) -> DataFrame:
-    """Store each vector with its ``code``, its correction ``factor`` and its ``buckets``."""
+def _codes(merged: DataFrame, search: Search) -> DataFrame:
+    """Store each vector's code and correction factor, its form as a probe, and its buckets."""
     sized = _crowded(merged, _GROUP, search.chunk_rows / 4)
-    sized = sized.withColumn("planes", F.ceil(F.log2("crowding"))).drop("crowding")
-    schema = f"{sized.schema.toDDL()}, code binary, factor float, buckets array<long>"
+    sized = sized.select("key", *_GROUP, "embedding", F.ceil(F.log2("crowding")).alias("planes"))
+    schema = (
+        "key binary, label string, dimensions int, code binary, factor float, probe binary, "
+        "step float, buckets array<long>"
+    )
     return settled(map_batches(sized, partial(_encode, search), schema))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    """Equally long arrays or binaries as the rows of a matrix."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy().reshape(len(column), -1)
+    return np.frombuffer(bytes_of(column)[0], np.uint8).reshape(len(column), -1)
+
+
+def _binary_rows(matrix: np.ndarray) -> pa.Array:
+    return binaries(matrix.tobytes(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -124,21 +141,28 @@ def _encode(search: Search, batches: Batches) -> Batches:
             vectors, norms = _vectors(alike)
             rotated = binary_codes.rotate(vectors / norms[:, None], search.seed)
             codes, factors = binary_codes.encode(rotated)
+            probes, steps = binary_codes.round_probes(rotated, search.seed)
 
             shape = (search.tables(planes), dimensions, planes)
             normals = np.random.default_rng([search.seed, 1]).standard_normal(shape)
-            bits, code_offsets = 1 << np.arange(planes), np.arange(len(codes) + 1) * codes.shape[1]
+            bits = 1 << np.arange(planes)
             buckets = np.column_stack([(vectors @ it > 0) @ bits for it in normals])
-            yield (
-                alike.append_column("code", binaries(codes, code_offsets))
-                .append_column("factor", pa.array(factors))
-                .append_column("buckets", lists(buckets.ravel(), np.full(len(alike), len(normals))))
+            yield pa.record_batch(
+                {
+                    **{name: alike[name] for name in ("key", *_GROUP)},
+                    "code": _binary_rows(codes),
+                    "factor": factors,
+                    "probe": _binary_rows(probes),
+                    "step": steps,
+                    "buckets": lists(buckets.ravel(), np.full(len(alike), len(normals))),
+                }
             )
 
 
-def _into_tiles(coded: DataFrame, search: Search) -> DataFrame:
-    """A copy of each vector for every table, and there for every chunk of its bucket."""
-    placed = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
+def _into_tiles(codes: DataFrame, search: Search) -> DataFrame:
+    """A copy of each row for every table, and there for every chunk of its bucket."""
+    placed = codes.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    placed = placed.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets")
     chunks = F.ceil("crowding")
     chunked = _crowded(placed, _BUCKET, search.chunk_rows).select(
         *placed.columns,
@@ -149,48 +173,64 @@ def _into_tiles(coded: DataFrame, search: Search) -> DataFrame:
     return chunked.withColumns(ends).drop("other")
 
 
-def _compare_tile(search: Search, group: pa.Table) -> pa.Table:
-    (rows,) = group.combine_chunks().to_batches()
-    members, probes = (rows.filter(pc.equal(rows["chunk"], rows[end])) for end in ("low", "high"))
-    findings = []
-    if len(members) and len(probes):
-        tile, sources = links.Tile(_copies(members)), _copies(probes)
-        for probe, partners in _linked(members, probes, search):
-            findings += tile.link(sources[probe], partners)
-        findings += tile.findings()
-    return pa.Table.from_pylist(findings, links.FINDING_FIELDS)
-
+def _sides(tile: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """A tile's rows in a fixed order, and the places of its members and of its probes."""
+    (rows,) = tile.sort_by("key").combine_chunks().to_batches()
+    return rows, *(np.flatnonzero(pc.equal(rows["chunk"], rows[end])) for end in ("low", "high"))
 
-def _copies(rows: pa.RecordBatch) -> list[links.Copies]:
-    return list(map(links.Copies, *(rows[name].tolist() for name in links.Copies._fields)))
 
-
-def _linked(
-    members: pa.RecordBatch, probes: pa.RecordBatch, search: Search
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The place of each probe that may have links here, and those of the members it links to."""
-    (vectors, norms), (probe_vectors, probe_norms) = _vectors(members), _vectors(probes)
-    rotated = binary_codes.rotate(probe_vectors / probe_norms[:, None], search.seed)
-    codes = np.frombuffer(bytes_of(members["code"])[0], np.uint8).reshape(len(members), -1)
-    factors = members["factor"].to_numpy()
-    estimators = binary_codes.estimators(codes, factors)
+def _doubtful_pairs(
+    rows: pa.RecordBatch, members: np.ndarray, probes: np.ndarray, search: Search
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some probes, some members, and which of their pairs first meet here and may be links."""
+    if not members.size:
+        return
+    factors, steps = rows["factor"].to_numpy()[members], rows["step"].to_numpy()
+    estimators = binary_codes.estimators(_matrix(rows["code"])[members], factors)
+    rounded = binary_codes.restore_probes(_matrix(rows["probe"]), steps, search.seed)
     lowest = binary_codes.lowest_estimates(
         factors, len(estimators), search.cosine, search.deviations
     )
-
-    table, same_chunk = members["table"][0].as_py(), members["chunk"][0] == probes["chunk"][0]
-    earlier, probe_earlier = (_matrix(it["buckets"]).T[:table] for it in (members, probes))
-    for start in range(0, len(probes), _PROBES_AT_ONCE):
-        doubtful = rotated[start : start + _PROBES_AT_ONCE] @ estimators >= lowest
-        if same_chunk:
-            doubtful = np.tril(doubtful, start - 1)
-        rows, columns = np.flatnonzero(doubtful.any(1)), np.flatnonzero(doubtful.any(0))
-        doubtful, rows = doubtful[rows][:, columns], start + rows
-        for buckets, probe_buckets in zip(earlier, probe_earlier):
-            doubtful &= probe_buckets[rows, None] != buckets[columns]
-            still_open = doubtful.any(1)
-            doubtful, rows = doubtful[still_open], rows[still_open]
-        products = probe_vectors[rows] @ vectors[columns].T
-        cosines = products / np.outer(probe_norms[rows], norms[columns])
-        for row, partners in zip(rows, doubtful & (cosines >= search.cosine)):
-            yield row, columns[partners]
+    allowances = binary_codes.rounding_allowances(steps, factors, search.deviations)
+    earlier = _matrix(rows["earlier"]).T
+    in_one_chunk = np.array_equal(members, probes)
+
+    for some in np.array_split(probes, len(probes) // _PROBES_AT_ONCE + 1):
+        doubtful = rounded[some] @ estimators + allowances[some, None] >= lowest
+        if in_one_chunk:
+            doubtful &= members < some[:, None]
+        some, others, doubtful = _trimmed(some, members, doubtful)
+        for buckets in earlier:
+            doubtful &= buckets[some, None] != buckets[others]
+            some, others, doubtful = _trimmed(some, others, doubtful)
+        yield some, others, doubtful
+
+
+def _trimmed(
+    probes: np.ndarray, members: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, columns = pairs.any(1), pairs.any(0)
+    return probes[rows], members[columns], pairs[rows][:, columns]
+
+
+def _screen_tile(search: Search, tile: pa.Table) -> pa.Table:
+    """The rows that are in a pair which the codes cannot rule out."""
+    rows, members, probes = _sides(tile)
+    is_suspect = np.zeros(len(rows), bool)
+    for some, others, _ in _doubtful_pairs(rows, members, probes, search):
+        is_suspect[some] = is_suspect[others] = True
+    return pa.table(rows.filter(is_suspect))
+
+
+def _compare_tile(search: Search, tile: pa.Table) -> pa.Table:
+    """The findings from the exact cosines of those pairs."""
+    rows, members, probes = _sides(tile)
+    vectors, norms = _vectors(rows)
+    sources = list(map(links.Copies, *(rows[name].tolist() for name in links.Copies._fields)))
+    linked, findings = links.Tile([sources[member] for member in members]), []
+    for some, others, doubtful in _doubtful_pairs(rows, members, probes, search):
+        cosines = vectors[some] @ vectors[others].T / np.outer(norms[some], norms[others])
+        places = np.searchsorted(members, others)
+        for probe, is_link in zip(some, doubtful & (cosines >= search.cosine)):
+            findings += linked.link(sources[probe], places[is_link])
+    return pa.Table.from_pylist([*findings, *linked.findings()], links.FINDING_FIELDS)
