@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import plans, stages
-from tillstream.llm.tasks import settled
+from tillstream.sources.workspace import settled
 
 STAGES = [
     ("quality_filter", stages.drop_low_quality),

@@ -21,17 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import binary_codes, links
-from tillstream.llm.tasks import (
-    Batches,
-    binaries,
-    bytes_of,
-    lists,
-    map_batches,
-    map_groups,
-    settled,
-)
+from tillstream.llm.tasks import Batches, binaries, bytes_of, lists, map_batches, map_groups
 from tillstream.operators.joins import lookup
-from tillstream.sources.workspace import stored
+from tillstream.sources.workspace import settled, stored
 
 _GROUP = ["label", "dimensions"]
 _BUCKET = [*_GROUP, "table", "bucket"]

@@ -24,9 +24,10 @@ from tillstream.llm import links
 from tillstream.llm.set_index import SetIndex, TokenSet
 from tillstream.llm.shards import SHARD_BYTES
 from tillstream.llm.shingle_sets import shared_sets
-from tillstream.llm.tasks import Batches, id_and_text, map_batches, settled
+from tillstream.llm.tasks import Batches, id_and_text, map_batches
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import running_count, running_sum, scan
+from tillstream.sources.workspace import settled
 
 # A cell has room for so many tokens per set, and a shorter set takes that room all the same.
 _SET_TOKENS = 256

@@ -26,16 +26,9 @@ from tillstream.llm.arrays import hash_rows, offsets_of, piece_sums, spans, sum_
 from tillstream.llm.files import claim_folder, create_file, open_file
 from tillstream.llm.hash_arrays import HashArrays
 from tillstream.llm.shards import SHARD_BYTES, deal, shard_count, unpack_all
-from tillstream.llm.tasks import (
-    Batches,
-    id_and_text,
-    map_batches,
-    map_groups,
-    settled,
-    slices,
-    whole_text,
-)
+from tillstream.llm.tasks import Batches, id_and_text, map_batches, map_groups, slices, whole_text
 from tillstream.llm.words import split_words
+from tillstream.sources.workspace import settled
 
 _END_HASH = np.uint64(0)
 # Word numbers: 0 is any unknown word, 1 pads the start of a text, and the vocabulary follows.

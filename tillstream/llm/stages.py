@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import decontamination, jaccard_join, plans
-from tillstream.llm.tasks import settled
+from tillstream.sources.workspace import settled
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
