@@ -4,7 +4,7 @@ Each table has one writer at a time. The files are ordinary partitioned Parquet.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import reduce, wraps
 from itertools import groupby
 from operator import and_, or_
@@ -245,7 +245,7 @@ class KeyedTable(_Table):
     def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield, cached, those of ``rows`` whose key is not stored; they hold each key once.
 
-        This and :meth:`insert` are for tables from which nothing is deleted.
+        This and the two kinds of insert are for tables from which nothing is deleted.
         """
         self.recover()
         with cached(rows):
@@ -264,7 +264,9 @@ class KeyedTable(_Table):
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; no stored row is replaced."""
-        self.upsert(rows, replace_if=F.lit(False))
+        self.recover()
+        with self.unseen(rows) if self.divisions() else nullcontext(rows) as new:
+            self.insert(new)
 
     def upsert(
         self,

@@ -18,7 +18,7 @@ from tillstream.operators.joins import lookup, narrowed_to
 from tillstream.operators.ranking import first_per_key
 from tillstream.schemas import INT, LONG, TEXT, record
 from tillstream.sources.tables import KeyedTable
-from tillstream.sources.workspace import cached
+from tillstream.sources.workspace import cached, checkpointed
 from tillstream.sources.writes import side_by_side
 from tillstream.streaming.clock import DAY_US, HOUR_US, Clock, arrival_day, together
 from tillstream.streaming.runner import DEFAULT_INTERVAL, start_job
@@ -133,8 +133,10 @@ def start_order_wide(
             near = waiting.read(_within_reach(days, wait_hours)).withColumn("is_new", F.lit(False))
             known = known.unionByName(narrowed_to(near, arrived.select("order_id")))
             with cached(first_per_key(known, _ROW, [*_arrival(batch), "is_new"])) as known:
+                # Counted, so that Spark knows its size. Cut off from the waiting table, since a
+                # write to that would empty every cache that depends on it.
                 known.count()
-                store(known)
+                store(checkpointed(known))
 
     def store(known: DataFrame) -> None:
         all_headers = known.where(F.col("side") == "header")
