@@ -2,7 +2,8 @@
 
 A chat service often logs the whole conversation again after every turn. A rolling hash over the
 turns gives each prefix of each conversation a fingerprint, and an anti-join removes conversations
-whose whole fingerprint is a proper prefix of another. Only built-in expressions are used.
+whose whole fingerprint is a proper prefix of another. All that is done on digests; the texts are
+shuffled once, to be put together. Only built-in expressions are used.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import Running, running_count, running_sum, scan
-from tillstream.sources.workspace import stored
+from tillstream.sources.workspace import settled, stored
 
 # Two hashes of 64 bits each make up a fingerprint.
 _HALVES = ("half_1", "half_2")
+_TURN = ["conv_id", "turn", "content"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -38,43 +41,40 @@ def format_chats(
     row, part 0, unless it is longer than ``part_chars``. Part n then holds the turns that start in
     the n-th stretch of that length, so that no task has to hold all of them.
 
-    Only the order of ``turn`` matters: null comes first, and ties go by the SHA-256 of role and
+    Only the order of ``turn`` matters: null comes first, and ties go by a hash of role and
     text. Repeated rows count once. Of equal conversations the smallest id stays. A null role is
     ``unknown``, a null text is empty, rows without ``conv_id`` are left out, and other columns are
     ignored.
     """
     said = _normalised(turns, template)
-    sized = said.select("conv_id", "turn", "content", F.length("rendered").alias("chars"))
+    sized = said.select(*_TURN, "learned_from", F.length("rendered").alias("chars")).distinct()
     so_far = {"place": running_count(), "end": running_sum("chars")}
-    numbered = stored(scan(sized.distinct(), ["conv_id"], ["turn", "content"], **so_far))
+    start = F.col("end") - F.col("chars")
+    numbered = scan(sized, ["conv_id"], ["turn", "content"], **so_far)
+    numbered = settled(numbered.withColumns({"start": start, "part": F.floor(start / part_chars)}))
+
     kept = lookup(numbered, _maximal_conversations(numbered), "conv_id", "left_semi")
-    placed = lookup(
-        said,
-        kept.select("conv_id", "turn", "content", (F.col("end") - F.col("chars")).alias("start")),
-        ["conv_id", "turn", "content"],
-        "inner",
-    )
-    parts = placed.groupBy("conv_id", F.floor(F.col("start") / part_chars).alias("part")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "learned_from", "rendered"))).alias("turns")
-    )
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join("turns.rendered", "").alias("text"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
-    )
+    kept = settled(kept.groupBy(*_PART).agg(F.count("*").alias("n_turns"), _loss_spans()))
+
+    # Hardly any turn lies beyond part 0, so Spark will mostly find these few enough to broadcast.
+    overflow = stored(numbered.where("part > 0").select(*_TURN, "part"))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "rendered")))
+    placed = lookup(said, overflow, _TURN).fillna({"part": 0})
+    parts = placed.groupBy(*_PART).agg(in_order.alias("turns")).join(kept, _PART)
+    text = F.array_join("turns.rendered", "").alias("text")
+    return parts.select(*_PART, "n_turns", text, "loss_spans")
 
 
 def _normalised(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     opening = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         # As a struct, a null turn is equal to itself in a join.
         F.struct("turn").alias("turn"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
+        F.unhex(F.substring(digest, 1, 32)).alias("content"),
         F.concat(opening, text, F.lit(template.after_text)).alias("rendered"),
         F.when(role == template.learned_role, F.length(opening)).alias("learned_from"),
     )
@@ -100,10 +100,12 @@ def _maximal_conversations(numbered: DataFrame) -> DataFrame:
     return different.join(continued, list(_HALVES), "left_anti").select("conv_id")
 
 
-def _loss_spans(turns: Column) -> Column:
-    def span(turn: Column) -> Column:
-        start = turn["start"] - turns[0]["start"]
-        end = start + F.length(turn["rendered"])
-        return F.struct((start + turn["learned_from"]).alias("start"), end.alias("end"))
+def _loss_spans() -> Column:
+    """The spans of a part's learned turns, counted from the start of that part."""
+    span = F.struct((F.col("start") + F.col("learned_from")).alias("start"), "end")
+    spans = F.sort_array(F.collect_list(F.when(F.col("learned_from").isNotNull(), span)))
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[end] - F.min("start")).alias(end) for end in ("start", "end")))
 
-    return F.transform(F.filter(turns, lambda turn: turn["learned_from"].isNotNull()), span)
+    return F.transform(spans, shifted).alias("loss_spans")
