@@ -19,6 +19,7 @@ CHANGED = {
     "a": "Tom Lee", "b": "Zoë", "x": "twelve", "y": "1,250", "unit": "miles", "pronoun": "his"
 }
 SHORT = "Which gas makes bread dough rise?"
+STEM = "which of the following statements is the most likely answer"
 HAN = "一个水池有两个进水管和一个出水管同时打开几小时注满"
 
 # Each case: a passage, and the item that it leaks with whether it was re-parameterised.
@@ -88,6 +89,31 @@ def test_many_planted_items_are_all_found_and_ties_go_to_the_smallest(spread_spa
     assert {row.n_items for row in result} == {0, 2}
 
 
+@side_by_side
+def test_a_stock_phrase_counts_towards_a_leak_like_any_other_words(spread_spark):
+    dice, long_stem = random.Random(11), f"{STEM} if nothing else is known"
+    stems = [f"{STEM} to{letter}" for letter in "abcde"] + [long_stem] * 2
+    items = [f"{stem} {prose(dice, 9)}" for stem in stems]
+    split_item = items[2].replace(STEM, f"{STEM} {prose(dice, 30)}")
+    beginnings = (" ".join(items[1].split()[:words]) for words in (10, 12, 13))
+    passages = [*beginnings, items[0], long_stem, split_item]
+    corpus = documents(spread_spark, [*enumerate(passages), (None, items[3])])
+    benchmark = frame(spread_spark, [(it or None, item) for it, item in enumerate(items)], ITEMS)
+    leaks = {row[:2]: row.matched_words for row in find_leaks(corpus, benchmark).collect()}
+    assert leaks == {(2, 1): 13, (3, None): 20, (4, 5): 15, (4, 6): 15, (5, 2): 20, (None, 3): 20}
+
+
+@side_by_side
+def test_a_stock_phrase_does_not_pair_all_its_documents_with_all_its_items(spark):
+    # A plain join would make 300 million rows of these.
+    dice = random.Random(12)
+    items = [f"{STEM} here {prose(dice, 12)}" for _ in range(10_000)]
+    texts = [items[7], *(f"{STEM} {prose(dice, 12)}" for _ in range(10_000))]
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    coverages = {row[:2]: row.coverage for row in leaks.collect()}
+    assert {doc_id for doc_id, _ in coverages} == {0} and coverages[0, 7] == 1
+
+
 @side_by_side
 def test_odd_texts_and_empty_tables_are_clean(spark, benchmark):
     odd = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id")])

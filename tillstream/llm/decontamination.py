@@ -5,7 +5,9 @@ the windows' hashes. Windows that lie alike in a document and an item form an al
 only if its slots are consistent: one value of the item always became one value in the document,
 and different names stayed different.
 
-A Bloom filter of bounded size keeps nearly all the corpus's windows out of the join.
+A Bloom filter of bounded size keeps nearly all the corpus's windows out of the join. A stock phrase
+that many items share, and that is too short to be a leak, is joined only where the document has
+met the item through another window. So it never pairs all its documents with all its items.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from tillstream.sources.workspace import stored
 _SLICE_BYTES = 2**20
 _FILTER_BITS_PER_WINDOW = 512
 _LARGEST_FILTER_BITS = 2**28
+_WINDOW = ["hash", "is_template"]
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,10 @@ class Matching:
     min_share: float = 0.8
     shortest_item: int = 5
 
+    def is_leak(self, matched_words: Column, item_words: Column) -> Column:
+        """Whether so many of an item's words are enough."""
+        return (matched_words >= self.min_words) | (matched_words / item_words >= self.min_share)
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -59,14 +66,14 @@ def find_leaks(
     windows = stored(map_batches(items, partial(_item_windows, matching), _ITEM_WINDOWS))
     count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
     cut = partial(_document_windows, _bloom_filter(windows, count), widths)
-    suspects = map_batches(id_and_text(documents), cut, _DOCUMENT_WINDOWS)
+    suspects = stored(map_batches(id_and_text(documents), cut, _DOCUMENT_WINDOWS))
 
     span = F.min("start_char").alias("start_char"), F.max("end_char").alias("end_char")
     alignments = (
-        lookup(suspects, windows, ["hash", "is_template"], "inner")
+        _meetings(suspects, stored(_mark_stock_phrases(windows, matching)))
         .groupBy("doc_id", "item_id", "is_template", F.col("place") - F.col("item_place"))
         .agg(
-            _all_of(F.sequence("start_word", F.col("end_word") - 1)).alias("words"),
+            _all_of(_window_words()).alias("words"),
             _all_of(F.arrays_zip("item_slots", "slots")).alias("fillings"),
             F.max("item_words").alias("item_words"),
             *span,
@@ -82,8 +89,7 @@ def find_leaks(
             *span,
         )
     )
-    is_long = F.col("matched_words") >= matching.min_words
-    return leaks.select(
+    return leaks.where(matching.is_leak(F.col("matched_words"), F.col("item_words"))).select(
         "doc_id",
         "item_id",
         "matched_words",
@@ -91,7 +97,7 @@ def find_leaks(
         (F.col("matched_words") > F.col("verbatim_words")).alias("reparameterised"),
         "start_char",
         "end_char",
-    ).where(is_long | (F.col("coverage") >= matching.min_share))
+    )
 
 
 def flag_documents(
@@ -114,6 +120,38 @@ def flag_documents(
     return per_document.select("doc_id", contaminated, "n_items", "leak.*")
 
 
+def _mark_stock_phrases(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Mark as ``is_stock`` as many of an item's most used windows as cannot make a leak alone."""
+    uses = windows.groupBy(*_WINDOW).agg(F.count("*").alias("uses"))
+    # As a struct, a null id is equal to itself in a join.
+    counted = lookup(windows, uses, _WINDOW).withColumn("item", F.struct("item_id"))
+    length = F.min("item_words").alias("item_words")
+    items = (
+        counted.withColumn("word", F.explode(_window_words()))
+        .groupBy("item", "word")
+        .agg(F.max("uses").alias("uses"), length)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("uses"), asc=False).alias("uses"), length)
+    )
+    enough = F.filter("uses", lambda _, place: matching.is_leak(place + 1, F.col("item_words")))
+    needed = items.select("item", F.coalesce(F.get(enough, 0), F.lit(0)).alias("needed"))
+    is_stock = (F.col("uses") > F.col("needed")).alias("is_stock")
+    return lookup(counted, needed, "item").select(*windows.columns, "item", is_stock)
+
+
+def _meetings(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """The equal windows of each document and item that share more than stock phrases."""
+    suspects = suspects.withColumn("document", F.struct("doc_id"))
+    telling = lookup(suspects, windows.where("NOT is_stock"), _WINDOW, "inner")
+    pairs = telling.select("document", "item").distinct()
+    sought = lookup(pairs, windows.where("is_stock"), "item", "inner")
+    return telling.unionByName(lookup(suspects, sought, ["document", *_WINDOW], "inner"))
+
+
+def _window_words() -> Column:
+    return F.sequence("start_word", F.col("end_word") - 1)
+
+
 def _all_of(arrays: Column) -> Column:
     """The different elements in a group's arrays; the length of one item bounds their number."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
