@@ -6,6 +6,7 @@ the files of the attempts that succeeded, so a lost or repeated task leaves noth
 
 import os
 import re
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,11 +22,18 @@ from tillstream.sources.workspace import stored
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
     path = re.sub("^file:(//)?", "", location)
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
+    if remote := re.fullmatch("([^/]+://[^/]*)(.*)", path):
+        system, root = _connect(remote[1])
+        return system, root.rstrip("/") + remote[2]
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 
+@cache
+def _connect(store: str) -> tuple[fs.FileSystem, str]:
+    """One client per process and store. What Hadoop calls ``s3a`` is ``s3`` to Arrow."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + "/")
+
+
 def create_file(location: str) -> pa.NativeFile:
     """A new file, open for writing."""
     system, path = locate(location)

@@ -29,7 +29,8 @@ class HashArrays:
     """Where a map lies and how it is laid out.
 
     With 32 ``stored_bits`` and a million hashes per shard, an absent hash is taken for a present
-    one about four times in a billion. With 64 that never happens.
+    one about four times in a billion. With 64 that never happens. A process opens each shard once,
+    so a ``folder`` must be complete before its first lookup, and must never hold another map.
     """
 
     folder: str
@@ -105,19 +106,17 @@ def _search(
     return found, places[found]
 
 
+@lru_cache(_MAPPED_SHARDS)
 def _mapped(location: str) -> list[np.ndarray]:
-    """The arrays of a shard as it is stored now; none if no hash fell into it."""
-    system, path = locate(location)
-    file = system.get_file_info(path)
-    return _map_file(location, file.mtime_ns) if file.is_file else []
-
+    """The arrays of a shard; none if no hash fell into it.
 
-@lru_cache(_MAPPED_SHARDS)
-def _map_file(location: str, version: int) -> list[np.ndarray]:
-    """Map a file in place, or from a store that is not mounted, a copy among Spark's own files."""
+    The file is mapped in place, or from a store that is not mounted, as a copy among Spark's files.
+    """
     system, path = locate(location)
+    if not system.get_file_info(path).is_file:
+        return []
     if not isinstance(system, fs.LocalFileSystem):
-        source, path = path, SparkFiles.get(xxh3_128_hexdigest(f"{location}@{version}".encode()))
+        source, path = path, SparkFiles.get(xxh3_128_hexdigest(location.encode()))
         if not os.path.exists(path):
             draft = f"{path}.{uuid4().hex}"
             fs.copy_files(source, draft, source_filesystem=system)

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -77,22 +78,26 @@ class Tally:
 
 @dataclass(frozen=True)
 class Layout:
-    """The tables of a model."""
+    """The tables of a model. Their names hold its ``edition``, which no other model has."""
 
     folder: str
+    edition: str
     order: int
     shards: int
 
     @property
     def vocabulary(self) -> HashArrays:
         """Each word's number and count."""
-        return HashArrays(f"{self.folder}/words", self._word_shards, 2, stored_bits=64)
+        return HashArrays(self._table("words"), self._word_shards, 2, stored_bits=64)
 
     def grams(self, length: int) -> HashArrays:
         """Each n-gram's Kneser-Ney count. Below the highest order there follow, of the counts of
         its continuations, their sum and how many are 1, 2 and more."""
         shards = self.shards if length > 1 else self._word_shards
-        return HashArrays(f"{self.folder}/{length}-grams", shards, 5 if length < self.order else 1)
+        return HashArrays(self._table(f"{length}-grams"), shards, 5 if length < self.order else 1)
+
+    def _table(self, name: str) -> str:
+        return f"{self.folder}/{name}-{self.edition}"
 
     @property
     def _word_shards(self) -> int:
@@ -135,7 +140,7 @@ def train(
         raise ValueError(f"there is no model of order {order}")
     folder = claim_folder(documents.sparkSession, folder)
     texts = documents.select(whole_text())
-    layout = Layout(folder, order, shard_count(texts, shard_bytes))
+    layout = Layout(folder, uuid4().hex, order, shard_count(texts, shard_bytes))
 
     counted = map_batches(texts, partial(_count_words, layout.vocabulary), _BLOCKS)
     _, words = _build(layout.vocabulary, counted, partial(_store_words, layout.vocabulary))
