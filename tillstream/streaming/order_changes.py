@@ -1,5 +1,6 @@
 """Jobs that follow orders through the raw change topic, which they read in arrival order."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,14 +85,17 @@ def start_order_intake(
             known = output.dimensions.read().unionByName(for_dimensions.drop("op"))
             inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
             # Facts go out before the dimensions move on, which forgets the states they needed.
-            with inserted.first_of(inserts) as firsts:
+            # No replay publishes them again, so the other writes may then end in any order.
+            with ExitStack() as remembering_ids:
+                firsts = remembering_ids.enter_context(inserted.first_of(inserts))
                 versions = DimensionVersions.following(snapshot, known)
                 publish(changes.fact_messages(firsts), versions, write_id)
-            side_by_side(
-                batch.sparkSession,
-                partial(output.update_dimensions, for_dimensions),
-                partial(output.quarantine.append, changes.quarantined(classified), write_id),
-            )
+                side_by_side(
+                    batch.sparkSession,
+                    remembering_ids.close,
+                    partial(output.update_dimensions, for_dimensions),
+                    partial(output.quarantine.append, changes.quarantined(classified), write_id),
+                )
 
     def publish(facts: DataFrame, versions: DimensionVersions, write_id: str) -> None:
         is_header = F.col("topic") == HEADER_TOPIC
