@@ -1,16 +1,31 @@
 """Ranking texts by BM25 relevance, for one search or for a whole table of searches."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from tillstream.functions.text import best_first, bm25, matches_all, query_tokens, tokens
+from pyspark.sql.types import StructType
+
+from tillstream.functions.text import (
+    SCORE_DECIMALS,
+    best_first,
+    bm25,
+    matches_all,
+    query_tokens,
+    tokens,
+)
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.shape import one_row
-from tillstream.sources.workspace import checkpointed
+from tillstream.sources.workspace import checkpointed, stored
+
+# Up to this many holders of a token, listing its pairs costs less than setting up a tile.
+_FEW_HOLDERS = 32
 
 
 def _frequency(words: Column, word: Column | str) -> Column:
@@ -76,7 +91,9 @@ def containing_all(queries: DataFrame, documents: DataFrame, within: str) -> Dat
     return met.where(F.size(F.array_except("query_words", "words")) == 0).drop("_word")
 
 
-def best_matches(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+def best_matches(
+    queries: DataFrame, documents: DataFrame, k: int, tile_side: int = 8192
+) -> DataFrame:
     """For each distinct ``query``, the ``k`` distinct ``text`` values that score best on any token.
 
     The result is exact, yet queries are not paired with all texts that share a common token. Sort
@@ -84,7 +101,8 @@ def best_matches(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     same on the tail that starts there as on the whole query, and no other text scores less on the
     whole query than on that tail. So it can only make the query's top ``k`` if it is in the top
     ``k`` of that tail among the holders of the tail's first token. Tails that start with a common
-    token hold only common tokens; there are few of them, and each is ranked once for all queries.
+    token hold only common tokens, and each is ranked once for all queries. That is done in tiles
+    of up to about ``tile_side`` tails and as many texts, so their pairs never become rows.
     """
     index = checkpointed(_weighted_texts(documents))
     postings = index.withColumn("word", F.explode(F.map_keys("weights")))
@@ -99,9 +117,9 @@ def best_matches(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
         .select("words", F.slice("words", F.col("start"), length).alias("tail"))
     )
     probes = tails.select("tail").distinct().withColumn("word", F.col("tail")[0])
-    tail_winners = _best(lookup(postings, probes, "word", "inner"), "tail", k)
+    tail_winners = _best(_contenders(probes, postings, holders, k, tile_side), "tail", k)
     shortlist = lookup(tails, tail_winners, "tail", "inner").select("words", "text").distinct()
-    winners = _best(lookup(shortlist, index, "text", "inner"), "words", k)
+    winners = _best(_scored(lookup(shortlist, index, "text", "inner"), "words"), "words", k)
     return lookup(asked, winners, "words", "inner").select("query", "rank_no", "text", "score")
 
 
@@ -135,11 +153,93 @@ def _rarest_first(queries: DataFrame, holders: DataFrame) -> DataFrame:
     return lookup(words, holders, "word", "inner").groupBy("query").agg(by_rarity.alias("words"))
 
 
-def _best(candidates: DataFrame, words: str, k: int) -> DataFrame:
+def _contenders(
+    probes: DataFrame, postings: DataFrame, holders: DataFrame, k: int, tile_side: int
+) -> DataFrame:
+    """For each ``tail``, scored holders of its first ``word`` among which are its best ``k``."""
+    askers = probes.groupBy("word").agg(F.count("*").alias("askers"))
+    sizes = stored(lookup(askers, holders, "word", "inner"))
+    is_rare = F.col("holders") <= _FEW_HOLDERS
+    rare_postings = lookup(postings, sizes.where(is_rare), "word", "left_semi")
+    listed = _scored(lookup(probes, rare_postings, "word", "inner"), "tail")
+
+    def in_tiles(rows: DataFrame, item: str, own_size: str, other_size: str) -> GroupedData:
+        own, other = (F.ceil(F.col(size) / tile_side) for size in (own_size, other_size))
+        return (
+            lookup(rows, sizes.where(~is_rare), "word", "inner")
+            .withColumn(f"{own_size}_block", F.pmod(F.xxhash64(item), own))
+            .withColumn(f"{other_size}_block", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop(own_size, other_size)
+            .groupBy("word", "askers_block", "holders_block")
+        )
+
+    entries = postings.withColumn("weights", F.map_entries("weights"))
+    tiles = in_tiles(probes, "tail", "askers", "holders").cogroup(
+        in_tiles(entries, "text", "holders", "askers")
+    )
+    schema = StructType([probes.schema["tail"]]).add("text", "string").add("score", "double")
+    return listed.unionByName(tiles.applyInArrow(_tile_ranker(k), schema))
+
+
+def _tile_ranker(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that scores a tile's texts on one tail at a time and drops the sure losers.
+
+    It leaves rounding to the final ranking. A text goes only if ``k`` others score higher by more
+    than rounding can hide, or if ``k`` earlier texts have the very same score.
+    """
+    margin = 2 * 10.0**-SCORE_DECIMALS
+
+    def leading(scores: np.ndarray) -> np.ndarray:
+        kth = len(scores) - min(max(k, 1), len(scores))
+        places = np.flatnonzero(scores >= np.sort(scores)[kth] - margin)
+        places = places[np.argsort(scores[places], kind="stable")]
+        rising = scores[places]
+        return places[np.arange(len(places)) - np.searchsorted(rising, rising) < k]
+
+    def by_word(entries: pa.ListArray, words: pa.Array) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        word, weight = entries.flatten().flatten()
+        flat = pa.table({"word": word, "place": entries.value_parent_indices(), "weight": weight})
+        wanted = flat.filter(pc.is_in(word, words)).group_by("word", use_threads=False)
+        lists = wanted.aggregate([("place", "list"), ("weight", "list")])
+        return {
+            key.as_py(): (places.values.to_numpy(), weights.values.to_numpy())
+            for key, places, weights in zip(*lists.select(["word", "place_list", "weight_list"]))
+        }
+
+    def rank(tails: pa.Table, texts: pa.Table) -> pa.Table:
+        if not tails.num_rows or not texts.num_rows:
+            no_scores = pa.array([], pa.float64())
+            return pa.table(
+                {"tail": tails["tail"][:0], "text": texts["text"][:0], "score": no_scores}
+            )
+        texts = texts.sort_by("text")
+        held = by_word(texts["weights"].combine_chunks(), pc.list_flatten(tails["tail"]).unique())
+        kept, kept_scores = [], []
+        for tail in tails["tail"].to_pylist():
+            scores = np.zeros(texts.num_rows)
+            for places, weights in (held[word] for word in tail if word in held):
+                scores[places] += weights
+            kept.append(leading(scores))
+            kept_scores.append(scores[kept[-1]])
+        owners = np.repeat(np.arange(tails.num_rows), [len(places) for places in kept])
+        return pa.table(
+            {
+                "tail": tails["tail"].take(owners),
+                "text": texts["text"].take(np.concatenate(kept)),
+                "score": np.concatenate(kept_scores),
+            }
+        )
+
+    return rank
+
+
+def _scored(candidates: DataFrame, words: str) -> DataFrame:
     def add_weight(score: Column, word: Column) -> Column:
         return score + F.coalesce(F.try_element_at("weights", word), F.lit(0.0))
 
-    scored = candidates.select(
-        words, "text", F.aggregate(words, F.lit(0.0), add_weight).alias("score")
-    )
+    score = F.aggregate(words, F.lit(0.0), add_weight)
+    return candidates.select(words, "text", score.alias("score"))
+
+
+def _best(scored: DataFrame, words: str, k: int) -> DataFrame:
     return top_per_group(scored, [words], [best_first("score"), "text"], k)
