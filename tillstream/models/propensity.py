@@ -9,7 +9,7 @@ from tillstream.models.logistic import with_chance
 from tillstream.operators.joins import lookup
 from tillstream.schemas import MESSAGE_ID
 from tillstream.sources.workspace import checkpointed, stored
-from tillstream.warehouse.activity import entries
+from tillstream.warehouse.activity import entries, has_clock
 from tillstream.warehouse.app_log import impressions
 from tillstream.warehouse.orders import distinct_headers
 
@@ -41,22 +41,22 @@ def return_chances(views: DataFrame, day: str, half_life_days: float = 14) -> Da
     """For each device active on ``day``, the chance that it is back the next day, and if it was.
 
     All earlier days shape the devices' habits and serve as examples, each half as much as the one
-    ``half_life_days`` after it.
+    ``half_life_days`` after it. A day that is missing from the whole log is no day of absence.
     """
     today = day_start_ms(day) // DAY_MS
-    active = (
-        entries(views.where(F.col("ts") < (today + 2) * DAY_MS))
-        .groupBy("mid", F.floor(F.col("ts") / DAY_MS).alias("day"))
-        .agg(F.count_distinct("ts").alias("visits"))
-    )
+    seen = entries(views.where(F.col("ts") < (today + 2) * DAY_MS))
+    seen = seen.withColumn("day", F.floor(F.col("ts") / DAY_MS))
+    active = seen.groupBy("mid", "day").agg(F.count_distinct("ts").alias("visits"))
     days, daily_fade = Window.partitionBy("mid").orderBy("day"), 0.5 ** (1 / half_life_days)
     weight = F.pow(daily_fade, today - F.col("day"))
+    active = lookup(active, _log_gaps(seen.where(has_clock()), weight, daily_fade), "day")
 
     def faded_sum(value: Column) -> Column:
         return F.coalesce(F.try_divide(F.sum(value * weight).over(days), weight), value)
 
     known_for = F.col("day") - F.min("day").over(days) + 1
-    faded_days = (1 - F.pow(daily_fade, known_for)) / (1 - daily_fade)
+    unlogged = F.try_divide(F.col("gaps") - F.min(or_zero("gaps")).over(days), weight)
+    faded_days = (1 - F.pow(daily_fade, known_for)) / (1 - daily_fade) - or_zero(unlogged)
     features = {
         "regularity": faded_sum(F.lit(1)) / (faded_days + 2),
         "visits_per_day": F.log(faded_sum(F.col("visits")) / (faded_days + 2)),
@@ -71,6 +71,15 @@ def return_chances(views: DataFrame, day: str, half_life_days: float = 14) -> Da
     return scored.select("mid", "returned", "return_chance")
 
 
+def _log_gaps(seen: DataFrame, weight: Column, daily_fade: float) -> DataFrame:
+    """One row per ``day`` with entries; ``gaps`` sums the ``weight`` of earlier days without."""
+    calendar = Window.orderBy("day")
+    step = F.coalesce(F.col("day") - F.lag("day").over(calendar), F.lit(1))
+    skipped = weight * (daily_fade - F.pow(daily_fade, step)) / (1 - daily_fade)
+    logged = seen.select("day").distinct().withColumn("skipped", skipped)
+    return logged.select("day", F.sum("skipped").over(calendar).alias("gaps"))
+
+
 def gender_estimates(users: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each known buyer's ``female_chance``, going by who else buys the same products.
 
