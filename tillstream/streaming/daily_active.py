@@ -66,31 +66,43 @@ def start_daily_active(
     def enriched(entries: DataFrame) -> DataFrame:
         return read_dimensions().used_by(entries).enrich(entries, ages_on)
 
-    def merge(batch: DataFrame, write_id: str) -> None:
+    def seen_in(batch: DataFrame, *keep: str) -> DataFrame:
+        """What is worth caching of a batch: the day of every view, and the entries in full."""
+        return batch.select(day, F.when(is_entry(), F.struct("*")).alias("entry"), *keep)
+
+    def store(seen: DataFrame, write_id: str) -> None:
         def report(new: DataFrame) -> None:
             read = seen.selectExpr("dt", "1 AS page_views", "int(entry IS NOT NULL) AS entry_pages")
             passed = read.unionByName(new.selectExpr("dt", "1 AS first_entries"), True)
             stage_count_table(table).append(_stage_counts(passed, write_id), write_id)
 
-        seen = batch.select(day, F.when(is_entry(), F.struct("*")).alias("entry"))
-        with cached(seen), cached(first_entries(seen.select("entry.*"), zone=zone)) as entries:
+        with cached(first_entries(seen.select("entry.*"), zone=zone)) as entries:
             entries.count()
             table.upsert(enriched(entries), comes_before(*ENTRY_ORDER), announce=report)
 
+    def correct(changed: DataFrame) -> None:
+        since = changed.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+        if since is not None:
+            is_later = F.col("arrived_at") >= F.timestamp_micros(F.lit(since))
+            table.recover()
+            stale = table.read(table.divisions_of(last_arrivals.read().where(is_later)))
+            with cached(stale.where(is_later).drop(*ATTRIBUTES.names)) as entries:
+                if entries.count():
+                    table.upsert(enriched(entries))
+
+    def merge(batch: DataFrame, write_id: str) -> None:
+        with cached(seen_in(batch)) as seen:
+            store(seen, write_id)
+
     def merge_and_correct(batch: DataFrame, write_id: str) -> None:
-        with cached(batch):
-            own, changed = (batch.where(F.col("side") == side) for side in ("view", "change"))
-            since = changed.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
-            if since is not None:
-                is_later = F.col("arrived_at") >= F.timestamp_micros(F.lit(since))
-                table.recover()
-                stale = table.read(table.divisions_of(last_arrivals.read().where(is_later)))
-                with cached(stale.where(is_later).drop(*ATTRIBUTES.names)) as entries:
-                    if entries.count():
-                        table.upsert(enriched(entries))
-            newest = own.groupBy(day).agg(F.max("arrived_at").alias("arrived_at"))
+        with cached(seen_in(batch, "side", "arrived_at")) as seen:
+            own, changed = (seen.where(F.col("side") == side) for side in ("view", "change"))
+            last_arrivals.recover()
+            if last_arrivals.divisions():
+                correct(changed)
+            newest = own.groupBy("dt").agg(F.max("arrived_at").alias("arrived_at"))
             last_arrivals.upsert(newest, comes_after("arrived_at"))
-            merge(own, write_id)
+            store(own, write_id)
 
     if dimension_changes is None:
         return start_job(views, merge, checkpoint, interval)

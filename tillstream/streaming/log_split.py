@@ -64,7 +64,10 @@ def start_log_publisher(
 
     def publish(batch: DataFrame, write_id: str) -> None:
         with cached(_parsed(batch, destinations)) as records:
-            events = (event_messages(records, topic) for topic in destinations)
-            topics.publish(reduce(DataFrame.unionByName, events), write_id)
+            # Counting fills the cache. Otherwise every branch of the union sets out to fill it at
+            # once, and several executors read and parse the same messages.
+            if records.count():
+                events = (event_messages(records, topic) for topic in destinations)
+                topics.publish(reduce(DataFrame.unionByName, events), write_id)
 
     return start_job(messages, publish, checkpoint, interval)
