@@ -6,13 +6,14 @@ All messages and rows here, the broken ones included, are made up for the tests.
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.rows import at, change, message, ms, values, view
-from tillstream.plans.whole_warehouse import whole_warehouse_stream
+from tests.rows import at, change, header, line, message, ms, values, view
+from tillstream.plans.whole_warehouse import deleted_user_erasure, whole_warehouse_stream
 from tillstream.sources.catalog import stream_table
 from tillstream.sources.topics import FolderTopics
-from tillstream.streaming.daily_active import start_daily_active
+from tillstream.streaming.daily_active import STAGES, stage_count_table, start_daily_active
 from tillstream.streaming.log_split import start_log_publisher
 from tillstream.streaming.runner import AVAILABLE_NOW
 from tillstream.streaming.whole_warehouse import Warehouse
@@ -86,3 +87,43 @@ def test_the_warehouse_counts_odd_views_and_corrects_them_later(spark, data, out
 
     data.deliver(db_messages=[change("user_info", "insert", id=1, gender="F")])
     assert overview() == [("1970-01-01", 1, 1, 1, 1), ("2024-01-15", 4, 3, 1, 1)]
+
+
+def test_the_first_batch_of_entries_reads_the_users_once(spark, data, output):
+    data.deliver(page_log=[view("a", ms(), user_id="1")], user_info=[{"id": 1, "gender": "F"}])
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read():
+        reads.add(1)
+        return True
+
+    stored = Dimensions.in_folder(spark, data.path)
+    counted = Dimensions(stored.users.where(is_read.asNondeterministic()()), stored.provinces)
+    table = daily_active_table(spark, f"{output}/daily_active")
+    views, checkpoint = stream_table(spark, data.path, "page_log"), f"{output}/checkpoint"
+    start_daily_active(views, lambda: counted, table, checkpoint, AVAILABLE_NOW).awaitTermination()
+    assert values(table.read(), "user_gender") == ["F"]
+    assert reads.value == 1
+
+
+def test_odd_rows_are_counted_and_erased_alike_in_first_and_later_batches(spark, data, output):
+    data.deliver(
+        user_info=[{"id": 7, "gender": "F"}, {"id": 8, "gender": "M"}],
+        db_messages=[change("user_info", "delete", id=7), message(None)],
+        order_info=[header(1, user_id=7), header(1, user_id=7), header(2)],
+        order_detail=[line(10, 1), line(10, 1), line(20, 2), line(30, None)],
+    )
+    for users in ({"a": "7", "b": None, None: "8"}, {"a": "7", "c": "8"}):
+        entries = [view(mid, ms(), user_id=user) for mid, user in users.items()]
+        data.deliver(page_log=[*entries, *entries, view("d", ms(), last_page_id="")])
+        left = deleted_user_erasure(spark, data.path, output)
+    assert values(left, "row_id", "user_id", "user_gender") == [
+        ("10", None, None),
+        ("20", "0", None),
+        ("a", None, None),
+        ("b", None, None),
+        ("c", "8", "M"),
+    ]
+    reports = stage_count_table(Warehouse(spark, output).daily_active).read()
+    assert values(reports, *STAGES) == [(5, 4, 1), (7, 6, 2)]

@@ -68,17 +68,21 @@ def start_daily_active(
 
     def seen_in(batch: DataFrame, *keep: str) -> DataFrame:
         """What is worth caching of a batch: the day of every view, and the entries in full."""
-        return batch.select(day, F.when(is_entry(), F.struct("*")).alias("entry"), *keep)
+        entry = F.when(is_entry(), F.struct("*")).alias("entry")
+        return batch.select(day, is_entry().alias("is_entry"), entry, *keep)
 
     def store(seen: DataFrame, write_id: str) -> None:
         def report(new: DataFrame) -> None:
-            read = seen.selectExpr("dt", "1 AS page_views", "int(entry IS NOT NULL) AS entry_pages")
+            read = seen.selectExpr("dt", "1 AS page_views", "int(is_entry) AS entry_pages")
             passed = read.unionByName(new.selectExpr("dt", "1 AS first_entries"), True)
             stage_count_table(table).append(_stage_counts(passed, write_id), write_id)
 
         with cached(first_entries(seen.select("entry.*"), zone=zone)) as entries:
             entries.count()
-            table.upsert(enriched(entries), comes_before(*ENTRY_ORDER), announce=report)
+            table.recover()
+            # Every entry is new to an empty table, and counting them takes no user or province.
+            announce = report if table.divisions() else lambda _: report(entries)
+            table.upsert(enriched(entries), comes_before(*ENTRY_ORDER), announce=announce)
 
     def correct(changed: DataFrame) -> None:
         since = changed.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
