@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.rows import at, change, header, line, message, ms, values, view
+from tillstream.plans.orders import changes_to_order_wide
 from tillstream.plans.whole_warehouse import deleted_user_erasure, whole_warehouse_stream
 from tillstream.sources.catalog import stream_table
 from tillstream.sources.topics import FolderTopics
+from tillstream.sources.workspace import cached
+from tillstream.streaming import order_changes
+from tillstream.streaming.change_router import RoutedChanges
 from tillstream.streaming.daily_active import STAGES, stage_count_table, start_daily_active
 from tillstream.streaming.log_split import start_log_publisher
 from tillstream.streaming.runner import AVAILABLE_NOW
@@ -127,3 +131,38 @@ def test_odd_rows_are_counted_and_erased_alike_in_first_and_later_batches(spark,
     ]
     reports = stage_count_table(Warehouse(spark, output).daily_active).read()
     assert values(reports, *STAGES) == [(5, 4, 1), (7, 6, 2)]
+
+
+def test_the_order_intake_caches_only_changes_with_an_output(spark, data, output, monkeypatch):
+    order = {"id": 5, "user_id": 1, "create_time": "2024-01-15 09:00:00"}
+    used = [
+        change("user_info", "delete", id=1, gender="F"),
+        change("order_info", "insert", **order),
+        change("order_detail", "bootstrap-insert", id=10, order_id=5, split_total_amount=2),
+        change("order_detail", "insert", id=10, order_id=5, split_total_amount=3),
+        change("order_detail", "insert", id=11, order_id=None),
+        change("order_detail", "insert", id=None, order_id=5),
+        change("user_info", "update", gender="M"),
+        message({"table": "order_info", "type": "update"}),
+        message(None),
+    ]
+    unused = [
+        change("order_info", "update", **order),
+        change("order_detail", "delete", id=10),
+        change("order_info", "bootstrap-start"),
+        change("cart_info", "insert", id=1),
+        message({}),
+    ]
+    sizes = []
+
+    def measured(rows):
+        sizes.append(rows.count())
+        return cached(rows)
+
+    monkeypatch.setattr(order_changes, "cached", measured)
+    for messages in (unused, used + unused):
+        wide = changes_to_order_wide(spark, data.deliver(db_messages=messages), output=output)
+    assert values(wide, "detail_id", "split_total_amount", "user_gender") == [(10, 2.0, "F")]
+    reasons = values(RoutedChanges(spark, f"{output}/routed").quarantine.read(), "reason")
+    assert reasons == ["malformed", "no_data", "no_id", "no_id"]
+    assert max(sizes) == len(used)

changes_to_order_wide: drop unused changes before caching

Symptom: The intake of changes_to_order_wide rebuilt, cached and rescanned the JSON of changes that reach no output, such as order updates.
Evidence: Five steps scan the cached batch, which held all 333,614 messages though only 198,120 are routed or quarantined; filling it was the costliest stage.
Fix: The intake keeps only order inserts, dimension changes and bad messages before it rebuilds their JSON, and carries the inserts on without unused columns.
Effect: at 1 GB of input CPU 892 -> 638 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 7.86 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2365 -> 1686 s, shuffle 7.61 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 70.48 -> 52.67 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 636 -> 645 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 7.86 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -75,15 +75,19 @@ def start_order_intake(
     is_insert = F.col("fact_topic").isin(HEADER_TOPIC, LINE_TOPIC)
     row_id = F.col("row_id").try_cast(LONG)
     outcome = F.when(is_insert & row_id.isNull(), "no_id").otherwise(F.col("outcome"))
+    is_quarantined = F.col("outcome").isin(*changes.QUARANTINED_OUTCOMES)
+    # Other changes, such as order updates, reach no output, so their JSON is not rebuilt or cached.
+    has_output = is_insert | F.col("dimension").isNotNull() | is_quarantined
 
     def route(batch: DataFrame, write_id: str) -> None:
         classified = changes.classify(spread_messages(batch), routes)
-        classified = classified.withColumns({"id": row_id, "outcome": outcome})
+        classified = classified.withColumns({"id": row_id, "outcome": outcome}).where(has_output)
         with cached(changes.without_routine_text(classified)) as classified:
             for_dimensions = changes.dimension_messages(classified)
             output.dimensions.recover()
             known = output.dimensions.read().unionByName(for_dimensions.drop("op"))
-            inserts = classified.where(is_insert & F.col("id").isNotNull()).drop("raw")
+            inserts = classified.where(is_insert & F.col("id").isNotNull())
+            inserts = inserts.drop("raw", "change_type", "outcome", "dimension")
             # Facts go out before the dimensions move on, which forgets the states they needed.
             # No replay publishes them again, so the other writes may then end in any order.
             with ExitStack() as remembering_ids:
